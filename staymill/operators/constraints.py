@@ -1,0 +1,176 @@
+"""Keys and foreign keys. Parquet enforces none, so they are checked by counting."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymill.schema import (
+    HOST_MAPPINGS,
+    LISTING_FACTS,
+    NEIGHBOURHOODS,
+    PSEUDO_HOSTS,
+    REAL_HOSTS,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from staymill.sources.warehouse import Draft, Version
+
+Tables = Mapping[Table, DataFrame]
+
+
+class Link(NamedTuple):
+    """Every non-null value of `column` in `child` should occur in that column of `parent`."""
+
+    child: Table
+    column: str
+    parent: Table
+
+
+# The declared foreign keys, and the two that tie the host tables together.
+LINKS = (
+    Link(LISTING_FACTS, "pseudo_host_id", PSEUDO_HOSTS),
+    Link(LISTING_FACTS, "neighbourhood_id", NEIGHBOURHOODS),
+    Link(HOST_MAPPINGS, "host_id", REAL_HOSTS),
+    Link(PSEUDO_HOSTS, "pseudo_host_id", HOST_MAPPINGS),
+)
+
+
+class ConstraintError(RuntimeError):
+    """A draft breaks keys or foreign keys that held before it."""
+
+
+def _census(tables: Tables, columns: Iterable[tuple[Table, str]]) -> DataFrame:
+    """One row per column name and value, with the number of rows that hold it in each table.
+
+    All checks share this one shuffle, and a value with many rows is counted before it.
+    """
+    columns = list(dict.fromkeys(columns))
+    parts = []
+    for table, column in columns:
+        is_text = table.columns[column] == "string"
+        number, text = ("null", column) if is_text else (column, "null")
+        parts.append(
+            tables[table].selectExpr(
+                f"'{table.name}' as table_name",
+                f"'{column}' as column_name",
+                f"cast({number} as bigint) as number",
+                f"cast({text} as string) as text",
+            )
+        )
+    names = dict.fromkeys(table.name for table, _ in columns)
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("column_name", "number", "text")
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
+        .withColumn("value", F.coalesce("text", F.col("number").cast("string")))
+    )
+
+
+def _unique_columns(tables: Iterable[Table]) -> list[tuple[Table, str]]:
+    return [(table, column) for table in tables for column in table.unique_columns]
+
+
+def _linked_columns(links: Iterable[Link]) -> list[tuple[Table, str]]:
+    return [(table, link.column) for link in links for table in (link.child, link.parent)]
+
+
+def _key_figures(table: str, column: str, rows: Column, is_null: Column, nullable: bool) -> Column:
+    """The aggregates of one key check, over a frame with one row per value of the key."""
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0))
+
+    null_keys = total(F.when(is_null, rows))
+    repeated_keys = F.count_if(~is_null & (rows > 1))
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        total(rows).alias("row_count"),
+        null_keys.alias("null_keys"),
+        repeated_keys.alias("repeated_keys"),
+        total(F.when(~is_null & (rows > 1), rows - 1)).alias("surplus_rows"),
+        ((repeated_keys == 0) & ((null_keys == 0) | F.lit(nullable))).alias("passed"),
+    )
+
+
+def key_report(tables: Tables) -> DataFrame:
+    """Nulls and repeats in every key and unique column; a unique column may hold nulls."""
+    columns = _unique_columns(tables)
+    checks = (
+        _key_figures(
+            table.name,
+            column,
+            rows=F.when(F.col("column_name") == column, F.col(table.name)),
+            is_null=F.isnull("number") & F.isnull("text"),
+            nullable=column != table.key,
+        )
+        for table, column in columns
+    )
+    return _census(tables, columns).agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+
+def key_report_within(rows: DataFrame, table: Table, column: str, scope: str) -> DataFrame:
+    """The line of `key_report` for a column that should be unique within each value of `scope`."""
+    check = _key_figures(table.name, column, F.col("count"), F.isnull(column), nullable=False)
+    return rows.groupBy(scope, column).count().agg(check.alias("check")).select("check.*")
+
+
+def _list_faults(census: DataFrame, faults: list[tuple[Table, str, str, Column]]) -> DataFrame:
+    """One row per value and fault; a fault is a table, a column, a label and a condition."""
+    conditions, descriptions = [], []
+    for table, column, label, condition in faults:
+        conditions.append((F.col("column_name") == column) & (F.col(table.name) > 0) & condition)
+        found = F.struct(
+            F.lit(table.name).alias("table_name"), F.lit(label).alias("fault"), F.col(table.name).alias("rows")
+        )
+        descriptions.append(F.when(conditions[-1], found))
+    return (
+        census.where(reduce(or_, conditions))
+        .select("column_name", "value", F.inline(F.array_compact(F.array(*descriptions))))
+        .select("table_name", "column_name", "fault", "value", "rows")
+    )
+
+
+def _lacks_parent(link: Link) -> Column:
+    return F.col("value").isNotNull() & (F.col(link.parent.name) == 0)
+
+
+def dangling_values(tables: Tables, links: Iterable[Link] = LINKS) -> DataFrame:
+    """One row per link and child value without a parent, with the number of child rows."""
+    faults = [(link.child, link.column, link.parent.name, _lacks_parent(link)) for link in links]
+    return _list_faults(_census(tables, _linked_columns(links)), faults).toDF(
+        "table_name", "column_name", "parent_table", "dangling_value", "child_rows"
+    )
+
+
+def find_faults(version: Version) -> DataFrame:
+    """Every repeated key, missing required value and dangling value of the warehouse tables."""
+    tables = {table: version.read(table) for table in WAREHOUSE_TABLES}
+    unique = _unique_columns(tables)
+    is_null = F.isnull("value")
+    faults = [
+        *((table, column, "repeated", ~is_null & (F.col(table.name) > 1)) for table, column in unique),
+        *((table, column, "null", is_null) for table in tables for column in table.required_columns),
+        *((link.child, link.column, f"not in {link.parent.name}", _lacks_parent(link)) for link in LINKS),
+    ]
+    return _list_faults(_census(tables, unique + _linked_columns(LINKS)), faults)
+
+
+def verify(draft: Draft) -> None:
+    """Raise if the draft has a fault that the published version does not.
+
+    Old faults do not block a load. The message leaves out the values, which may be host ids.
+    """
+    added = find_faults(draft)
+    if draft.base.number > 0:
+        identity = F.struct("table_name", "column_name", "fault", "value").alias("identity")
+        known = find_faults(draft.base).select(identity)
+        added = added.select("*", identity).join(known, "identity", "left_anti")
+    kinds = added.groupBy("table_name", "column_name", "fault").count().collect()
+    if kinds:
+        lines = sorted(f"{table}.{column}: {count} {fault}" for table, column, fault, count in kinds)
+        raise ConstraintError(f"nothing was published, because it would add: {'; '.join(lines)}")

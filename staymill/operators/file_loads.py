@@ -1,0 +1,136 @@
+"""Validating and loading snapshot files. Each file is one load, and a bad file fails alone and whole."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymill.concurrency import run_together
+from staymill.functions.dates import utc_date
+from staymill.operators.cleaning import clean_rows, parse_rows
+from staymill.operators.constraints import verify
+from staymill.operators.joins import lookup
+from staymill.operators.loading import create_tables, load_winners, merge_winners
+from staymill.operators.numbering import number_rows
+from staymill.rules import DEFAULT_RULES, CleaningRules
+from staymill.schema import CORE_TEXT_COLUMNS, LISTING_COLUMNS, Table
+from staymill.sources.scratch import materialise
+from staymill.sources.snapshot_files import findings_of, records_of, unpack_files
+from staymill.sources.warehouse import Draft
+
+FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "received_at": "timestamp"}
+REASON_COLUMNS = {"status": "string", "missing_columns": "string"}
+RECORD_COUNTS = ("record_count", "malformed_records", "valid_records")
+
+FILE_LOG = Table(
+    "file_log",
+    {**FILE_COLUMNS, **REASON_COLUMNS, **dict.fromkeys(RECORD_COUNTS, "bigint"), "digest": "binary"},
+    key="file_id",
+)
+REJECTED_FILES = Table(
+    "rejected_files", {**FILE_COLUMNS, **REASON_COLUMNS, "gz_bytes": "binary"}, key="file_id", restricted=True
+)
+EXTRACTED_CSV = Table(
+    "extracted_listings",
+    {"file_id": "bigint", "record_no": "bigint", **CORE_TEXT_COLUMNS},
+    restricted=True,
+    format="csv",
+)
+CLEANED_CSV = Table(
+    "cleaned_listings_backup",
+    {"line_id": "bigint", "load_no": "bigint", **LISTING_COLUMNS},
+    restricted=True,
+    format="csv",
+)
+
+
+def _parse_records(records: DataFrame, rules: CleaningRules) -> DataFrame:
+    return parse_rows(records.withColumnsRenamed({"file_id": "load_no", "record_no": "line_id"}), rules)
+
+
+def judge_files(unpacked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row per file, with its `status`: 'corrupt', 'missing_column', 'malformed' or 'ok'.
+
+    The record counts are null for a file that cannot be read.
+    """
+    counts = (
+        _parse_records(records_of(unpacked), rules)
+        .groupBy(F.col("load_no").alias("file_id"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if("is_malformed").alias("malformed_records"),
+            F.count_if("is_valid").alias("valid_records"),
+        )
+    )
+    status = F.coalesce("fault", F.when(F.col("malformed_records") > 0, "malformed").otherwise("ok"))
+    readable_counts = {name: F.when(F.isnull("fault"), F.zeroifnull(name)) for name in RECORD_COUNTS}
+    judged = findings_of(unpacked).join(counts, "file_id", "left").withColumns({"status": status, **readable_counts})
+    return FILE_LOG.conform(judged)
+
+
+def mark_copies(outcomes: DataFrame) -> DataFrame:
+    """Add `copy_of`, the first file with the same bytes, to every later one."""
+    files = outcomes.withColumn("digest", F.hex("digest"))
+    originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
+    copy_of = F.when(F.col("original") != F.col("file_id"), F.col("original"))
+    return lookup(files, originals, "digest").withColumn("copy_of", copy_of).drop("digest", "original")
+
+
+def rejected_files(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The files that are not 'ok', with their bytes and the reason."""
+    reasons = outcomes.where(F.col("status") != "ok").select("file_id", *REASON_COLUMNS)
+    return lookup(files, reasons, "file_id", "inner")
+
+
+def number_downloads(draft: Draft, downloads: DataFrame) -> DataFrame:
+    """Give the files of a folder that are not in the file log their `file_id`.
+
+    Ids continue the log in order of arrival, then name. A file written again under an old name has a
+    new time of arrival and so counts as a new delivery.
+    """
+    log = draft.read(FILE_LOG)
+    identity = ["received_at", "file_name"]
+    unseen = downloads.select(*identity).join(log, identity, "left_anti")
+    highest_id = log.agg(F.zeroifnull(F.max("file_id"))).scalar()
+    numbered = number_rows(unseen, utc_date(F.col("received_at")), identity, "number")
+    ids = materialise(numbered.select(*identity, (F.col("number") + highest_id).alias("file_id")))
+    return downloads.join(ids, identity)
+
+
+def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Write and check the next version from the files that are not in the file log.
+
+    A file that is unreadable or holds a malformed record is logged and set aside, and none of its
+    records reach a table or a backup. The order in which files are offered does not matter.
+    """
+    spark = draft.spark
+    files = lookup(files, draft.read(FILE_LOG).select("file_id"), "file_id", "left_anti")
+    unpacked = materialise(unpack_files(files))
+    if unpacked.isEmpty():
+        create_tables(draft)
+        return
+
+    outcomes = draft.append(FILE_LOG, judge_files(unpacked, rules))
+    accepted = outcomes.where(F.col("status") == "ok").select("file_id")
+    records = lookup(records_of(unpacked), accepted, "file_id", "left_semi")
+
+    def clean_and_merge() -> None:
+        clean, first_file = run_together(
+            spark,
+            lambda: materialise(clean_rows(_parse_records(records, rules))),
+            lambda: accepted.agg(F.min("file_id")).first()[0],
+        )
+        if first_file is None:
+            create_tables(draft)
+            return
+        run_together(
+            spark,
+            lambda: merge_winners(draft, materialise(load_winners(clean)), first_file),
+            lambda: draft.append(CLEANED_CSV, clean),
+        )
+        verify(draft)
+
+    run_together(
+        spark,
+        clean_and_merge,
+        lambda: draft.append(EXTRACTED_CSV, records),
+        lambda: draft.append(REJECTED_FILES, rejected_files(files, outcomes)),
+    )

@@ -1,0 +1,37 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymill.operators.frequent import frequent_values
+
+# A key is hot if it alone would fill half a partition, but never below this share of the rows.
+LEAST_HOT_SHARE = 0.001
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` that has each key once, by a left, inner, semi or anti join.
+
+    A small table is broadcast. Otherwise one pass over `rows` finds the hot keys; their rows are
+    spread over all tasks by a salt, and only their entries in the table are copied to match. Pass
+    stored or materialised frames, whose size is known and which are cheap to read twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if fits_broadcast(rows):
+        return rows.join(table, key, how)
+
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = frequent_values(rows, key, max(0.5 / salts, LEAST_HOT_SHARE)).collect()
+    is_hot = F.col(key).isin([row[key] for row in hot_keys])
+    # A hash of the row, unlike a random number, puts it in the same place when a task is rerun.
+    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    joined = rows.withColumn("salt", salt).join(table.withColumn("salt", every_salt), [key, "salt"], how)
+    return joined.drop("salt")

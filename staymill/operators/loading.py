@@ -1,0 +1,134 @@
+"""Merging cleaned loads into the six warehouse tables.
+
+The rules are those of applying one load after another:
+
+1. the *winner* of each listing, its last clean row in the load, replaces its staged row;
+2. staged names get an id and staged hosts a pseudonym, unless they have one;
+3. every staged row with a name and a host is upserted into the facts. A fact keeps its pseudonym,
+   so a listing that changes hands stays with its first host.
+
+Nothing is deleted. Any number of loads is merged in one pass with the same outcome: of all the
+winners of a listing, only the earliest host and the latest values reach its fact.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymill.concurrency import run_together
+from staymill.operators.joins import lookup
+from staymill.operators.merging import last_per_key, upsert
+from staymill.operators.registration import register_hosts, register_names
+from staymill.schema import (
+    HOST_MAPPINGS,
+    LISTING_FACTS,
+    LISTING_VALUES,
+    NEIGHBOURHOODS,
+    STAGED_LISTINGS,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from staymill.sources.literals import empty_table
+from staymill.sources.scratch import materialise
+from staymill.sources.warehouse import Draft, Version
+
+# Which loads have had a winner for each listing, so that a load offered after one with a higher
+# number still falls into its place. `first_load_no` is null for listings older than this table.
+LISTING_LOADS = Table(
+    "listing_loads",
+    {"listing_id": "bigint", "first_load_no": "bigint", "last_load_no": "bigint", "load_count": "bigint"},
+    key="listing_id",
+)
+
+
+def create_tables(draft: Draft, tables: tuple[Table, ...] = WAREHOUSE_TABLES) -> None:
+    """Write those of `tables` that the warehouse lacks, empty and with their declared types."""
+    absent = [table for table in tables if not draft.holds(table)]
+    run_together(draft.spark, *(partial(draft.replace, table, empty_table(draft.spark, table)) for table in absent))
+
+
+def load_winners(clean: DataFrame) -> DataFrame:
+    """The last clean row of each listing in each load, with its number of `clean_rows` there."""
+    winners = last_per_key(clean, ["load_no", "listing_id"], ["line_id"], F.count("*").alias("clean_rows"))
+    return winners.drop("line_id")
+
+
+def _can_be_fact(values: Column) -> Column:
+    return values["host_id"].isNotNull() & values["neighbourhood_name"].isNotNull()
+
+
+def _merge_listings(version: Version, winners: DataFrame, first_load: int) -> DataFrame:
+    """One row per staged or loaded listing, with all that the tables need to know about it.
+
+    `staged` is its final row. `carried` is its earlier row if that outlasts the first load, and so
+    is registered and becomes a fact before any winner does. `is_reopened` marks a listing whose
+    earliest load has only now turned up.
+    """
+    values = F.struct(*LISTING_VALUES)
+    loaded = winners.groupBy("listing_id").agg(
+        F.min("load_no").alias("earliest_load"),
+        F.min_by("host_id", "load_no").alias("earliest_host"),
+        F.max("load_no").alias("latest_load"),
+        F.max_by(values, "load_no").alias("latest"),
+        F.count("*").alias("new_loads"),
+    )
+    stored = version.read(STAGED_LISTINGS).select("listing_id", values.alias("stored"))
+    listings = stored.join(version.read(LISTING_LOADS), "listing_id", "left").join(loaded, "listing_id", "full")
+
+    earliest_load, latest_load = F.col("earliest_load"), F.col("latest_load")
+    overwrites = latest_load.isNotNull() & F.coalesce(latest_load > F.col("last_load_no"), F.lit(True))
+    is_reopened = F.coalesce(earliest_load < F.col("first_load_no"), F.lit(False))
+    carried = F.when(~(overwrites & (earliest_load == first_load)), F.col("stored"))
+    first_host = F.when(_can_be_fact(carried) & ~is_reopened, carried["host_id"]).otherwise(F.col("earliest_host"))
+    first_load_no = F.when(F.isnull("stored") | is_reopened, earliest_load).otherwise(F.col("first_load_no"))
+    return listings.select(
+        "listing_id",
+        F.when(overwrites, F.col("latest")).otherwise(F.col("stored")).alias("staged"),
+        carried.dropFields("room_type", "minimum_nights", "review_scores_rating").alias("carried"),
+        first_host.alias("first_host_id"),
+        is_reopened.alias("is_reopened"),
+        first_load_no.alias("first_load_no"),
+        F.greatest("last_load_no", latest_load).alias("last_load_no"),
+        (F.zeroifnull("load_count") + F.zeroifnull("new_loads")).alias("load_count"),
+    )
+
+
+def _merge_facts(draft: Draft, listings: DataFrame) -> DataFrame:
+    offered = (
+        listings.where(_can_be_fact(F.col("staged")))
+        .select("listing_id", "staged.*", "first_host_id")
+        .withColumn("host_id", F.col("first_host_id"))
+    )
+    offered = lookup(offered, draft.read(HOST_MAPPINGS), "host_id", "inner")
+    offered = lookup(offered, draft.read(NEIGHBOURHOODS), "neighbourhood_name", "inner")
+    reopened = listings.where("is_reopened").select("listing_id")
+    facts = draft.read(LISTING_FACTS).join(reopened, "listing_id", "left_anti")
+    return upsert(facts, LISTING_FACTS.conform(offered), "listing_id", keep=["pseudo_host_id"])
+
+
+def merge_winners(draft: Draft, winners: DataFrame, first_load: int) -> None:
+    """Write all tables of the draft. `first_load` is the lowest new load, with or without winners."""
+    listings = materialise(_merge_listings(draft, winners, first_load))
+    seen = winners.select("host_id", "neighbourhood_name").unionByName(listings.select("carried.*"))
+
+    def register_and_merge_facts() -> None:
+        run_together(draft.spark, lambda: register_names(draft, seen), lambda: register_hosts(draft, seen))
+        draft.replace(LISTING_FACTS, _merge_facts(draft, listings))
+
+    run_together(
+        draft.spark,
+        register_and_merge_facts,
+        lambda: draft.replace(STAGED_LISTINGS, listings.select("listing_id", "staged.*")),
+        lambda: draft.replace(LISTING_LOADS, listings.where(F.col("load_count") > 0)),
+    )
+
+
+def resolve_facts(facts: DataFrame, mappings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Facts in the columns of staging, with real hosts and names; null where a lookup fails."""
+    with_hosts = lookup(facts, mappings, "pseudo_host_id")
+    return STAGED_LISTINGS.conform(lookup(with_hosts, neighbourhoods, "neighbourhood_id"))
+
+
+def resolved_facts(version: Version) -> DataFrame:
+    return resolve_facts(*map(version.read, (LISTING_FACTS, HOST_MAPPINGS, NEIGHBOURHOODS)))

@@ -1,0 +1,53 @@
+"""Extending the neighbourhood and host tables. Ids and pseudonyms, once issued, never change."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymill.concurrency import run_together
+from staymill.functions.pseudonyms import random_pseudonym
+from staymill.operators.merging import absent_values
+from staymill.operators.numbering import number_rows
+from staymill.schema import HOST_MAPPINGS, HOST_TABLES, LISTING_FACTS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS
+from staymill.sources.warehouse import Draft
+
+NAME_BUCKETS = 1024
+
+
+def register_names(draft: Draft, rows: DataFrame) -> None:
+    """Give each unknown `neighbourhood_name` in `rows` the next free id.
+
+    Ids continue above those in the facts too: a fact whose neighbourhood has lost its row must not
+    be moved to a new name.
+    """
+    known = draft.read(NEIGHBOURHOODS)
+    ids_in_use = known.select("neighbourhood_id").union(draft.read(LISTING_FACTS).select("neighbourhood_id"))
+    highest_id = ids_in_use.agg(F.greatest(F.max("neighbourhood_id"), F.lit(0))).scalar()
+    new_names = number_rows(
+        absent_values(rows, known, "neighbourhood_name"),
+        bucket=F.pmod(F.hash("neighbourhood_name"), F.lit(NAME_BUCKETS)),
+        order=["neighbourhood_name"],
+        name="number",
+    )
+    draft.append(NEIGHBOURHOODS, new_names.withColumn("neighbourhood_id", F.col("number") + highest_id))
+
+
+def register_hosts(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Bring every `host_id` of `rows` and of the host tables into all three; return the new pairs.
+
+    Random pseudonyms are written straight from the task that draws them and only ever read back, so
+    a rerun task cannot give a host two. They enter `pseudo_hosts` unchecked: should one ever equal an
+    existing pseudonym, the key check before publishing finds it.
+    """
+    real_hosts, mappings, pseudo_hosts = (draft.read(table) for table in HOST_TABLES)
+    hosts = rows.select("host_id")
+
+    def issue_pseudonyms() -> DataFrame:
+        unmapped = absent_values(hosts.union(real_hosts), mappings, "host_id")
+        issued = draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", random_pseudonym()))
+        unlisted = mappings.select("pseudo_host_id").join(pseudo_hosts, "pseudo_host_id", "left_anti")
+        draft.append(PSEUDO_HOSTS, unlisted.union(issued.select("pseudo_host_id")))
+        return issued
+
+    unknown = absent_values(hosts.union(mappings.select("host_id")), real_hosts, "host_id")
+    issued, _ = run_together(draft.spark, issue_pseudonyms, lambda: draft.append(REAL_HOSTS, unknown))
+    return issued

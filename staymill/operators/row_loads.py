@@ -1,0 +1,108 @@
+"""Loading landed rows, with a log that lets a run take up where the last one stopped."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from staymill.concurrency import run_together
+from staymill.operators.cleaning import QUARANTINE, clean_rows, malformed_rows, parse_rows
+from staymill.operators.constraints import verify
+from staymill.operators.joins import lookup
+from staymill.operators.loading import create_tables, load_winners, merge_winners
+from staymill.rules import DEFAULT_RULES, CleaningRules
+from staymill.schema import LISTING_VALUES, NEIGHBOURHOODS, REAL_HOSTS, STAGED_LISTINGS, Table
+from staymill.sources.scratch import materialise
+from staymill.sources.warehouse import Draft, Version, Warehouse
+
+LOAD_COUNTS = ("rows_read", "clean_rows", "inserted", "updated", "unchanged")
+LOAD_TOTALS = ("listings_total", "hosts_total", "neighbourhoods_total")
+LOAD_LOG = Table("load_log", {"load_no": "int", **dict.fromkeys(LOAD_COUNTS + LOAD_TOTALS, "bigint")}, key="load_no")
+
+
+def _winner_outcomes(staged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Compare each winner with the row that it replaces. A listing has at most one per load."""
+    values = F.struct(*LISTING_VALUES)
+    before = F.lag(values).over(Window.partitionBy("listing_id").orderBy(F.asc_nulls_first("load_no")))
+    return (
+        winners.unionByName(staged, allowMissingColumns=True)
+        .select("load_no", "clean_rows", before.alias("before"), values.alias("after"))
+        .where(F.col("load_no").isNotNull())
+        .groupBy("load_no")
+        .agg(
+            F.sum("clean_rows").alias("clean_rows"),
+            F.count_if(F.isnull("before")).alias("inserted"),
+            F.count_if(F.col("before") != F.col("after")).alias("updated"),
+            F.count_if(F.col("before") == F.col("after")).alias("unchanged"),
+        )
+    )
+
+
+def _first_sightings(winners: DataFrame, known: DataFrame, column: str, count_name: str) -> DataFrame:
+    first = winners.groupBy(column).agg(F.min("load_no").alias("load_no"))
+    return first.join(known, column, "left_anti").groupBy("load_no").agg(F.count("*").alias(count_name))
+
+
+def describe_loads(before: Version, raw: DataFrame, winners: DataFrame) -> DataFrame:
+    """The log lines of the loads in `raw`, as if each had been applied on its own.
+
+    The totals count the listings, hosts and names that were known before or have won up to that load.
+    """
+    staged, hosts, names = map(before.read, (STAGED_LISTINGS, REAL_HOSTS, NEIGHBOURHOODS))
+    parts = (
+        raw.groupBy("load_no").agg(F.count("*").alias("rows_read")),
+        _winner_outcomes(staged, winners),
+        _first_sightings(winners, hosts, "host_id", "new_hosts"),
+        _first_sightings(winners, names, "neighbourhood_name", "new_names"),
+    )
+    counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    loads = counts.groupBy("load_no").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in (*LOAD_COUNTS, "new_hosts", "new_names"))
+    )
+    growth = zip(
+        LOAD_TOTALS,
+        ("inserted", "new_hosts", "new_names"),
+        (staged.select("listing_id"), hosts, names.select("neighbourhood_name")),
+    )
+    return loads.withColumns(
+        {
+            total: known.agg(F.count(known.columns[0])).scalar() + F.sum(added).over(Window.orderBy("load_no"))
+            for total, added, known in growth
+        }
+    )
+
+
+def prepare_loads(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Draft:
+    """Write the next version from the loads of `raw` that are not in the log, without publishing it.
+
+    A load must have landed completely before it is offered.
+    """
+    draft = warehouse.draft()
+    logged = draft.read(LOAD_LOG).select("load_no")
+    first_load = lookup(raw.select("load_no"), logged, "load_no", "left_anti").agg(F.min("load_no")).first()[0]
+    if first_load is None:
+        create_tables(draft)
+        return draft
+
+    # The bound reaches the scan, which then skips the files of earlier loads.
+    waiting = lookup(raw.where(F.col("load_no") >= first_load), logged, "load_no", "left_anti")
+    parsed = parse_rows(waiting, rules)
+
+    def merge_and_log() -> None:
+        winners = materialise(load_winners(clean_rows(parsed)))
+        run_together(
+            draft.spark,
+            lambda: merge_winners(draft, winners, first_load),
+            lambda: draft.append(LOAD_LOG, describe_loads(draft.base, waiting, winners)),
+        )
+
+    run_together(draft.spark, merge_and_log, lambda: draft.append(QUARANTINE, malformed_rows(parsed)))
+    return draft
+
+
+def load_rows(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Version:
+    """Merge the waiting loads, check the result, and publish all tables together or none."""
+    draft = prepare_loads(warehouse, raw, rules)
+    if draft.has_changed(LOAD_LOG):
+        verify(draft)
+    return draft.publish()
