@@ -15,24 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import exact_ratio, wide
+from staymill.functions.ratings import rating_sum
+from staymill.operators.dominance import count_dominance
 
 LISTINGS = "listing_per_neighbourhood"
 HOSTS = "host_per_neighbourhood"
 RATING_SUM = "total_review_scores_rating_per_neighbourhood"
+TOTAL = "total_listings"
 MEAN_LISTINGS = "avg_listing_per_host_per_neighbourhood"
 MEAN_RATING = "avg_review_scores_rating_per_neighbourhood"
 WEIGHTED_LISTINGS = f"weighted_{MEAN_LISTINGS}"
 WEIGHTED_RATING = f"weighted_{MEAN_RATING}"
 
+# The names of the figures outside the four standard reports.
+SHORT_NAMES = {
+    LISTINGS: "listing_count",
+    HOSTS: "host_count",
+    WEIGHTED_LISTINGS: "weighted_listings_per_host",
+    WEIGHTED_RATING: "weighted_rating",
+}
+
 TOP_COUNT = 10
 
 
 def weigh(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the total and the four measures to the counts of the neighbourhoods."""
-    listings, total = F.col(LISTINGS), F.col("total_listings")
+    listings, total = F.col(LISTINGS), F.col(TOTAL)
     return counts.withColumns(
         {
-            "total_listings": F.sum(listings).over(Window.partitionBy(*within)),
+            TOTAL: F.sum(listings).over(Window.partitionBy(*within)),
             MEAN_LISTINGS: exact_ratio(listings, F.col(HOSTS)),
             MEAN_RATING: exact_ratio(F.col(RATING_SUM), listings),
         }
@@ -55,9 +66,7 @@ def neighbourhood_measures(
     An unrated listing counts in n and so lowers the mean; without any rating the mean is null.
     """
     counts = listings.groupBy(*within, neighbourhood).agg(
-        F.count("*").alias(LISTINGS),
-        F.count_distinct(host).alias(HOSTS),
-        F.sum(F.col("review_scores_rating").cast("decimal(8,2)")).alias(RATING_SUM),
+        F.count("*").alias(LISTINGS), F.count_distinct(host).alias(HOSTS), rating_sum().alias(RATING_SUM)
     )
     return weigh(counts, within)
 
@@ -68,23 +77,23 @@ def ranking_order(tie_break: str) -> list[Column]:
 
 
 def listings_per_host(measures: DataFrame) -> DataFrame:
-    return measures.select("neighbourhood_id", LISTINGS, HOSTS, MEAN_LISTINGS, "total_listings", WEIGHTED_LISTINGS)
+    return measures.select("neighbourhood_id", LISTINGS, HOSTS, MEAN_LISTINGS, TOTAL, WEIGHTED_LISTINGS)
 
 
 def review_scores(measures: DataFrame) -> DataFrame:
     """The rating figures with a `place` by the unweighted mean, unrated neighbourhoods first."""
     place = F.row_number().over(Window.orderBy(F.desc_nulls_first(MEAN_RATING), "neighbourhood_id"))
     return measures.select(
-        place.alias("place"), "neighbourhood_id", LISTINGS, RATING_SUM, MEAN_RATING, "total_listings", WEIGHTED_RATING
+        place.alias("place"), "neighbourhood_id", LISTINGS, RATING_SUM, MEAN_RATING, TOTAL, WEIGHTED_RATING
     )
 
 
 def top_neighbourhoods(
-    measures: DataFrame, neighbourhoods: DataFrame, count: int = TOP_COUNT, tie_break: str = "neighbourhood_id"
+    measures: DataFrame, names: DataFrame, count: int = TOP_COUNT, tie_break: str = "neighbourhood_id"
 ) -> DataFrame:
-    """The `count` leading neighbourhoods among those that have a row in `neighbourhoods`."""
+    """The `count` leading neighbourhoods among those that have a row in `names`."""
     order = ranking_order(tie_break)
-    leaders = measures.join(neighbourhoods, "neighbourhood_id").orderBy(*order).limit(count)
+    leaders = measures.join(names, "neighbourhood_id").orderBy(*order).limit(count)
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).alias("place"),
         "neighbourhood_name",
@@ -94,28 +103,8 @@ def top_neighbourhoods(
     )
 
 
-def _count_at_least(points: DataFrame, name: str, sign: int, levels: int) -> DataFrame:
-    """For each point, count the points that are at least as high in `sign * x` and `sign * y`.
-
-    Two different x ranks part at exactly one bit. For each bit, points are grouped by the bits above
-    it, and a running sum down y gives each point of the lower half its count from the upper half.
-    One more group holds the points of equal rank. That is n log n rows instead of n squared pairs.
-    """
-    ranked = points.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("x") * sign)) - 1)
-    split = ranked.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.lit(levels - 1))))
-    is_tie_group = F.col("bit") == -1
-    is_upper = F.when(is_tie_group, None).otherwise(F.getbit("rank", "bit") == 1)
-    group = Window.partitionBy("bit", F.expr("shiftright(rank, bit + 1)")).orderBy(F.desc(F.col("y") * sign))
-    above = F.count_if(is_tie_group | is_upper).over(group)
-    return split.select("neighbourhood_id", F.when(is_tie_group | ~is_upper, above).alias(name))
-
-
-def dominance(measures: DataFrame) -> DataFrame:
-    """For each rated neighbourhood, how many beat it in both weighted measures and how many it beats.
-
-    One dominates another if it is at least as high in both and higher in one.
-    """
-    points = measures.where(F.col(WEIGHTED_RATING).isNotNull()).select(
-        "neighbourhood_id", F.col(WEIGHTED_LISTINGS).alias("x"), F.col(WEIGHTED_RATING).alias("y")
-    )
-    return points
+def pareto_ranking(measures: DataFrame) -> DataFrame:
+    """For each rated neighbourhood, how many others beat it in both weights and how many it beats."""
+    rated = measures.where(F.isnotnull(WEIGHTED_RATING))
+    counted = count_dominance(rated, "neighbourhood_id", WEIGHTED_LISTINGS, WEIGHTED_RATING)
+    return counted.withColumn("on_front", F.col("dominated_by") == 0).withColumnsRenamed(SHORT_NAMES)

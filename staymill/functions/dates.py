@@ -8,9 +8,9 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 
 def utc_date(moment: Column) -> Column:
     """The day in UTC on which a timestamp falls."""
-    micros = F.unix_micros(moment)
-    midnight = micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROSECONDS_PER_DAY)).cast("int"))
+    micros, day_length = F.unix_micros(moment), F.lit(MICROSECONDS_PER_DAY)
+    midnight = micros - F.pmod(micros, day_length)
+    return F.date_from_unix_date(F.call_function("div", midnight, day_length).cast("int"))
 
 
 def trailing_days(days: int, *groups: str) -> WindowSpec:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits and an optional fraction, with nothing but spaces around them.
 NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,19}(?:\.[0-9]{1,18})? *\z"
+WHOLE_NUMBER_PATTERN = r"\A *([+-]?[0-9]{1,19})(?:\.0{1,18})? *\z"
 EXACT_TYPE = "decimal(37,18)"
 
 REPORT_PLACES = 5
@@ -23,8 +24,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_id(text: Column) -> Column:
     """The value of `text` if it is a whole number that fits a bigint, else null."""
-    digits = F.regexp_extract(text, r"\A *([+-]?[0-9]{1,19})(?:\.0{1,18})? *\z", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1).try_cast("bigint")
 
 
 def to_whole(exact: Column) -> Column:
@@ -37,6 +37,11 @@ def wide(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
 
 
+def sum_if(condition: Column, amount: Column | str) -> Column:
+    """The sum of `amount` over the rows that meet `condition`; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount)))
+
+
 def exact_ratio(numerator: Column, denominator: Column, places: int = REPORT_PLACES) -> Column:
     """The quotient as a decimal, rounded once, halves away from zero.
 

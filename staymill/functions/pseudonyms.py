@@ -21,8 +21,6 @@ def random_pseudonym() -> Column:
     return _digest(*draws)
 
 
-def keyed_pseudonym(host_id: Column, secret: str) -> Column:
+def keyed_pseudonym(host_id: Column, secret: Column) -> Column:
     """The same pseudonym for the same host and secret; null for a null host."""
-    if not secret:
-        raise ValueError("without a secret, anyone can reverse the pseudonyms by trying all host ids")
-    return _digest(F.lit(secret), host_id.cast("string"))
+    return _digest(secret, host_id.cast("string"))

@@ -2,7 +2,7 @@
 
 The rules are those of applying one load after another:
 
-1. the *winner* of each listing, its last clean row in the load, replaces its staged row;
+1. the winner of each listing replaces its staged row;
 2. staged names get an id and staged hosts a pseudonym, unless they have one;
 3. every staged row with a name and a host is upserted into the facts. A fact keeps its pseudonym,
    so a listing that changes hands stays with its first host.
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.operators.joins import lookup
-from staymill.operators.merging import last_per_key, upsert
-from staymill.operators.registration import register_hosts, register_names
+from staymill.loading.registration import register_hosts, register_names
+from staymill.operators.merging import upsert
+from staymill.operators.skew import lookup
 from staymill.schema import (
     HOST_MAPPINGS,
     LISTING_FACTS,
@@ -44,14 +44,16 @@ LISTING_LOADS = Table(
 
 def create_tables(draft: Draft, tables: tuple[Table, ...] = WAREHOUSE_TABLES) -> None:
     """Write those of `tables` that the warehouse lacks, empty and with their declared types."""
+    spark = draft.spark
     absent = [table for table in tables if not draft.holds(table)]
-    run_together(draft.spark, *(partial(draft.replace, table, empty_table(draft.spark, table)) for table in absent))
+    run_together(spark, *(partial(draft.replace, table, empty_table(spark, table)) for table in absent))
 
 
-def load_winners(clean: DataFrame) -> DataFrame:
-    """The last clean row of each listing in each load, with its number of `clean_rows` there."""
-    winners = last_per_key(clean, ["load_no", "listing_id"], ["line_id"], F.count("*").alias("clean_rows"))
-    return winners.drop("line_id")
+def claim_load_numbers(draft: Draft, source: str) -> None:
+    """Load numbers decide which row wins, so all of a warehouse's must come from one source."""
+    claimed = draft.marks.setdefault("loaded_from", source)
+    if claimed != source:
+        raise ValueError(f"{draft.root} is loaded from {claimed}, so it cannot be loaded from {source}")
 
 
 def _can_be_fact(values: Column) -> Column:
@@ -73,22 +75,26 @@ def _merge_listings(version: Version, winners: DataFrame, first_load: int) -> Da
         F.max_by(values, "load_no").alias("latest"),
         F.count("*").alias("new_loads"),
     )
-    stored = version.read(STAGED_LISTINGS).select("listing_id", values.alias("stored"))
-    listings = stored.join(version.read(LISTING_LOADS), "listing_id", "left").join(loaded, "listing_id", "full")
+    listings = (
+        version.read(STAGED_LISTINGS)
+        .select("listing_id", values.alias("stored"))
+        .join(version.read(LISTING_LOADS), "listing_id", "left")
+        .join(loaded, "listing_id", "full")
+    )
 
-    earliest_load, latest_load = F.col("earliest_load"), F.col("latest_load")
+    earliest_load, latest_load, stored = F.col("earliest_load"), F.col("latest_load"), F.col("stored")
     overwrites = latest_load.isNotNull() & F.coalesce(latest_load > F.col("last_load_no"), F.lit(True))
     is_reopened = F.coalesce(earliest_load < F.col("first_load_no"), F.lit(False))
-    carried = F.when(~(overwrites & (earliest_load == first_load)), F.col("stored"))
-    first_host = F.when(_can_be_fact(carried) & ~is_reopened, carried["host_id"]).otherwise(F.col("earliest_host"))
-    first_load_no = F.when(F.isnull("stored") | is_reopened, earliest_load).otherwise(F.col("first_load_no"))
+    carried = F.when(~(overwrites & (earliest_load == first_load)), stored)
+    carried_host = F.when(_can_be_fact(carried) & ~is_reopened, carried["host_id"])
+    new_first_load = F.when(stored.isNull() | is_reopened, earliest_load)
     return listings.select(
         "listing_id",
-        F.when(overwrites, F.col("latest")).otherwise(F.col("stored")).alias("staged"),
+        F.when(overwrites, F.col("latest")).otherwise(stored).alias("staged"),
         carried.dropFields("room_type", "minimum_nights", "review_scores_rating").alias("carried"),
-        first_host.alias("first_host_id"),
+        F.coalesce(carried_host, "earliest_host").alias("first_host_id"),
         is_reopened.alias("is_reopened"),
-        first_load_no.alias("first_load_no"),
+        F.coalesce(new_first_load, "first_load_no").alias("first_load_no"),
         F.greatest("last_load_no", latest_load).alias("last_load_no"),
         (F.zeroifnull("load_count") + F.zeroifnull("new_loads")).alias("load_count"),
     )
@@ -100,8 +106,8 @@ def _merge_facts(draft: Draft, listings: DataFrame) -> DataFrame:
         .select("listing_id", "staged.*", "first_host_id")
         .withColumn("host_id", F.col("first_host_id"))
     )
-    offered = lookup(offered, draft.read(HOST_MAPPINGS), "host_id", "inner")
     offered = lookup(offered, draft.read(NEIGHBOURHOODS), "neighbourhood_name", "inner")
+    offered = lookup(offered, draft.read(HOST_MAPPINGS), "host_id", "inner")
     reopened = listings.where("is_reopened").select("listing_id")
     facts = draft.read(LISTING_FACTS).join(reopened, "listing_id", "left_anti")
     return upsert(facts, LISTING_FACTS.conform(offered), "listing_id", keep=["pseudo_host_id"])
@@ -122,13 +128,3 @@ def merge_winners(draft: Draft, winners: DataFrame, first_load: int) -> None:
         lambda: draft.replace(STAGED_LISTINGS, listings.select("listing_id", "staged.*")),
         lambda: draft.replace(LISTING_LOADS, listings.where(F.col("load_count") > 0)),
     )
-
-
-def resolve_facts(facts: DataFrame, mappings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """Facts in the columns of staging, with real hosts and names; null where a lookup fails."""
-    with_hosts = lookup(facts, mappings, "pseudo_host_id")
-    return STAGED_LISTINGS.conform(lookup(with_hosts, neighbourhoods, "neighbourhood_id"))
-
-
-def resolved_facts(version: Version) -> DataFrame:
-    return resolve_facts(*map(version.read, (LISTING_FACTS, HOST_MAPPINGS, NEIGHBOURHOODS)))

@@ -1 +1 @@
-"""The work itself, as functions over DataFrames. Nothing here knows where its input lies."""
+"""Building blocks over DataFrames: parsing, cleaning, merging, and joins that withstand skew."""

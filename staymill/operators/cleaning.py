@@ -1,181 +1,90 @@
-"""From raw text rows to typed listings.
+"""Reducing raw rows to the ones that count.
 
-A row is *malformed* if one of its values cannot be stored in its column. It is *valid* if it is
-complete, well formed, of a known room type, and has possible nights and a possible rating. A valid
-row is *clean* unless it repeats the six core values of an earlier row of the same load.
-
-Rules are judged on the exact numbers in the text; only then are nights rounded to whole numbers and
-ratings to two decimals.
+A valid row is *clean* unless it repeats the six core values of an earlier row of the same load. The
+*winner* of a listing in a load is its last clean row there, so rows A, B, A give B: the second A is
+a repeat.
 """
 
-from decimal import Decimal
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymill.functions.numbers import exact_ratio, parse_id, parse_number, to_whole
-from staymill.functions.text import is_missing
-from staymill.operators.joins import lookup
+from staymill.functions.numbers import exact_ratio
+from staymill.functions.ratings import rating_sum
+from staymill.operators.merging import last_per_key
+from staymill.operators.parsing import parse_rows, raw_listing_id, valid_rows
+from staymill.operators.skew import hot_keys, lookup, reduce_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import CORE_FIELDS, CORE_TEXT_COLUMNS, LISTING_COLUMNS, RATING_TYPE, Table
+from staymill.schema import LISTING_COLUMNS, LOAD_ORDER, RATING_TYPE, Table
 from staymill.sources.scratch import materialise
 
-QUARANTINE = Table(
-    "quarantined_rows", {"line_id": "bigint", "load_no": "bigint", **CORE_TEXT_COLUMNS}, restricted=True
+CLEANED_CSV = Table(
+    "cleaned_listings",
+    {"line_id": "bigint", "load_no": "int", **LISTING_COLUMNS},
+    restricted=True,
+    format="csv",
 )
 
 # Rows repeat each other if they agree in these columns of `parse_rows`.
 REPEAT_KEY = ("load_no", *LISTING_COLUMNS, "unrounded")
 
 
-def _with_numbers(raw: DataFrame) -> DataFrame:
-    """Add the parsed value of every numeric field; ids may arrive as numbers or as text."""
-    types = dict(raw.dtypes)
-    ids = [
-        (parse_id(F.col(name)) if types[name] == "string" else F.col(name)).alias(f"parsed_{name}")
-        for name in ("id", "host_id")
-    ]
-    numbers = F.struct(
-        *ids,
-        parse_number(F.col("minimum_nights")).alias("exact_nights"),
-        parse_number(F.col("review_scores_rating")).alias("exact_rating"),
-    )
-    # Behind a generator each text is parsed once. As plain columns, the optimiser would copy the
-    # parsing into every condition that uses it.
-    return raw.select("*", F.inline(F.array(numbers)))
+def hot_listings(raw: DataFrame) -> list[int]:
+    return hot_keys(raw.where(F.isnotnull("id")), raw_listing_id(raw))
 
 
-def parse_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Type and judge every raw row, dropping none.
+def reduce_listings(
+    raw: DataFrame, aggregations: Callable[[DataFrame], DataFrame], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Aggregate the valid rows per listing with a single shuffle; see `reduce_by_key`."""
+    return reduce_by_key(valid_rows(raw, rules), "listing_id", hot_listings(raw), aggregations)
 
-    The core fields become the listing columns, null where they are missing or do not fit. Other
-    columns pass through. Added are:
 
-    - `raw`: the core fields as they arrived;
-    - `is_valid`, `is_malformed`, `is_unrated`, and `is_valid_but_unrated`;
-    - `rejection`: the first rule that the row breaks, null if it is valid;
-    - `unrounded`: the exact numbers if rounding changed one of them, else null.
-    """
-    types = dict(raw.dtypes)
-    missing = {
-        name: is_missing(F.col(name), rules.missing_tokens) if types[name] == "string" else F.isnull(name)
-        for name in CORE_FIELDS
-    }
-    name, room_type = F.col("neighbourhood_cleansed"), F.col("room_type")
-    exact_nights, exact_rating = F.col("exact_nights"), F.col("exact_rating")
-    nights, rating = to_whole(exact_nights), exact_rating.try_cast(RATING_TYPE)
-    parsed = {
-        "id": F.col("parsed_id"),
-        "host_id": F.col("parsed_host_id"),
-        "minimum_nights": nights,
-        "review_scores_rating": exact_rating,
-    }
-
-    too_long = name.isNotNull() & (F.length(name) > rules.max_text_length)
-    malformed = reduce(or_, (value.isNull() & ~missing[field] for field, value in parsed.items()), too_long)
-    known_room = room_type.isNotNull() & room_type.isin(*rules.room_types)
-    lowest, highest = (F.lit(Decimal(str(end))) for end in (rules.lowest_rating, rules.highest_rating))
-    possible_rating = exact_rating.isNotNull() & exact_rating.between(lowest, highest)
-    valid_apart_from_rating = reduce(
-        and_,
-        (
-            parsed["id"].isNotNull(),
-            parsed["host_id"].isNotNull(),
-            ~missing["neighbourhood_cleansed"],
-            ~too_long,
-            known_room,
-            nights.isNotNull(),
-            exact_nights != 0,
-        ),
-    )
-    rejection = (
-        F.when(reduce(or_, missing.values()), "missing_field")
-        .when(malformed, "malformed")
-        .when(~known_room, "bad_room_type")
-        .when(exact_nights == 0, "zero_nights")
-        .when(~possible_rating, "rating_out_of_range")
-    )
-    unchanged = exact_nights.eqNullSafe(nights) & exact_rating.eqNullSafe(rating)
-    unrounded = F.concat_ws("/", exact_nights.cast("string"), exact_rating.cast("string"))
-
-    return _with_numbers(raw).select(
-        *(column for column in raw.columns if column not in CORE_FIELDS),
-        F.struct(*CORE_FIELDS).alias("raw"),
-        parsed["id"].alias("listing_id"),
-        parsed["host_id"].alias("host_id"),
-        F.when(~missing["neighbourhood_cleansed"], name).alias("neighbourhood_name"),
-        F.when(~missing["room_type"], room_type).alias("room_type"),
-        nights.alias("minimum_nights"),
-        rating.alias("review_scores_rating"),
-        (valid_apart_from_rating & possible_rating).alias("is_valid"),
-        (valid_apart_from_rating & missing["review_scores_rating"]).alias("is_valid_but_unrated"),
-        missing["review_scores_rating"].alias("is_unrated"),
-        malformed.alias("is_malformed"),
-        rejection.alias("rejection"),
-        F.when(~unchanged, unrounded).alias("unrounded"),
-    )
+def _drop_repeats(parsed: DataFrame) -> DataFrame:
+    first_lines = parsed.groupBy(*REPEAT_KEY).agg(F.min("line_id").alias("line_id"))
+    return first_lines.select("line_id", "load_no", *LISTING_COLUMNS)
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where("is_valid")
+def clean_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    return _drop_repeats(valid_rows(raw, rules))
 
 
-def malformed_rows(parsed: DataFrame) -> DataFrame:
-    """The rows for the quarantine table, with their core fields as they arrived."""
-    return parsed.where("is_malformed").select("line_id", "load_no", "raw.*")
+def load_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The winner of each listing in each load, with the number of its `clean_rows` there."""
 
+    def pick(valid: DataFrame) -> DataFrame:
+        count = F.count("*").alias("clean_rows")
+        return last_per_key(_drop_repeats(valid), ["listing_id", "load_no"], ["line_id"], count)
 
-def drop_repeats(parsed: DataFrame) -> DataFrame:
-    """Keep the first of the rows that are equal within a load. Copies collapse before the shuffle."""
-    first_lines = parsed.groupBy(*REPEAT_KEY).agg(F.min("line_id").alias("line_id"))
-    return first_lines.select("line_id", "load_no", *LISTING_COLUMNS)
+    return reduce_listings(raw, pick, rules).drop("line_id")
 
 
-def clean_rows(parsed: DataFrame) -> DataFrame:
-    return drop_repeats(valid_rows(parsed))
+def final_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The winner of each listing in the last load that has one."""
 
+    def pick(valid: DataFrame) -> DataFrame:
+        return last_per_key(_drop_repeats(valid), ["listing_id"], LOAD_ORDER)
 
-def clean_rows_with_mean_fill(parsed: DataFrame) -> DataFrame:
+    return reduce_listings(raw, pick, rules).drop("line_id")
+
+
+def clean_rows_with_mean_fill(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean rows, plus the unrated ones with the mean rating of the clean rows of their load.
 
     `rating_filled` tells them apart. A load without a clean row has no mean and gives no rows.
     """
     rating = F.col("review_scores_rating")
-    kept = materialise(drop_repeats(parsed.where("is_valid or is_valid_but_unrated")))
-    means = kept.groupBy("load_no").agg(exact_ratio(F.sum(rating), F.count(rating), places=2).alias("mean"))
-    filled = lookup(kept, materialise(means.where(F.col("mean").isNotNull())), "load_no", "inner")
-    return filled.withColumns(
-        {"rating_filled": rating.isNull(), "review_scores_rating": F.coalesce(rating, "mean").cast(RATING_TYPE)}
-    ).select(*kept.columns, "rating_filled")
-
-
-def count_rejections(parsed: DataFrame) -> DataFrame:
-    """Per load, how many rows each rule removes and how many are kept; every row counts once.
-
-    Rules apply in the order of the columns, so a repeat of a row with an unknown room type counts
-    as repeated, while every copy of an incomplete row counts as incomplete.
-    """
-    rejection, copies = F.col("rejection"), F.col("copies")
-
-    def total(amount: Column | int, condition: Column) -> Column:
-        return F.sum(F.when(condition, amount).otherwise(0))
-
-    unreadable = ("missing_field", "malformed")
-    comparable = rejection.isNull() | ~rejection.isin(*unreadable)
-    return (
-        parsed.groupBy(*REPEAT_KEY, "rejection")
-        .agg(F.count("*").alias("copies"))
+    kept = materialise(_drop_repeats(parse_rows(raw, rules).where("is_valid or is_valid_but_unrated")))
+    means = (
+        kept.where(rating.isNotNull())
         .groupBy("load_no")
-        .agg(
-            F.sum(copies).alias("rows_read"),
-            *(total(copies, rejection == rule).alias(rule) for rule in unreadable),
-            total(copies - 1, comparable).alias("repeated"),
-            *(
-                total(1, rejection == rule).alias(rule)
-                for rule in ("bad_room_type", "zero_nights", "rating_out_of_range")
-            ),
-            total(1, rejection.isNull()).alias("kept"),
-        )
+        .agg(exact_ratio(rating_sum(), F.count("*"), places=2).alias("mean"))
+    )
+    filled = lookup(kept, materialise(means), "load_no", "inner").withColumns(
+        {
+            "rating_filled": rating.isNull(),
+            "review_scores_rating": F.coalesce(rating, F.col("mean").cast(RATING_TYPE)),
+        }
     )
+    return filled.select(*kept.columns, "rating_filled")

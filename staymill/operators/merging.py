@@ -1,11 +1,24 @@
 """Merging new rows into keyed tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def add_counts(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Sum every other column of the parts per key, taking what a part lacks as 0."""
+    rows = stack(*parts)
+    counts = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The row that sorts last by `order`, nulls first, for each key; `extra` adds further aggregates.
 
@@ -17,31 +30,35 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return reduced.select(*keys, "last.*", *reduced.columns[len(keys) + 1 :])
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, key: str, keep: Sequence[str] = (), condition: Column | bool = True
+) -> DataFrame:
     """Insert and update `target` from `source`; each has every key at most once.
 
-    A source row replaces all columns of its target row, nulls included, except those in `keep`.
-    Columns that only `source` has pass through. `outcome` is 'inserted', 'updated', 'unchanged', or
-    'absent' for a row that the source does not mention.
+    A source row that meets `condition` replaces all columns of its target row, nulls included, except
+    those in `keep`. Columns that only `source` has pass through. `outcome` is 'inserted', 'updated',
+    'unchanged', or 'absent' for a target row without such a source row.
     """
     values = [column for column in target.columns if column != key]
-    updated = [column for column in values if column not in keep]
     extra = [column for column in source.columns if column not in target.columns]
-    joined = target.select(key, F.struct(*values).alias("old")).join(
-        source.select(key, F.struct(*values).alias("new"), *extra), key, "full"
-    )
+    offered = source.select(key, F.when(F.lit(condition), F.struct(*values)).alias("new"), *extra)
+    joined = target.select(key, F.struct(*values).alias("old")).join(offered, key, "full")
     old, new = F.col("old"), F.col("new")
+    old_values, new_values = (
+        F.struct(*(side[name] for name in values if name not in keep)) for side in (old, new)
+    )
     outcome = (
         F.when(new.isNull(), "absent")
         .when(old.isNull(), "inserted")
-        .when(F.struct(*(old[name] for name in updated)) == F.struct(*(new[name] for name in updated)), "unchanged")
+        .when(old_values == new_values, "unchanged")
         .otherwise("updated")
     )
-    merged = ((F.coalesce(old, new) if name in keep else F.coalesce(new, old))[name].alias(name) for name in values)
-    return joined.select(key, *merged, outcome.alias("outcome"), *extra)
+    earliest, latest = F.coalesce(old, new), F.coalesce(new, old)
+    merged = ((earliest if name in keep else latest)[name].alias(name) for name in values)
+    return joined.where(latest.isNotNull()).select(key, *merged, outcome.alias("outcome"), *extra)
 
 
 def absent_values(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of `column` that are in `source` but not in `target`."""
-    known = F.col(column).isNotNull()
-    return source.select(column).where(known).distinct().join(target.select(column), column, "left_anti")
+    offered = source.select(column).where(F.isnotnull(column)).distinct()
+    return offered.join(target.select(column), column, "left_anti")

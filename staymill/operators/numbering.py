@@ -1,25 +1,45 @@
-"""Consecutive numbers for rows without sorting them all in one task."""
+"""Running totals and row numbers that do not sort a whole group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HASH_BUCKETS = 1024
 
-def number_rows(rows: DataFrame, bucket: Column, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 1 without gaps, by `bucket` and then by `order`.
 
-    Each bucket is numbered on its own and shifted by the size of the buckets before it, so choose a
-    `bucket` with at most some thousands of values, none of them dominant. The numbers depend only
-    on the data, not on its partitioning.
+def hash_bucket(column: str) -> Column:
+    """A bucket for rows whose order only has to be repeatable."""
+    return F.pmod(F.hash(column), F.lit(HASH_BUCKETS))
+
+
+def running_total(
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    bucket: Column,
+    order: Sequence[str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add the sum of `amount` up to each row, by `bucket` and then `order`, per group of `within`.
+
+    Each bucket is summed on its own and shifted by the totals of the buckets before it, so choose a
+    `bucket` with some thousands of values, none of them dominant. Neither it nor the group may be
+    null. The totals depend only on the data, not on its partitioning.
     """
-    bucketed = rows.withColumn("bucket", bucket)
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucketed = rows.withColumns({"bucket": bucket, name: amount})
+    place = [*within, "bucket"]
+    earlier = Window.partitionBy(*within).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
-        bucketed.groupBy("bucket")
-        .count()
-        .select("bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+        bucketed.groupBy(*place)
+        .agg(F.sum(name).alias(name))
+        .select(*place, F.zeroifnull(F.sum(name).over(earlier)).alias("offset"))
     )
-    within_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-    numbered = bucketed.withColumn(name, within_bucket).join(offsets, "bucket")
-    return numbered.select(*rows.columns, (F.col(name) + F.col("offset")).alias(name))
+    summed = bucketed.withColumn(name, F.sum(name).over(so_far)).join(offsets, place)
+    return summed.select(*rows.columns, (F.col(name) + F.col("offset")).alias(name))
+
+
+def number_rows(rows: DataFrame, name: str, bucket: Column, order: Sequence[str]) -> DataFrame:
+    """Number the rows from 1 without gaps, in the order of `running_total`."""
+    return running_total(rows, name, F.lit(1), bucket, order)

@@ -1,4 +1,8 @@
-"""The jobs. Each takes a session and a folder, wires sources to operators and returns its result.
+"""The batch jobs. Each wires sources to operators and returns its result as a DataFrame.
+
+Every job takes a session and `data_dir`, a folder of `<table>.parquet` files or a warehouse. A job
+that writes also takes `warehouse_dir` or `output_dir`; without it, it writes to a new folder under
+`spark.checkpoint.dir`, which makes it a trial run. Results carry doubles where tables hold decimals.
 
 The `*_sql` modules state the same results in DuckDB SQL, as a second opinion for the tests.
 """

@@ -62,6 +62,7 @@ LISTING_COLUMNS = {
     "review_scores_rating": RATING_TYPE,
 }
 LISTING_VALUES = tuple(name for name in LISTING_COLUMNS if name != "listing_id")
+LISTING_DETAILS = tuple(name for name in LISTING_VALUES if name != "host_id")
 
 # Rows take effect delivery by delivery, and line by line within a delivery.
 LOAD_ORDER = ("load_no", "line_id")

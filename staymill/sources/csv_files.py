@@ -1,5 +1,6 @@
 """CSV with a header, quoted by RFC 4180, such that any text survives the trip."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ from staymill.concurrency import run_together
 from staymill.sources import storage
 from staymill.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 # Spark trims text on writing unless it is told not to.
@@ -23,7 +26,7 @@ READ_OPTIONS = {
     "enforceSchema": False,
     "mode": "FAILFAST",
     # With a null marker that never occurs, an empty field is null and a quoted one is empty text.
-    "nullValue": "￿￾",
+    "nullValue": "\uffff\ufffe",
 }
 
 
@@ -37,16 +40,17 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(list(paths))
 
 
-def write_reports(
-    spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Write each report as the single file `<folder>/<name>.csv` and return its rows as written.
+def write_single_files(tables: Mapping[str, DataFrame], folder: str | None) -> dict[str, DataFrame]:
+    """Write each small table as the one file `<folder>/<name>.csv` and return its rows as written.
 
-    This is for results with a few lines per neighbourhood. Earlier reports are superseded only
-    after all new ones have been computed, each file in one step.
+    Files of an earlier run get their new content only after all tables have been computed. Without a
+    `folder`, the files go to a new one in the shared checkpoint folder.
     """
-    drafts = {name: scratch_folder(spark) for name in reports}
-    run_together(spark, *(partial(write_csv, reports[name].coalesce(1), drafts[name]) for name in reports))
+    spark = next(iter(tables.values())).sparkSession
+    folder = folder or scratch_folder(spark)
+    drafts = {name: scratch_folder(spark) for name in tables}
+    run_together(spark, *(partial(write_csv, tables[name].coalesce(1), drafts[name]) for name in tables))
     for name, draft in drafts.items():
         storage.copy_file(spark, storage.last_match(spark, f"{draft}/part-*"), f"{folder}/{name}.csv")
-    return {name: read_csv(spark, [drafts[name]], rows.schema) for name, rows in reports.items()}
+        logger.info("wrote %s/%s.csv", folder, name)
+    return {name: read_csv(spark, [drafts[name]], rows.schema) for name, rows in tables.items()}

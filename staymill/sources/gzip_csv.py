@@ -57,7 +57,7 @@ def _unpack_records(files: pa.RecordBatch, fields: Sequence[str], findings: list
         lacking, records = open_records(packed, fields) if intact else ([], ())
         findings.append(
             {
-                "digest": hashlib.sha256(packed).digest(),
+                "sha256": hashlib.sha256(packed).hexdigest(),
                 "is_intact": intact,
                 "missing_columns": ",".join(lacking) or None,
             }

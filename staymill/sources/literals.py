@@ -1,5 +1,7 @@
 """Small frames made from parameters, without starting a Python worker."""
 
+from collections.abc import Iterable, Mapping
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,5 +14,5 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"select {', '.join(columns)} where false")
 
 
-def literal_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    return spark.createDataFrame(pa.table(columns))
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))

@@ -1,15 +1,21 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymill.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path for a new folder that every executor can reach and that outlives any of them."""
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -17,7 +23,12 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="staymill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/staymill-{context.applicationId}/{uuid4().hex}"
+    return f"{root.rstrip('/')}/staymill-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path for a new folder that every executor can reach and that outlives any of them."""
+    return f"{_application_folder(spark)}/{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -27,6 +38,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     choose their joins by the real size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{_temporary_folder.get() or _application_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Discard, at the end of the block, whatever was materialised within it."""
+    with storage.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)

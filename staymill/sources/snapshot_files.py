@@ -6,18 +6,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from staymill.schema import CORE_FIELDS
 from staymill.sources import gzip_csv
+from staymill.sources.tables import stream_reader
 
 cloudpickle.register_pickle_by_value(gzip_csv)
 
@@ -31,7 +24,7 @@ UNPACKED = StructType(
         *(StructField(name, StringType()) for name in CORE_FIELDS),
         StructField("file_name", StringType()),
         StructField("received_at", TimestampType()),
-        StructField("digest", BinaryType()),
+        StructField("sha256", StringType()),
         StructField("is_intact", BooleanType()),
         StructField("missing_columns", StringType()),
     ]
@@ -39,7 +32,9 @@ UNPACKED = StructType(
 
 
 def _as_downloads(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr("path as file_name", "modificationTime as received_at", "content as gz_bytes")
+    return binary_files.selectExpr(
+        "path as file_name", "modificationTime as received_at", "content as gz_bytes"
+    )
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +44,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_folder`, as the files appear."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS).options(**FOLDER_OPTIONS)
-    return _as_downloads(reader.load(folder, maxFilesPerTrigger=files_per_batch))
+    reader = stream_reader(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE_COLUMNS)
+    return _as_downloads(reader.options(**FOLDER_OPTIONS).load(folder))
 
 
 def unpack_files(files: DataFrame) -> DataFrame:
@@ -66,8 +61,8 @@ def records_of(unpacked: DataFrame) -> DataFrame:
 
 
 def findings_of(unpacked: DataFrame) -> DataFrame:
-    """One row per file. `fault` tells why it cannot be read and is null if it can."""
-    fault = F.when(~F.col("is_intact"), "corrupt").when(F.col("missing_columns").isNotNull(), "missing_column")
+    """One row per file. `status` tells why it cannot be read and is null if it can."""
+    status = F.when(~F.col("is_intact"), "corrupt").when(F.isnotnull("missing_columns"), "missing_column")
     return unpacked.where(F.col("record_no").isNull()).select(
-        "file_id", "file_name", "received_at", "digest", fault.alias("fault"), "missing_columns"
+        "file_id", "file_name", "received_at", "sha256", status.alias("status"), "missing_columns"
     )

@@ -1,84 +1,94 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cache
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _hadoop(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+@cache
+def _hadoop_class(jvm, name: str):
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def _open(spark: SparkSession, path: str):
-    location = _hadoop(spark, "Path")(path)
+def _resolve(spark: SparkSession, path: str):
+    location = _hadoop_class(spark._jvm, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    file_system, location = _open(spark, path)
+    file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _open(spark, path)
+    file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _open(spark, path)
+    file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, sorted."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob, if any."""
-    file_system, location = _open(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = _glob(spark, pattern)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _open(spark, path)
-    stream = file_system.open(location)
-    try:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
-    unfinished = _unfinished_name(path)
-    file_system, location = _open(spark, unfinished)
-    stream = file_system.create(location, False)
-    try:
+    file_system, unfinished = _resolve(spark, f"{path}.{uuid4().hex}.unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    _finish(spark, unfinished, path, overwrite=False)
+
+    # Unlike FileSystem.rename, FileContext.rename refuses an existing target on every file system.
+    context = _hadoop_class(spark._jvm, "FileContext").getFileContext(
+        file_system.getUri(), file_system.getConf()
+    )
+    no_options = spark.sparkContext._gateway.new_array(_hadoop_class(spark._jvm, "Options$Rename"), 0)
+    try:
+        context.rename(unfinished, _resolve(spark, path)[1], no_options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            raise FileExistsError(path) from error
+        raise
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file so that readers of `target` see either its earlier content or all of the new."""
-    unfinished = _unfinished_name(target)
+    """Make the content of the file `target` that of the file `source`."""
     configuration = spark._jsc.hadoopConfiguration()
-    _hadoop(spark, "FileUtil").copy(*_open(spark, source), *_open(spark, unfinished), False, configuration)
-    _finish(spark, unfinished, target, overwrite=True)
-
-
-def _unfinished_name(path: str) -> str:
-    return f"{path}.{uuid4().hex}.unfinished"
+    _hadoop_class(spark._jvm, "FileUtil").copy(
+        *_resolve(spark, source), *_resolve(spark, target), False, configuration
+    )
 
 
-def _finish(spark: SparkSession, unfinished: str, path: str, overwrite: bool) -> None:
-    file_system, location = _open(spark, unfinished)
-    choice = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(choice, 1)
-    options[0] = choice.OVERWRITE if overwrite else choice.NONE
-    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name under `parent`, and remove only that folder afterwards."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
     try:
-        context.rename(location, _open(spark, path)[1], options)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-            raise FileExistsError(path) from error
-        raise
+        yield folder
+    finally:
+        file_system.delete(location, True)

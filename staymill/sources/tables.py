@@ -5,6 +5,7 @@ have a table, the warehouse wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from staymill.schema import Table
 from staymill.sources import storage
@@ -15,6 +16,10 @@ def _locate(published: Version, table: Table) -> list[str]:
     return published.paths(table) if published.holds(table) else [f"{published.root}/{table.name}.parquet"]
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return storage.exists(spark, _locate(Warehouse(spark, data_dir).current(), table)[0])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read tables with their declared types, all from the same version of a warehouse."""
     published = Warehouse(spark, data_dir).current()
@@ -25,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,7 +43,7 @@ def stream_table(
     if storage.is_file(spark, path):
         # A file stream takes a folder or a glob, but not the plain name of a file.
         path = f"{data_dir}/{{{table.name}}}.parquet"
-    return spark.readStream.schema(table.ddl).parquet(path, maxFilesPerTrigger=files_per_batch)
+    return stream_reader(spark, files_per_batch).schema(table.ddl).parquet(path)
 
 
 def open_warehouse(

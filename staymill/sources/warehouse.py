@@ -10,6 +10,7 @@ folders that no version names, and of two jobs that race only the first can publ
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import asdict
@@ -23,6 +24,8 @@ from staymill.sources.csv_files import read_csv, write_csv
 from staymill.sources.literals import empty_table
 from staymill.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job has published since the draft was opened. Running the job again is safe."""
@@ -47,8 +50,8 @@ class Version:
 
     def definitions(self) -> dict[str, Table]:
         """The tables as they were recorded, by name."""
-        recorded = {name: entry["definition"] for name, entry in self._tables.items()}
-        return {name: Table(**{**fields, "unique": tuple(fields["unique"])}) for name, fields in recorded.items()}
+        recorded = (entry["definition"] for entry in self._tables.values())
+        return {fields["name"]: Table(**fields | {"unique": tuple(fields["unique"])}) for fields in recorded}
 
     def paths(self, table: Table) -> list[str]:
         stored = self._tables[table.name]["paths"] if self.holds(table) else []
@@ -92,6 +95,11 @@ class Draft(Version):
         self._record(table, [*earlier, folder])
         return self._read_paths(table, [f"{self.root}/{folder}"])
 
+    def read_added(self, table: Table) -> DataFrame:
+        """The rows that this draft has written to a table."""
+        earlier = set(self.base.paths(table))
+        return self._read_paths(table, [path for path in self.paths(table) if path not in earlier])
+
     def has_changed(self, table: Table) -> bool:
         return self.paths(table) != self.base.paths(table)
 
@@ -104,6 +112,7 @@ class Draft(Version):
             storage.create_text(self.spark, _version_file(self.root, self.number), content)
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"version {self.number} of {self.root} already exists") from error
+        logger.info("published version %d of %s", self.number, self.root)
         return Version(self.spark, self.root, self.number, **json.loads(content))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
@@ -145,3 +154,21 @@ class Warehouse:
         draft = self.draft()
         draft.replace(table, rows)
         return draft.publish().read(table)
+
+    def freeze(self, table: Table, copy: Table) -> None:
+        """Keep what `table` holds now under the name of `copy`, unless that exists. No data moves."""
+        draft = self.draft()
+        if not draft.holds(copy):
+            draft.attach(copy, draft.paths(table))
+            draft.publish()
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version does not use: older states and abandoned drafts.
+
+        Nothing is ever removed from a warehouse by this package. Hand these to your storage's
+        retention once no job is running and no reader needs an older version.
+        """
+        current = self.current()
+        in_use = {path for table in current.definitions().values() for path in current.paths(table)}
+        folders = storage.matches(self.spark, f"{self.root}/{{restricted,shared}}/*/*")
+        return [folder for folder in folders if folder not in in_use]
