@@ -1,18 +1,21 @@
 """How the rules of the load distort the reports: it never deletes, and it drops unrated listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import percent
 from staymill.functions.stays import is_short_term
+from staymill.operators.components import connected_components
 from staymill.operators.merging import last_per_key
-from staymill.operators.parsing import parse_rows
+from staymill.operators.parsing import parse_rows, valid_rows
 from staymill.operators.snapshots import newest_rows
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LOAD_ORDER
 
 
-def _whole_and_part(listings: DataFrame, neighbourhood: str, host: str, part: str, night_limit: int) -> DataFrame:
+def _whole_and_part(
+    listings: DataFrame, neighbourhood: str, host: str, part: str, night_limit: int
+) -> DataFrame:
     """Listings, hosts and short-term share of each neighbourhood, over all and over those in `part`.
 
     The columns are named `all_listings`, `<part>_listings` and so on.
@@ -59,3 +62,33 @@ def unrated_supply(
     )
     listings = last_per_key(rows, ["listing_id"], LOAD_ORDER)
     return _whole_and_part(listings, "neighbourhood_name", "host_id", "rated", night_limit)
+
+
+def relisted_supply(
+    raw: DataFrame,
+    links: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    night_limit: int = SHORT_TERM_NIGHTS,
+) -> DataFrame:
+    """Per neighbourhood, its figures over all listing ids and over the latest id of each dwelling.
+
+    `links` pairs a `vanished_listing_id` with a `new_listing_id`. They form chains of at most one id per
+    snapshot, which also hold across an id that has no valid row.
+    """
+    order = ("snapshot_date", *LOAD_ORDER)
+    columns = ("listing_id", *order, "host_id", "neighbourhood_name", "minimum_nights")
+    listings = last_per_key(valid_rows(raw, rules).select(*columns), ["listing_id"], order)
+    chains = connected_components(links.select("vanished_listing_id", "new_listing_id"))
+    dwelling = Window.partitionBy(F.coalesce("label", "listing_id"))
+    is_latest = F.col("snapshot_date") == F.max("snapshot_date").over(dwelling)
+    labelled = listings.join(chains.withColumnRenamed("vertex", "listing_id"), "listing_id", "left")
+    marked = labelled.withColumn("latest", is_latest)
+    return _whole_and_part(marked, "neighbourhood_name", "host_id", "latest", night_limit).selectExpr(
+        "neighbourhood_name",
+        "all_listings as listing_count",
+        "latest_listings as dwelling_count",
+        "all_listings / all_hosts as listings_per_host",
+        "try_divide(latest_listings, latest_hosts) as dwellings_per_host",
+        "all_short_term_percent as short_term_percent",
+        "latest_short_term_percent as dwelling_short_term_percent",
+    )

@@ -18,7 +18,7 @@ from staymill.sources.scratch import materialise
 
 LISTING_HISTORY = Table(
     "listing_history",
-    {"listing_id": "bigint", "version_no": "int", "valid_from": "date", "valid_to": "date", **LISTING_COLUMNS},
+    {"listing_id": "bigint", "version_no": "int", "valid_from": "date", "valid_to": "date"} | LISTING_COLUMNS,
     restricted=True,
 )
 
@@ -29,12 +29,12 @@ def _life() -> WindowSpec:
 
 def _with_gaps(states: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Add whether the listing `was_there` in the snapshot before and `stays` in the `next_date`."""
-    date = F.col("snapshot_date")
-    return states.withColumns(
+    number = F.col("snapshot_no")
+    return states.withColumn("snapshot_no", snapshots.number(F.col("snapshot_date"))).withColumns(
         {
-            "next_date": snapshots.after(date),
-            "was_there": F.coalesce(F.lag(date).over(_life()) == snapshots.before(date), F.lit(False)),
-            "stays": F.coalesce(F.lead(date).over(_life()) == snapshots.after(date), F.lit(False)),
+            "next_date": snapshots.date(number + 1),
+            "was_there": F.lag(number).over(_life()).eqNullSafe(number - 1),
+            "stays": F.lead(number).over(_life()).eqNullSafe(number + 1),
         }
     )
 

@@ -4,11 +4,14 @@ Everything starts from one row per host and neighbourhood. Tasks combine their r
 shuffle, so neither a host nor a neighbourhood with a large share of the listings overloads one.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import exact_percent, exact_ratio, percent, sum_if, wide
 from staymill.functions.ratings import rating_sum
+from staymill.functions.records import record
 from staymill.functions.stays import is_short_term_home
 from staymill.operators.skew import lookup
 from staymill.rules import SHORT_TERM_NIGHTS
@@ -99,3 +102,32 @@ def top_hosts(facts: DataFrame, count: int, night_limit: int = SHORT_TERM_NIGHTS
         percent(F.col("listings"), F.col("count")).alias("share_percent"),
         percent(F.col("so_far"), F.col("count")).alias("cumulative_percent"),
     )
+
+
+def cap_impact(facts: DataFrame, caps: Iterable[int], night_limit: int = SHORT_TERM_NIGHTS) -> DataFrame:
+    """Per neighbourhood and cap on short-term entire homes per host, the homes that it would free.
+
+    A host over the cap chooses which homes to keep. The fewest are freed in a neighbourhood if all its
+    hosts keep the homes there, and the most if they give those up first.
+    """
+    caps = sorted(set(caps))
+    if not caps or caps[0] < 0:
+        raise ValueError("name at least one cap, and none below zero")
+    here, everywhere = F.col("listings"), F.col("everywhere")
+    points = (
+        record(
+            cap=cap,
+            short_term_homes=F.sum(here),
+            hosts_over_cap=F.count_if(everywhere > cap),
+            fewest_freed=sum_if(here > cap, here - cap),
+            most_freed=sum_if(everywhere > cap, F.least(here, everywhere - cap)),
+        )
+        for cap in caps
+    )
+    return (
+        holdings(facts.where(is_short_term_home(night_limit)))
+        .withColumn("everywhere", F.sum(here).over(Window.partitionBy("pseudo_host_id")))
+        .groupBy("neighbourhood_id")
+        .agg(F.array(*points).alias("points"))
+        .select("neighbourhood_id", F.inline("points"))
+    )

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymill.analysis.hosts import holdings
 from staymill.functions.numbers import exact_ratio, wide
 from staymill.functions.ratings import rating_sum
 from staymill.operators.dominance import count_dominance
@@ -108,3 +109,31 @@ def pareto_ranking(measures: DataFrame) -> DataFrame:
     rated = measures.where(F.isnotnull(WEIGHTED_RATING))
     counted = count_dominance(rated, "neighbourhood_id", WEIGHTED_LISTINGS, WEIGHTED_RATING)
     return counted.withColumn("on_front", F.col("dominated_by") == 0).withColumnsRenamed(SHORT_NAMES)
+
+
+def ranking_without_largest_hosts(facts: DataFrame) -> DataFrame:
+    """The ranking as it is, and after every neighbourhood has lost the listings of its largest host."""
+    key = "neighbourhood_id"
+    counts = (
+        holdings(facts, rating_sum().alias(RATING_SUM))
+        .groupBy(key)
+        .agg(
+            F.sum("listings").alias(LISTINGS),
+            F.count("*").alias(HOSTS),
+            F.sum(RATING_SUM).alias(RATING_SUM),
+            F.max("listings").alias("largest_host_listings"),
+        )
+    )
+    standing = (key, "place", "weighted_listings_per_host", "largest_host_listings")
+    reduced = weigh(counts).select(
+        key,
+        F.row_number().over(Window.orderBy(*ranking_order(key))).alias("place"),
+        F.col(WEIGHTED_LISTINGS).alias("weighted_listings_per_host"),
+        "largest_host_listings",
+        (F.col(LISTINGS) - F.col("largest_host_listings")).alias(LISTINGS),
+        (F.col(HOSTS) - 1).alias(HOSTS),
+        F.lit(None).alias(RATING_SUM),
+    )
+    weights = weigh(reduced).select(*standing, F.zeroifnull(WEIGHTED_LISTINGS).alias("weighted_without"))
+    place_without = F.row_number().over(Window.orderBy(F.desc("weighted_without"), "place"))
+    return weights.withColumn("place_without", place_without)

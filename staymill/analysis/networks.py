@@ -31,4 +31,5 @@ def transfer_networks(sightings: DataFrame) -> DataFrame:
             F.sum("count").alias("network_listings"),
         )
     )
-    return lookup(members, materialise(networks), "label").drop("label").withColumnRenamed("vertex", "host_id")
+    hosts = members.withColumnRenamed("vertex", "host_id")
+    return lookup(hosts, materialise(networks), "label").drop("label")

@@ -1,16 +1,26 @@
 """What the pseudonymised facts give away, and resolving pseudonyms where that is allowed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import sum_if
-from staymill.functions.stays import is_short_term_home
-from staymill.operators.merging import add_counts
+from staymill.functions.stays import is_short_term_home, stay_period
+from staymill.operators.merging import add_counts, stack
 from staymill.rules import SHORT_TERM_NIGHTS
+from staymill.sources.scratch import materialise
 
 # What anyone can see of a listing on its public page.
 VISIBLE_COLUMNS = ("neighbourhood_id", "room_type", "minimum_nights", "review_scores_rating")
 
+# What a released count tells about its listings, from the finest grain to the coarsest.
+RELEASE_GRAINS = {
+    "rating": ("neighbourhood_id", "room_type", "stay_period", "rating_band"),
+    "neighbourhood": ("neighbourhood_id", "room_type", "stay_period"),
+    "city": ("room_type", "stay_period"),
+}
+
 
 def large_hosts(
     facts: DataFrame, mappings: DataFrame, least_homes: int, night_limit: int = SHORT_TERM_NIGHTS
@@ -28,17 +38,17 @@ def large_hosts(
     return large.join(mappings, "pseudo_host_id", "left").select(*mappings.columns, *counts.columns[1:])
 
 
-def _in_small_crowds(facts: DataFrame, safe_crowd: int) -> DataFrame:
-    """The facts, counted per host and look, whose look is shared by fewer than `safe_crowd` hosts.
+def _in_small_crowds(counts: DataFrame, columns: Sequence[str], safe_crowd: int) -> DataFrame:
+    """The rows of `counts`, one per host and `columns`, whose values fewer than `safe_crowd` hosts share.
 
     To tell that a crowd is safe it is enough to see `safe_crowd` of its hosts, so each task passes
-    on no more than that. Smaller crowds arrive whole, and the commonest look costs as little as any.
+    on no more than that. Smaller crowds arrive whole, and the largest costs as little as any.
     """
-    look = Window.partitionBy(*VISIBLE_COLUMNS)
+    if safe_crowd < 2:
+        raise ValueError("a safe crowd has at least two hosts")
+    look = Window.partitionBy(*columns)
     return (
-        facts.groupBy(*VISIBLE_COLUMNS, "pseudo_host_id")
-        .count()
-        .withColumn("position", F.row_number().over(look.orderBy("pseudo_host_id")))
+        counts.withColumn("position", F.row_number().over(look.orderBy("pseudo_host_id")))
         .where(F.col("position") <= safe_crowd)
         .withColumn("crowd", F.count("*").over(look))
         .where(F.col("crowd") < safe_crowd)
@@ -51,10 +61,9 @@ def reidentification_risk(facts: DataFrame, safe_crowd: int) -> DataFrame:
     A fact is *singled out* if no other host has one that looks the same. That reveals whose its
     pseudonym is, and so *exposes* all facts of that host, wherever they are.
     """
-    if safe_crowd < 2:
-        raise ValueError("a safe crowd has at least two hosts")
     holding = ["pseudo_host_id", "neighbourhood_id"]
-    at_risk = _in_small_crowds(facts, safe_crowd).select(
+    counts = facts.groupBy(*VISIBLE_COLUMNS, "pseudo_host_id").count()
+    at_risk = _in_small_crowds(counts, VISIBLE_COLUMNS, safe_crowd).select(
         *holding,
         F.when(F.col("crowd") == 1, F.col("count")).alias("singled_out"),
         F.col("count").alias("in_small_crowd"),
@@ -69,3 +78,28 @@ def reidentification_risk(facts: DataFrame, safe_crowd: int) -> DataFrame:
             F.count_if("is_exposed").alias("exposed_hosts"),
         )
     )
+
+
+def anonymous_counts(facts: DataFrame, safe_crowd: int, night_limit: int = SHORT_TERM_NIGHTS) -> DataFrame:
+    """Count every fact at the finest `grain` at which it stands in a crowd of `safe_crowd` hosts.
+
+    A coarser count holds only what the finer ones have left over, so no small group can be worked out
+    by subtracting one from another. What is left over after the coarsest grain is withheld.
+    """
+    remaining = facts.withColumns(
+        {
+            "stay_period": stay_period(night_limit),
+            "rating_band": F.floor(F.col("review_scores_rating") * 2) / 2,
+            "listings": F.lit(1),
+        }
+    )
+    released = []
+    for grain, columns in RELEASE_GRAINS.items():
+        per_host = remaining.groupBy(*columns, "pseudo_host_id").agg(F.sum("listings").alias("listings"))
+        counts = materialise(per_host)
+        cells = counts.groupBy(F.lit(grain).alias("grain"), *columns).agg(
+            F.sum("listings").alias("listing_count"), F.count("*").alias("host_count")
+        )
+        released.append(cells.where(F.col("host_count") >= safe_crowd))
+        remaining = _in_small_crowds(counts, columns, safe_crowd)
+    return stack(*released)

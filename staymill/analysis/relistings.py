@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymill.concurrency import run_together
 from staymill.functions.records import emit, record
 from staymill.functions.text import is_missing
+from staymill.operators.cleaning import hot_listings
 from staymill.operators.numbering import hash_bucket, running_total
+from staymill.operators.skew import partition_by_key
 from staymill.operators.snapshots import Snapshots
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.sources.scratch import materialise
@@ -28,6 +31,8 @@ COMMON_TRAITS = ("neighbourhood_cleansed", "room_type", "price")
 TRAITS = DISTINCTIVE_TRAITS + COMMON_TRAITS
 LEAST_DISTINCTIVE_TRAITS = 2
 
+MOST_DAYS_AWAY = 56
+
 
 def _fingerprint(trait: str, rules: CleaningRules) -> Column:
     """A hash of the whole value without its case and outer spaces; null if the value is missing."""
@@ -35,20 +40,25 @@ def _fingerprint(trait: str, rules: CleaningRules) -> Column:
     return F.when(~is_missing(text, rules.missing_tokens), F.xxhash64(F.lower(F.trim(text))))
 
 
+def _once_per_snapshot(sightings: DataFrame) -> DataFrame:
+    greatest = (F.max(trait).alias(trait) for trait in TRAITS)
+    return sightings.groupBy("listing_id", "snapshot_date").agg(*greatest)
+
+
 def _events(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """One row per arrival and departure, with the fingerprints of the listing at that time."""
-    snapshots = Snapshots(raw)
+    snapshots, hot = run_together(raw.sparkSession, lambda: Snapshots(raw), lambda: hot_listings(raw))
     sightings = raw.where(F.isnotnull("id")).select(
         F.col("id").alias("listing_id"),
         "snapshot_date",
         *(_fingerprint(trait, rules).alias(trait) for trait in TRAITS),
     )
-    # By date, then by value, as a single number. It is null for a missing value, which so never wins.
-    day = F.shiftleft(F.unix_date("snapshot_date").cast("bigint"), 32)
-    order = {trait: day + F.shiftrightunsigned(trait, 32) for trait in TRAITS}
-    first = {trait: F.min_by(trait, order[trait]) for trait in TRAITS}
-    last = {trait: F.max_by(trait, order[trait]) for trait in TRAITS}
-    lives = sightings.groupBy("listing_id").agg(
+    # The date decides, then the greater fingerprint. A missing value makes the order null and never wins.
+    day = "shiftleft(bigint(unix_date(snapshot_date)), 32)"
+    first = {trait: F.expr(f"min_by({trait}, {day} - shiftright({trait}, 33))") for trait in TRAITS}
+    last = {trait: F.expr(f"max_by({trait}, {day} + shiftright({trait}, 33))") for trait in TRAITS}
+    by_listing = partition_by_key(sightings, "listing_id", hot, _once_per_snapshot).groupBy("listing_id")
+    lives = by_listing.agg(
         record(date=F.min("snapshot_date"), departs=False, **first).alias("arrival"),
         record(date=F.max("snapshot_date"), departs=True, **last).alias("departure"),
     )

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,24 @@ from staymill.plans import (
     models,
     privacy,
     reports,
+    upkeep,
     warehouse_checks,
 )
 from staymill.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-# Every public function of these modules is a job.
-JOB_MODULES = (
+
+def _public_functions(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(
     loads,
     reports,
     intake,
@@ -40,9 +51,5 @@ JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Job] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+# All that the command line offers.
+COMMANDS = JOBS | _public_functions(upkeep)

@@ -13,10 +13,25 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 import staymill
-from staymill.catalog import JOBS, Job
+from staymill.catalog import COMMANDS, Job
 from staymill.rules import CleaningRules
 from staymill.session import build_session
 from staymill.sources.csv_files import write_csv
+from staymill.sources.scratch import temporary_results
+
+# The options that many jobs share. A job's docstring explains the others.
+OPTION_HELP = {
+    "warehouse_dir": "the warehouse to write; without it the job is a trial run that keeps nothing",
+    "output_dir": "the folder for CSV reports; without it they are not kept",
+    "night_limit": "a minimum stay below this many nights is short-term",
+    "files_per_batch": "take at most this many files at a time",
+    "poll_seconds": "keep running, and look for new files at this interval",
+    "room_types": "the room types that are loaded",
+    "missing_tokens": "texts that count as an absent value",
+    "lowest_rating": "the lowest rating that is loaded",
+    "highest_rating": "the highest rating that is loaded",
+    "max_text_length": "the most characters that a name may have",
+}
 
 
 def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
@@ -25,12 +40,18 @@ def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    flag, meaning = f"--{name.replace('_', '-')}", OPTION_HELP.get(name, "")
+    if annotation is bool:
+        parser.add_argument(flag, action="store_true", help=meaning)
+        return
+    is_required = default is inspect.Parameter.empty
     parser.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=next(iter(get_args(annotation)), annotation),
         nargs="+" if get_origin(annotation) in (Sequence, tuple) else None,
+        required=is_required,
         default=default,
-        help="default: %(default)s",
+        help=meaning if is_required or default is None else f"{meaning} (default: %(default)s)",
     )
 
 
@@ -53,7 +74,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staymill", description=staymill.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job(commands.add_parser(name, help=summary, description=description), job)
@@ -67,20 +88,26 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         values = (getattr(arguments, rule.name) for rule in fields(CleaningRules))
         return CleaningRules(*(tuple(value) if isinstance(value, list) else value for value in values))
 
-    job = JOBS[arguments.job]
+    job = COMMANDS[arguments.job]
     options = {parameter.name: value_of(parameter) for parameter in _keyword_parameters(job)}
     return job(spark, arguments.data_dir, **options)
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(command_line)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(staymill.__name__).setLevel(logging.INFO)
-
-    result = run_job(build_session(arguments.master), arguments)
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save and arguments.format == "csv":
         write_csv(result, arguments.save)
     elif arguments.save:
         result.write.parquet(arguments.save)
     elif arguments.show:
         result.show(arguments.show, truncate=False)
+
+
+def main(command_line: Sequence[str] | None = None) -> None:
+    arguments = build_parser().parse_args(command_line)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(staymill.__name__).setLevel(logging.INFO)
+
+    spark = build_session(arguments.master)
+    # Intermediate results can hold host ids, so none outlives the command.
+    with temporary_results(spark):
+        _deliver(run_job(spark, arguments), arguments)

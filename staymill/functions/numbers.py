@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits and an optional fraction, with nothing but spaces around them.
 NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,19}(?:\.[0-9]{1,18})? *\z"
-WHOLE_NUMBER_PATTERN = r"\A *([+-]?[0-9]{1,19})(?:\.0{1,18})? *\z"
+WHOLE_NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,19}(?:\.0{1,18})? *\z"
 EXACT_TYPE = "decimal(37,18)"
 
 REPORT_PLACES = 5
@@ -24,7 +24,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_id(text: Column) -> Column:
     """The value of `text` if it is a whole number that fits a bigint, else null."""
-    return F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1).try_cast("bigint")
+    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def to_whole(exact: Column) -> Column:
@@ -49,11 +49,10 @@ def exact_ratio(numerator: Column, denominator: Column, places: int = REPORT_PLA
     one in the last place for about one value in twenty. Integer division has no such step. The
     numerator may have up to five decimals; a denominator of zero or less gives null.
     """
-    numerator = numerator.cast("decimal(38,5)")
-    denominator = F.when(denominator > 0, wide(denominator))
-    units = F.call_function("div", F.abs(numerator) * (2 * 10**places) + denominator, denominator * 2)
-    signed = units * F.when(numerator < 0, -1).otherwise(1)
-    return signed.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))
+    # Cutting the quotient down to whole halves of the last place does not change which way it rounds.
+    scaled = numerator.cast("decimal(38,5)") * (2 * 10**places)
+    halves = F.call_function("div", scaled, F.when(denominator > 0, wide(denominator)))
+    return F.round(halves * Decimal("0.5").scaleb(-places), places)
 
 
 def exact_percent(part: Column, whole: Column) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.loading.merge import claim_load_numbers, create_tables, merge_winners
-from staymill.operators.cleaning import clean_rows, load_winners
+from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
+from staymill.operators.cleaning import mark_winners
 from staymill.operators.numbering import number_rows
-from staymill.operators.parsing import parse_rows
+from staymill.operators.parsing import parse_rows, valid_rows
 from staymill.operators.skew import lookup
 from staymill.quality.constraints import verify
 from staymill.rules import DEFAULT_RULES, CleaningRules
@@ -123,24 +123,28 @@ def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RU
 
 def _load_unpacked(draft: Draft, files: DataFrame, unpacked: DataFrame, rules: CleaningRules) -> None:
     outcomes = draft.append(FILE_LOG, judge_files(unpacked, rules))
-    is_ok = F.col("status") == "ok"
-    records = lookup(records_of(unpacked), outcomes.where(~is_ok).select("file_id"), "file_id", "left_anti")
-    raw = records.withColumnsRenamed(AS_LOADS)
-
-    def merge() -> None:
-        winners, first_file = run_together(
-            draft.spark,
-            lambda: materialise(load_winners(raw, rules)),
-            lambda: outcomes.where(is_ok).agg(F.min("file_id")).first()[0],
-        )
-        if first_file is not None:
-            merge_winners(draft, winners, first_file)
-            verify(draft)
-
+    failed = outcomes.where("status <> 'ok'").select("file_id")
+    records = lookup(records_of(unpacked), failed, "file_id", "left_anti")
     run_together(
         draft.spark,
-        merge,
+        lambda: _load_records(draft, records, outcomes, rules),
         lambda: draft.append(EXTRACTED_BACKUP, records),
-        lambda: draft.append(CLEANED_BACKUP, clean_rows(raw, rules).withColumnsRenamed(AS_FILES)),
         lambda: set_aside(draft, files, outcomes),
     )
+
+
+def _load_records(draft: Draft, records: DataFrame, outcomes: DataFrame, rules: CleaningRules) -> None:
+    valid = valid_rows(records.withColumnsRenamed(AS_LOADS), rules)
+    clean, first_file = run_together(
+        draft.spark,
+        lambda: materialise(mark_winners(valid).select(*AS_FILES, *LISTING_COLUMNS, "is_winner")),
+        lambda: outcomes.where("status = 'ok'").agg(F.min("file_id")).first()[0],
+    )
+
+    def merge() -> None:
+        if first_file is not None:
+            winners = clean.where("is_winner").withColumn("loads", F.lit(1))
+            write_tables(draft, merge_listings(draft, winners, first_file), winners)
+            verify(draft)
+
+    run_together(draft.spark, merge, lambda: draft.append(CLEANED_BACKUP, clean.withColumnsRenamed(AS_FILES)))

@@ -11,6 +11,9 @@ from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, REAL_HOSTS, STAGED_LIS
 from staymill.sources.literals import literal_rows
 from staymill.sources.warehouse import Draft, Version
 
+REASSIGNING_TABLES = (LISTING_FACTS, STAGED_LISTINGS, HOST_MAPPINGS)
+PURGING_TABLES = (*REASSIGNING_TABLES, REAL_HOSTS)
+
 REASSIGNMENTS = Table(
     "reassignments",
     {
@@ -46,7 +49,8 @@ def replace_hosts_by_key(listings: DataFrame, secret: str) -> DataFrame:
 
 def reassign_facts(draft: Draft) -> DataFrame:
     """Give each fact the pseudonym of its staged host, if that has one, and return the moves."""
-    facts, staged, mappings = map(draft.read, (LISTING_FACTS, STAGED_LISTINGS, HOST_MAPPINGS))
+    draft.require(*REASSIGNING_TABLES)
+    facts, staged, mappings = map(draft.read, REASSIGNING_TABLES)
     old, new = "old_pseudo_host_id", "new_pseudo_host_id"
     owners = lookup(staged.select("listing_id", "host_id"), mappings, "host_id", "inner")
     compared = facts.withColumnRenamed("pseudo_host_id", old).join(
@@ -87,6 +91,7 @@ def purge_hosts(draft: Draft, raw: DataFrame) -> DataFrame:
     Their facts keep pseudonyms that no longer lead to anybody. The record replaces that of the
     previous purge, so that it does not become a list of everyone ever erased.
     """
+    draft.require(*PURGING_TABLES)
     departed = draft.replace(PURGED_HOSTS, _departed_hosts(draft, raw))
     marks = departed.select("host_id", F.lit(True).alias("has_departed"))
 

@@ -13,12 +13,12 @@ winners of a listing, only the earliest host and the latest values reach its fac
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.loading.registration import register_hosts, register_names
-from staymill.operators.merging import upsert
+from staymill.loading.registration import list_mapped_hosts, map_hosts, register_names
+from staymill.operators.merging import stack
 from staymill.operators.skew import lookup
 from staymill.schema import (
     HOST_MAPPINGS,
@@ -56,75 +56,109 @@ def claim_load_numbers(draft: Draft, source: str) -> None:
         raise ValueError(f"{draft.root} is loaded from {claimed}, so it cannot be loaded from {source}")
 
 
-def _can_be_fact(values: Column) -> Column:
-    return values["host_id"].isNotNull() & values["neighbourhood_name"].isNotNull()
-
-
-def _merge_listings(version: Version, winners: DataFrame, first_load: int) -> DataFrame:
-    """One row per staged or loaded listing, with all that the tables need to know about it.
-
-    `staged` is its final row. `carried` is its earlier row if that outlasts the first load, and so
-    is registered and becomes a fact before any winner does. `is_reopened` marks a listing whose
-    earliest load has only now turned up.
-    """
+def _gather(version: Version, winners: DataFrame) -> DataFrame:
+    """What the new loads and the stored tables have on each listing, from one shuffle of each."""
     values = F.struct(*LISTING_VALUES)
-    loaded = winners.groupBy("listing_id").agg(
-        F.min("load_no").alias("earliest_load"),
-        F.min_by("host_id", "load_no").alias("earliest_host"),
-        F.max("load_no").alias("latest_load"),
-        F.max_by(values, "load_no").alias("latest"),
-        F.count("*").alias("new_loads"),
-    )
-    listings = (
-        version.read(STAGED_LISTINGS)
-        .select("listing_id", values.alias("stored"))
+    facts = version.read(LISTING_FACTS)
+    return (
+        stack(
+            winners.select("listing_id", "load_no", "loads", values.alias("winner")),
+            version.read(STAGED_LISTINGS).select("listing_id", values.alias("stored")),
+        )
+        .groupBy("listing_id")
+        .agg(
+            F.max("stored").alias("stored"),
+            F.min("load_no").alias("earliest_load"),
+            F.min_by("winner", "load_no").alias("earliest"),
+            F.max("load_no").alias("latest_load"),
+            F.max_by("winner", "load_no").alias("latest"),
+            F.sum("loads").alias("new_loads"),
+        )
         .join(version.read(LISTING_LOADS), "listing_id", "left")
-        .join(loaded, "listing_id", "full")
+        .join(facts.select("listing_id", F.struct(*facts.columns[1:]).alias("fact")), "listing_id", "full")
     )
 
-    earliest_load, latest_load, stored = F.col("earliest_load"), F.col("latest_load"), F.col("stored")
-    overwrites = latest_load.isNotNull() & F.coalesce(latest_load > F.col("last_load_no"), F.lit(True))
-    is_reopened = F.coalesce(earliest_load < F.col("first_load_no"), F.lit(False))
-    carried = F.when(~(overwrites & (earliest_load == first_load)), stored)
-    carried_host = F.when(_can_be_fact(carried) & ~is_reopened, carried["host_id"])
-    new_first_load = F.when(stored.isNull() | is_reopened, earliest_load)
-    return listings.select(
-        "listing_id",
-        F.when(overwrites, F.col("latest")).otherwise(stored).alias("staged"),
-        carried.dropFields("room_type", "minimum_nights", "review_scores_rating").alias("carried"),
-        F.coalesce(carried_host, "earliest_host").alias("first_host_id"),
-        is_reopened.alias("is_reopened"),
-        F.coalesce(new_first_load, "first_load_no").alias("first_load_no"),
-        F.greatest("last_load_no", latest_load).alias("last_load_no"),
-        (F.zeroifnull("load_count") + F.zeroifnull("new_loads")).alias("load_count"),
+
+def _can_be_fact(row: str) -> str:
+    return f"({row}.host_id is not null and {row}.neighbourhood_name is not null)"
+
+
+def merge_listings(version: Version, winners: DataFrame, first_load: int) -> DataFrame:
+    """Work out, and store for `write_tables`, what becomes of every listing.
+
+    `first_load` is the lowest new load, with or without winners. Each winner stands for a number of
+    `loads`, so those between the earliest and the latest of a listing may be left out.
+
+    - `staged` is the listing's final row.
+    - `carried` is its stored row if that outlasts the first load, and so is registered and becomes a
+      fact before any winner does.
+    - `pseudo_host_id` is that of its fact. It is null if there is none yet, or if the load that
+      should have made the fact has only now turned up; then the fact goes to `first_host_id`.
+    - `untouched_fact` is its fact if there is no staged row that could update it.
+    - `differs` tells whether the winner of `earliest_load` differs from the stored row, if any.
+    """
+    return materialise(
+        _gather(version, winners)
+        .selectExpr(
+            "*",
+            "coalesce(latest_load > last_load_no, latest_load is not null) as overwrites",
+            "coalesce(earliest_load < first_load_no, false) as is_reopened",
+            "if(overwrites, latest, stored) as staged",
+            f"if(overwrites and earliest_load = {first_load:d}, null, stored) as carried",
+        )
+        .selectExpr(
+            "listing_id",
+            "staged",
+            "struct(carried.host_id, carried.neighbourhood_name) as carried",
+            "if(is_reopened, null, fact.pseudo_host_id) as pseudo_host_id",
+            f"if({_can_be_fact('carried')} and not is_reopened, carried, earliest).host_id as first_host_id",
+            f"if({_can_be_fact('staged')}, null, fact) as untouched_fact",
+            "earliest_load",
+            "earliest <> stored as differs",
+            "if(stored is null or is_reopened, earliest_load, first_load_no) as first_load_no",
+            "greatest(last_load_no, latest_load) as last_load_no",
+            "coalesce(load_count, 0) + coalesce(new_loads, 0) as load_count",
+        )
     )
 
 
-def _merge_facts(draft: Draft, listings: DataFrame) -> DataFrame:
+def _facts(draft: Draft, listings: DataFrame) -> DataFrame:
+    """The new fact table. Only the facts that are new meet the host mapping."""
     offered = (
-        listings.where(_can_be_fact(F.col("staged")))
-        .select("listing_id", "staged.*", "first_host_id")
+        listings.where(_can_be_fact("staged"))
+        .select("listing_id", "pseudo_host_id", "first_host_id", "staged.*")
         .withColumn("host_id", F.col("first_host_id"))
     )
-    offered = lookup(offered, draft.read(NEIGHBOURHOODS), "neighbourhood_name", "inner")
-    offered = lookup(offered, draft.read(HOST_MAPPINGS), "host_id", "inner")
-    reopened = listings.where("is_reopened").select("listing_id")
-    facts = draft.read(LISTING_FACTS).join(reopened, "listing_id", "left_anti")
-    return upsert(facts, LISTING_FACTS.conform(offered), "listing_id", keep=["pseudo_host_id"])
+    new = offered.where("pseudo_host_id is null").drop("pseudo_host_id")
+    pseudonymised = stack(
+        offered.where("pseudo_host_id is not null"), lookup(new, draft.read(HOST_MAPPINGS), "host_id")
+    )
+    return stack(
+        lookup(pseudonymised, draft.read(NEIGHBOURHOODS), "neighbourhood_name"),
+        listings.where("untouched_fact is not null").select("listing_id", "untouched_fact.*"),
+    )
+
 
+def write_tables(draft: Draft, listings: DataFrame, winners: DataFrame) -> None:
+    """Write all tables from the result of `merge_listings`.
 
-def merge_winners(draft: Draft, winners: DataFrame, first_load: int) -> None:
-    """Write all tables of the draft. `first_load` is the lowest new load, with or without winners."""
-    listings = materialise(_merge_listings(draft, winners, first_load))
-    seen = winners.select("host_id", "neighbourhood_name").unionByName(listings.select("carried.*"))
+    The hosts and names of all `winners` are registered, also of those that a later load overwrites.
+    """
+    spark = draft.spark
+    seen = stack(winners.select("host_id", "neighbourhood_name"), listings.select("carried.*"))
 
-    def register_and_merge_facts() -> None:
-        run_together(draft.spark, lambda: register_names(draft, seen), lambda: register_hosts(draft, seen))
-        draft.replace(LISTING_FACTS, _merge_facts(draft, listings))
+    def write_star() -> None:
+        run_together(spark, lambda: register_names(draft, seen), lambda: map_hosts(draft, seen))
+        run_together(
+            spark,
+            lambda: draft.replace(LISTING_FACTS, _facts(draft, listings)),
+            lambda: list_mapped_hosts(draft),
+        )
 
+    staged = listings.where("staged is not null").select("listing_id", "staged.*")
     run_together(
-        draft.spark,
-        register_and_merge_facts,
-        lambda: draft.replace(STAGED_LISTINGS, listings.select("listing_id", "staged.*")),
-        lambda: draft.replace(LISTING_LOADS, listings.where(F.col("load_count") > 0)),
+        spark,
+        write_star,
+        lambda: draft.replace(STAGED_LISTINGS, staged),
+        lambda: draft.replace(LISTING_LOADS, listings.where("load_count > 0")),
     )

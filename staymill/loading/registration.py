@@ -39,11 +39,15 @@ def issue_pseudonyms(draft: Draft, unmapped: DataFrame) -> DataFrame:
     return draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", random_pseudonym()))
 
 
-def register_hosts(draft: Draft, rows: DataFrame) -> None:
-    """Bring every `host_id` of `rows` and of the host tables into all three of them."""
+def map_hosts(draft: Draft, rows: DataFrame) -> None:
+    """Give every `host_id` of `rows` and of the real hosts a pseudonym, unless it has one."""
     hosts = rows.select("host_id").union(draft.read(REAL_HOSTS))
     issue_pseudonyms(draft, absent_values(hosts, draft.read(HOST_MAPPINGS), "host_id"))
 
+
+def list_mapped_hosts(draft: Draft) -> None:
+    """Add the ids and the pseudonyms of the mapping to their own tables, where those lack them."""
+
     def catch_up(table: Table) -> None:
         mapped = draft.read(HOST_MAPPINGS).where(F.isnotnull(table.key))
         draft.append(table, mapped.join(draft.read(table), table.key, "left_anti"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.loading.merge import claim_load_numbers, create_tables, merge_winners
+from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
 from staymill.operators.cleaning import load_winners
-from staymill.operators.merging import add_counts, stack
+from staymill.operators.merging import add_counts
 from staymill.operators.parsing import QUARANTINE, malformed_rows
 from staymill.operators.skew import lookup
 from staymill.quality.constraints import verify
@@ -29,50 +29,44 @@ LOAD_LOG = Table(
 )
 
 
-def _mark_changes(winners: DataFrame) -> DataFrame:
-    """Add `differs`, whether a winner differs from the listing's previous one; null for its first."""
-    values = F.struct(*LISTING_VALUES)
-    previous = F.lag(values).over(Window.partitionBy("listing_id").orderBy("load_no"))
-    return winners.withColumn("differs", values != previous)
+def _compare_loads(winners: DataFrame) -> DataFrame:
+    """Set each winner against the other winners of its listing.
 
-
-def _count_outcomes(staged: DataFrame, winners: DataFrame) -> DataFrame:
-    values, differs = F.struct(*LISTING_VALUES), F.col("differs")
-    first_winners = (
-        winners.where(differs.isNull())
-        .join(staged.select("listing_id", values.alias("stored")), "listing_id", "left")
-        .withColumn("differs", values != F.col("stored"))
-    )
-    return (
-        stack(first_winners, winners.where(differs.isNotNull()))
-        .groupBy("load_no")
-        .agg(
-            F.sum("clean_rows").alias("clean_rows"),
-            F.count_if(differs.isNull()).alias("inserted"),
-            F.count_if(differs).alias("updated"),
-            F.count_if(~differs).alias("unchanged"),
-        )
+    `differs` tells whether it differs from the previous one, and is null for the first. The first
+    stands for its own load and the last for all other `loads`; those in between stand for none.
+    """
+    life = "over (partition by listing_id order by load_no)"
+    differs = " or ".join(f"{name} <> lag({name}) {life}" for name in LISTING_VALUES)
+    return winners.selectExpr(
+        "*",
+        f"{differs} as differs",
+        f"""case when lag(load_no) {life} is null then 1
+                 when lead(load_no) {life} is null then row_number() {life} - 1
+                 else 0 end as loads""",
     )
 
 
-def _count_newcomers(before: Version, winners: DataFrame, name: str, table: Table, column: str) -> DataFrame:
+def _newcomers(before: Version, winners: DataFrame, name: str, table: Table, column: str) -> DataFrame:
     first_seen = winners.groupBy(column).agg(F.min("load_no").alias("load_no"))
-    newcomers = first_seen.join(before.read(table), column, "left_anti")
-    return newcomers.groupBy("load_no").agg(F.count("*").alias(name))
+    return first_seen.join(before.read(table), column, "left_anti").selectExpr("load_no", f"1 as {name}")
 
 
-def _describe_loads(before: Version, raw: DataFrame, winners: DataFrame) -> DataFrame:
+def _describe_loads(before: Version, raw: DataFrame, winners: DataFrame, listings: DataFrame) -> DataFrame:
     """The log lines of the loads in `raw`, as if each had been applied on its own.
 
     The totals count the listings, hosts and names that were known before or have won up to that load.
     """
-    changes = winners.where(F.isnull("differs") | F.col("differs"))
+    outcomes = ("int(differs) as updated", "int(not differs) as unchanged")
+    changes = winners.where("differs is not false")
     loads = add_counts(
         ["load_no"],
-        raw.groupBy("load_no").agg(F.count("*").alias("rows_read")),
-        _count_outcomes(before.read(STAGED_LISTINGS), winners),
-        _count_newcomers(before, changes, *LOAD_TOTALS["hosts_total"]),
-        _count_newcomers(before, changes, *LOAD_TOTALS["neighbourhoods_total"]),
+        raw.selectExpr("load_no", "1 as rows_read"),
+        winners.selectExpr("load_no", "clean_rows", *outcomes),
+        listings.where("earliest_load is not null").selectExpr(
+            "earliest_load as load_no", "int(differs is null) as inserted", *outcomes
+        ),
+        _newcomers(before, changes, *LOAD_TOTALS["hosts_total"]),
+        _newcomers(before, changes, *LOAD_TOTALS["neighbourhoods_total"]),
     )
     up_to_load = Window.orderBy("load_no")
     return loads.withColumns(
@@ -100,11 +94,12 @@ def write_loads(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RUL
     waiting = lookup(raw.where(F.col("load_no") >= first_load), logged, "load_no", "left_anti")
 
     def merge_and_log() -> None:
-        winners = materialise(_mark_changes(load_winners(waiting, rules)))
+        winners = materialise(_compare_loads(load_winners(waiting, rules)))
+        listings = merge_listings(draft, winners.where("loads > 0"), first_load)
         run_together(
             draft.spark,
-            lambda: merge_winners(draft, winners, first_load),
-            lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners)),
+            lambda: write_tables(draft, listings, winners.where("differs is not false")),
+            lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners, listings)),
         )
 
     with temporary_results(draft.spark):

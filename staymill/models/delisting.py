@@ -9,12 +9,9 @@ from staymill.concurrency import run_together
 from staymill.functions.ratings import has_possible_rating
 from staymill.functions.stays import is_short_term
 from staymill.operators.cleaning import hot_listings
-from staymill.operators.merging import last_per_key
 from staymill.operators.parsing import parse_rows
-from staymill.operators.skew import reduce_by_key
-from staymill.operators.snapshots import Snapshots
+from staymill.operators.snapshots import Snapshots, last_per_snapshot
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import LOAD_ORDER
 from staymill.sources.scratch import materialise
 
 # All that the model knows about a listing in a snapshot. Each has few values, so any number of
@@ -33,13 +30,8 @@ def observe_listings(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     Traits come only from that snapshot and earlier ones. `is_latest` marks the second newest one.
     """
     snapshots, hot = run_together(raw.sparkSession, lambda: Snapshots(raw), lambda: hot_listings(raw))
-    keys = ["listing_id", "snapshot_date"]
-    rows = (
-        parse_rows(raw, rules)
-        .where(F.isnotnull("listing_id"))
-        .select(*keys, *LOAD_ORDER, "host_id", "room_type", "minimum_nights", "review_scores_rating")
-    )
-    sightings = reduce_by_key(rows, "listing_id", hot, lambda part: last_per_key(part, keys, LOAD_ORDER))
+    columns = ("host_id", "room_type", "minimum_nights", "review_scores_rating")
+    sightings = last_per_snapshot(parse_rows(raw, rules).where(F.isnotnull("listing_id")), columns, hot)
 
     date, room_type = F.col("snapshot_date"), F.col("room_type")
     life = Window.partitionBy("listing_id").orderBy(date)
@@ -85,7 +77,10 @@ def delisting_risk(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     The newest snapshot only tells whether each was in fact `delisted`. With fewer than three
     snapshots there is nothing to learn from, and no listing is scored.
     """
-    observations = materialise(observe_listings(raw, rules))
-    cases = materialise(observations.where("not is_latest").groupBy(*TRAITS, "delisted").count())
+    # Earlier observations lose their id, so that they are counted instead of stored one by one.
+    scored_id = F.when(F.col("is_latest"), F.col("listing_id")).alias("listing_id")
+    counted = materialise(observe_listings(raw, rules).groupBy(scored_id, *TRAITS, "delisted").count())
+    cases = materialise(counted.where("listing_id is null"))
     probability = F.lit(0.5) if cases.isEmpty() else _fit(cases, rules)
-    return observations.where("is_latest").select("listing_id", probability.alias("probability"), "delisted")
+    scored = counted.where("listing_id is not null")
+    return scored.select("listing_id", probability.alias("probability"), "delisted")

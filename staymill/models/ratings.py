@@ -19,7 +19,9 @@ ADJUSTMENT_TOLERANCE = 2e-5
 PRIOR_LISTINGS = {"room_type": 20, "neighbourhood_name": 10, "host_id": 2}
 
 
-def host_adjusted_ratings(facts: DataFrame, penalty: float, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def host_adjusted_ratings(
+    facts: DataFrame, penalty: float, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Each neighbourhood's rating net of its hosts, by ridge regression on both.
 
     Given the effects of the neighbourhoods, that of a host is the sum of what they leave of its
@@ -105,5 +107,5 @@ def unstaged_listings(raw: DataFrame, staged: DataFrame, rules: CleaningRules =
     rows = raw.where(F.isnotnull("id")).select(*LOAD_ORDER, *CORE_FIELDS)
     known = staged.select(F.col("listing_id").alias("id"))
     newcomers = last_per_key(rows, ["id"], LOAD_ORDER).join(known, "id", "left_anti")
-    actual_rating = F.when(F.col("is_valid"), F.col("review_scores_rating"))
-    return parse_rows(newcomers, rules).select("listing_id", *PRIOR_LISTINGS, actual_rating.alias("actual_rating"))
+    actual_rating = F.when(F.col("is_valid"), F.col("review_scores_rating")).alias("actual_rating")
+    return parse_rows(newcomers, rules).select("listing_id", *PRIOR_LISTINGS, actual_rating)

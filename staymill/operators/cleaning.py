@@ -5,18 +5,16 @@ A valid row is *clean* unless it repeats the six core values of an earlier row o
 a repeat.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import exact_ratio
 from staymill.functions.ratings import rating_sum
 from staymill.operators.merging import last_per_key
-from staymill.operators.parsing import parse_rows, raw_listing_id, valid_rows
-from staymill.operators.skew import hot_keys, lookup, reduce_by_key
+from staymill.operators.parsing import parse_rows, valid_rows
+from staymill.operators.skew import hot_keys, lookup, partition_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import LISTING_COLUMNS, LOAD_ORDER, RATING_TYPE, Table
+from staymill.schema import LISTING_COLUMNS, LISTING_VALUES, RATING_TYPE, Table
 from staymill.sources.scratch import materialise
 
 CLEANED_CSV = Table(
@@ -27,18 +25,13 @@ CLEANED_CSV = Table(
 )
 
 # Rows repeat each other if they agree in these columns of `parse_rows`.
-REPEAT_KEY = ("load_no", *LISTING_COLUMNS, "unrounded")
+LISTING_IN_LOAD = ("listing_id", "load_no")
+EXACT_VALUES = (*LISTING_VALUES, "unrounded")
+REPEAT_KEY = LISTING_IN_LOAD + EXACT_VALUES
 
 
 def hot_listings(raw: DataFrame) -> list[int]:
-    return hot_keys(raw.where(F.isnotnull("id")), raw_listing_id(raw))
-
-
-def reduce_listings(
-    raw: DataFrame, aggregations: Callable[[DataFrame], DataFrame], rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Aggregate the valid rows per listing with a single shuffle; see `reduce_by_key`."""
-    return reduce_by_key(valid_rows(raw, rules), "listing_id", hot_listings(raw), aggregations)
+    return hot_keys(raw.where("id is not null"), F.col("id"))
 
 
 def _drop_repeats(parsed: DataFrame) -> DataFrame:
@@ -50,23 +43,49 @@ def clean_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFram
     return _drop_repeats(valid_rows(raw, rules))
 
 
-def load_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The winner of each listing in each load, with the number of its `clean_rows` there."""
+def mark_winners(valid: DataFrame) -> DataFrame:
+    """The clean rows among the `valid` ones, with `is_winner`, from one sort.
+
+    All rows that a listing has in one load meet in one task. Where nothing bounds their number, use
+    `load_winners`.
+    """
+    in_load = f"partition by {', '.join(LISTING_IN_LOAD)}"
+    equal_rows_together = f"{in_load} order by {', '.join(EXACT_VALUES)}, line_id"
+    is_repeat = " and ".join(f"{name} <=> lag({name}) over ({equal_rows_together})" for name in EXACT_VALUES)
+    return (
+        valid.withColumn("is_repeat", F.expr(is_repeat))
+        .where("not is_repeat")
+        .withColumn("is_winner", F.expr(f"line_id = max(line_id) over ({in_load})"))
+        .drop("is_repeat", "unrounded")
+    )
+
 
-    def pick(valid: DataFrame) -> DataFrame:
+def _contenders(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The valid rows, partitioned by listing, each standing for some `clean_rows` unless it repeats.
+
+    That is one, except for hot listings, which arrive as their winners.
+    """
+
+    def winners(valid: DataFrame) -> DataFrame:
         count = F.count("*").alias("clean_rows")
-        return last_per_key(_drop_repeats(valid), ["listing_id", "load_no"], ["line_id"], count)
+        return last_per_key(_drop_repeats(valid), LISTING_IN_LOAD, ["line_id"], count)
 
-    return reduce_listings(raw, pick, rules).drop("line_id")
+    valid = valid_rows(raw, rules).selectExpr("line_id", *REPEAT_KEY, "1 as clean_rows")
+    return partition_by_key(valid, "listing_id", hot_listings(raw), winners)
 
 
-def final_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The winner of each listing in the last load that has one."""
+def load_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The winner of each listing in each load, with the number of its `clean_rows` there."""
+    clean = mark_winners(_contenders(raw, rules))
+    counted = clean.withColumn("clean_rows", F.sum("clean_rows").over(Window.partitionBy(*LISTING_IN_LOAD)))
+    return counted.where("is_winner").drop("is_winner", "line_id")
 
-    def pick(valid: DataFrame) -> DataFrame:
-        return last_per_key(_drop_repeats(valid), ["listing_id"], LOAD_ORDER)
 
-    return reduce_listings(raw, pick, rules).drop("line_id")
+def final_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The winner of each listing in the last load that has one."""
+    recency = F.rank().over(Window.partitionBy("listing_id").orderBy(F.desc("load_no")))
+    in_last_load = _contenders(raw, rules).withColumn("recency", recency).where("recency = 1")
+    return mark_winners(in_last_load).where("is_winner").select("load_no", *LISTING_COLUMNS)
 
 
 def clean_rows_with_mean_fill(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

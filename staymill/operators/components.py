@@ -4,17 +4,54 @@ In each step every vertex takes as its label the vertex with the least hash with
 and vertices with equal labels merge. That shrinks every component by a constant factor, so a chain
 of any length needs a logarithmic number of steps, and finished components drop out of the work.
 See Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+
+Before each step, tasks turn what is connected within their own edges into stars. A star merges in
+one step, which saves the long tail of steps on a graph that has become small.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymill.functions.records import emit, record
 from staymill.operators.skew import lookup
 from staymill.sources.scratch import materialise
 
+# How many Arrow batches of edges a task holds at once: a million edges with Spark's default size.
+BATCHES_AT_ONCE = 100
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same vertices, by shorter paths."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, BATCHES_AT_ONCE):
+            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+            vertices, positions = np.unique(ends, return_inverse=True)
+            left, right = np.split(positions, 2)
+            root = np.arange(len(vertices))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = vertices[root] != vertices
+            yield pa.record_batch({"left": vertices[root][is_leaf], "right": vertices[is_leaf]})
+
+    return edges.mapInArrow(shorten, "left bigint, right bigint")
+
+
+def _simplify(edges: DataFrame) -> DataFrame:
+    """The two columns as `left` and `right`, without loops and repeats."""
+    ends = edges.select(
+        F.least(*edges.columns).cast("bigint").alias("left"),
+        F.greatest(*edges.columns).cast("bigint").alias("right"),
+    )
+    return materialise(_as_stars(ends.where("left <> right").distinct()))
+
 
 def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     with_left = lookup(edges, labels.toDF("left", "left_label"), "left", "inner")
@@ -23,17 +60,10 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _least_labels(labelled_edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the label with the least hash among its own and those of its neighbours."""
-    left, right = F.col("left_label"), F.col("right_label")
-    least = F.when(F.xxhash64(F.lit(seed), left) < F.xxhash64(F.lit(seed), right), left).otherwise(right)
-    offers = emit(labelled_edges, (record(vertex=F.col(end), label=least) for end in ("left", "right")))
-    best = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
-    return materialise(offers.groupBy("vertex").agg(best.alias("label")))
-
-
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    """The two columns as `left` and `right`, without loops and with each edge once."""
-    ends = edges.select(F.least(*edges.columns).alias("left"), F.greatest(*edges.columns).alias("right"))
-    return materialise(ends.where(F.col("left") != F.col("right")).distinct())
+    least = f"if(xxhash64({seed}, left_label) < xxhash64({seed}, right_label), left_label, right_label)"
+    offers = labelled_edges.selectExpr("explode(array(left, right)) as vertex", f"{least} as label")
+    best = F.expr(f"min_by(label, xxhash64({seed}, label)) as label")
+    return materialise(offers.groupBy("vertex").agg(best))
 
 
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -46,12 +76,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of whole numbers. Direction and repeats do not matter.
     """
-    edges = _simple_graph(edges)
+    edges = _simplify(edges)
     steps = []
     while not edges.isEmpty():
-        own_labels = edges.withColumns({"left_label": F.col("left"), "right_label": F.col("right")})
-        near = _least_labels(own_labels, seed=len(steps))
-        labels = _least_labels(_with_labels(edges, near), seed=len(steps))
-        edges = _simple_graph(_with_labels(edges, labels).select("left_label", "right_label"))
+        near = _least_labels(edges.selectExpr("*", "left as left_label", "right as right_label"), len(steps))
+        labels = _least_labels(_with_labels(edges, near), len(steps))
+        edges = _simplify(_with_labels(edges, labels).select("left_label", "right_label"))
         steps.append(labels)
     return reduce(_relabel, reversed(steps)) if steps else edges.toDF("vertex", "label")

@@ -16,7 +16,7 @@ def add_counts(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Sum every other column of the parts per key, taking what a part lacks as 0."""
     rows = stack(*parts)
     counts = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    return rows.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in counts))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -30,6 +30,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return reduced.select(*keys, "last.*", *reduced.columns[len(keys) + 1 :])
 
 
+def last_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `last_per_key`, and quicker, if there are only few rows for each value of the first key.
+
+    The result stays partitioned by that key and sorted by the others.
+    """
+    first, *others = keys
+    window = f"over (partition by {first} order by {', '.join((*others, *order))})"
+    same_keys = (f"{name} <=> lead({name}) {window}" for name in others)
+    is_superseded = " and ".join((f"lead(true, 1, false) {window}", *same_keys))
+    return rows.withColumn("superseded", F.expr(is_superseded)).where("not superseded").drop("superseded")
+
+
 def upsert(
     target: DataFrame, source: DataFrame, key: str, keep: Sequence[str] = (), condition: Column | bool = True
 ) -> DataFrame:

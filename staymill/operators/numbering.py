@@ -10,7 +10,7 @@ HASH_BUCKETS = 1024
 
 def hash_bucket(column: str) -> Column:
     """A bucket for rows whose order only has to be repeatable."""
-    return F.pmod(F.hash(column), F.lit(HASH_BUCKETS))
+    return F.hash(column).bitwiseAND(HASH_BUCKETS - 1)
 
 
 def running_total(

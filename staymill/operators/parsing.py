@@ -32,10 +32,6 @@ def _has_text_ids(raw: DataFrame) -> bool:
     return dict(raw.dtypes)["id"] == "string"
 
 
-def raw_listing_id(raw: DataFrame) -> Column:
-    return parse_id(F.col("id")) if _has_text_ids(raw) else F.col("id")
-
-
 @cache
 def _numbers(text_ids: bool) -> Column:
     """The parsed numbers as new columns.

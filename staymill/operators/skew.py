@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymill.operators.merging import stack
+
 SAMPLE_FRACTION = 0.01
 # A key that is drawn less often has a few thousand rows at most, which no task notices.
 LEAST_HOT_DRAWS = 50
@@ -69,16 +71,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return shuffled.unionByName(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how))
 
 
-def reduce_by_key(
-    rows: DataFrame, key: str, hot: Sequence, aggregations: Callable[[DataFrame], DataFrame]
+def partition_by_key(
+    rows: DataFrame, key: str, hot: Sequence, shrink: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply a chain of `aggregations` that all group by `key`, among other columns.
+    """Bring the rows of each key together, for any number of windows and aggregations in place.
 
-    Most keys have a handful of rows, far apart, which no task could combine. They are shuffled once,
-    and the whole chain, as well as any later window per key, runs in place. The rows of `hot` keys
-    would swamp a task that way, so they are combined within each task before every shuffle.
+    Most keys have a handful of rows, far apart, which no task could combine, so they are shuffled as
+    they are. The rows of `hot` keys would swamp a task that way. They first go through `shrink`, an
+    aggregation that leaves few rows per key and does not change what the caller makes of them.
     """
-    if not hot:
-        return aggregations(rows.repartition(key))
-    is_hot = _is_among(key, hot)
-    return aggregations(rows.where(~is_hot).repartition(key)).unionByName(aggregations(rows.where(is_hot)))
+    if hot:
+        is_hot = _is_among(key, hot)
+        rows = stack(rows.where(~is_hot), shrink(rows.where(is_hot)))
+    return rows.repartition(key)

@@ -3,12 +3,16 @@
 The *state* of a listing in a snapshot is its last valid row with that date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.operators.cleaning import reduce_listings
-from staymill.operators.merging import last_per_key
+from staymill.operators.cleaning import hot_listings
+from staymill.operators.merging import last_in_place, last_per_key
+from staymill.operators.parsing import valid_rows
+from staymill.operators.skew import partition_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LOAD_ORDER
 
@@ -61,21 +65,28 @@ def newest_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("snapshot_date") == raw.agg(F.max("snapshot_date")).scalar())
 
 
-def listing_states(raw: DataFrame, *columns: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The given columns of the state of every listing in every snapshot."""
+def last_per_snapshot(rows: DataFrame, columns: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """The given columns of the last row of every listing in every snapshot.
 
-    def pick(valid: DataFrame) -> DataFrame:
-        keys = ["listing_id", "snapshot_date"]
-        return last_per_key(valid.select(*keys, *LOAD_ORDER, *columns), keys, LOAD_ORDER)
+    The result is partitioned by listing and sorted by date, so windows over the life of a listing
+    need neither another shuffle nor another sort.
+    """
+    keys = ["listing_id", "snapshot_date"]
+    narrow = rows.select(*keys, *LOAD_ORDER, *columns)
+    together = partition_by_key(narrow, "listing_id", hot, lambda part: last_per_key(part, keys, LOAD_ORDER))
+    return last_in_place(together, keys, LOAD_ORDER).drop(*LOAD_ORDER)
 
-    return reduce_listings(raw, pick, rules).drop(*LOAD_ORDER)
+
+def listing_states(raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The given columns of the state of every listing in every snapshot."""
+    return last_per_snapshot(valid_rows(raw, rules), columns, hot_listings(raw))
 
 
 def states_and_snapshots(
-    raw: DataFrame, *columns: str, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
 ) -> tuple[DataFrame, Snapshots]:
     """`listing_states` together with all snapshots, also those without a single valid row."""
     states, snapshots = run_together(
-        raw.sparkSession, lambda: listing_states(raw, *columns, rules=rules), lambda: Snapshots(raw)
+        raw.sparkSession, lambda: listing_states(raw, columns, rules), lambda: Snapshots(raw)
     )
     return states, snapshots

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymill.analysis import estimates
 from staymill.operators.frequent import frequent_values
 from staymill.operators.parsing import valid_rows
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LISTING_FACTS, RAW_LISTINGS
 from staymill.sources.tables import read_table
 from staymill.sources.warehouse import Warehouse
@@ -19,12 +20,18 @@ def approx_listings_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_listings_per_host(read_table(spark, data_dir, LISTING_FACTS))
 
 
-def approx_active_hosts(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def approx_active_hosts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
     """Estimate each neighbourhood's distinct hosts and listings over four weeks and to date.
 
     The answers come from `activity_sketches`, one small summary per snapshot and neighbourhood.
     """
-    sketches = estimates.sketch_activity(valid_rows(read_table(spark, data_dir, RAW_LISTINGS)))
+    sketches = estimates.sketch_activity(valid_rows(read_table(spark, data_dir, RAW_LISTINGS), rules))
     stored = Warehouse(spark, warehouse_dir).save(estimates.ACTIVITY_SKETCHES, sketches)
     return estimates.rolling_activity(stored)
 
@@ -44,6 +51,11 @@ def approx_heavy_hosts(spark: SparkSession, data_dir: str, *, share: float = 0.0
     return frequent_values(read_table(spark, data_dir, RAW_LISTINGS), "host_id", share)
 
 
-def inspection_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 1) -> DataFrame:
-    """Draw a repeatable sample of short-term entire homes in every neighbourhood, with weights."""
-    return estimates.sample_homes(read_table(spark, data_dir, LISTING_FACTS), size, seed)
+def inspection_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 1, night_limit: int = SHORT_TERM_NIGHTS
+) -> DataFrame:
+    """Draw a repeatable sample of short-term entire homes in every neighbourhood, with weights.
+
+    A drawn home stands for `weight` homes of its neighbourhood, so weighted findings estimate totals.
+    """
+    return estimates.sample_homes(read_table(spark, data_dir, LISTING_FACTS), size, seed, night_limit)

@@ -3,81 +3,154 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import bias, history, trends
-from staymill.analysis.relistings import match_relistings
+from staymill.analysis.relistings import MOST_DAYS_AWAY, match_relistings
 from staymill.functions.numbers import decimals_as_doubles
-from staymill.operators.snapshots import Snapshots, listing_states, states_and_snapshots
-from staymill.rules import SHORT_TERM_NIGHTS
-from staymill.schema import LISTING_FACTS, LISTING_VALUES, RAW_LISTINGS
+from staymill.operators.snapshots import listing_states, states_and_snapshots
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
+from staymill.schema import LISTING_FACTS, LISTING_VALUES, RAW_LISTINGS, STAY_COLUMNS
 from staymill.sources.tables import read_table, read_tables
 from staymill.sources.warehouse import Warehouse
 
-STAY_COLUMNS = ("neighbourhood_name", "room_type", "minimum_nights")
 
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Turn full snapshots into a feed of the listings that were added, changed and removed.
 
-def _read_states(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Snapshots]:
-    return states_and_snapshots(read_table(spark, data_dir, RAW_LISTINGS), *columns)
-
+    Each snapshot is compared with the one before it. A listing whose rows turn invalid counts as
+    removed. Applying the feed to the first snapshot gives every later one.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return decimals_as_doubles(history.change_feed(*states_and_snapshots(raw, LISTING_VALUES, rules)))
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn full snapshots into a feed of the listings that were added, changed and removed."""
-    return decimals_as_doubles(history.change_feed(*_read_states(spark, data_dir, *LISTING_VALUES)))
 
+def listing_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write `listing_history`: every version of each listing, with the dates between which it held.
 
-def listing_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Write `listing_history`: every version of each listing, with the dates between which it held."""
-    versions = history.versions(*_read_states(spark, data_dir, *LISTING_VALUES))
+    This keeps what a load overwrites. A snapshot without the listing ends a version, and a return
+    starts a new one even with the same values.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    versions = history.versions(*states_and_snapshots(raw, LISTING_VALUES, rules))
     return decimals_as_doubles(Warehouse(spark, warehouse_dir).save(history.LISTING_HISTORY, versions))
 
 
-def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each neighbourhood's change in listings by newcomers, returns, moves and departures."""
-    return history.churn(*_read_states(spark, data_dir, "neighbourhood_name"))
+def listing_churn(spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Explain each neighbourhood's change in listings by newcomers, returns, moves and departures.
+
+    The flows add up: `active` is that of the snapshot before, plus `first_seen`, `returned` and
+    `moved_in`, less `moved_out` and `dropped`.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return history.churn(*states_and_snapshots(raw, ["neighbourhood_name"], rules))
 
 
 def cohort_retention(
-    spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Measure how long short-term and long-term listings stay, by the snapshot they first appeared in."""
-    return history.retention(*_read_states(spark, data_dir, "minimum_nights"), night_limit)
+    """Measure how long short-term and long-term listings stay, by the snapshot they first appeared in.
+
+    `still_listed` includes the listings that are back after a pause, and `always_listed` does not.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return history.retention(*states_and_snapshots(raw, ["minimum_nights"], rules), night_limit)
 
 
 def stay_period_switches(
-    spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Count conversions from long-term to short-term letting and back."""
-    states = listing_states(read_table(spark, data_dir, RAW_LISTINGS), *STAY_COLUMNS)
+    """Count conversions from long-term to short-term letting and back.
+
+    Each state of a listing is compared with its previous one, across pauses, and the step is booked to
+    the neighbourhood and room type that it has afterwards.
+    """
+    states = listing_states(read_table(spark, data_dir, RAW_LISTINGS), STAY_COLUMNS, rules)
     return history.stay_period_switches(states, night_limit)
 
 
-def neighbourhood_ranking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the neighbourhoods in every snapshot, with the place that each had before."""
+def neighbourhood_ranking_trend(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Rank the neighbourhoods in every snapshot, with the place that each had before.
+
+    The measures are those of `top_neighbourhoods`, but over one snapshot alone. Ties go by name.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
     columns = ("host_id", "neighbourhood_name", "review_scores_rating")
-    return decimals_as_doubles(trends.ranking_trend(*_read_states(spark, data_dir, *columns)))
+    return decimals_as_doubles(trends.ranking_trend(*states_and_snapshots(raw, columns, rules)))
 
 
 def short_term_trend(
-    spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Track the short-term share of each neighbourhood and room type, also pooled over four weeks."""
-    return trends.short_term_trend(*_read_states(spark, data_dir, *STAY_COLUMNS), night_limit)
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return trends.short_term_trend(*states_and_snapshots(raw, STAY_COLUMNS, rules), night_limit)
 
 
 def stale_listings(spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS) -> DataFrame:
-    """Show how much stored supply is no longer offered, and how that distorts the short-term share."""
+    """Show how much stored supply is no longer offered, and how that distorts the short-term share.
+
+    Loads never delete. A fact is stale if no row of the newest snapshot, valid or not, has its id.
+    """
     return bias.stale_supply(*read_tables(spark, data_dir, LISTING_FACTS, RAW_LISTINGS), night_limit)
 
 
 def unrated_listing_bias(
-    spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Show how dropping unrated listings changes the counts and the short-term share."""
-    return bias.unrated_supply(read_table(spark, data_dir, RAW_LISTINGS), night_limit=night_limit)
+    """Show how dropping unrated listings changes the counts and the short-term share.
+
+    Compares, in the newest snapshot, the valid listings with those plus the ones that lack only a rating.
+    """
+    return bias.unrated_supply(read_table(spark, data_dir, RAW_LISTINGS), rules, night_limit)
 
 
-def match_relisted_listings(spark: SparkSession, data_dir: str, *, most_days_away: int = 56) -> DataFrame:
+def match_relisted_listings(
+    spark: SparkSession, data_dir: str, *, most_days_away: int = MOST_DAYS_AWAY
+) -> DataFrame:
     """Link listings that vanished to the new ids under which the same dwellings came back.
 
     The warehouse never deletes, so it holds both ids. Leaving out every `vanished_listing_id` counts
     each dwelling once. See `staymill.analysis.relistings` for the method.
     """
     return match_relistings(read_table(spark, data_dir, RAW_LISTINGS), most_days_away)
+
+
+def relisting_bias(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    most_days_away: int = MOST_DAYS_AWAY,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Show how far dwellings that came back under a new id inflate each neighbourhood's figures.
+
+    Compares all listings that ever had a valid row with the dwellings behind them, as linked by
+    `match_relisted_listings`. Each counts in its latest state.
+    """
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return bias.relisted_supply(raw, match_relistings(raw, most_days_away, rules), rules, night_limit)

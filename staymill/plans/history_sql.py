@@ -78,7 +78,8 @@ members AS (
     QUALIFY snapshot_no = min(snapshot_no) OVER (PARTITION BY listing_id)),
 roll_calls AS (
     SELECT members.*, snapshots.snapshot_date, states.listing_id IS NOT NULL AS is_listed,
-        bool_and(is_listed) OVER (PARTITION BY members.listing_id ORDER BY snapshots.snapshot_no) AS always_was
+        bool_and(is_listed) OVER (PARTITION BY members.listing_id ORDER BY snapshots.snapshot_no)
+            AS always_was
     FROM members JOIN snapshots ON snapshots.snapshot_date >= cohort_date
     LEFT JOIN states ON states.listing_id = members.listing_id AND states.snapshot_no = snapshots.snapshot_no)
 SELECT cohort_date, stay_period, snapshot_date, count(*) AS cohort_size,

@@ -1,5 +1,7 @@
 """Who holds the supply."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import hosts
@@ -8,10 +10,12 @@ from staymill.analysis.overlap import host_overlap
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.operators.merging import stack
 from staymill.operators.parsing import valid_rows
-from staymill.rules import SHORT_TERM_NIGHTS
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
 from staymill.sources.tables import read_table, read_tables
 
+HOME_CAPS = (1, 2, 3, 5, 10)
+
 
 def host_portfolios(spark: SparkSession, data_dir: str, *, night_limit: int = SHORT_TERM_NIGHTS) -> DataFrame:
     """Describe each host's portfolio: its size, spread, short-term entire homes and mean rating."""
@@ -19,7 +23,11 @@ def host_portfolios(spark: SparkSession, data_dir: str, *, night_limit: int = SH
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each neighbourhood's supply is in the hands of few or multi-listing hosts."""
+    """Measure how far each neighbourhood's supply is in the hands of few or multi-listing hosts.
+
+    Gives the share held by hosts with several listings anywhere, that of the largest host, the
+    Herfindahl index and the Gini coefficient.
+    """
     return decimals_as_doubles(hosts.concentration(read_table(spark, data_dir, LISTING_FACTS)))
 
 
@@ -30,15 +38,32 @@ def top_hosts_per_neighbourhood(
     return hosts.top_hosts(read_table(spark, data_dir, LISTING_FACTS), top_count, night_limit)
 
 
+def host_cap_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    caps: Sequence[int] = HOME_CAPS,
+    night_limit: int = SHORT_TERM_NIGHTS,
+) -> DataFrame:
+    """Show how many homes each neighbourhood would regain if a host could let only a few short-term.
+
+    The cap holds for the whole city and hosts choose what to keep, so the answer is a range, from
+    `fewest_freed` to `most_freed`.
+    """
+    return hosts.cap_impact(read_table(spark, data_dir, LISTING_FACTS), caps, night_limit)
+
+
 def neighbourhood_host_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find neighbourhoods with hosts in common, between which supply could shift under a local rule."""
     return host_overlap(read_table(spark, data_dir, LISTING_FACTS))
 
 
-def host_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_transfer_networks(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Group the accounts that have passed listings to one another, directly or through others.
 
     One operator may stand behind such a network. The result holds real host ids.
     """
     raw, staged = read_tables(spark, data_dir, RAW_LISTINGS, STAGED_LISTINGS)
-    return transfer_networks(stack(valid_rows(raw), staged))
+    return transfer_networks(stack(valid_rows(raw, rules), staged))

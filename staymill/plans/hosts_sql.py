@@ -1,5 +1,6 @@
 """The results of `staymill.plans.hosts` in DuckDB SQL."""
 
+from staymill.plans.hosts import HOME_CAPS
 from staymill.plans.shared_sql import RAW_TERMS, SHORT_TERM_HOME, count_if, ratio
 
 HOST_PORTFOLIOS = f"""
@@ -41,6 +42,17 @@ WINDOW everyone AS (PARTITION BY neighbourhood_id),
 QUALIFY place <= 5
 """
 
+HOST_CAP_IMPACT = f"""
+WITH homes AS (
+    SELECT neighbourhood_id, pseudo_host_id, count(*) OVER (PARTITION BY pseudo_host_id) AS everywhere,
+        row_number() OVER (PARTITION BY pseudo_host_id, neighbourhood_id) AS local_no
+    FROM listing_facts WHERE {SHORT_TERM_HOME})
+SELECT neighbourhood_id, cap, count(*) AS short_term_homes,
+    count(DISTINCT pseudo_host_id) FILTER (WHERE everywhere > cap) AS hosts_over_cap,
+    {count_if("local_no > cap")} AS fewest_freed, {count_if("local_no <= everywhere - cap")} AS most_freed
+FROM homes, (SELECT unnest({list(HOME_CAPS)}) AS cap) GROUP BY neighbourhood_id, cap
+"""
+
 NEIGHBOURHOOD_HOST_OVERLAP = """
 WITH active AS (
     SELECT pseudo_host_id, neighbourhood_id, count(*) OVER (PARTITION BY neighbourhood_id) AS hosts
@@ -55,7 +67,7 @@ HOST_TRANSFER_NETWORKS = f"""
 WITH RECURSIVE {RAW_TERMS},
 held AS (
     SELECT DISTINCT listing_id, host_id
-    FROM (SELECT listing_id, host_id FROM valid_rows UNION ALL SELECT listing_id, host_id FROM staged_listings)
+    FROM (SELECT listing_id, host_id FROM valid_rows UNION SELECT listing_id, host_id FROM staged_listings)
     WHERE host_id IS NOT NULL),
 links AS MATERIALIZED (
     SELECT DISTINCT a.host_id, b.host_id AS partner

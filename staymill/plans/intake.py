@@ -7,9 +7,10 @@ from staymill.concurrency import run_together
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.loading import files
 from staymill.operators.cleaning import CLEANED_CSV, clean_rows, clean_rows_with_mean_fill
-from staymill.operators.parsing import QUARANTINE, malformed_rows
+from staymill.operators.parsing import QUARANTINE, malformed_rows, valid_rows
+from staymill.operators.repairing import repair_rows
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import RAW_LISTINGS
+from staymill.schema import LISTING_COLUMNS, RAW_LISTINGS
 from staymill.sources.scratch import materialise, temporary_results
 from staymill.sources.snapshot_files import findings_of, records_of, unpack_files
 from staymill.sources.tables import read_table
@@ -85,3 +86,16 @@ def clean_fill_mean_rating(
 ) -> DataFrame:
     """Clean raw rows but keep the unrated ones, giving them the mean rating of their load."""
     return decimals_as_doubles(clean_rows_with_mean_fill(read_table(spark, data_dir, RAW_LISTINGS), rules))
+
+
+def repair_rejected_rows(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Recover the rows that cleaning drops only for a slip of notation.
+
+    Slips are a room type in the wrong case or spacing, nights written as '2 nights', and a rating
+    with a decimal comma. Returns the rows that are valid once repaired, with `repaired_columns`.
+    """
+    repaired = repair_rows(read_table(spark, data_dir, RAW_LISTINGS), rules).where("repaired_columns <> ''")
+    recovered = valid_rows(repaired, rules).select("line_id", "load_no", *LISTING_COLUMNS, "repaired_columns")
+    return decimals_as_doubles(recovered)

@@ -1,6 +1,7 @@
 """The results of `staymill.plans.intake` in DuckDB SQL."""
 
 from staymill.plans.shared_sql import LISTING, RAW_TERMS, ratio
+from staymill.rules import ROOM_TYPES
 
 CLEAN_LISTINGS = f"WITH {RAW_TERMS} SELECT line_id, load_no, {LISTING} FROM clean_rows"
 
@@ -18,3 +19,24 @@ SELECT line_id, load_no, {LISTING}, false AS rating_filled FROM clean_rows
 UNION ALL
 SELECT line_id, load_no, {LISTING}, true FROM filled
 """
+
+_SPELLINGS = " ".join(f"WHEN '{room_type.lower()}' THEN '{room_type}'" for room_type in ROOM_TYPES)
+
+REPAIR_REJECTED_ROWS = rf"""
+WITH repaired AS (
+    SELECT * REPLACE (room AS room_type, nights AS minimum_nights, rating AS review_scores_rating),
+        concat_ws(',', CASE WHEN room <> room_type THEN 'room_type' END,
+            CASE WHEN nights <> minimum_nights THEN 'minimum_nights' END,
+            CASE WHEN rating <> review_scores_rating THEN 'review_scores_rating' END) AS repaired_columns
+    FROM (
+        SELECT *,
+            CASE lower(trim(regexp_replace(room_type, ' +', ' ', 'g'))) {_SPELLINGS}
+                ELSE room_type END AS room,
+            regexp_replace(minimum_nights, '^ *(\d+) *nights? *$', '\1', 'i') AS nights,
+            regexp_replace(review_scores_rating, '^ *(\d+),(\d+) *$', '\1.\2') AS rating
+        FROM raw_listings)),
+{RAW_TERMS.replace("raw_listings", "repaired")}
+SELECT line_id, load_no, {LISTING}, repaired_columns
+FROM valid_rows JOIN (SELECT line_id, repaired_columns FROM repaired) USING (line_id)
+WHERE repaired_columns <> ''
+"""

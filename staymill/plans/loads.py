@@ -73,9 +73,8 @@ def weekly_etl_run(
     published = draft.publish()
     facts = resolve_facts(*map(published.read, RESOLVING_TABLES)).withColumnRenamed("host_id", "fact_host_id")
     staged = published.read(STAGED_LISTINGS).selectExpr("listing_id", "host_id as staged_host_id")
-    return decimals_as_doubles(
-        facts.join(staged, "listing_id").select("listing_id", "fact_host_id", "staged_host_id", *LISTING_DETAILS)
-    )
+    columns = ("listing_id", "fact_host_id", "staged_host_id", *LISTING_DETAILS)
+    return decimals_as_doubles(facts.join(staged, "listing_id").select(*columns))
 
 
 def resume_interrupted_run(
@@ -118,4 +117,5 @@ def raw_to_stay_share(
     facts, names = published.read(LISTING_FACTS), published.read(NEIGHBOURHOODS)
     written = write_reports(build_reports(facts, names, tie_break="neighbourhood_name"), output_dir)
     places = written["top_neighbourhoods"].select("neighbourhood_id", "place")
-    return decimals_as_doubles(places.join(written["stay_share"], "neighbourhood_id").drop("neighbourhood_id"))
+    shares = places.join(written["stay_share"], "neighbourhood_id")
+    return decimals_as_doubles(shares.drop("neighbourhood_id"))

@@ -38,3 +38,14 @@ def neighbourhood_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank neighbourhoods on both weighted measures at once, by how many others beat them in both."""
     figures = measures.neighbourhood_measures(read_table(spark, data_dir, LISTING_FACTS))
     return decimals_as_doubles(measures.pareto_ranking(figures))
+
+
+def ranking_without_largest_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which neighbourhoods owe their place in the ranking to a single host.
+
+    The weighted listings per host grow with the square of the listings, so one large operator can
+    lift a neighbourhood into the top ten. `place_without` is its place once each neighbourhood's
+    largest host is left out; ties keep their order.
+    """
+    facts = read_table(spark, data_dir, LISTING_FACTS)
+    return decimals_as_doubles(measures.ranking_without_largest_hosts(facts))

@@ -2,7 +2,7 @@
 
 from staymill.plans.market import NIGHT_LIMITS
 from staymill.plans.reports_sql import FACT_MEASURES
-from staymill.plans.shared_sql import STAY_PERIOD, count_if, ratio
+from staymill.plans.shared_sql import RANKING, STAY_PERIOD, count_if, measures, ratio
 from staymill.rules import ROOM_TYPES
 
 STAY_SHARE_ROLLUP = " UNION ALL ".join(
@@ -54,3 +54,23 @@ SELECT a.neighbourhood_id, a.x AS weighted_listings_per_host, a.y AS weighted_ra
     dominated_by = 0 AS on_front
 FROM points AS a, points AS b GROUP BY a.neighbourhood_id, a.x, a.y
 """
+
+RANKING_WITHOUT_LARGEST_HOSTS = f"""
+WITH largest AS MATERIALIZED (
+    SELECT neighbourhood_id, pseudo_host_id, count(*) AS largest_host_listings
+    FROM listing_facts GROUP BY neighbourhood_id, pseudo_host_id
+    QUALIFY row_number() OVER (PARTITION BY neighbourhood_id ORDER BY count(*) DESC) = 1),
+remaining AS (SELECT * FROM listing_facts ANTI JOIN largest USING (neighbourhood_id, pseudo_host_id)),
+standing AS (
+    WITH {FACT_MEASURES}
+    SELECT neighbourhood_id, weighted_listings_per_host,
+        CAST(row_number() OVER (ORDER BY {RANKING}, neighbourhood_id) AS INTEGER) AS place
+    FROM measures),
+reduced AS (
+    WITH {measures("remaining", "neighbourhood_id", "pseudo_host_id")}
+    SELECT neighbourhood_id, weighted_listings_per_host AS weight FROM measures)
+SELECT neighbourhood_id, place, weighted_listings_per_host, largest_host_listings,
+    coalesce(weight, 0) AS weighted_without,
+    CAST(row_number() OVER (ORDER BY coalesce(weight, 0) DESC, place) AS INTEGER) AS place_without
+FROM standing JOIN largest USING (neighbourhood_id) LEFT JOIN reduced USING (neighbourhood_id)
+"""

@@ -9,8 +9,8 @@ from staymill.models.delisting import delisting_risk
 from staymill.models.segments import assign_segments, host_features
 from staymill.models.supply import forecast_supply
 from staymill.operators.snapshots import states_and_snapshots
-from staymill.rules import SHORT_TERM_NIGHTS
-from staymill.schema import LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
+from staymill.schema import LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS, STAY_COLUMNS
 from staymill.sources.scratch import materialise
 from staymill.sources.tables import read_table, read_tables
 
@@ -24,25 +24,29 @@ def host_adjusted_ratings(spark: SparkSession, data_dir: str, *, penalty: float
     return ratings.host_adjusted_ratings(read_table(spark, data_dir, LISTING_FACTS), penalty)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Learn ratings from staging and predict them for new listings, as a better fill than the mean.
 
     `actual_rating` is there to judge the prediction by and has no influence on it.
     """
     staged, raw = read_tables(spark, data_dir, STAGED_LISTINGS, RAW_LISTINGS)
     model, newcomers = run_together(
-        spark, lambda: ratings.RatingModel(staged), lambda: materialise(ratings.unstaged_listings(raw, staged))
+        spark,
+        lambda: ratings.RatingModel(staged, rules),
+        lambda: materialise(ratings.unstaged_listings(raw, staged, rules)),
     )
     predictions = model.predict(newcomers).select("listing_id", "predicted_rating", "actual_rating")
     return decimals_as_doubles(predictions)
 
 
-def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_delisting(
+    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Learn which listings are gone by the next snapshot, and score those of the second newest one.
 
     `delisted` is there to judge the `probability` by and has no influence on it.
     """
-    return delisting_risk(read_table(spark, data_dir, RAW_LISTINGS))
+    return delisting_risk(read_table(spark, data_dir, RAW_LISTINGS), rules)
 
 
 def segment_hosts(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -51,9 +55,16 @@ def segment_hosts(spark: SparkSession, data_dir: str, *, segments: int = 5, seed
 
 
 def forecast_short_term_supply(
-    spark: SparkSession, data_dir: str, *, weeks_ahead: int = 4, night_limit: int = SHORT_TERM_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weeks_ahead: int = 4,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Fit each neighbourhood's trend in short-term entire homes and project it some weeks ahead."""
-    raw = read_table(spark, data_dir, RAW_LISTINGS)
-    states, snapshots = states_and_snapshots(raw, "neighbourhood_name", "room_type", "minimum_nights")
+    """Fit each neighbourhood's trend in short-term entire homes and project it some weeks ahead.
+
+    The trend is the least-squares line through all snapshots. A forecast does not fall below zero.
+    """
+    states, snapshots = states_and_snapshots(read_table(spark, data_dir, RAW_LISTINGS), STAY_COLUMNS, rules)
     return decimals_as_doubles(forecast_supply(states, snapshots, weeks_ahead, night_limit))

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from staymill.analysis import privacy
 from staymill.functions.numbers import decimals_as_doubles
-from staymill.loading.hosts import purge_hosts, reassign_facts, replace_hosts_by_key
-from staymill.loading.registration import register_hosts
+from staymill.loading import hosts
+from staymill.loading.registration import list_mapped_hosts, map_hosts
 from staymill.operators.parsing import valid_rows
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
-from staymill.schema import (
-    HOST_MAPPINGS,
-    HOST_TABLES,
-    LISTING_FACTS,
-    RAW_LISTINGS,
-    REAL_HOSTS,
-    STAGED_LISTINGS,
-)
+from staymill.schema import HOST_MAPPINGS, HOST_TABLES, LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
 from staymill.sources.tables import open_warehouse, read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -40,7 +33,8 @@ def pseudonymise_new_hosts(
     Returns the whole mapping, with `is_new` for the pairs that this run added.
     """
     draft = open_warehouse(spark, warehouse_dir, data_dir, *HOST_TABLES).draft()
-    register_hosts(draft, valid_rows(read_table(spark, data_dir, RAW_LISTINGS), rules))
+    map_hosts(draft, valid_rows(read_table(spark, data_dir, RAW_LISTINGS), rules))
+    list_mapped_hosts(draft)
     draft.publish()
 
     def report(pairs: DataFrame, is_new: bool) -> DataFrame:
@@ -60,7 +54,8 @@ def pseudonymise_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
     if secret == EXAMPLE_SECRET:
         logger.warning("%s is not set, so anyone can reverse these pseudonyms", SECRET_SETTING)
-    return decimals_as_doubles(replace_hosts_by_key(read_table(spark, data_dir, STAGED_LISTINGS), secret))
+    staged = read_table(spark, data_dir, STAGED_LISTINGS)
+    return decimals_as_doubles(hosts.replace_hosts_by_key(staged, secret))
 
 
 def reassign_transferred_listings(
@@ -70,9 +65,8 @@ def reassign_transferred_listings(
 
     Loads leave a fact with its first host; this lifts that rule. Returns the moves.
     """
-    tables = (LISTING_FACTS, STAGED_LISTINGS, HOST_MAPPINGS)
-    draft = open_warehouse(spark, warehouse_dir, data_dir, *tables).draft()
-    moves = reassign_facts(draft)
+    draft = open_warehouse(spark, warehouse_dir, data_dir, *hosts.REASSIGNING_TABLES).draft()
+    moves = hosts.reassign_facts(draft)
     draft.publish()
     return moves
 
@@ -83,11 +77,10 @@ def purge_departed_hosts(
     """Erase the real ids of the hosts that no raw row names. Facts and reports stay as they are.
 
     Returns a record of who was erased. Earlier versions of the warehouse still hold the ids until
-    their folders are removed; `Warehouse.superseded_folders` lists those.
+    their folders are removed; `superseded_folders` lists those.
     """
-    tables = (REAL_HOSTS, HOST_MAPPINGS, STAGED_LISTINGS, LISTING_FACTS)
-    draft = open_warehouse(spark, warehouse_dir, data_dir, *tables).draft()
-    departed = purge_hosts(draft, read_table(spark, data_dir, RAW_LISTINGS))
+    draft = open_warehouse(spark, warehouse_dir, data_dir, *hosts.PURGING_TABLES).draft()
+    departed = hosts.purge_hosts(draft, read_table(spark, data_dir, RAW_LISTINGS))
     draft.publish()
     return departed
 
@@ -101,5 +94,20 @@ def reidentify_large_hosts(
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str, *, safe_crowd: int = 5) -> DataFrame:
-    """Count the facts that could be traced to their host by their attributes alone."""
+    """Count the facts that could be traced to their host by their attributes alone.
+
+    The crowd of a fact is the hosts that have one like it in neighbourhood, room type, nights and
+    rating. It is small below `safe_crowd`.
+    """
     return privacy.reidentification_risk(read_table(spark, data_dir, LISTING_FACTS), safe_crowd)
+
+
+def anonymous_release(
+    spark: SparkSession, data_dir: str, *, safe_crowd: int = 5, night_limit: int = SHORT_TERM_NIGHTS
+) -> DataFrame:
+    """Count the facts for publication, in as much detail as leaves `safe_crowd` hosts behind each line.
+
+    Lines go by neighbourhood, room type, stay period and half-point rating band. Facts in too small a
+    crowd lose their rating band, then their neighbourhood, and are withheld if even that is not enough.
+    """
+    return privacy.anonymous_counts(read_table(spark, data_dir, LISTING_FACTS), safe_crowd, night_limit)

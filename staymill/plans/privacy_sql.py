@@ -1,6 +1,6 @@
 """The results of `staymill.plans.privacy` in DuckDB SQL."""
 
-from staymill.plans.shared_sql import DETAILS, SHORT_TERM_HOME, count_if
+from staymill.plans.shared_sql import DETAILS, SHORT_TERM_HOME, STAY_PERIOD, count_if
 
 PSEUDONYMISE_KEYED = f"""
 SELECT listing_id, left(sha256('example-secret' || host_id), 32) AS pseudo_host_id, neighbourhood_name,
@@ -46,3 +46,24 @@ SELECT neighbourhood_id, count(*) AS listing_count, {count_if("crowd = 1")} AS s
     count(DISTINCT pseudo_host_id) FILTER (WHERE is_exposed) AS exposed_hosts
 FROM marked GROUP BY neighbourhood_id
 """
+
+ANONYMOUS_RELEASE = f"""
+WITH banded AS (
+    SELECT *, {STAY_PERIOD} AS stay_period, floor(review_scores_rating * 2) / 2 AS band FROM listing_facts),
+fine AS (
+    SELECT *, count(DISTINCT pseudo_host_id) OVER (
+        PARTITION BY neighbourhood_id, room_type, stay_period, band) >= 5 AS keeps_band
+    FROM banded),
+coarse AS (
+    SELECT *, count(DISTINCT pseudo_host_id) OVER (
+        PARTITION BY neighbourhood_id, room_type, stay_period, keeps_band) >= 5 AS keeps_place
+    FROM fine),
+masked AS (
+    SELECT CASE WHEN keeps_band THEN 'rating' WHEN keeps_place THEN 'neighbourhood' ELSE 'city' END AS grain,
+        CASE WHEN keeps_place THEN neighbourhood_id END AS neighbourhood_id, room_type, stay_period,
+        CASE WHEN keeps_band THEN CAST(band AS DOUBLE) END AS rating_band, pseudo_host_id
+    FROM coarse)
+SELECT grain, neighbourhood_id, room_type, stay_period, rating_band, count(*) AS listing_count,
+    count(DISTINCT pseudo_host_id) AS host_count
+FROM masked GROUP BY ALL HAVING host_count >= 5
+"""

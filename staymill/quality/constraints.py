@@ -1,16 +1,14 @@
 """Keys and foreign keys. Parquet enforces none, so they are checked by counting."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import sum_if
-from staymill.functions.records import emit, record
 from staymill.operators.merging import add_counts, stack
+from staymill.operators.skew import lookup
 from staymill.schema import (
     HOST_MAPPINGS,
     LISTING_FACTS,
@@ -40,6 +38,8 @@ LINKS = (
     Link(PSEUDO_HOSTS, "pseudo_host_id", HOST_MAPPINGS),
 )
 
+CONSTRAINED_COLUMNS = sorted({column for table in WAREHOUSE_TABLES for column in table.constrained_columns})
+
 
 class ConstraintError(RuntimeError):
     """A draft breaks keys or foreign keys that held before it."""
@@ -84,51 +84,63 @@ def dangling_values(tables: Mapping[Table, DataFrame], links: Iterable[Link] = L
     return stack(*(orphans(*link) for link in links))
 
 
-def _fault_conditions(column: str, tables: Sequence[Table]) -> Iterator[tuple[str, Column]]:
+def _fault_conditions(column: str, tables: Sequence[Table]) -> Iterator[tuple[str, str]]:
     """What can be wrong with a value, given its number of rows in each table."""
     for table in tables:
         if column in table.unique_columns:
-            yield f"repeated in {table.name}.{column}", F.isnotnull(column) & (F.col(table.name) > 1)
+            yield f"repeated in {table.name}.{column}", f"{column} is not null and {table.name} > 1"
         if column in table.required_columns:
-            yield f"null in {table.name}.{column}", F.isnull(column) & (F.col(table.name) > 0)
+            yield f"null in {table.name}.{column}", f"{column} is null and {table.name} > 0"
     for child, linked_column, parent in LINKS:
         if linked_column == column:
-            dangles = F.isnotnull(column) & (F.col(child.name) > 0) & (F.col(parent.name) == 0)
+            dangles = f"{column} is not null and {child.name} > 0 and {parent.name} = 0"
             yield f"in {child.name}.{column} but not in {parent.name}", dangles
 
 
-def _column_faults(version: Version, column: str, tables: Sequence[Table]) -> DataFrame:
-    """All checks of a column share one shuffle, which counts each value's rows in each table."""
-    tallies = (version.read(table).select(column, F.lit(1).alias(table.name)) for table in tables)
+def _column_faults(version: Version, column: str, among: DataFrame | None = None) -> DataFrame:
+    """The faults of a column, or only those whose `value` is `among` some.
+
+    All checks of a column share one shuffle, which counts each value's rows in each table.
+    """
+    tables = [table for table in WAREHOUSE_TABLES if column in table.constrained_columns]
+    value = f"coalesce(cast({column} as string), '') as value"
+
+    def tally(source: Table) -> DataFrame:
+        ones = (f"{int(table is source)} as {table.name}" for table in tables)
+        return version.read(source).selectExpr(column, *ones)
+
+    tallies = stack(*map(tally, tables))
+    if among is not None:
+        tallies = lookup(tallies.selectExpr("*", value), among, "value", "left_semi").drop("value")
     conditions = dict(_fault_conditions(column, tables))
-    faulty = add_counts([column], *tallies).where(reduce(or_, conditions.values()))
-    value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    faults = (F.when(applies, record(fault=fault, value=value)) for fault, applies in conditions.items())
-    return emit(faulty, faults)
+    faults = ", ".join(f"if({condition}, '{fault}', null)" for fault, condition in conditions.items())
+    return (
+        add_counts([column], tallies)
+        .where(" or ".join(conditions.values()))
+        .selectExpr(f"'{column}' as column_name", value, f"explode(array_compact(array({faults}))) as fault")
+    )
 
 
 def find_faults(version: Version) -> DataFrame:
-    """Every repeated key, missing required value and dangling value, as `fault` and `value`."""
-    constrained: dict[str, list[Table]] = {}
-    for table in WAREHOUSE_TABLES:
-        for column in dict.fromkeys(table.unique_columns + table.required_columns):
-            constrained.setdefault(column, []).append(table)
-    return stack(*(_column_faults(version, column, tables) for column, tables in constrained.items()))
+    """One row per repeated key, missing required value and dangling value."""
+    return stack(*(_column_faults(version, column) for column in CONSTRAINED_COLUMNS))
 
 
 def verify(draft: Draft) -> None:
     """Raise if the draft has a fault that the published version does not.
 
-    Old faults do not block a load. The message leaves out the values, which may be host ids.
+    Old faults do not block a load. The published tables are read only if the draft has faults, and
+    searched only for those. The message leaves out the values, which may be host ids.
     """
     if not any(map(draft.has_changed, WAREHOUSE_TABLES)):
         return
     with temporary_results(draft.spark):
         faults = materialise(find_faults(draft))
-        if faults.isEmpty():
+        columns = faults.agg(F.collect_set("column_name")).first()[0]
+        if not columns:
             return
-        added = faults.join(find_faults(draft.base), faults.columns, "left_anti")
-        kinds = added.groupBy("fault").count().collect()
+        old = stack(*(_column_faults(draft.base, column, faults.select("value")) for column in columns))
+        kinds = faults.join(old, faults.columns, "left_anti").groupBy("fault").count().collect()
     if kinds:
         lines = "; ".join(f"{count} {fault}" for fault, count in sorted(kinds))
         raise ConstraintError(f"nothing was published, because of new faulty values: {lines}")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from staymill.functions.dates import utc_date
 from staymill.functions.numbers import percent, wide
-from staymill.operators.cleaning import reduce_listings
-from staymill.operators.parsing import parse_rows
+from staymill.operators.cleaning import hot_listings
+from staymill.operators.merging import last_in_place
+from staymill.operators.parsing import parse_rows, valid_rows
+from staymill.operators.skew import partition_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
 
 COMPARED_LOADS = 5
@@ -27,8 +29,10 @@ def _follows_newer_snapshot(*groups: str) -> Column:
 def lateness(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per load and snapshot, whether it came late or again, and how many listings it sets back."""
     delivery = ["load_no", "snapshot_date"]
+    sightings = valid_rows(raw, rules).select("listing_id", *delivery)
     setbacks = (
-        reduce_listings(raw, lambda valid: valid.select("listing_id", *delivery).distinct(), rules)
+        partition_by_key(sightings, "listing_id", hot_listings(raw), lambda part: part.distinct())
+        .transform(last_in_place, sightings.columns, order=())
         .withColumn("is_set_back", _follows_newer_snapshot("listing_id"))
         .groupBy(*delivery)
         .agg(F.count("*").alias("listing_count"), F.count_if("is_set_back").alias("overwrites_newer"))

@@ -62,11 +62,12 @@ def differences(staged: DataFrame, resolved_facts: DataFrame) -> DataFrame:
             fact_value=F.lit(fact_value).cast("string"),
         )
 
+    in_both = lone_side.isNull()
     per_column = (
-        F.when(lone_side.isNull() & ~left[name].eqNullSafe(right[name]), finding(name, left[name], right[name]))
+        F.when(in_both & ~left[name].eqNullSafe(right[name]), finding(name, left[name], right[name]))
         for name in LISTING_VALUES
     )
-    one_sided = F.when(lone_side.isNotNull(), finding(lone_side, None, None))
+    one_sided = F.when(~in_both, finding(lone_side, None, None))
     return emit(unequal, [one_sided, *per_column], keep=["listing_id"])
 
 

@@ -33,6 +33,10 @@ class Table:
     def required_columns(self) -> tuple[str, ...]:
         return tuple(name for name in self.columns if name == self.key or name in self.parents)
 
+    @property
+    def constrained_columns(self) -> set[str]:
+        return {*self.unique_columns, *self.required_columns}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns of `rows`, in the declared order and types."""
         return rows.selectExpr(
@@ -63,6 +67,7 @@ LISTING_COLUMNS = {
 }
 LISTING_VALUES = tuple(name for name in LISTING_COLUMNS if name != "listing_id")
 LISTING_DETAILS = tuple(name for name in LISTING_VALUES if name != "host_id")
+STAY_COLUMNS = ("neighbourhood_name", "room_type", "minimum_nights")
 
 # Rows take effect delivery by delivery, and line by line within a delivery.
 LOAD_ORDER = ("load_no", "line_id")
@@ -140,3 +145,4 @@ LISTING_FACTS = Table(
 HOST_TABLES = (REAL_HOSTS, HOST_MAPPINGS, PSEUDO_HOSTS)
 STAR_TABLES = (NEIGHBOURHOODS, *HOST_TABLES, LISTING_FACTS)
 WAREHOUSE_TABLES = (STAGED_LISTINGS, *STAR_TABLES)
+INPUT_TABLES = (RAW_LISTINGS, SNAPSHOT_FILES, *WAREHOUSE_TABLES)

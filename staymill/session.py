@@ -10,12 +10,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python line behind every column expression makes building a plan four times as slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default of 100, so a stream would compile them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:

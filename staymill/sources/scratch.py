@@ -28,7 +28,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path for a new folder that every executor can reach and that outlives any of them."""
-    return f"{_application_folder(spark)}/{uuid4().hex}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -38,14 +38,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     choose their joins by the real size.
     """
     spark = rows.sparkSession
-    path = f"{_temporary_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """Discard, at the end of the block, whatever was materialised within it."""
+    """Discard, at the end of the block, all scratch folders that were made within it."""
     with storage.temporary_folder(spark, _application_folder(spark)) as folder:
         token = _temporary_folder.set(folder)
         try:

@@ -7,29 +7,53 @@ have a table, the warehouse wins.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from staymill.schema import Table
+from staymill.schema import INPUT_TABLES, Table
 from staymill.sources import storage
 from staymill.sources.warehouse import Version, Warehouse
 
 
-def _locate(published: Version, table: Table) -> list[str]:
-    return published.paths(table) if published.holds(table) else [f"{published.root}/{table.name}.parquet"]
+def _plain_path(published: Version, table: Table) -> str:
+    return f"{published.root}/{table.name}.parquet"
+
+
+def _exists(published: Version, table: Table) -> bool:
+    return published.holds(table) or storage.exists(published.spark, _plain_path(published, table))
+
+
+def _read(published: Version, table: Table) -> DataFrame:
+    if published.holds(table):
+        return published.read(table)
+    return published.spark.read.schema(table.ddl).parquet(_plain_path(published, table))
 
 
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
-    return storage.exists(spark, _locate(Warehouse(spark, data_dir).current(), table)[0])
+    return _exists(Warehouse(spark, data_dir).current(), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read tables with their declared types, all from the same version of a warehouse."""
     published = Warehouse(spark, data_dir).current()
-    return [spark.read.schema(table.ddl).parquet(*_locate(published, table)) for table in tables]
+    return [_read(published, table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def register_views(
+    spark: SparkSession, data_dir: str, version: int | None = None, with_restricted: bool = False
+) -> list[str]:
+    """Make the tables of a data folder temporary views for `spark.sql`, and return their names."""
+    warehouse = Warehouse(spark, data_dir)
+    published = warehouse.current() if version is None else warehouse.version(version)
+    tables = {table.name: table for table in INPUT_TABLES} | published.definitions()
+    allowed = (table for table in tables.values() if with_restricted or not table.restricted)
+    present = [table for table in allowed if _exists(published, table)]
+    for table in present:
+        _read(published, table).createOrReplaceTempView(table.name)
+    return [table.name for table in present]
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
@@ -58,8 +82,7 @@ def open_warehouse(
     draft = warehouse.draft()
     source = Warehouse(spark, data_dir).current()
     for table in tables:
-        paths = _locate(source, table)
-        if not draft.holds(table) and storage.exists(spark, paths[0]):
-            draft.attach(table, paths)
+        if not draft.holds(table) and _exists(source, table):
+            draft.attach(table, source.paths(table) if source.holds(table) else [_plain_path(source, table)])
     draft.publish()
     return warehouse

@@ -44,10 +44,16 @@ class Version:
         self.number = number
         self.marks = marks
         self._tables = tables
+        self._opened: dict[tuple, DataFrame] = {}
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def require(self, *tables: Table) -> None:
+        """Raise unless all `tables` exist, for jobs that must not take an absent table for an empty one."""
+        if absent := [table.name for table in tables if not self.holds(table)]:
+            raise FileNotFoundError(f"{self.root} lacks the tables {', '.join(absent)}")
+
     def definitions(self) -> dict[str, Table]:
         """The tables as they were recorded, by name."""
         recorded = (entry["definition"] for entry in self._tables.values())
@@ -58,8 +64,11 @@ class Version:
         return [path if ":/" in path else f"{self.root}/{path}" for path in stored]
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of a table; none if it has not been written yet."""
-        return self._read_paths(table, self.paths(table))
+        """The rows of a table; none if it has not been written yet. Its files are listed only once."""
+        source = (table, tuple(self.paths(table)))
+        if source not in self._opened:
+            self._opened[source] = self._read_paths(*source)
+        return self._opened[source]
 
     def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -163,11 +172,7 @@ class Warehouse:
             draft.publish()
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current version does not use: older states and abandoned drafts.
-
-        Nothing is ever removed from a warehouse by this package. Hand these to your storage's
-        retention once no job is running and no reader needs an older version.
-        """
+        """The data folders that the current version does not use: older states and abandoned drafts."""
         current = self.current()
         in_use = {path for table in current.definitions().values() for path in current.paths(table)}
         folders = storage.matches(self.spark, f"{self.root}/{{restricted,shared}}/*/*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymill.functions.stays import is_short_term_home
 from staymill.operators.parsing import valid_rows
 from staymill.operators.skew import lookup
-from staymill.rules import SHORT_TERM_NIGHTS
+from staymill.rules import CleaningRules
 from staymill.schema import LOAD_ORDER, Table
 from staymill.sources.warehouse import Draft
 from staymill.streaming.latest import LatestRows
@@ -44,14 +44,14 @@ CONVERSION_ALERTS = Table(
 )
 
 
-def state_updates(raw: DataFrame) -> DataFrame:
-    return SNAPSHOT_STATES.table.conform(valid_rows(raw))
+def state_updates(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    return SNAPSHOT_STATES.table.conform(valid_rows(raw, rules))
 
 
-def conversions(states: DataFrame, starting: DataFrame) -> DataFrame:
+def conversions(states: DataFrame, starting: DataFrame, night_limit: int) -> DataFrame:
     """The states that are short-term homes while the observation before was a long-term let."""
     life = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    started_long = starting.where(F.col("minimum_nights") >= SHORT_TERM_NIGHTS)
+    started_long = starting.where(F.col("minimum_nights") >= night_limit)
     return (
         states.withColumns(
             {
@@ -59,17 +59,18 @@ def conversions(states: DataFrame, starting: DataFrame) -> DataFrame:
                 "previous_date": F.lag("snapshot_date").over(life),
             }
         )
-        .where(is_short_term_home())
-        .join(started_long.selectExpr("listing_id", "minimum_nights as starting_nights"), "listing_id", "left")
+        .where(is_short_term_home(night_limit))
+        .join(started_long.withColumnRenamed("minimum_nights", "starting_nights"), "listing_id", "left")
         .withColumn("previous_nights", F.coalesce("previous_nights", "starting_nights"))
-        .where(F.col("previous_nights") >= SHORT_TERM_NIGHTS)
+        .where(F.col("previous_nights") >= night_limit)
         .transform(CONVERSION_ALERTS.conform)
     )
 
 
-def update_alerts(draft: Draft, batch: DataFrame) -> None:
+def update_alerts(draft: Draft, batch: DataFrame, night_limit: int) -> None:
     """Work out anew the alerts of the listings in the batch: a late row may add, move or withdraw one."""
-    touched = SNAPSHOT_STATES.add(draft, batch).select("listing_id")
-    renewed = conversions(SNAPSHOT_STATES.of_listings(draft, touched), draft.read(STARTING_NIGHTS))
-    others = lookup(draft.read(CONVERSION_ALERTS), touched, "listing_id", "left_anti")
+    offered = SNAPSHOT_STATES.add(draft, batch)
+    states = SNAPSHOT_STATES.resolve(offered.unionByName(SNAPSHOT_STATES.stored_for(draft.base, offered)))
+    renewed = conversions(states, draft.read(STARTING_NIGHTS), night_limit)
+    others = lookup(draft.read(CONVERSION_ALERTS), offered.select("listing_id"), "listing_id", "left_anti")
     draft.replace(CONVERSION_ALERTS, others.unionByName(renewed))

@@ -6,12 +6,15 @@ Each processes the files that have appeared in `data_dir` since its last run on
 batches or restarts, and no row is ever dropped for being late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.loading.files import load_files, number_downloads
 from staymill.loading.merge import LISTING_LOADS
 from staymill.operators.resolving import RESOLVING_TABLES, resolve_facts
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import HOST_MAPPINGS, NEIGHBOURHOODS, RAW_LISTINGS, SNAPSHOT_FILES, STAGED_LISTINGS
 from staymill.sources.snapshot_files import stream_folder
 from staymill.sources.tables import has_table, open_warehouse, stream_table
@@ -20,8 +23,8 @@ from staymill.streaming import alerts, monitoring, observations, pseudonyms, sha
 from staymill.streaming.runner import run_stream
 
 
-def _load_downloads(draft: Draft, downloads: DataFrame) -> None:
-    load_files(draft, number_downloads(draft, downloads))
+def _load_downloads(draft: Draft, downloads: DataFrame, rules: CleaningRules) -> None:
+    load_files(draft, number_downloads(draft, downloads), rules)
 
 
 def stream_snapshot_files(
@@ -31,6 +34,7 @@ def stream_snapshot_files(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load gzip CSV snapshots as they arrive, with the same outcome as `weekly_etl_run`.
 
@@ -40,7 +44,8 @@ def stream_snapshot_files(
         files, load = stream_table(spark, data_dir, SNAPSHOT_FILES, files_per_batch), load_files
     else:
         files, load = stream_folder(spark, data_dir, files_per_batch), _load_downloads
-    published = run_stream(Warehouse(spark, warehouse_dir), "snapshot_files", files, load, poll_seconds)
+    warehouse = Warehouse(spark, warehouse_dir)
+    published = run_stream(warehouse, "snapshot_files", files, partial(load, rules=rules), poll_seconds)
 
     facts = resolve_facts(*map(published.read, RESOLVING_TABLES)).withColumnRenamed("host_id", "fact_host_id")
     sources = published.read(LISTING_LOADS).selectExpr(
@@ -56,13 +61,14 @@ def stream_clean_listings(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Clean arriving rows and append each observation once, even if it is sent again much later.
 
     Malformed rows go to `quarantined_rows`.
     """
     table, warehouse = observations.OBSERVATIONS, Warehouse(spark, warehouse_dir)
-    rows = observations.judged_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch))
+    rows = observations.judged_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
     published = run_stream(warehouse, table.name, rows, observations.append_observations, poll_seconds)
     return decimals_as_doubles(published.read(table))
 
@@ -74,10 +80,16 @@ def stream_stay_share(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep the short-term and long-term shares of every neighbourhood and room type current."""
+    """Keep the short-term and long-term shares of every neighbourhood and room type current.
+
+    Each listing counts once, in its state from the newest snapshot that has one, and never expires.
+    """
     table, warehouse = shares.STAY_SHARES, Warehouse(spark, warehouse_dir)
-    rows = shares.group_updates(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch))
+    raw = stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch)
+    rows = shares.group_updates(raw, night_limit, rules)
     published = run_stream(warehouse, table.name, rows, shares.update_shares, poll_seconds)
     return decimals_as_doubles(published.read(table))
 
@@ -89,10 +101,14 @@ def stream_load_quality(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Monitor the volume, validity and lateness of arriving rows by the week."""
+    """Monitor the volume, validity and lateness of arriving rows by the week.
+
+    Weeks start on Monday in UTC. A row is late if it arrives more than seven days after its snapshot.
+    """
     table, warehouse = monitoring.WEEKLY_QUALITY, Warehouse(spark, warehouse_dir)
-    weeks = monitoring.weekly_quality(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch))
+    weeks = monitoring.weekly_quality(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
     published = run_stream(warehouse, table.name, weeks, monitoring.replace_quality, poll_seconds, "complete")
     return published.read(table)
 
@@ -104,6 +120,7 @@ def stream_pseudonymise(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Pass on valid rows without host identities, giving new hosts lasting random pseudonyms.
 
@@ -112,7 +129,7 @@ def stream_pseudonymise(
     table = pseudonyms.PSEUDONYMISED_ROWS
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, HOST_MAPPINGS, NEIGHBOURHOODS)
     warehouse.freeze(HOST_MAPPINGS, pseudonyms.STARTING_MAPPINGS)
-    rows = pseudonyms.identified_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch))
+    rows = pseudonyms.identified_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
     published = run_stream(warehouse, table.name, rows, pseudonyms.append_pseudonymised, poll_seconds)
     return decimals_as_doubles(published.read(table))
 
@@ -124,6 +141,8 @@ def stream_conversion_alerts(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    night_limit: int = SHORT_TERM_NIGHTS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Alert when an entire home goes from long-term to short-term letting; late rows correct alerts.
 
@@ -132,5 +151,6 @@ def stream_conversion_alerts(
     table = alerts.CONVERSION_ALERTS
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, STAGED_LISTINGS)
     warehouse.freeze(STAGED_LISTINGS, alerts.STARTING_NIGHTS)
-    rows = alerts.state_updates(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch))
-    return run_stream(warehouse, table.name, rows, alerts.update_alerts, poll_seconds).read(table)
+    rows = alerts.state_updates(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
+    update = partial(alerts.update_alerts, night_limit=night_limit)
+    return run_stream(warehouse, table.name, rows, update, poll_seconds).read(table)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from staymill.operators.merging import last_per_key
+from staymill.operators.merging import last_in_place, last_per_key
 from staymill.operators.skew import lookup
 from staymill.schema import Table
 from staymill.sources.warehouse import Draft, Version
@@ -28,16 +28,17 @@ class LatestRows:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(self.table.conform(rows), self.keys, self.order)
-
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Store the latest of `rows` for each key, and return those."""
-        if len(draft.paths(self.table)) >= BATCHES_PER_REWRITE:
+        batches = draft.marks[self.table.name] = draft.marks.get(self.table.name, 0) + 1
+        if batches % BATCHES_PER_REWRITE == 0:
             draft.replace(self.table, self.resolve(draft.read(self.table)))
-        return draft.append(self.table, self.resolve(rows))
+        return draft.append(self.table, last_per_key(self.table.conform(rows), self.keys, self.order))
+
+    def stored_for(self, version: Version, listings: DataFrame) -> DataFrame:
+        """The stored rows of some listings, superseded ones included."""
+        return lookup(version.read(self.table), listings.select("listing_id"), "listing_id", "left_semi")
 
-    def of_listings(self, version: Version, listings: DataFrame) -> DataFrame:
-        """The rows that count for some listings. Those of all others are not shuffled."""
-        wanted = listings.select("listing_id")
-        return self.resolve(lookup(version.read(self.table), wanted, "listing_id", "left_semi"))
+    def resolve(self, stored: DataFrame) -> DataFrame:
+        """The `stored` rows that count. No key has more than one for each batch since the last rewrite."""
+        return last_in_place(stored, self.keys, self.order)

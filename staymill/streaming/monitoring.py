@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymill.functions.dates import utc_date
 from staymill.operators.parsing import parse_rows
+from staymill.rules import CleaningRules
 from staymill.schema import Table
 from staymill.sources.warehouse import Draft
 
@@ -21,7 +22,7 @@ WEEKLY_QUALITY = Table(
 )
 
 
-def weekly_quality(raw: DataFrame) -> DataFrame:
+def weekly_quality(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Counts per week of arrival, from Monday 00:00 UTC, for a table or a stream.
 
     A stream keeps one row of state per week, so it needs no watermark and drops no late row.
@@ -30,7 +31,7 @@ def weekly_quality(raw: DataFrame) -> DataFrame:
     week = F.window("received_at", "7 days", startTime="4 days")
     delay = F.datediff(utc_date(F.col("received_at")), "snapshot_date")
     weeks = (
-        parse_rows(raw)
+        parse_rows(raw, rules)
         .groupBy(week)
         .agg(
             F.count("*").alias("row_count"),

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from staymill.concurrency import run_together
 from staymill.operators.parsing import QUARANTINE, parse_rows
 from staymill.operators.snapshots import Snapshots
+from staymill.rules import CleaningRules
 from staymill.schema import LISTING_COLUMNS, LOAD_ORDER, Table
 from staymill.sources.warehouse import Draft
 
 OBSERVATIONS = Table("observations", {"snapshot_date": "date", **LISTING_COLUMNS}, restricted=True)
 
 
-def judged_rows(raw: DataFrame) -> DataFrame:
+def judged_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The valid rows, and the malformed ones with their `raw` text."""
     raw_if_malformed = F.when(F.col("is_malformed"), F.col("raw")).alias("raw")
-    parsed = parse_rows(raw).where("is_valid or is_malformed")
+    parsed = parse_rows(raw, rules).where("is_valid or is_malformed")
     return parsed.select(*LOAD_ORDER, *OBSERVATIONS.columns, raw_if_malformed)
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.loading.registration import issue_pseudonyms
+from staymill.operators.merging import stack
 from staymill.operators.parsing import valid_rows
 from staymill.operators.skew import lookup
+from staymill.rules import CleaningRules
 from staymill.schema import HOST_MAPPINGS, LISTING_COLUMNS, NEIGHBOURHOODS, Table
 from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
@@ -31,18 +33,22 @@ PSEUDONYMISED_ROWS = Table(
 )
 
 
-def identified_rows(raw: DataFrame) -> DataFrame:
-    return valid_rows(raw).select("line_id", *LISTING_COLUMNS)
+def identified_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    return valid_rows(raw, rules).select("line_id", *LISTING_COLUMNS)
 
 
 def append_pseudonymised(draft: Draft, batch: DataFrame) -> None:
     """Store pseudonyms for the new hosts of a batch, then pass its rows on with the stored ones."""
     rows = materialise(batch)
-    hosts = materialise(rows.select("host_id").distinct())
-    issue_pseudonyms(draft, lookup(hosts, draft.read(HOST_MAPPINGS), "host_id", "left_anti"))
-
     known = draft.read(STARTING_MAPPINGS).select("host_id", F.lit(True).alias("known_host"))
-    pseudonyms = lookup(hosts, draft.read(HOST_MAPPINGS), "host_id")
-    pseudonyms = materialise(pseudonyms.join(lookup(hosts, known, "host_id"), "host_id").fillna(False))
-    named = lookup(rows, draft.read(NEIGHBOURHOODS), "neighbourhood_name")
-    draft.append(PSEUDONYMISED_ROWS, lookup(named, pseudonyms, "host_id"))
+    hosts = materialise(
+        rows.select("host_id")
+        .distinct()
+        .join(draft.read(HOST_MAPPINGS), "host_id", "left")
+        .join(known, "host_id", "left")
+    )
+    issued = issue_pseudonyms(draft, hosts.where("pseudo_host_id is null"))
+    pseudonyms = stack(hosts.where("pseudo_host_id is not null"), issued).fillna(False)
+
+    pseudonymised = lookup(rows, pseudonyms, "host_id")
+    draft.append(PSEUDONYMISED_ROWS, lookup(pseudonymised, draft.read(NEIGHBOURHOODS), "neighbourhood_name"))

@@ -51,7 +51,8 @@ def run_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish_batch(warehouse, name, write, batch, context.getLocalProperty(QUERY_ID_PROPERTY), batch_id)
 
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    interval = {"processingTime": f"{poll_seconds} seconds"}
+    trigger = {"availableNow": True} if poll_seconds is None else interval
     query = (
         rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)

@@ -8,6 +8,7 @@ from staymill.functions.records import emit, record
 from staymill.functions.stays import stay_period
 from staymill.operators.merging import add_counts
 from staymill.operators.parsing import valid_rows
+from staymill.rules import CleaningRules
 from staymill.schema import LOAD_ORDER, Table
 from staymill.sources.warehouse import Draft
 from staymill.streaming.latest import LatestRows
@@ -27,14 +28,15 @@ LISTING_GROUPS = LatestRows(
 )
 
 
-def group_updates(raw: DataFrame) -> DataFrame:
-    return LISTING_GROUPS.table.conform(valid_rows(raw).withColumn("stay_period", stay_period()))
+def group_updates(raw: DataFrame, night_limit: int, rules: CleaningRules) -> DataFrame:
+    grouped = valid_rows(raw, rules).withColumn("stay_period", stay_period(night_limit))
+    return LISTING_GROUPS.table.conform(grouped)
 
 
 def update_shares(draft: Draft, batch: DataFrame) -> None:
     """Move the listings that have a newer state out of their former group and into their new one."""
     offered = LISTING_GROUPS.add(draft, batch)
-    stored = LISTING_GROUPS.of_listings(draft.base, offered)
+    stored = LISTING_GROUPS.resolve(LISTING_GROUPS.stored_for(draft.base, offered))
     state = F.struct(*LISTING_GROUPS.order, *GROUP)
     moves = (
         offered.select("listing_id", state.alias("new"))

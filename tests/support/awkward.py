@@ -22,11 +22,12 @@ NAMES = [
 NEIGHBOURHOOD_IDS = [-3, 0, 1, 5, 38, 39, 48, 56, 61, 76, 500, 2**40]
 DATES = [week(0) + timedelta(days=days) for days in (0, 1, 8, 27, 28, 35, 62, 63)]
 BARREN_DATE = week(7)
+DESCRIPTION = 'Calm,\n"light" \\'
 
 USUAL = {
     "room_type": [ENTIRE_HOME, ENTIRE_HOME, *ROOM_TYPES],
     "minimum_nights": ["3", "3.0", " +3 ", "2.5", "-2.5", "0.4", "29", "29.5", "30", "90", "2147483647.4"],
-    "review_scores_rating": ["1", "5", "5.000", "4.725", "4.73", "04.5", "4.5", "1.005", "4.999999999999999999"],
+    "review_scores_rating": ["1", "5", "5.000", "4.725", "4.73", "04.5", "4.5", "1.005", "4." + "9" * 18],
 }
 REJECTED = {
     "id": [None],
@@ -34,7 +35,7 @@ REJECTED = {
     "neighbourhood_cleansed": [None, "", "N/A"],
     "room_type": [None, "nan", "Castle", "private room", "Private room ", "x" * 101],
     "minimum_nights": [None, "", "NA", "0", "-0", "0.000"],
-    "review_scores_rating": [None, None, "", "NaN", "0.996", "5.000000000000000001", "99.994", "99.995", "250"],
+    "review_scores_rating": [None, None, "", "NaN", "0.996", f"5.{1:018d}", "99.994", "99.995", "250"],
 }
 MALFORMED = {
     "neighbourhood_cleansed": ["\U0001f3e0" * 101],
@@ -47,12 +48,14 @@ def _record(random: Random, listing: int, malformed_share: float) -> dict:
     """Mostly the listing's usual values, so that rows repeat and states last."""
     habit = Random(listing)
     choices = {"host_id": HOSTS[:-10], "neighbourhood_cleansed": NAMES, **USUAL}
-    record = {"id": listing, "title": f"Flat {listing % 7}", "description": 'Calm,\n"light" \\', "price": "$80.00"}
+    record = {"id": listing, "title": f"Flat {listing % 7}", "description": DESCRIPTION, "price": "$80.00"}
     for field, values in choices.items():
-        usual = habit.choice(values)
-        record[field] = random.choice(values) if random.random() < (0.02 if field == "host_id" else 0.15) else usual
+        usual, change_share = habit.choice(values), 0.02 if field == "host_id" else 0.15
+        record[field] = random.choice(values) if random.random() < change_share else usual
     for odd_values, share in ((REJECTED, 0.04), (MALFORMED, malformed_share)):
-        record |= {field: random.choice(values) for field, values in odd_values.items() if random.random() < share}
+        for field, values in odd_values.items():
+            if random.random() < share:
+                record[field] = random.choice(values)
     return record
 
 
@@ -65,14 +68,16 @@ def _raw_rows(random: Random) -> list[dict]:
             arrival = monday + timedelta(weeks=random.randrange(6), microseconds=random.choice((-1, 0)))
             delivery = {"load_no": load_no, "snapshot_date": random.choice(dates), "received_at": arrival}
             rows.append(_record(random, listing, malformed_share=0.02) | delivery)
-    rows += [row | {"load_no": 3, "snapshot_date": BARREN_DATE, "review_scores_rating": ""} for row in rows[:5]]
+    barren = {"load_no": 3, "snapshot_date": BARREN_DATE, "review_scores_rating": ""}
+    rows += [row | barren for row in rows[:5]]
     return [row | {"line_id": line} for row, line in zip(rows, random.sample(range(-50, 10**6), len(rows)))]
 
 
 def _files(random: Random) -> list[dict]:
     def file(malformed_share: float = 0) -> bytes:
         header = random.sample([*CORE_FIELDS, "description"], 7)
-        records = (_record(random, listing, malformed_share) for listing in random.choices(LISTINGS[:30], k=40))
+        listings = random.choices(LISTINGS[:30], k=40)
+        records = (_record(random, listing, malformed_share) for listing in listings)
         return pack(records, header, lineterminator=random.choice(("\n", "\r\n")))
 
     good = [file() for _ in range(8)]

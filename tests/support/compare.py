@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from staymill.catalog import Job
-from tests.support.tables import INPUT_TABLES
+from staymill.schema import INPUT_TABLES
 
 
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:

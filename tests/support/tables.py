@@ -10,9 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.rules import ENTIRE_HOME
-from staymill.schema import RAW_LISTINGS, SNAPSHOT_FILES, WAREHOUSE_TABLES, Table
-
-INPUT_TABLES = (RAW_LISTINGS, SNAPSHOT_FILES, *WAREHOUSE_TABLES)
+from staymill.schema import INPUT_TABLES, Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from staymill.operators.cleaning import CLEANED_CSV, clean_rows, final_winners
 from staymill.operators.parsing import QUARANTINE, parse_rows
-from staymill.plans.intake import clean_listings
+from staymill.plans.intake import clean_listings, repair_rejected_rows
 from staymill.rules import MISSING_TOKENS, CleaningRules
 from staymill.schema import CORE_FIELDS, RAW_LISTINGS
 from staymill.sources.tables import read_table
@@ -74,6 +74,25 @@ def test_rules_can_be_changed(spark):
     assert_same_rows(clean_rows(raw, rules).select("line_id"), [(1,)])
 
 
+def test_only_unambiguous_slips_are_repaired(spark, tables):
+    changes = [
+        {"room_type": " private  ROOM", "minimum_nights": "3 Nights", "review_scores_rating": "4,725"},
+        {"minimum_nights": "1 night"},
+        {"minimum_nights": "1,000"},
+        {"minimum_nights": "0 nights"},
+        {"review_scores_rating": "5,5"},
+        {"review_scores_rating": "4,7", "host_id": None},
+        {"room_type": "Castle"},
+        {},
+    ]
+    repaired = repair_rejected_rows(spark, tables(raw_listings=[raw_row(**change) for change in changes]))
+    expected = [
+        (1, "Private room", 3, 4.73, "room_type,minimum_nights,review_scores_rating"),
+        (2, "Entire home/apt", 1, 4.5, "minimum_nights"),
+    ]
+    assert_same_rows(repaired.drop("load_no", "listing_id", "host_id", "neighbourhood_name"), expected)
+
+
 def test_job_writes_a_backup_and_quarantines_malformed_rows(spark, awkward_dir, warehouse_dir):
     clean_listings(spark, awkward_dir, warehouse_dir=warehouse_dir)
     published = Warehouse(spark, warehouse_dir).current()

@@ -1,7 +1,11 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from staymill import cli
-from staymill.catalog import JOBS
+from staymill.catalog import COMMANDS
+from staymill.sources.scratch import scratch_folder
 from tests.support.compare import assert_same_rows
 from tests.support.files import deliver, file_rows, pack
 from tests.support.tables import raw_row, stored_row
@@ -15,7 +19,7 @@ def shared_session(spark, monkeypatch):
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     overview = parser.format_help()
-    for name in JOBS:
+    for name in COMMANDS:
         assert name in overview
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
@@ -42,3 +46,19 @@ def test_options_reach_the_job(spark, tables, tmp_path):
 
     cli.main(["reject_report", data_dir, "--room-types", "Castle", "--save", rejects, "--format", "csv"])
     assert spark.read.csv(rejects, header=True).first().kept == "1"
+
+
+def test_a_statement_is_required_and_a_switch_needs_no_value(tables, capsys):
+    data_dir = tables(real_hosts=[{"host_id": 4711}])
+    with pytest.raises(SystemExit):
+        cli.main(["run_sql", data_dir])
+    cli.main(["run_sql", data_dir, "--with-restricted", "--statement", "select host_id from real_hosts"])
+    assert "4711" in capsys.readouterr().out
+
+
+def test_a_trial_run_leaves_nothing_behind(spark, tables, capsys):
+    scratch = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(scratch.glob("*"))
+    cli.main(["upsert_staging", tables(raw_listings=[raw_row()])])
+    assert "inserted" in capsys.readouterr().out
+    assert set(scratch.glob("*")) == before

@@ -44,7 +44,8 @@ def test_host_estimates_are_close(spark, data_dir):
 
 def test_host_estimates_stay_close_when_the_sketches_are_full(spark):
     facts = spark.range(900_000).selectExpr("id % 3 as neighbourhood_id", "hex(id div 6) as pseudo_host_id")
-    assert [row.host_estimate for row in estimate_listings_per_host(facts).collect()] == [close_to(150_000)] * 3
+    hosts = [row.host_estimate for row in estimate_listings_per_host(facts).collect()]
+    assert hosts == [close_to(150_000)] * 3
 
 
 @on_both_tables

@@ -1,6 +1,8 @@
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from staymill.analysis.overlap import host_overlap
 from staymill.operators import components
 from staymill.operators.dominance import count_dominance
@@ -20,7 +22,9 @@ def plain_components(edges) -> set[frozenset]:
     return set(component.values())
 
 
-def test_chains_stars_and_tangles_are_each_one_component(spark):
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_chains_stars_and_tangles_are_each_one_component(spark, configure, in_one_task):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", in_one_task)
     random = Random(0)
     edges = [
         *pairwise(range(1500)),

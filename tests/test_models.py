@@ -41,9 +41,9 @@ def test_adjusted_ratings_are_at_the_minimum(spark, data_dir):
 
 def test_adjusted_ratings_converge_along_a_chain_of_large_hosts(spark, tables):
     facts = [
-        stored_row(pseudo_host_id=str(host), neighbourhood_id=host + side, review_scores_rating=Decimal(score))
+        stored_row(pseudo_host_id=str(host), neighbourhood_id=host + side, review_scores_rating=score)
         for host in range(8)
-        for side, score in ((0, 2), (1, 4 + host % 2))
+        for side, score in ((0, Decimal(2)), (1, Decimal(4 + host % 2)))
     ]
     check_adjusted_ratings(spark, tables(listing_facts=facts * 400))
 
@@ -79,7 +79,8 @@ def test_every_new_listing_gets_a_prediction_that_ignores_raw_ratings(spark, awk
         raw_listings=[row | {"review_scores_rating": "1"} for row in read_rows(awkward_dir, RAW_LISTINGS)],
         staged_listings=read_rows(awkward_dir, STAGED_LISTINGS),
     )
-    assert_same_rows(models.predict_ratings(spark, altered).drop("actual_rating"), result.drop("actual_rating"))
+    again = models.predict_ratings(spark, altered)
+    assert_same_rows(again.drop("actual_rating"), result.drop("actual_rating"))
 
 
 def test_without_training_rows_the_prediction_is_the_middle_of_the_scale(spark, tables):

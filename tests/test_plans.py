@@ -52,6 +52,8 @@ def test_the_change_feed_parses_and_shuffles_each_row_once(plan):
     assert (feed.count("RLIKE"), feed.count("Exchange")) == (2, 1)
 
 
-@pytest.mark.parametrize("name", ["top_hosts_per_neighbourhood", "inspection_sample", "reidentification_risk"])
+@pytest.mark.parametrize(
+    "name", ["top_hosts_per_neighbourhood", "inspection_sample", "reidentification_risk"]
+)
 def test_limits_per_group_apply_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))

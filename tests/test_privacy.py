@@ -1,9 +1,11 @@
 import re
+from decimal import Decimal
 from hashlib import sha256
 
 import pytest
 
 from staymill.plans import privacy
+from staymill.rules import ENTIRE_HOME
 from staymill.schema import (
     HOST_MAPPINGS,
     HOST_TABLES,
@@ -16,7 +18,7 @@ from staymill.schema import (
 from staymill.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, bag
 from tests.support.plain_load import exact_values
-from tests.support.tables import read_rows, stored_row
+from tests.support.tables import raw_row, read_rows, stored_row, to_frame
 
 
 def test_new_hosts_get_lasting_unpredictable_pseudonyms(spark, awkward_dir, warehouse_dir):
@@ -37,7 +39,8 @@ def test_new_hosts_get_lasting_unpredictable_pseudonyms(spark, awkward_dir, ware
     written = real, mappings, pseudonyms = list(map(bag, read_tables(spark, warehouse_dir, *HOST_TABLES)))
     assert real == bag((host,) for host in hosts)
     assert mappings == bag(result.select("pseudo_host_id", "host_id")) | bag(row.values() for row in pairs)
-    assert pseudonyms == bag(pair[:1] for pair in mappings) | bag(read_table(spark, awkward_dir, PSEUDO_HOSTS))
+    listed_before = bag(read_table(spark, awkward_dir, PSEUDO_HOSTS))
+    assert pseudonyms == bag(pair[:1] for pair in mappings) | listed_before
 
     again = privacy.pseudonymise_new_hosts(spark, awkward_dir, warehouse_dir=warehouse_dir)
     assert again.where("is_new").isEmpty()
@@ -83,3 +86,26 @@ def test_purging_erases_ids_and_nothing_else(spark, awkward_dir, warehouse_dir):
     assert_same_rows(read_table(spark, warehouse_dir, STAGED_LISTINGS), map(dict.values, blanked))
     assert_same_rows(*(read_table(spark, folder, LISTING_FACTS) for folder in (warehouse_dir, awkward_dir)))
     assert privacy.purge_departed_hosts(spark, awkward_dir, warehouse_dir=warehouse_dir).isEmpty()
+
+
+@pytest.mark.parametrize("job", [privacy.reassign_transferred_listings, privacy.purge_departed_hosts])
+def test_an_absent_table_is_not_taken_for_an_empty_one(spark, tmp_path, job):
+    to_frame(spark, RAW_LISTINGS, [raw_row()]).write.parquet(str(tmp_path / "raw_listings.parquet"))
+    with pytest.raises(FileNotFoundError, match="lacks the tables listing_facts"):
+        job(spark, str(tmp_path))
+
+
+def test_a_release_coarsens_small_crowds_and_withholds_the_rest(spark, tables):
+    facts = [
+        *(stored_row(pseudo_host_id=host) for host in "aab"),
+        stored_row(pseudo_host_id="a", review_scores_rating=None),
+        stored_row(pseudo_host_id="c", review_scores_rating=Decimal("4.49")),
+        *(stored_row(pseudo_host_id=host, neighbourhood_id=key) for key, host in enumerate("de", start=2)),
+        *(stored_row(pseudo_host_id="f", room_type=None) for _ in range(9)),
+    ]
+    expected = [
+        ("rating", 1, ENTIRE_HOME, "short-term", 4.5, 3, 2),
+        ("neighbourhood", 1, ENTIRE_HOME, "short-term", None, 2, 2),
+        ("city", None, ENTIRE_HOME, "short-term", None, 2, 2),
+    ]
+    assert_same_rows(privacy.anonymous_release(spark, tables(listing_facts=facts), safe_crowd=2), expected)

@@ -3,21 +3,24 @@
 from collections import defaultdict
 from random import Random
 
-from staymill.plans.history import match_relisted_listings
+from staymill.plans.history import match_relisted_listings, relisting_bias
 from staymill.schema import RAW_LISTINGS
 from tests.support.compare import assert_same_rows
 from tests.support.tables import raw_row, read_rows, week
 
 
 def offered(listing: int, weeks, dwelling: int, **changes) -> list[dict]:
-    traits = {"host_id": dwelling, "title": f"Flat {dwelling}", "description": f"No. {dwelling}", "price": "$9"}
-    return [raw_row(id=listing, snapshot_date=week(number), **traits | changes) for number in weeks]
+    traits = {"host_id": dwelling, "title": f"Flat {dwelling}", "description": f"No. {dwelling}"}
+    traits |= {"price": "$9", **changes}
+    return [raw_row(id=listing, snapshot_date=week(number), **traits) for number in weeks]
 
 
 def test_which_listings_are_the_same_dwelling(spark, tables):
     long_text = "Quiet and bright. " * 5000
     stories = {
-        "comes back twice": offered(1, [0, 1], 1) + offered(2, [3], 1) + offered(3, [4, 20], 1, title=" FLAT 1"),
+        "comes back twice": offered(1, [0, 1], 1)
+        + offered(2, [3], 1)
+        + offered(3, [4, 20], 1, title=" FLAT 1"),
         "under another account": offered(4, [0], 2) + offered(5, [2, 20], 2, host_id=99),
         "last row has gaps": offered(6, [0], 3)
         + offered(6, [1], 3, host_id=None, price="")
@@ -52,6 +55,21 @@ def test_identical_flats_are_paired_off_one_to_one(spark, tables):
     assert len({link.vanished_listing_id for link in links}) == 2500
 
 
+def test_a_dwelling_counts_once_in_its_latest_state(spark, tables):
+    stories = {
+        "three ids, one unrated": offered(1, [0], 1, minimum_nights="30")
+        + offered(2, [1], 1, review_scores_rating=None)
+        + offered(3, [2, 3], 1),
+        "the new id is unrated": offered(4, [0], 2) + offered(5, [2, 3], 2, review_scores_rating="N/A"),
+        "never relisted": offered(6, [0, 3], 3, minimum_nights="30"),
+        "redrawn border": offered(7, [0], 4, neighbourhood_cleansed="Hill") + offered(8, [3], 4),
+        "no id": offered(None, [0], 5),
+    }
+    figures = relisting_bias(spark, tables(raw_listings=sum(stories.values(), [])))
+    expected = [("Harbour", 5, 4, 1.25, 1.0, 60.0, 75.0), ("Hill", 1, 0, 1.0, None, 100.0, None)]
+    assert_same_rows(figures, expected)
+
+
 def test_planted_relistings_are_recovered(spark, medium_dir, tables):
     """Long-lived listings are cut in two: a week is left out and the later rows get a new id."""
     lives = defaultdict(list)

@@ -33,6 +33,10 @@ def largest_partition(rows) -> int:
     return sizes.agg(F.max("count")).first()[0]
 
 
+def sum_per_kind(rows):
+    return rows.groupBy("key", "kind").agg(F.sum("amount").alias("amount"))
+
+
 def test_hot_keys_are_found(lopsided, as_if_large):
     assert skew.hot_keys(lopsided, F.col("key")) == [7, None]
     assert skew.hot_keys(lopsided, F.col("id")) == []
@@ -55,12 +59,21 @@ def test_lookup_broadcasts_only_what_is_small(spark, lopsided, configure):
     assert_same_rows(skew.lookup(few, lopsided, "id"), few.join(lopsided, "id", "left"))
 
 
-def test_a_chain_of_aggregations_needs_one_shuffle(lopsided):
+@pytest.mark.parametrize(("hot", "shuffles"), [([], 1), ([7, None], 2)])
+def test_a_chain_of_aggregations_shuffles_ordinary_keys_once(lopsided, hot, shuffles):
     def chain(rows):
-        return rows.groupBy("key", F.col("id") % 7).count().groupBy("key").agg(F.max("count"))
+        return rows.groupBy("key", "kind").agg(F.sum("amount").alias("sum")).groupBy("key").agg(F.max("sum"))
+
+    rows = lopsided.selectExpr("key", "id % 7 as kind", "id as amount")
+    together = skew.partition_by_key(rows, "key", hot, sum_per_kind)
+    assert plan_of(chain(together)).count("Exchange") == shuffles
+    assert_same_rows(chain(together), chain(rows))
+
 
-    assert plan_of(skew.reduce_by_key(lopsided, "key", [], chain)).count("Exchange") == 1
-    assert_same_rows(skew.reduce_by_key(lopsided, "key", [7], chain), chain(lopsided))
+def test_hot_keys_are_shrunk_before_their_rows_meet(lopsided, as_if_large):
+    rows = lopsided.selectExpr("key", "id % 7 as kind", "id as amount")
+    together = skew.partition_by_key(rows, "key", skew.hot_keys(rows, F.col("key")), sum_per_kind)
+    assert largest_partition(together) < ROWS / 8
 
 
 def test_rows_are_numbered_without_gaps(spark):
@@ -90,7 +103,7 @@ def test_running_totals_continue_across_buckets(spark):
         "upsert_staging",
     ],
 )
-def test_jobs_give_the_same_result_on_their_routes_for_hot_keys(spark, tables, as_if_large, monkeypatch, name):
+def test_the_routes_for_hot_keys_give_the_same_result(spark, tables, as_if_large, monkeypatch, name):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "LEAST_HOT_DRAWS", 2)
     rows = awkward_tables(seed=2)

@@ -10,7 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from staymill.operators.parsing import QUARANTINE
 from staymill.quality.constraints import find_faults
-from staymill.schema import HOST_MAPPINGS, NEIGHBOURHOODS, RAW_LISTINGS, SNAPSHOT_FILES, STAGED_LISTINGS, Table
+from staymill.schema import (
+    HOST_MAPPINGS,
+    NEIGHBOURHOODS,
+    RAW_LISTINGS,
+    SNAPSHOT_FILES,
+    STAGED_LISTINGS,
+    Table,
+)
 from staymill.sources.warehouse import Draft, Warehouse
 from staymill.streaming import jobs, latest
 from staymill.streaming.runner import publish_batch
@@ -95,7 +102,8 @@ def test_observations_are_appended_once(spark, bumpy_run, awkward_dir, warehouse
 def test_rows_share_a_pseudonym_exactly_when_they_share_a_host(spark, bumpy_run, awkward_dir, warehouse_dir):
     first, last = bumpy_run(jobs.stream_pseudonymise)
     given = {row["host_id"]: row["pseudo_host_id"] for row in read_rows(awkward_dir, HOST_MAPPINGS)}
-    ids = {row["neighbourhood_name"]: row["neighbourhood_id"] for row in read_rows(awkward_dir, NEIGHBOURHOODS)}
+    names = read_rows(awkward_dir, NEIGHBOURHOODS)
+    ids = {row["neighbourhood_name"]: row["neighbourhood_id"] for row in names}
     pairs = Warehouse(spark, warehouse_dir).current().read(HOST_MAPPINGS).dropna().collect()
     pseudonyms = {host: pseudonym for pseudonym, host in pairs}
     assert len(pairs) == len(pseudonyms) == len(set(pseudonyms.values()))
