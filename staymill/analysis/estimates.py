@@ -5,11 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staymill.concurrency import run_together
 from staymill.functions.dates import trailing_days
 from staymill.functions.records import record
 from staymill.functions.stays import is_short_term_home
-from staymill.rules import SHORT_TERM_NIGHTS
+from staymill.operators.backlog import backlog
+from staymill.operators.parsing import valid_rows
+from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import Table
+from staymill.sources.warehouse import Draft
 
 # HyperLogLog with 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -26,6 +30,7 @@ ACTIVITY_SKETCHES = Table(
     # A small sketch shows whether a given host is in it.
     restricted=True,
 )
+SKETCHED_LOADS = Table("sketched_loads", {"load_no": "int"}, key="load_no")
 
 
 def _distinct_sketch(column: Column | str) -> Column:
@@ -51,12 +56,35 @@ def estimate_listings_per_host(facts: DataFrame) -> DataFrame:
     )
 
 
-def sketch_activity(valid: DataFrame) -> DataFrame:
-    """Mergeable summaries of the hosts and listings of each snapshot and neighbourhood."""
-    return valid.groupBy("snapshot_date", "neighbourhood_name").agg(
-        F.count("*").alias("valid_rows"),
-        _distinct_sketch("host_id").alias("hosts"),
-        _distinct_sketch("listing_id").alias("listings"),
+def update_sketches(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Add the hosts and listings of new loads to the summaries of their snapshots and neighbourhoods.
+
+    Summaries merge, so the rows of earlier loads are not read again and need not be kept.
+    """
+    waiting, first_load = backlog(raw, draft.read(SKETCHED_LOADS), "load_no")
+    if first_load is None:
+        return
+    cell = ("snapshot_date", "neighbourhood_name")
+    sketches = (
+        valid_rows(waiting, rules)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("valid_rows"),
+            _distinct_sketch("host_id").alias("hosts"),
+            _distinct_sketch("listing_id").alias("listings"),
+        )
+        .unionByName(draft.read(ACTIVITY_SKETCHES))
+        .groupBy(*cell)
+        .agg(
+            F.sum("valid_rows").alias("valid_rows"),
+            F.hll_union_agg("hosts").alias("hosts"),
+            F.hll_union_agg("listings").alias("listings"),
+        )
+    )
+    run_together(
+        draft.spark,
+        lambda: draft.replace(ACTIVITY_SKETCHES, sketches),
+        lambda: draft.append(SKETCHED_LOADS, waiting.select("load_no").distinct()),
     )
 
 

@@ -70,7 +70,7 @@ def _events(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 def _block(ignored: str | None) -> Column:
     """The block of the events that agree in all traits but `ignored`; null if too little is known."""
     known = sum(F.isnotnull(trait).cast("int") for trait in DISTINCTIVE_TRAITS if trait != ignored)
-    compared = F.array(*(trait for trait in TRAITS if trait != ignored))
+    compared = F.xxhash64(*(F.zeroifnull(trait) for trait in TRAITS if trait != ignored))
     return F.when(known >= LEAST_DISTINCTIVE_TRAITS, record(ignored=ignored or "", compared=compared))
 
 

@@ -1,5 +1,6 @@
 """Validating and loading snapshot files. Each file is one load, and a bad file fails alone and whole."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
 from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
+from staymill.operators.backlog import backlog
 from staymill.operators.cleaning import mark_winners
 from staymill.operators.numbering import number_rows
 from staymill.operators.parsing import parse_rows, valid_rows
@@ -19,6 +21,8 @@ from staymill.sources.snapshot_files import findings_of, read_folder, records_of
 from staymill.sources.tables import has_table, read_table
 from staymill.sources.warehouse import Draft, Version
 
+logger = logging.getLogger(__name__)
+
 FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "received_at": "timestamp"}
 REASON_COLUMNS = {"status": "string", "missing_columns": "string"}
 RECORD_COUNTS = ("record_count", "malformed_records", "valid_records")
@@ -31,7 +35,9 @@ FILE_LOG = Table(
 FILE_OUTCOMES = replace(FILE_LOG, name="file_outcomes")
 UNREADABLE_FILES = Table("unreadable_files", {**FILE_COLUMNS, **REASON_COLUMNS}, key="file_id")
 REJECTED_FILES = Table(
-    "rejected_files", {**FILE_COLUMNS, **REASON_COLUMNS, "gz_bytes": "binary"}, key="file_id", restricted=True
+    "rejected_files",
+    {**FILE_COLUMNS, **REASON_COLUMNS, "sha256": "string", "gz_bytes": "binary"},
+    restricted=True,
 )
 
 RECORD_COLUMNS = {"file_id": "bigint", "record_no": "bigint"}
@@ -101,9 +107,12 @@ def mark_copies(outcomes: DataFrame) -> DataFrame:
 
 def set_aside(draft: Draft, files: DataFrame, outcomes: DataFrame) -> None:
     """Keep a copy of every file that is not 'ok', with the reason, unless there is one."""
-    reasons = outcomes.where(F.col("status") != "ok").select("file_id", *REASON_COLUMNS)
-    reasons = reasons.join(draft.read(REJECTED_FILES), "file_id", "left_anti")
-    draft.append(REJECTED_FILES, lookup(files, reasons, "file_id", "inner"))
+    # Not by `file_id`: that of a file in a folder can change until a load has logged it.
+    identity = ["file_name", "received_at", "sha256"]
+    failed = outcomes.where("status <> 'ok'").join(draft.read(REJECTED_FILES), identity, "left_anti")
+    reasons = failed.select("file_id", "sha256", *REASON_COLUMNS)
+    if count := draft.append(REJECTED_FILES, lookup(files, reasons, "file_id", "inner")).count():
+        logger.warning("%d file(s) cannot be loaded; %s has the reasons", count, REJECTED_FILES.name)
 
 
 def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -112,8 +121,9 @@ def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RU
     A file that is unreadable or holds a malformed record is logged and set aside, and none of its
     records reach a table or a backup. The order in which files are offered does not matter.
     """
-    files = lookup(files, draft.read(FILE_LOG).select("file_id"), "file_id", "left_anti")
     with temporary_results(draft.spark):
+        if draft.holds(FILE_LOG):
+            files, _ = backlog(files, draft.read(FILE_LOG), "file_id")
         unpacked = materialise(unpack_files(files))
         if not unpacked.isEmpty():
             claim_load_numbers(draft, SNAPSHOT_FILES.name)
@@ -135,6 +145,7 @@ def _load_unpacked(draft: Draft, files: DataFrame, unpacked: DataFrame, rules: C
 
 def _load_records(draft: Draft, records: DataFrame, outcomes: DataFrame, rules: CleaningRules) -> None:
     valid = valid_rows(records.withColumnsRenamed(AS_LOADS), rules)
+    # A task has unpacked each file whole, so one can also take all records of a listing in a file.
     clean, first_file = run_together(
         draft.spark,
         lambda: materialise(mark_winners(valid).select(*AS_FILES, *LISTING_COLUMNS, "is_winner")),

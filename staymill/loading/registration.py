@@ -1,7 +1,5 @@
 """Extending the neighbourhood and host tables. Ids and pseudonyms, once issued, never change."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from staymill.concurrency import run_together
 from staymill.functions.pseudonyms import random_pseudonym
 from staymill.operators.merging import absent_values, stack
 from staymill.operators.numbering import hash_bucket, number_rows
-from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS, Table
+from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS
 from staymill.sources.warehouse import Draft
 
 # The kinds of key that a load can bring, and the column that holds each.
@@ -47,12 +45,12 @@ def map_hosts(draft: Draft, rows: DataFrame) -> None:
 
 def list_mapped_hosts(draft: Draft) -> None:
     """Add the ids and the pseudonyms of the mapping to their own tables, where those lack them."""
-
-    def catch_up(table: Table) -> None:
-        mapped = draft.read(HOST_MAPPINGS).where(F.isnotnull(table.key))
-        draft.append(table, mapped.join(draft.read(table), table.key, "left_anti"))
-
-    run_together(draft.spark, partial(catch_up, REAL_HOSTS), partial(catch_up, PSEUDO_HOSTS))
+    mapped = draft.read(HOST_MAPPINGS)
+    run_together(
+        draft.spark,
+        lambda: draft.append_absent(REAL_HOSTS, mapped.where("host_id is not null")),
+        lambda: draft.append_absent(PSEUDO_HOSTS, mapped),
+    )
 
 
 def unknown_keys(valid: DataFrame, facts: DataFrame, hosts: DataFrame, names: DataFrame) -> DataFrame:

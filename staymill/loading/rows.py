@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
 from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
+from staymill.operators.backlog import backlog
 from staymill.operators.cleaning import load_winners
 from staymill.operators.merging import add_counts
 from staymill.operators.parsing import QUARANTINE, malformed_rows
-from staymill.operators.skew import lookup
 from staymill.quality.constraints import verify
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LISTING_VALUES, NEIGHBOURHOODS, RAW_LISTINGS, REAL_HOSTS, STAGED_LISTINGS, Table
@@ -77,35 +77,31 @@ def _describe_loads(before: Version, raw: DataFrame, winners: DataFrame, listing
     )
 
 
+def _merge_and_log(draft: Draft, waiting: DataFrame, first_load: int, rules: CleaningRules) -> None:
+    winners = materialise(_compare_loads(load_winners(waiting, rules)))
+    listings = merge_listings(draft, winners.where("loads > 0"), first_load)
+    run_together(
+        draft.spark,
+        lambda: write_tables(draft, listings, winners.where("differs is not false")),
+        lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners, listings)),
+    )
+
+
 def write_loads(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Write the next version from the loads of `raw` that are not in the log.
 
     A load must have landed completely before it is offered.
     """
-    logged = draft.read(LOAD_LOG).select("load_no")
-    unlogged = lookup(raw.select("load_no"), logged, "load_no", "left_anti")
-    first_load = unlogged.agg(F.min("load_no")).first()[0]
-    if first_load is None:
-        create_tables(draft)
-        return
-    claim_load_numbers(draft, RAW_LISTINGS.name)
-
-    # The bound reaches the scan, which then skips the files of earlier loads.
-    waiting = lookup(raw.where(F.col("load_no") >= first_load), logged, "load_no", "left_anti")
-
-    def merge_and_log() -> None:
-        winners = materialise(_compare_loads(load_winners(waiting, rules)))
-        listings = merge_listings(draft, winners.where("loads > 0"), first_load)
-        run_together(
-            draft.spark,
-            lambda: write_tables(draft, listings, winners.where("differs is not false")),
-            lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners, listings)),
-        )
-
     with temporary_results(draft.spark):
-        run_together(
-            draft.spark, merge_and_log, lambda: draft.append(QUARANTINE, malformed_rows(waiting, rules))
-        )
+        waiting, first_load = backlog(raw, draft.read(LOAD_LOG), "load_no")
+        if first_load is not None:
+            claim_load_numbers(draft, RAW_LISTINGS.name)
+            run_together(
+                draft.spark,
+                lambda: _merge_and_log(draft, waiting, first_load, rules),
+                lambda: draft.append_absent(QUARANTINE, malformed_rows(waiting, rules)),
+            )
+    create_tables(draft)
 
 
 def load_rows(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Version:

@@ -23,7 +23,10 @@ from staymill.schema import CORE_FIELDS, CORE_TEXT_COLUMNS, RATING_TYPE, Table
 ID_FIELDS = ("id", "host_id")
 
 QUARANTINE = Table(
-    "quarantined_rows", {"line_id": "bigint", "load_no": "bigint", **CORE_TEXT_COLUMNS}, restricted=True
+    "quarantined_rows",
+    {"line_id": "bigint", "load_no": "int", **CORE_TEXT_COLUMNS},
+    key="line_id",
+    restricted=True,
 )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import estimates
 from staymill.operators.frequent import frequent_values
-from staymill.operators.parsing import valid_rows
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LISTING_FACTS, RAW_LISTINGS
 from staymill.sources.tables import read_table
@@ -29,11 +28,12 @@ def approx_active_hosts(
 ) -> DataFrame:
     """Estimate each neighbourhood's distinct hosts and listings over four weeks and to date.
 
-    The answers come from `activity_sketches`, one small summary per snapshot and neighbourhood.
+    The answers come from `activity_sketches`, one small summary per snapshot and neighbourhood. A run
+    adds only the loads that they do not hold yet; a load must have landed completely by then.
     """
-    sketches = estimates.sketch_activity(valid_rows(read_table(spark, data_dir, RAW_LISTINGS), rules))
-    stored = Warehouse(spark, warehouse_dir).save(estimates.ACTIVITY_SKETCHES, sketches)
-    return estimates.rolling_activity(stored)
+    draft = Warehouse(spark, warehouse_dir).draft()
+    estimates.update_sketches(draft, read_table(spark, data_dir, RAW_LISTINGS), rules)
+    return estimates.rolling_activity(draft.publish().read(estimates.ACTIVITY_SKETCHES))
 
 
 def approx_neighbourhood_quantiles(

@@ -75,7 +75,7 @@ def clean_listings(
     cleaned, _ = run_together(
         spark,
         lambda: draft.replace(CLEANED_CSV, clean_rows(raw, rules)),
-        lambda: draft.replace(QUARANTINE, malformed_rows(raw, rules)),
+        lambda: draft.append_absent(QUARANTINE, malformed_rows(raw, rules)),
     )
     draft.publish()
     return decimals_as_doubles(cleaned)

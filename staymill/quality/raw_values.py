@@ -1,5 +1,7 @@
 """Checks of the values in raw rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from staymill.operators.cleaning import REPEAT_KEY
 from staymill.operators.merging import add_counts
 from staymill.operators.parsing import QUARANTINE, parse_rows
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import CORE_FIELDS, RATING_TYPE, Table
+from staymill.schema import CORE_FIELDS, RATING_TYPE
 
-UNFIT_ROWS = Table("unfit_rows", {**QUARANTINE.columns, "load_no": "int"}, key="line_id", restricted=True)
+UNFIT_ROWS = replace(QUARANTINE, name="unfit_rows")
 
 # The rules that apply before repeats are removed, and those that apply afterwards.
 EARLY_RULES = ("missing_field", "malformed")

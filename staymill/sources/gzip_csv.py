@@ -11,32 +11,62 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from contextlib import suppress
+from itertools import batched, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 
-CHARACTERS_PER_READ = 1 << 20
+BLOCK_SIZE = 1 << 20
 RECORDS_PER_BATCH = 20_000
 LONGEST_FIELD = 2**31 - 1
+# For a smaller file, starting Arrow's reader takes longer than it saves.
+LEAST_PACKED_BYTES_FOR_ARROW = 1 << 16
 
 
 def _open_text(packed: bytes) -> io.TextIOWrapper:
     return gzip.open(io.BytesIO(packed), "rt", encoding="utf-8", newline="")
 
 
-def is_intact(packed: bytes) -> bool:
-    """Whether the bytes are complete gzip and unpack to UTF-8 throughout."""
+def examine(packed: bytes) -> tuple[bool, bool]:
+    """Whether the bytes are complete gzip and unpack to UTF-8 throughout, and whether that has a NUL."""
+    has_nul = False
     try:
         with _open_text(packed) as text:
-            while text.read(CHARACTERS_PER_READ):
-                pass
+            while block := text.read(BLOCK_SIZE):
+                has_nul |= "\0" in block
     except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
-        return False
-    return len(packed) > 0
+        return False, has_nul
+    return len(packed) > 0, has_nul
 
 
-def open_records(packed: bytes, fields: Sequence[str]) -> tuple[list[str], Iterator[tuple]]:
+def _read_quickly(packed: bytes, fields: Sequence[str], exact: Iterator[tuple]) -> Iterator[tuple]:
+    """The records of `exact`, four times as fast for as long as Arrow's reader can be trusted with them.
+
+    It refuses ragged records, records longer than a block, and padding after the gzip stream. It loses
+    the line feed of a quoted CRLF that straddles two blocks, so values with a carriage return are left to
+    `exact` as well. It can miss a quote that follows a NUL, so it must not be given a file with one.
+    """
+    done = 0
+    with suppress(pa.ArrowInvalid, OSError):
+        for batch in arrow_csv.open_csv(
+            pa.input_stream(pa.py_buffer(packed), compression="gzip"),
+            arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_SIZE),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(include_columns=fields, column_types=dict.fromkeys(fields, pa.string())),
+        ):
+            if any(pc.match_substring(column, "\r").true_count for column in batch.columns):
+                break
+            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            done += len(batch)
+        else:
+            return
+    yield from islice(exact, done, None)
+
+
+def open_records(packed: bytes, fields: Sequence[str], has_nul: bool) -> tuple[list[str], Iterator[tuple]]:
     """The `fields` that the header lacks and, if there are none, their text in every record."""
     csv.field_size_limit(LONGEST_FIELD)
     lines = filter(None, csv.reader(_open_text(packed)))
@@ -46,15 +76,17 @@ def open_records(packed: bytes, fields: Sequence[str]) -> tuple[list[str], Itera
         return lacking, iter(())
     pick = itemgetter(*map(header.index, fields))
     padding = [""] * len(header)
-    return [], (pick(line if len(line) >= len(header) else line + padding) for line in lines)
+    records = (pick(line if len(line) >= len(header) else line + padding) for line in lines)
+    suits_arrow = len(packed) >= LEAST_PACKED_BYTES_FOR_ARROW and not has_nul
+    return [], _read_quickly(packed, fields, records) if suits_arrow else records
 
 
 def _unpack_records(files: pa.RecordBatch, fields: Sequence[str], findings: list[dict]) -> Iterator[tuple]:
     """Yield the records of the readable files, and add one finding per file to `findings`."""
     for file_id, content in zip(files["file_id"].to_pylist(), files["gz_bytes"]):
         packed = content.as_py()
-        intact = is_intact(packed)
-        lacking, records = open_records(packed, fields) if intact else ([], ())
+        intact, has_nul = examine(packed)
+        lacking, records = open_records(packed, fields, has_nul) if intact else ([], ())
         findings.append(
             {
                 "sha256": hashlib.sha256(packed).hexdigest(),

@@ -104,6 +104,10 @@ class Draft(Version):
         self._record(table, [*earlier, folder])
         return self._read_paths(table, [f"{self.root}/{folder}"])
 
+    def append_absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `append`, for those of `rows` whose key the table does not have yet."""
+        return self.append(table, rows.join(self.read(table), table.key, "left_anti"))
+
     def read_added(self, table: Table) -> DataFrame:
         """The rows that this draft has written to a table."""
         earlier = set(self.base.paths(table))

@@ -38,5 +38,5 @@ def append_observations(draft: Draft, batch: DataFrame) -> None:
     run_together(
         draft.spark,
         lambda: draft.append(OBSERVATIONS, _unseen(draft, batch.where(F.isnull("raw")))),
-        lambda: draft.append(QUARANTINE, malformed),
+        lambda: draft.append_absent(QUARANTINE, malformed),
     )

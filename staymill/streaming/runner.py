@@ -1,37 +1,47 @@
 """Feeding a stream into the warehouse so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from staymill.sources.scratch import temporary_results
-from staymill.sources.warehouse import Draft, Version, Warehouse
+from staymill.sources.warehouse import ConcurrentUpdateError, Draft, Version, Warehouse
 
 BatchWriter = Callable[[Draft, DataFrame], object]
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+MOST_REWRITES = 10
+
+
+def _write_batch(draft: Draft, name: str, write: BatchWriter, batch: DataFrame, mark: dict) -> Draft:
+    done = draft.marks.get(name, mark | {"batch_id": -1})
+    if done["query_id"] != mark["query_id"]:
+        raise RuntimeError(f"the checkpoint of {name} is lost; going on would count rows twice")
+    if mark["batch_id"] <= done["batch_id"]:
+        # Spark rebuilds the state of a replayed batch only while its rows are being read.
+        batch.write.format("noop").mode("append").save()
+        return draft
+    with temporary_results(draft.spark):
+        write(draft, batch)
+    draft.marks[name] = mark
+    return draft
 
 
 def publish_batch(
     warehouse: Warehouse, name: str, write: BatchWriter, batch: DataFrame, query_id: str, batch_id: int
-) -> None:
+) -> Version:
     """Publish all that `write` makes of a batch as one version, unless that has been done.
 
     The number of the batch is published with its tables. If the job dies before that, Spark offers
-    the batch again and it is written anew; if it dies after, the batch is recognised and skipped.
+    the batch again and it is written anew; if it dies after, the batch is recognised and skipped. If
+    another job publishes first, the batch is written again on top of that job's version.
     """
-    draft = warehouse.draft()
-    done = draft.marks.get(name, {"query_id": query_id, "batch_id": -1})
-    if done["query_id"] != query_id:
-        raise RuntimeError(f"the checkpoint of {name} is lost; going on would count rows twice")
-    if batch_id <= done["batch_id"]:
-        # Spark rebuilds the state of a replayed batch only while its rows are being read.
-        batch.write.format("noop").mode("append").save()
-        return
-    with temporary_results(warehouse.spark):
-        write(draft, batch)
-    draft.marks[name] = {"query_id": query_id, "batch_id": batch_id}
-    draft.publish()
+    mark = {"query_id": query_id, "batch_id": batch_id}
+    for _ in range(MOST_REWRITES):
+        with suppress(ConcurrentUpdateError):
+            return _write_batch(warehouse.draft(), name, write, batch, mark).publish()
+    return _write_batch(warehouse.draft(), name, write, batch, mark).publish()
 
 
 def run_stream(

@@ -3,10 +3,12 @@ from decimal import Decimal
 from staymill.operators.cleaning import CLEANED_CSV, clean_rows, final_winners
 from staymill.operators.parsing import QUARANTINE, parse_rows
 from staymill.plans.intake import clean_listings, repair_rejected_rows
+from staymill.plans.loads import load_warehouse
 from staymill.rules import MISSING_TOKENS, CleaningRules
 from staymill.schema import CORE_FIELDS, RAW_LISTINGS
 from staymill.sources.tables import read_table
 from staymill.sources.warehouse import Warehouse
+from staymill.streaming.jobs import stream_clean_listings
 from tests.support.compare import assert_same_rows
 from tests.support.plain_load import is_malformed
 from tests.support.tables import raw_row, read_rows, to_frame
@@ -103,3 +105,12 @@ def test_job_writes_a_backup_and_quarantines_malformed_rows(spark, awkward_dir,
     expected = [[row[name] for name in columns] for row in malformed]
     assert expected
     assert_same_rows(published.read(QUARANTINE).select(*columns), expected)
+
+
+def test_jobs_that_share_the_quarantine_neither_lose_nor_double_a_row(spark, tables, warehouse_dir):
+    jobs = (clean_listings, load_warehouse, stream_clean_listings, clean_listings)
+    for job, lines in zip(jobs, ([1], [1, 2], [2], [3])):
+        rows = [raw_row(line_id=line, minimum_nights="abc") for line in lines]
+        job(spark, tables(raw_listings=rows), warehouse_dir=warehouse_dir)
+        quarantined = Warehouse(spark, warehouse_dir).current().read(QUARANTINE)
+        assert_same_rows(quarantined.select("line_id"), zip(range(1, max(lines) + 1)))

@@ -125,3 +125,12 @@ def test_the_sample_is_stratified_even_and_repeatable(spark, large_dir):
 
     reordered = read_table(spark, large_dir, LISTING_FACTS).repartition(5, "pseudo_host_id")
     assert bag(sample_homes(reordered, 20, seed=1)) == bag(sample) != bag(sample_homes(reordered, 20, seed=2))
+
+
+def test_each_load_enters_the_summaries_once_and_need_not_be_kept(spark, awkward_dir, tables, warehouse_dir):
+    raw = read_rows(awkward_dir, RAW_LISTINGS)
+    first = [row for row in raw if row["load_no"] <= 2 or row["load_no"] == 9]
+    later = [row for row in raw if row["load_no"] >= 2]
+    for rows in (first, later, later):
+        result = estimates.approx_active_hosts(spark, tables(raw_listings=rows), warehouse_dir=warehouse_dir)
+    assert bag(result) == bag(estimates.approx_active_hosts(spark, awkward_dir))

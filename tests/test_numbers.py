@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staymill.analysis import measures
+from staymill.analysis import measures, stays
 from staymill.functions.numbers import exact_ratio, parse_id, parse_number
 from staymill.sources.literals import literal_rows
 
@@ -47,6 +47,21 @@ def test_weighted_listings_per_host(spark, listings, hosts, mean, weighted, scal
     assert (str(row[measures.MEAN_LISTINGS]), str(row[measures.WEIGHTED_LISTINGS])) == (mean, weighted)
 
 
+def test_weighted_ratings_and_proportions_keep_five_places(spark):
+    counts = (
+        {measures.LISTINGS: listings, measures.HOSTS: 1, measures.RATING_SUM: Decimal(ratings)}
+        for listings, ratings in ((1, "5.00"), (3, "14.73"), (12, "58.86"), (23, "111.17"), (20_044, "0"))
+    )
+    rows = measures.weigh(literal_rows(spark, counts)).orderBy(measures.LISTINGS).take(4)
+    assert [str(row[measures.MEAN_RATING]) for row in rows] == ["5.00000", "4.91000", "4.90500", "4.83348"]
+    weights = [str(row[measures.WEIGHTED_RATING]) for row in rows]
+    assert weights == ["0.00025", "0.00073", "0.00293", "0.00554"]
+
+    periods = literal_rows(spark, ({"place": 1, "room_type": "", stays.COUNT: count} for count in (12, 690)))
+    shares = stays.with_proportions(periods, "place").collect()
+    assert sorted(str(row[stays.PROPORTION]) for row in shares) == ["1.70940", "98.29060"]
+
+
 def evaluate(spark, function, texts) -> dict:
     rows = literal_rows(spark, ({"text": text} for text in texts))
     return dict(rows.select("text", function(F.col("text"))).collect())

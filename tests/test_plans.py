@@ -6,8 +6,9 @@ import pytest
 
 from staymill.analysis import measures
 from staymill.catalog import JOBS
-from staymill.schema import LISTING_FACTS, NEIGHBOURHOODS
-from staymill.sources.tables import read_tables
+from staymill.operators.backlog import backlog
+from staymill.schema import LISTING_FACTS, NEIGHBOURHOODS, SNAPSHOT_FILES
+from staymill.sources.tables import read_table, read_tables
 from tests.support.compare import plan_of
 
 
@@ -47,6 +48,15 @@ def test_filters_reach_the_scan(plan, name, pushed_filter):
     assert pushed_filter in scan_details(plan(name), "PushedFilters")
 
 
+def test_earlier_deliveries_are_skipped_by_the_scan_and_not_by_a_join(spark, small_dir):
+    files = read_table(spark, small_dir, SNAPSHOT_FILES)
+    newest = max(row.file_id for row in files.select("file_id").collect())
+    waiting, first = backlog(files, files.where(f"file_id < {newest}"), "file_id")
+    assert (first, waiting.count()) == (newest, 1)
+    assert f"GreaterThanOrEqual(file_id,{newest})" in scan_details(plan_of(waiting), "PushedFilters")
+    assert "Join" not in plan_of(waiting)
+
+
 def test_the_change_feed_parses_and_shuffles_each_row_once(plan):
     feed = plan("snapshot_changes")
     assert (feed.count("RLIKE"), feed.count("Exchange")) == (2, 1)

@@ -14,11 +14,10 @@ ROWS = 240_000
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Nothing fits a broadcast, and small tables are searched for hot keys."""
+def as_if_large(configure):
+    """Nothing fits a broadcast, and small partitions are not merged."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(skew, "LEAST_SAMPLED_BYTES", 0)
 
 
 @pytest.fixture(scope="module")

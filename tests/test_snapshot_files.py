@@ -1,6 +1,9 @@
 """All files here are made up, and the damaged ones are damaged on purpose."""
 
+import csv
 import gzip
+import io
+from random import Random
 
 import pytest
 
@@ -42,6 +45,27 @@ def test_long_files_and_fields_are_read_whole(spark, tables):
     assert extracted.count() == extracted.where("id = cast(record_no as string)").count() == count
 
 
+@pytest.mark.parametrize("ragged_share", [0, 0.02])
+@pytest.mark.parametrize("characters", ['",\n\\ #é\ufeff\u2028', '",\r\n', '",\n\0'])
+def test_records_survive_wherever_a_block_ends(monkeypatch, characters, ragged_share):
+    monkeypatch.setattr(gzip_csv, "BLOCK_SIZE", 300)
+    monkeypatch.setattr(gzip_csv, "LEAST_PACKED_BYTES_FOR_ARROW", 0)
+    random = Random(0)
+
+    def line() -> list[str]:
+        width = random.randrange(6) if random.random() < ragged_share else 3
+        pieces = [*characters, "x" * random.randrange(20)]
+        return ["".join(random.choices(pieces, k=random.randrange(10))) for _ in range(width)]
+
+    for _ in range(300):
+        lines, text = [line() for _ in range(40)], io.StringIO()
+        csv.writer(text, lineterminator=random.choice(("\n", "\r\n"))).writerows(["abc", *lines])
+        content = text.getvalue().encode()
+        packed = gzip.compress(content[:500]) + gzip.compress(content[500:]) + bytes(random.choice((0, 8)))
+        _, records = gzip_csv.open_records(packed, ("c", "a"), has_nul=gzip_csv.examine(packed)[1])
+        assert list(records) == [("".join(fields[2:3]), fields[0]) for fields in lines if fields]
+
+
 def test_each_kind_of_damage_has_its_status(spark, tables):
     sound = pack([raw_row(), raw_row(room_type="Castle")])
     cases = [
@@ -105,3 +129,11 @@ def test_files_in_a_folder_are_numbered_by_arrival(spark, tables, tmp_path):
     (tmp_path / "notes.txt").write_text("not a snapshot")
     from_folder = extract_snapshot_files(spark, deliver(tmp_path, files))
     assert_same_rows(from_folder, extract_snapshot_files(spark, tables(snapshot_files=files)))
+
+
+def test_a_bad_file_is_set_aside_once_though_its_number_shifts(spark, tmp_path, warehouse_dir):
+    earlier, later = file_rows(b"not gzip", b"nor is this")
+    for file in (later, earlier):
+        snapshot_file_outcomes(spark, deliver(tmp_path / "in", [file]), warehouse_dir=warehouse_dir)
+    set_aside = Warehouse(spark, warehouse_dir).current().read(REJECTED_FILES)
+    assert_same_rows(set_aside.select("gz_bytes"), [(earlier["gz_bytes"],), (later["gz_bytes"],)])

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is ordered, batched and interrupted."""
 
+import os
 import re
 from pathlib import Path
 from random import Random
@@ -14,6 +15,7 @@ from staymill.schema import (
     HOST_MAPPINGS,
     NEIGHBOURHOODS,
     RAW_LISTINGS,
+    REAL_HOSTS,
     SNAPSHOT_FILES,
     STAGED_LISTINGS,
     Table,
@@ -24,7 +26,7 @@ from staymill.streaming.runner import publish_batch
 from tests.support.compare import assert_same_rows, bag, run_sql, sql_of
 from tests.support.files import deliver
 from tests.support.plain_load import PlainWarehouse, exact_values, is_malformed, winners
-from tests.support.tables import read_rows, to_arrow
+from tests.support.tables import NOON, read_rows, to_arrow
 
 
 class Landing:
@@ -143,6 +145,28 @@ def test_downloads_are_picked_up_from_a_folder(spark, awkward_dir, tmp_path, war
     assert_same_rows(result, streamed_facts(files))
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_not_skipped(spark, awkward_dir, tmp_path, warehouse_dir):
+    landing = Landing(tmp_path / "landing", awkward_dir, RAW_LISTINGS, parts=2)
+    landing.arrive(1)
+    jobs.stream_load_quality(spark, landing.data_dir, warehouse_dir=warehouse_dir)
+    landing.arrive(1)
+    os.utime(landing.target / "part-0.parquet", (NOON.timestamp(),) * 2)
+    result = jobs.stream_load_quality(spark, landing.data_dir, warehouse_dir=warehouse_dir)
+    assert_same_rows(result, run_sql(sql_of(jobs.stream_load_quality), awkward_dir)[1])
+
+
+def test_a_batch_is_written_again_if_another_job_publishes_first(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def write(draft: Draft, batch) -> None:
+        draft.append(REAL_HOSTS, batch)
+        if draft.number == 1:
+            warehouse.save(REAL_HOSTS, spark.range(7, 8).toDF("host_id"))
+
+    publish_batch(warehouse, "hosts", write, spark.range(1).toDF("host_id"), "query", 0)
+    assert_same_rows(warehouse.current().read(REAL_HOSTS), [(0,), (7,)])
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, warehouse_dir):
     def offer(query_id: str) -> None:
         publish_batch(Warehouse(spark, warehouse_dir), "counts", lambda *_: None, spark.range(1), query_id, 0)
