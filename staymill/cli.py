@@ -19,6 +19,8 @@ from staymill.session import build_session
 from staymill.sources.csv_files import write_csv
 from staymill.sources.scratch import temporary_results
 
+SHOWN_ROWS = 20
+
 # The options that many jobs share. A job's docstring explains the others.
 OPTION_HELP = {
     "warehouse_dir": "the warehouse to write; without it the job is a trial run that keeps nothing",
@@ -68,7 +70,9 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     running.add_argument("--master", help="where Spark runs, unless spark-submit says")
     running.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     running.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="for --save")
-    running.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
+    running.add_argument(
+        "--show", metavar="ROWS", type=int, help=f"rows to print (default: {SHOWN_ROWS}; 0 with a warehouse)"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,13 +97,20 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(spark, arguments.data_dir, **options)
 
 
+def _rows_to_show(arguments: argparse.Namespace) -> int:
+    """Runs that write a warehouse are mostly scheduled, and host ids do not belong in their logs."""
+    if arguments.show is not None:
+        return arguments.show
+    return 0 if getattr(arguments, "warehouse_dir", None) else SHOWN_ROWS
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save and arguments.format == "csv":
         write_csv(result, arguments.save)
     elif arguments.save:
         result.write.parquet(arguments.save)
-    elif arguments.show:
-        result.show(arguments.show, truncate=False)
+    elif rows := _rows_to_show(arguments):
+        result.show(rows, truncate=False)
 
 
 def main(command_line: Sequence[str] | None = None) -> None:

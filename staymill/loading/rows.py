@@ -29,6 +29,15 @@ LOAD_LOG = Table(
 )
 
 
+class MalformedRowError(ValueError):
+    """A strict load has met a value that does not fit its column."""
+
+
+def _refuse_malformed(raw: DataFrame, rules: CleaningRules) -> None:
+    if row := malformed_rows(raw, rules).first():
+        raise MalformedRowError(f"nothing was loaded: line {row.line_id} of load {row.load_no} is malformed")
+
+
 def _compare_loads(winners: DataFrame) -> DataFrame:
     """Set each winner against the other winners of its listing.
 
@@ -87,13 +96,18 @@ def _merge_and_log(draft: Draft, waiting: DataFrame, first_load: int, rules: Cle
     )
 
 
-def write_loads(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+def write_loads(
+    draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
+) -> None:
     """Write the next version from the loads of `raw` that are not in the log.
 
-    A load must have landed completely before it is offered.
+    A load must have landed completely before it is offered. Malformed rows go to quarantine or, if
+    `strict`, raise.
     """
     with temporary_results(draft.spark):
         waiting, first_load = backlog(raw, draft.read(LOAD_LOG), "load_no")
+        if strict:
+            _refuse_malformed(waiting, rules)
         if first_load is not None:
             claim_load_numbers(draft, RAW_LISTINGS.name)
             run_together(
@@ -104,9 +118,11 @@ def write_loads(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT_RUL
     create_tables(draft)
 
 
-def load_rows(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Version:
+def load_rows(
+    warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
+) -> Version:
     """Merge the waiting loads, check the result, and publish all tables together or none."""
     draft = warehouse.draft()
-    write_loads(draft, raw, rules)
+    write_loads(draft, raw, rules, strict)
     verify(draft)
     return draft.publish()

@@ -44,15 +44,17 @@ def load_warehouse(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
+    strict: bool = False,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge the waiting loads of `raw_listings` into all six tables, or change nothing.
 
     Returns the facts with their real hosts and neighbourhood names. Loads that the warehouse already
-    has are skipped. See `staymill.loading.merge` for the rules.
+    has are skipped. Malformed rows go to `quarantined_rows`; with `strict`, one stops the run. See
+    `staymill.loading.merge` for the rules.
     """
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, *WAREHOUSE_TABLES)
-    published = load_rows(warehouse, read_table(spark, data_dir, RAW_LISTINGS), rules)
+    published = load_rows(warehouse, read_table(spark, data_dir, RAW_LISTINGS), rules, strict)
     return decimals_as_doubles(resolve_facts(*map(published.read, RESOLVING_TABLES)))
 
 

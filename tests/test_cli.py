@@ -28,8 +28,10 @@ def test_every_job_explains_itself(capsys):
 
 def test_from_downloads_to_reports(tmp_path, warehouse_dir, capsys):
     downloads = deliver(tmp_path / "downloads", file_rows(pack([raw_row(id=1), raw_row(id=2)])))
-    cli.main(["weekly_etl_run", downloads, "--warehouse-dir", warehouse_dir, "--show", "0"])
+    cli.main(["weekly_etl_run", downloads, "--warehouse-dir", warehouse_dir])
     assert capsys.readouterr().out == ""
+    cli.main(["weekly_etl_run", downloads, "--warehouse-dir", warehouse_dir, "--show", "1"])
+    assert capsys.readouterr().out.count("Harbour") == 1
 
     cli.main(["publish_reports", warehouse_dir, "--output-dir", str(tmp_path / "reports")])
     assert "top_neighbourhoods" in capsys.readouterr().out
