@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.ratings import has_possible_rating, rating_sum
-from staymill.operators.merging import last_per_key, stack
+from staymill.operators.merging import last_per_key
 from staymill.operators.parsing import parse_rows
 from staymill.operators.skew import lookup
 from staymill.operators.solver import conjugate_gradient
@@ -42,7 +42,6 @@ def host_adjusted_ratings(
         )
         # How much of a change in the neighbourhood's effect the host's effect takes back.
         .withColumn("pull", listings / (F.col("host_listings") + penalty))
-        .withColumn("is_shared", listings < F.col("host_listings"))
     )
     mean = holdings.agg(F.sum(ratings) / F.sum(listings)).scalar()
     host_excess = F.col("host_ratings") - F.col("host_listings") * F.col("mean")
@@ -56,17 +55,17 @@ def host_adjusted_ratings(
             F.sum(ratings - listings * F.col("mean") - pull * host_excess).alias("target"),
             (penalty + F.sum(listings * (1 - pull))).alias("diagonal"),
             (penalty * (1 + F.sum(pull))).alias("margin"),
-            (penalty + F.sum(listings * F.when(F.col("is_shared"), 1).otherwise(1 - pull))).alias("own"),
         )
     )
-    shared = materialise(holdings.where("is_shared").select("pseudo_host_id", key, listings, pull))
+    is_shared = listings < F.col("host_listings")
+    shared = materialise(holdings.where(is_shared).select("pseudo_host_id", key, listings, pull))
 
-    def multiply(effects: DataFrame) -> DataFrame:
-        own = effects.join(equations, key).select(key, (F.col("own") * F.col("value")).alias("product"))
-        taken_back = listings * F.sum(pull * F.col("value")).over(host)
-        return stack(own, lookup(shared, effects, key).select(key, (-taken_back).alias("product")))
+    def couple(effects: DataFrame) -> DataFrame:
+        taken_here = pull * F.col("value")
+        taken_elsewhere = F.sum(taken_here).over(host) - taken_here
+        return lookup(shared, effects, key).select(key, (-listings * taken_elsewhere).alias("product"))
 
-    effects = conjugate_gradient(equations, key, multiply, ADJUSTMENT_TOLERANCE)
+    effects = conjugate_gradient(equations, key, couple, ADJUSTMENT_TOLERANCE)
     return equations.join(effects, key).selectExpr(
         key, "rated_listings", "mean_rating", "mean + solution as adjusted_rating"
     )

@@ -12,13 +12,13 @@ MOST_ITERATIONS = 1000
 
 
 def conjugate_gradient(
-    equations: DataFrame, key: str, multiply: Callable[[DataFrame], DataFrame], tolerance: float
+    equations: DataFrame, key: str, couple: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
     """Solve A x = b for a symmetric, strictly diagonally dominant A; returns `key` and `solution`.
 
     `equations` has one row per unknown: its `key`, the `target` b, the `diagonal` of A, and the
-    `margin` by which that exceeds the rest of its row. `multiply` takes a vector as `key` and `value`
-    and returns rows of `key` and `product` that add up to A times the vector.
+    `margin` by which that exceeds the rest of its row. `couple` takes a vector as `key` and `value`
+    and returns rows of `key` and `product` that add up to the vector times A without its diagonal.
 
     No unknown is further from the truth than the greatest residual over its margin, so the result is
     within `tolerance`. Vectors stay distributed. The recurrences are those of Chronopoulos and Gear
@@ -34,8 +34,8 @@ def conjugate_gradient(
     )
     previous_norm = step = None
     for _ in range(MOST_ITERATIONS):
-        state = state.withColumn("value", residual / F.col("diagonal"))
-        state = materialise(add_counts([key], state, multiply(state.select(key, "value"))))
+        state = state.withColumns({"value": residual / F.col("diagonal"), "product": residual})
+        state = materialise(add_counts([key], state, couple(state.select(key, "value"))))
         error, norm, curvature = state.agg(
             F.max(F.abs(residual) / F.col("margin")), F.sum(residual * value), F.sum(product * value)
         ).first()
@@ -56,5 +56,5 @@ def conjugate_gradient(
                 "solution": F.col("solution") + step * direction,
                 "residual": residual - step * direction_product,
             }
-        ).drop("product")
+        )
     raise RuntimeError(f"no solution within {tolerance} after {MOST_ITERATIONS} iterations")

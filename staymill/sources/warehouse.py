@@ -168,13 +168,6 @@ class Warehouse:
         draft.replace(table, rows)
         return draft.publish().read(table)
 
-    def freeze(self, table: Table, copy: Table) -> None:
-        """Keep what `table` holds now under the name of `copy`, unless that exists. No data moves."""
-        draft = self.draft()
-        if not draft.holds(copy):
-            draft.attach(copy, draft.paths(table))
-            draft.publish()
-
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use: older states and abandoned drafts."""
         current = self.current()

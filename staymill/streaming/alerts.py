@@ -13,7 +13,7 @@ from staymill.streaming.latest import LatestRows
 
 # Staging as it was when the stream began. Later loads change staging, but not what came before.
 STARTING_NIGHTS = Table(
-    "starting_nights", {"listing_id": "bigint", "minimum_nights": "int"}, key="listing_id", restricted=True
+    "starting_nights", {"listing_id": "bigint", "minimum_nights": "int"}, key="listing_id"
 )
 SNAPSHOT_STATES = LatestRows(
     Table(

@@ -109,7 +109,8 @@ def stream_load_quality(
     """
     table, warehouse = monitoring.WEEKLY_QUALITY, Warehouse(spark, warehouse_dir)
     weeks = monitoring.weekly_quality(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
-    published = run_stream(warehouse, table.name, weeks, monitoring.replace_quality, poll_seconds, "complete")
+    options = {"output_mode": "complete", "settings": monitoring.STREAM_SETTINGS}
+    published = run_stream(warehouse, table.name, weeks, monitoring.replace_quality, poll_seconds, **options)
     return published.read(table)
 
 
@@ -124,11 +125,10 @@ def stream_pseudonymise(
 ) -> DataFrame:
     """Pass on valid rows without host identities, giving new hosts lasting random pseudonyms.
 
-    `known_host` tells whether the host was in the mapping before the stream first ran.
+    `known_host` tells whether the host already had a pseudonym when the stream first met it.
     """
     table = pseudonyms.PSEUDONYMISED_ROWS
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, HOST_MAPPINGS, NEIGHBOURHOODS)
-    warehouse.freeze(HOST_MAPPINGS, pseudonyms.STARTING_MAPPINGS)
     rows = pseudonyms.identified_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
     published = run_stream(warehouse, table.name, rows, pseudonyms.append_pseudonymised, poll_seconds)
     return decimals_as_doubles(published.read(table))
@@ -150,7 +150,9 @@ def stream_conversion_alerts(
     """
     table = alerts.CONVERSION_ALERTS
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, STAGED_LISTINGS)
-    warehouse.freeze(STAGED_LISTINGS, alerts.STARTING_NIGHTS)
+    current = warehouse.current()
+    if not current.holds(alerts.STARTING_NIGHTS):
+        warehouse.save(alerts.STARTING_NIGHTS, current.read(STAGED_LISTINGS))
     rows = alerts.state_updates(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
     update = partial(alerts.update_alerts, night_limit=night_limit)
     return run_stream(warehouse, table.name, rows, update, poll_seconds).read(table)

@@ -11,6 +11,9 @@ from staymill.sources.warehouse import Draft
 
 MOST_DAYS_ON_TIME = 7
 
+# Every batch writes one state file per shuffle partition, and the state is just one row per week.
+STREAM_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 WEEKLY_QUALITY = Table(
     "weekly_quality",
     {

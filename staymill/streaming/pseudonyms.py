@@ -1,12 +1,9 @@
 """Stripping host identities from rows as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.loading.registration import issue_pseudonyms
-from staymill.operators.merging import stack
 from staymill.operators.parsing import valid_rows
 from staymill.operators.skew import lookup
 from staymill.rules import CleaningRules
@@ -14,8 +11,8 @@ from staymill.schema import HOST_MAPPINGS, LISTING_COLUMNS, NEIGHBOURHOODS, Tabl
 from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
 
-# The mapping as it was when the stream began.
-STARTING_MAPPINGS = replace(HOST_MAPPINGS, name="starting_mappings")
+# The pseudonyms that the stream itself has issued, because their hosts were not known yet.
+STREAM_PSEUDONYMS = Table("stream_pseudonyms", {"pseudo_host_id": "string"}, key="pseudo_host_id")
 
 PSEUDONYMISED_ROWS = Table(
     "pseudonymised_rows",
@@ -37,18 +34,18 @@ def identified_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return valid_rows(raw, rules).select("line_id", *LISTING_COLUMNS)
 
 
-def append_pseudonymised(draft: Draft, batch: DataFrame) -> None:
-    """Store pseudonyms for the new hosts of a batch, then pass its rows on with the stored ones."""
-    rows = materialise(batch)
-    known = draft.read(STARTING_MAPPINGS).select("host_id", F.lit(True).alias("known_host"))
-    hosts = materialise(
-        rows.select("host_id")
-        .distinct()
-        .join(draft.read(HOST_MAPPINGS), "host_id", "left")
-        .join(known, "host_id", "left")
-    )
+def _map_hosts(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Every host of `rows` with its stored pseudonym and `known_host`. New hosts are mapped first."""
+    hosts = materialise(rows.select("host_id").distinct().join(draft.read(HOST_MAPPINGS), "host_id", "left"))
     issued = issue_pseudonyms(draft, hosts.where("pseudo_host_id is null"))
-    pseudonyms = stack(hosts.where("pseudo_host_id is not null"), issued).fillna(False)
+    draft.append(STREAM_PSEUDONYMS, issued)
+
+    pairs = issued.unionByName(hosts.where("pseudo_host_id is not null"))
+    unknown = draft.read(STREAM_PSEUDONYMS).withColumn("known_host", F.lit(False))
+    return materialise(pairs.join(unknown, "pseudo_host_id", "left").fillna(True))
 
-    pseudonymised = lookup(rows, pseudonyms, "host_id")
+
+def append_pseudonymised(draft: Draft, batch: DataFrame) -> None:
+    rows = materialise(batch)
+    pseudonymised = lookup(rows, _map_hosts(draft, rows), "host_id")
     draft.append(PSEUDONYMISED_ROWS, lookup(pseudonymised, draft.read(NEIGHBOURHOODS), "neighbourhood_name"))

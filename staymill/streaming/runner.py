@@ -1,10 +1,11 @@
 """Feeding a stream into the warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from staymill.session import changed_settings
 from staymill.sources.scratch import temporary_results
 from staymill.sources.warehouse import ConcurrentUpdateError, Draft, Version, Warehouse
 
@@ -51,10 +52,12 @@ def run_stream(
     write: BatchWriter,
     poll_seconds: int | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> Version:
     """Process what has arrived since the last run and return the resulting version.
 
-    With `poll_seconds`, keep looking for more at that interval until the query is stopped.
+    With `poll_seconds`, keep looking for more at that interval until the query is stopped. `settings`
+    apply to this query alone.
     """
     context = warehouse.spark.sparkContext
 
@@ -63,12 +66,14 @@ def run_stream(
 
     interval = {"processingTime": f"{poll_seconds} seconds"}
     trigger = {"availableNow": True} if poll_seconds is None else interval
-    query = (
+    writer = (
         rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # A query takes its own copy of the session's settings when it starts.
+    with changed_settings(warehouse.spark, settings or {}):
+        query = writer.start()
     query.awaitTermination()
     return warehouse.current()

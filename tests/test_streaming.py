@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staymill.operators.parsing import QUARANTINE
+from staymill.plans.privacy import purge_departed_hosts
 from staymill.quality.constraints import find_faults
 from staymill.schema import (
     HOST_MAPPINGS,
@@ -155,6 +156,22 @@ def test_a_file_that_turns_up_with_an_old_date_is_not_skipped(spark, awkward_dir
     assert_same_rows(result, run_sql(sql_of(jobs.stream_load_quality), awkward_dir)[1])
 
 
+def test_weekly_state_has_few_partitions_whatever_the_session_uses(spark, small_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    jobs.stream_load_quality(spark, small_dir, warehouse_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoints/*/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_streams_hold_on_to_no_file_that_a_purge_replaces(spark, awkward_dir, warehouse_dir):
+    for job in (jobs.stream_pseudonymise, jobs.stream_conversion_alerts, purge_departed_hosts):
+        job(spark, awkward_dir, warehouse_dir=warehouse_dir)
+    published = Warehouse(spark, warehouse_dir).current()
+    tables = published.definitions().values()
+    in_use = {Path(path).name for table in tables for path in published.paths(table)}
+    assert not in_use & {"host_mappings.parquet", "staged_listings.parquet"}
+
+
 def test_a_batch_is_written_again_if_another_job_publishes_first(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
 
