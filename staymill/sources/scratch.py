@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,23 @@ from staymill.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_choosing_folder = Lock()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine can a temporary one stand in for it."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
+    with _choosing_folder:
+        if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+            return named
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="staymill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/staymill-{context.applicationId}"
+        return context.getCheckpointDir()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_checkpoint_folder(spark).rstrip('/')}/staymill-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

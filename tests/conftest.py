@@ -11,6 +11,7 @@ from tests.support.tables import write_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, so that any result which depends on the session's time zone shows.
     "spark.sql.session.timeZone": "Pacific/Kiritimati",

@@ -1,23 +1,43 @@
 """Every job that has a DuckDB statement gives the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staymill.catalog import JOBS
 from tests.support.compare import assert_same_rows, plan_of, run_sql, sql_of
 
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The result and rows of each selected case. A job on small tables leaves most cores to others."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+    cases = [(case["name"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
-def test_job_agrees_with_its_statement(spark, name, data_dir):
+def test_job_agrees_with_its_statement(runs, name, data_dir):
     columns, expected = run_sql(sql_of(JOBS[name]), data_dir)
-    result = JOBS[name](spark, data_dir)
+    result, rows = runs[name, data_dir].result()
     assert result.columns == columns
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)
 
 
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_of(job)])
-def test_job_without_statement_copes_with_empty_tables(spark, name, empty_dir):
-    expected_rows = 12 if name == "create_warehouse_tables" else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
+def test_job_without_statement_copes_with_empty_tables(runs, name, data_dir):
+    _, rows = runs[name, data_dir].result()
+    assert len(rows) == (12 if name == "create_warehouse_tables" else 0)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from staymill.loading.files import EXTRACTED_BACKUP
+from staymill.plans.loads import create_warehouse_tables
 from staymill.plans.upkeep import compact_tables, run_sql, superseded_folders
 from staymill.schema import NEIGHBOURHOODS, REAL_HOSTS
 from staymill.sources.literals import literal_rows
@@ -55,3 +56,12 @@ def test_compaction_merges_folders_and_keeps_every_row(spark, warehouse_dir):
 
     assert compact_tables(spark, warehouse_dir, least_folders=3).isEmpty()
     assert warehouse.current().number == after.number
+
+
+def test_compaction_copies_in_the_files_that_were_taken_over(spark, awkward_dir, warehouse_dir):
+    layout = create_warehouse_tables(spark, awkward_dir, warehouse_dir=warehouse_dir)
+    compact_tables(spark, warehouse_dir, least_folders=1)
+    after = Warehouse(spark, warehouse_dir).current()
+    for table in after.definitions().values():
+        assert all(path.startswith(after.root) for path in after.paths(table))
+    assert_same_rows(create_warehouse_tables(spark, awkward_dir, warehouse_dir=warehouse_dir), layout)
