@@ -26,6 +26,7 @@ OPTION_HELP = {
     "warehouse_dir": "the warehouse to write; without it the job is a trial run that keeps nothing",
     "output_dir": "the folder for CSV reports; without it they are not kept",
     "night_limit": "a minimum stay below this many nights is short-term",
+    "from_load": "skip the loads with a lower number",
     "files_per_batch": "take at most this many files at a time",
     "poll_seconds": "keep running, and look for new files at this interval",
     "room_types": "the room types that are loaded",

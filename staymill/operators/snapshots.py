@@ -65,6 +65,12 @@ def newest_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("snapshot_date") == raw.agg(F.max("snapshot_date")).scalar())
 
 
+def recent_rows(raw: DataFrame, snapshot_count: int) -> DataFrame:
+    """The rows of the newest `snapshot_count` snapshots. The date is pushed down to the scan."""
+    dates = raw.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(snapshot_count)
+    return raw.where(F.col("snapshot_date") >= dates.agg(F.min("snapshot_date")).first()[0])
+
+
 def last_per_snapshot(rows: DataFrame, columns: Sequence[str], hot: Sequence[int]) -> DataFrame:
     """The given columns of the last row of every listing in every snapshot.
 

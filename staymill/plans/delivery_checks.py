@@ -1,38 +1,54 @@
 """Checks of the rows that are waiting to be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymill.operators.parsing import valid_rows
 from staymill.quality import deliveries, raw_values
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import NEIGHBOURHOODS, RAW_LISTINGS
+from staymill.sources.scratch import materialise
 from staymill.sources.tables import read_table, read_tables
 from staymill.sources.warehouse import Warehouse
 
 
+def _read_loads(spark: SparkSession, data_dir: str, from_load: int | None) -> DataFrame:
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    return raw if from_load is None else raw.where(F.col("load_no") >= from_load)
+
+
 def check_column_domains(
     spark: SparkSession,
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
+    from_load: int | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """List every raw value that would not fit its warehouse column, and keep its row in `unfit_rows`."""
-    unfit = raw_values.unfit_rows(read_table(spark, data_dir, RAW_LISTINGS), rules)
-    quarantined = Warehouse(spark, warehouse_dir).save(raw_values.UNFIT_ROWS, unfit)
-    return raw_values.unfit_values(quarantined, rules)
+    """List every raw value that would not fit its warehouse column, and keep its row in `unfit_rows`.
+
+    The `problem` is 'too_long', 'not_a_number' or 'too_large'. A value that fits but breaks a cleaning
+    rule, such as a rating of 93, is not listed.
+    """
+    unfit = materialise(raw_values.unfit_rows(_read_loads(spark, data_dir, from_load), rules))
+    draft = Warehouse(spark, warehouse_dir).draft()
+    draft.append_absent(raw_values.UNFIT_ROWS, unfit)
+    draft.publish()
+    return raw_values.unfit_values(unfit, rules)
 
 
-def reject_report(spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def reject_report(
+    spark: SparkSession, data_dir: str, *, from_load: int | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Account for every row of each load: how many each cleaning rule removes, and how many remain."""
-    return raw_values.count_rejections(read_table(spark, data_dir, RAW_LISTINGS), rules)
+    return raw_values.count_rejections(_read_loads(spark, data_dir, from_load), rules)
 
 
 def profile_raw_columns(
-    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, from_load: int | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Profile the core fields of each load and infer their types, to notice when the source changes."""
-    return raw_values.profile_columns(read_table(spark, data_dir, RAW_LISTINGS), rules)
+    return raw_values.profile_columns(_read_loads(spark, data_dir, from_load), rules)
 
 
 def neighbourhood_name_variants(
@@ -44,7 +60,10 @@ def neighbourhood_name_variants(
 
 
 def late_loads(spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Show which deliveries came late or again, and how many newer listings they would overwrite."""
+    """Show which deliveries came late or again, and how many newer listings they would overwrite.
+
+    A delivery is late if an earlier load holds a newer snapshot, and re-sent if one holds the same.
+    """
     return deliveries.lateness(read_table(spark, data_dir, RAW_LISTINGS), rules)
 
 

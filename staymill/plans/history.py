@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymill.analysis import bias, history, trends
 from staymill.analysis.relistings import MOST_DAYS_AWAY, match_relistings
 from staymill.functions.numbers import decimals_as_doubles
-from staymill.operators.snapshots import listing_states, states_and_snapshots
+from staymill.operators.snapshots import listing_states, recent_rows, states_and_snapshots
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LISTING_FACTS, LISTING_VALUES, RAW_LISTINGS, STAY_COLUMNS
 from staymill.sources.tables import read_table, read_tables
@@ -13,14 +13,17 @@ from staymill.sources.warehouse import Warehouse
 
 
 def snapshot_changes(
-    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, latest: int | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Turn full snapshots into a feed of the listings that were added, changed and removed.
 
     Each snapshot is compared with the one before it. A listing whose rows turn invalid counts as
-    removed. Applying the feed to the first snapshot gives every later one.
+    removed. Applying the feed to the first snapshot gives every later one. With `latest`, only the
+    changes of that many of the newest snapshots are worked out, and older rows are skipped.
     """
     raw = read_table(spark, data_dir, RAW_LISTINGS)
+    if latest is not None:
+        raw = recent_rows(raw, latest + 1)
     return decimals_as_doubles(history.change_feed(*states_and_snapshots(raw, LISTING_VALUES, rules)))
 
 

@@ -42,7 +42,7 @@ def _problems(rules: CleaningRules) -> dict[str, Column]:
 
 def unfit_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows with a value that does not fit its warehouse column."""
-    return raw.where(F.coalesce(*_problems(rules).values()).isNotNull())
+    return UNFIT_ROWS.conform(raw).where(F.coalesce(*_problems(rules).values()).isNotNull())
 
 
 def unfit_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -70,7 +70,8 @@ def conversions(states: DataFrame, starting: DataFrame, night_limit: int) -> Dat
 def update_alerts(draft: Draft, batch: DataFrame, night_limit: int) -> None:
     """Work out anew the alerts of the listings in the batch: a late row may add, move or withdraw one."""
     offered = SNAPSHOT_STATES.add(draft, batch)
-    states = SNAPSHOT_STATES.resolve(offered.unionByName(SNAPSHOT_STATES.stored_for(draft.base, offered)))
+    is_first_batch = not draft.base.holds(SNAPSHOT_STATES.table)
+    states = offered if is_first_batch else SNAPSHOT_STATES.of_listings(draft, offered)
     renewed = conversions(states, draft.read(STARTING_NIGHTS), night_limit)
     others = lookup(draft.read(CONVERSION_ALERTS), offered.select("listing_id"), "listing_id", "left_anti")
     draft.replace(CONVERSION_ALERTS, others.unionByName(renewed))

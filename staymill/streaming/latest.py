@@ -32,13 +32,14 @@ class LatestRows:
         """Store the latest of `rows` for each key, and return those."""
         batches = draft.marks[self.table.name] = draft.marks.get(self.table.name, 0) + 1
         if batches % BATCHES_PER_REWRITE == 0:
-            draft.replace(self.table, self.resolve(draft.read(self.table)))
+            draft.replace(self.table, self._resolve(draft.read(self.table)))
         return draft.append(self.table, last_per_key(self.table.conform(rows), self.keys, self.order))
 
-    def stored_for(self, version: Version, listings: DataFrame) -> DataFrame:
-        """The stored rows of some listings, superseded ones included."""
-        return lookup(version.read(self.table), listings.select("listing_id"), "listing_id", "left_semi")
+    def of_listings(self, version: Version, listings: DataFrame) -> DataFrame:
+        """The rows that count for some listings, partitioned by listing."""
+        wanted = listings.select("listing_id")
+        return self._resolve(lookup(version.read(self.table), wanted, "listing_id", "left_semi"))
 
-    def resolve(self, stored: DataFrame) -> DataFrame:
-        """The `stored` rows that count. No key has more than one for each batch since the last rewrite."""
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        # No key is hot here: it has at most one row for each batch since the last rewrite.
         return last_in_place(stored, self.keys, self.order)

@@ -2,8 +2,10 @@ from decimal import Decimal
 
 from staymill.operators.cleaning import CLEANED_CSV, clean_rows, final_winners
 from staymill.operators.parsing import QUARANTINE, parse_rows
+from staymill.plans.delivery_checks import check_column_domains
 from staymill.plans.intake import clean_listings, repair_rejected_rows
 from staymill.plans.loads import load_warehouse
+from staymill.quality.raw_values import UNFIT_ROWS
 from staymill.rules import MISSING_TOKENS, CleaningRules
 from staymill.schema import CORE_FIELDS, RAW_LISTINGS
 from staymill.sources.tables import read_table
@@ -114,3 +116,13 @@ def test_jobs_that_share_the_quarantine_neither_lose_nor_double_a_row(spark, tab
         job(spark, tables(raw_listings=rows), warehouse_dir=warehouse_dir)
         quarantined = Warehouse(spark, warehouse_dir).current().read(QUARANTINE)
         assert_same_rows(quarantined.select("line_id"), zip(range(1, max(lines) + 1)))
+
+
+def test_unfit_rows_are_kept_when_only_later_loads_are_checked_again(spark, tables, warehouse_dir):
+    rows = [raw_row(minimum_nights="abc"), raw_row(load_no=2, review_scores_rating="100"), raw_row(load_no=2)]
+    data_dir = tables(raw_listings=rows)
+    check_column_domains(spark, data_dir, warehouse_dir=warehouse_dir)
+    again = check_column_domains(spark, data_dir, warehouse_dir=warehouse_dir, from_load=2)
+    assert_same_rows(again, [(2, "review_scores_rating", 2, "too_large", "100")])
+    kept = Warehouse(spark, warehouse_dir).current().read(UNFIT_ROWS)
+    assert_same_rows(kept.select("line_id", "minimum_nights"), [(1, "abc"), (2, "2")])

@@ -9,7 +9,8 @@ from staymill.catalog import JOBS
 from staymill.operators.backlog import backlog
 from staymill.schema import LISTING_FACTS, NEIGHBOURHOODS, SNAPSHOT_FILES
 from staymill.sources.tables import read_table, read_tables
-from tests.support.compare import plan_of
+from tests.support.awkward import BARREN_DATE, DATES
+from tests.support.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -57,6 +58,20 @@ def test_earlier_deliveries_are_skipped_by_the_scan_and_not_by_a_join(spark, sma
     assert "Join" not in plan_of(waiting)
 
 
+@pytest.mark.parametrize("name", ["reject_report", "profile_raw_columns"])
+def test_a_check_of_recent_loads_skips_the_others(spark, awkward_dir, name):
+    recent = JOBS[name](spark, awkward_dir, from_load=10)
+    assert "GreaterThanOrEqual(load_no,10)" in scan_details(plan_of(recent), "PushedFilters")
+    assert_same_rows(recent, (row for row in JOBS[name](spark, awkward_dir).collect() if row.load_no >= 10))
+
+
+def test_the_latest_changes_come_from_the_latest_snapshots_alone(spark, awkward_dir):
+    recent = JOBS["snapshot_changes"](spark, awkward_dir, latest=2)
+    assert f"GreaterThanOrEqual(snapshot_date,{BARREN_DATE})" in plan_of(recent)
+    whole = JOBS["snapshot_changes"](spark, awkward_dir).collect()
+    assert_same_rows(recent, (row for row in whole if row.snapshot_date in DATES[-2:]))
+
+
 def test_the_change_feed_parses_and_shuffles_each_row_once(plan):
     feed = plan("snapshot_changes")
     assert (feed.count("RLIKE"), feed.count("Exchange")) == (2, 1)
