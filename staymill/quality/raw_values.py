@@ -62,9 +62,11 @@ def count_rejections(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """
     rejection, copies = F.col("rejection"), F.col("count")
     is_compared = rejection.isNull() | rejection.isin(*LATE_RULES)
+    # The other rows lose their values, so that tasks count them before the shuffle.
+    compared = (F.when(is_compared, F.col(name)) for name in REPEAT_KEY if name != "load_no")
     return (
         parse_rows(raw, rules)
-        .groupBy(*REPEAT_KEY, "rejection")
+        .groupBy("load_no", "rejection", *compared)
         .count()
         .groupBy("load_no")
         .agg(

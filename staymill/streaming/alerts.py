@@ -1,26 +1,36 @@
-"""Alerts for entire homes that go from long-term to short-term letting."""
+"""Alerts for entire homes that go from long-term to short-term letting.
+
+The *observations* of a listing are its staged row, which has no date, and then its states by date. A
+row that comes in order only has to be compared with the newest observation so far. A late one may add,
+move or withdraw earlier alerts, so only then is the listing's whole history read again.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymill.concurrency import run_together
 from staymill.functions.stays import is_short_term_home
+from staymill.operators.merging import stack
 from staymill.operators.parsing import valid_rows
 from staymill.operators.skew import lookup
 from staymill.rules import CleaningRules
 from staymill.schema import LOAD_ORDER, Table
+from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
 from staymill.streaming.latest import LatestRows
 
+STATE_KEY = {"listing_id": "bigint", "snapshot_date": "date"}
+
 # Staging as it was when the stream began. Later loads change staging, but not what came before.
 STARTING_NIGHTS = Table(
     "starting_nights", {"listing_id": "bigint", "minimum_nights": "int"}, key="listing_id"
 )
+NEWEST_NIGHTS = Table("newest_nights", {**STATE_KEY, "minimum_nights": "int"}, key="listing_id")
 SNAPSHOT_STATES = LatestRows(
     Table(
         "snapshot_states",
         {
-            "listing_id": "bigint",
-            "snapshot_date": "date",
+            **STATE_KEY,
             "load_no": "int",
             "line_id": "bigint",
             "neighbourhood_name": "string",
@@ -28,14 +38,15 @@ SNAPSHOT_STATES = LatestRows(
             "minimum_nights": "int",
         },
     ),
-    keys=("listing_id", "snapshot_date"),
+    keys=tuple(STATE_KEY),
     order=LOAD_ORDER,
+    # Only a snapshot that is sent again supersedes any.
+    batches_per_rewrite=64,
 )
 CONVERSION_ALERTS = Table(
     "conversion_alerts",
     {
-        "listing_id": "bigint",
-        "snapshot_date": "date",
+        **STATE_KEY,
         "neighbourhood_name": "string",
         "minimum_nights": "int",
         "previous_nights": "int",
@@ -48,30 +59,45 @@ def state_updates(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return SNAPSHOT_STATES.table.conform(valid_rows(raw, rules))
 
 
-def conversions(states: DataFrame, starting: DataFrame, night_limit: int) -> DataFrame:
-    """The states that are short-term homes while the observation before was a long-term let."""
-    life = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    started_long = starting.where(F.col("minimum_nights") >= night_limit)
-    return (
-        states.withColumns(
-            {
-                "previous_nights": F.lag("minimum_nights").over(life),
-                "previous_date": F.lag("snapshot_date").over(life),
-            }
-        )
-        .where(is_short_term_home(night_limit))
-        .join(started_long.withColumnRenamed("minimum_nights", "starting_nights"), "listing_id", "left")
-        .withColumn("previous_nights", F.coalesce("previous_nights", "starting_nights"))
-        .where(F.col("previous_nights") >= night_limit)
-        .transform(CONVERSION_ALERTS.conform)
+def _late_listings(offered: DataFrame, newest: DataFrame) -> DataFrame:
+    earliest = offered.groupBy("listing_id").agg(F.min("snapshot_date").alias("earliest"))
+    return earliest.join(newest, "listing_id").where("earliest <= snapshot_date").select("listing_id")
+
+
+def _observations_and_kept_alerts(draft: Draft, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The observations to compare, given the `offered` states, and the alerts that these cannot affect."""
+    starting, alerts = draft.read(STARTING_NIGHTS), draft.read(CONVERSION_ALERTS)
+    if not draft.holds(NEWEST_NIGHTS):
+        return stack(offered, starting), alerts
+
+    newest = draft.read(NEWEST_NIGHTS)
+    late = materialise(_late_listings(offered, newest))
+    observations = stack(
+        lookup(stack(offered, newest), late, "listing_id", "left_anti"),
+        lookup(starting, late, "listing_id", "left_semi"),
+        SNAPSHOT_STATES.of_listings(draft, late),
+    )
+    return observations, lookup(alerts, late, "listing_id", "left_anti")
+
+
+def _compare(observations: DataFrame, night_limit: int) -> DataFrame:
+    life = Window.partitionBy("listing_id").orderBy(F.asc_nulls_first("snapshot_date"))
+    previous_nights = F.lag("minimum_nights").over(life)
+    return observations.withColumns(
+        {
+            "previous_nights": previous_nights,
+            "previous_date": F.lag("snapshot_date").over(life),
+            "is_alert": is_short_term_home(night_limit) & (previous_nights >= night_limit),
+            "is_newest": F.lead("listing_id").over(life).isNull(),
+        }
     )
 
 
 def update_alerts(draft: Draft, batch: DataFrame, night_limit: int) -> None:
-    """Work out anew the alerts of the listings in the batch: a late row may add, move or withdraw one."""
-    offered = SNAPSHOT_STATES.add(draft, batch)
-    is_first_batch = not draft.base.holds(SNAPSHOT_STATES.table)
-    states = offered if is_first_batch else SNAPSHOT_STATES.of_listings(draft, offered)
-    renewed = conversions(states, draft.read(STARTING_NIGHTS), night_limit)
-    others = lookup(draft.read(CONVERSION_ALERTS), offered.select("listing_id"), "listing_id", "left_anti")
-    draft.replace(CONVERSION_ALERTS, others.unionByName(renewed))
+    observations, kept = _observations_and_kept_alerts(draft, SNAPSHOT_STATES.add(draft, batch))
+    notable = materialise(_compare(observations, night_limit).where("is_alert or is_newest"))
+    run_together(
+        draft.spark,
+        lambda: draft.replace(CONVERSION_ALERTS, stack(kept, notable.where("is_alert"))),
+        lambda: draft.replace(NEWEST_NIGHTS, notable.where("is_newest")),
+    )

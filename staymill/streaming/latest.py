@@ -14,8 +14,6 @@ from staymill.operators.skew import lookup
 from staymill.schema import Table
 from staymill.sources.warehouse import Draft, Version
 
-BATCHES_PER_REWRITE = 16
-
 
 @dataclass(frozen=True)
 class LatestRows:
@@ -27,11 +25,12 @@ class LatestRows:
     table: Table
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    batches_per_rewrite: int
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Store the latest of `rows` for each key, and return those."""
         batches = draft.marks[self.table.name] = draft.marks.get(self.table.name, 0) + 1
-        if batches % BATCHES_PER_REWRITE == 0:
+        if batches % self.batches_per_rewrite == 0:
             draft.replace(self.table, self._resolve(draft.read(self.table)))
         return draft.append(self.table, last_per_key(self.table.conform(rows), self.keys, self.order))
 

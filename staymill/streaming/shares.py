@@ -25,6 +25,8 @@ LISTING_GROUPS = LatestRows(
     ),
     keys=("listing_id",),
     order=("snapshot_date", *LOAD_ORDER),
+    # Each snapshot supersedes nearly all rows.
+    batches_per_rewrite=4,
 )
 
 

@@ -2,6 +2,9 @@
 
 import os
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -22,12 +25,12 @@ from staymill.schema import (
     Table,
 )
 from staymill.sources.warehouse import Draft, Warehouse
-from staymill.streaming import jobs, latest
+from staymill.streaming import alerts, jobs, shares
 from staymill.streaming.runner import publish_batch
 from tests.support.compare import assert_same_rows, bag, run_sql, sql_of
 from tests.support.files import deliver
 from tests.support.plain_load import PlainWarehouse, exact_values, is_malformed, winners
-from tests.support.tables import NOON, read_rows, to_arrow
+from tests.support.tables import NOON, raw_row, read_rows, stored_row, to_arrow, week
 
 
 class Landing:
@@ -45,7 +48,9 @@ class Landing:
     def arrive(self, parts: int) -> None:
         for _ in range(parts):
             rows = to_arrow(self.table, self.waiting.pop())
-            pq.write_table(rows, self.target / f"part-{len(self.waiting)}.parquet")
+            unfinished = self.target / "_unfinished"
+            pq.write_table(rows, unfinished)
+            unfinished.rename(self.target / f"part-{len(self.waiting)}.parquet")
 
 
 @pytest.fixture
@@ -67,7 +72,8 @@ def bumpy_run(spark, awkward_dir, tmp_path, warehouse_dir, monkeypatch):
 
     def run(job, table: Table = RAW_LISTINGS):
         landing = Landing(tmp_path / "landing", awkward_dir, table, parts=4)
-        monkeypatch.setattr(latest, "BATCHES_PER_REWRITE", 2)
+        for module, state in ((shares, "LISTING_GROUPS"), (alerts, "SNAPSHOT_STATES")):
+            monkeypatch.setattr(module, state, replace(getattr(module, state), batches_per_rewrite=2))
 
         def start():
             return job(spark, landing.data_dir, warehouse_dir=warehouse_dir, files_per_batch=1)
@@ -93,6 +99,29 @@ def test_result_equals_that_over_all_rows_at_once(bumpy_run, awkward_dir, job):
     assert_same_rows(last, run_sql(sql_of(job), awkward_dir)[1])
 
 
+def test_rows_in_order_add_alerts_and_late_rows_move_or_withdraw_them(spark, tmp_path, warehouse_dir):
+    landing = tmp_path / "raw_listings.parquet"
+    landing.mkdir()
+    staged = to_arrow(STAGED_LISTINGS, [stored_row(minimum_nights=90), stored_row(minimum_nights=60)])
+    pq.write_table(staged, tmp_path / "staged_listings.parquet")
+    # The listing, week and nights that arrive; then the listing, week and previous nights of all alerts.
+    steps = [
+        ((1, 2, 3), [(1, 2, 90)]),
+        ((1, 3, 30), [(1, 2, 90)]),
+        ((1, 5, 29), [(1, 2, 90), (1, 5, 30)]),
+        ((1, 1, 3), [(1, 1, 90), (1, 5, 30)]),
+        ((2, 1, 3), [(1, 1, 90), (1, 5, 30), (2, 1, 60)]),
+        ((1, 5, 31), [(1, 1, 90), (2, 1, 60)]),
+        ((1, 6, 1), [(1, 1, 90), (1, 6, 31), (2, 1, 60)]),
+    ]
+    for line, ((listing, number, nights), expected) in enumerate(steps):
+        row = raw_row(line_id=line, id=listing, snapshot_date=week(number), minimum_nights=str(nights))
+        pq.write_table(to_arrow(RAW_LISTINGS, [row]), landing / f"{line}.parquet")
+        result = jobs.stream_conversion_alerts(spark, str(tmp_path), warehouse_dir=warehouse_dir)
+        found = result.select("listing_id", "snapshot_date", "previous_nights")
+        assert_same_rows(found, ((key, week(weeks), before) for key, weeks, before in expected))
+
+
 def test_observations_are_appended_once(spark, bumpy_run, awkward_dir, warehouse_dir):
     first, last = bumpy_run(jobs.stream_clean_listings)
     assert_same_rows(last, run_sql(sql_of(jobs.stream_clean_listings), awkward_dir)[1])
@@ -172,6 +201,27 @@ def test_streams_hold_on_to_no_file_that_a_purge_replaces(spark, awkward_dir, wa
     assert not in_use & {"host_mappings.parquet", "staged_listings.parquet"}
 
 
+def test_polling_streams_share_a_warehouse_and_pick_up_new_files(spark, awkward_dir, tmp_path, warehouse_dir):
+    landing = Landing(tmp_path / "landing", awkward_dir, RAW_LISTINGS, parts=2)
+    streams = (jobs.stream_stay_share, jobs.stream_load_quality)
+    options = {"warehouse_dir": warehouse_dir, "poll_seconds": 1}
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(job, spark, landing.data_dir, **options) for job in streams]
+        try:
+            while len(spark.streams.active) + sum(run.done() for run in runs) < len(runs):
+                time.sleep(0.1)
+            while landing.waiting:
+                landing.arrive(1)
+                # The first wait may end with a poll that began before the file was there.
+                for query in spark.streams.active * 2:
+                    query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    for job, run in zip(streams, runs):
+        assert_same_rows(run.result(), run_sql(sql_of(job), awkward_dir)[1])
+
+
 def test_a_batch_is_written_again_if_another_job_publishes_first(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
 
