@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from staymill.concurrency import run_together
 from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
 from staymill.operators.backlog import backlog
-from staymill.operators.cleaning import mark_winners
+from staymill.operators.cleaning import clean_rows_and_winners, hot_listings
 from staymill.operators.numbering import number_rows
-from staymill.operators.parsing import parse_rows, valid_rows
+from staymill.operators.parsing import parse_rows
 from staymill.operators.skew import lookup
 from staymill.quality.constraints import verify
 from staymill.rules import DEFAULT_RULES, CleaningRules
@@ -106,7 +106,10 @@ def mark_copies(outcomes: DataFrame) -> DataFrame:
 
 
 def set_aside(draft: Draft, files: DataFrame, outcomes: DataFrame) -> None:
-    """Keep a copy of every file that is not 'ok', with the reason, unless there is one."""
+    """Keep a copy of every file that is not 'ok', with the reason, unless there is one.
+
+    Of a file that is too large for a row, only the location and the checksum are kept.
+    """
     # Not by `file_id`: that of a file in a folder can change until a load has logged it.
     identity = ["file_name", "received_at", "sha256"]
     failed = outcomes.where("status <> 'ok'").join(draft.read(REJECTED_FILES), identity, "left_anti")
@@ -132,23 +135,26 @@ def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RU
 
 
 def _load_unpacked(draft: Draft, files: DataFrame, unpacked: DataFrame, rules: CleaningRules) -> None:
-    outcomes = draft.append(FILE_LOG, judge_files(unpacked, rules))
+    outcomes, hot = run_together(
+        draft.spark,
+        lambda: draft.append(FILE_LOG, judge_files(unpacked, rules)),
+        lambda: hot_listings(records_of(unpacked)),
+    )
     failed = outcomes.where("status <> 'ok'").select("file_id")
     records = lookup(records_of(unpacked), failed, "file_id", "left_anti")
+    loads = records.withColumnsRenamed(AS_LOADS)
     run_together(
         draft.spark,
-        lambda: _load_records(draft, records, outcomes, rules),
+        lambda: _load_clean(draft, clean_rows_and_winners(loads, hot, rules), outcomes),
         lambda: draft.append(EXTRACTED_BACKUP, records),
         lambda: set_aside(draft, files, outcomes),
     )
 
 
-def _load_records(draft: Draft, records: DataFrame, outcomes: DataFrame, rules: CleaningRules) -> None:
-    valid = valid_rows(records.withColumnsRenamed(AS_LOADS), rules)
-    # A task has unpacked each file whole, so one can also take all records of a listing in a file.
+def _load_clean(draft: Draft, marked: DataFrame, outcomes: DataFrame) -> None:
     clean, first_file = run_together(
         draft.spark,
-        lambda: materialise(mark_winners(valid).select(*AS_FILES, *LISTING_COLUMNS, "is_winner")),
+        lambda: materialise(marked),
         lambda: outcomes.where("status = 'ok'").agg(F.min("file_id")).first()[0],
     )
 

@@ -5,13 +5,15 @@ A valid row is *clean* unless it repeats the six core values of an earlier row o
 a repeat.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.functions.numbers import exact_ratio
 from staymill.functions.ratings import rating_sum
 from staymill.operators.merging import last_per_key
-from staymill.operators.parsing import parse_rows, valid_rows
+from staymill.operators.parsing import listing_id_of, parse_rows, valid_rows
 from staymill.operators.skew import hot_keys, lookup, partition_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LISTING_COLUMNS, LISTING_VALUES, RATING_TYPE, Table
@@ -31,7 +33,8 @@ REPEAT_KEY = LISTING_IN_LOAD + EXACT_VALUES
 
 
 def hot_listings(raw: DataFrame) -> list[int]:
-    return hot_keys(raw.where("id is not null"), F.col("id"))
+    hot = hot_keys(raw.where("id is not null"), listing_id_of(raw))
+    return [listing_id for listing_id in hot if listing_id is not None]
 
 
 def _drop_repeats(parsed: DataFrame) -> DataFrame:
@@ -43,11 +46,10 @@ def clean_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFram
     return _drop_repeats(valid_rows(raw, rules))
 
 
-def mark_winners(valid: DataFrame) -> DataFrame:
+def _mark_winners(valid: DataFrame) -> DataFrame:
     """The clean rows among the `valid` ones, with `is_winner`, from one sort.
 
-    All rows that a listing has in one load meet in one task. Where nothing bounds their number, use
-    `load_winners`.
+    All rows that a listing has in one load meet in one task, so none of the listings may be hot.
     """
     in_load = f"partition by {', '.join(LISTING_IN_LOAD)}"
     equal_rows_together = f"{in_load} order by {', '.join(EXACT_VALUES)}, line_id"
@@ -60,6 +62,25 @@ def mark_winners(valid: DataFrame) -> DataFrame:
     )
 
 
+def _mark_hot_winners(valid: DataFrame) -> DataFrame:
+    """Like `_mark_winners`, by two aggregations and a join on the line, which all spread a listing's rows."""
+    clean = _drop_repeats(valid)
+    last_lines = clean.groupBy(*LISTING_IN_LOAD).agg(F.max("line_id").alias("line_id"))
+    marks = last_lines.withColumn("is_winner", F.lit(True))
+    return clean.join(marks, last_lines.columns, "left").fillna({"is_winner": False})
+
+
+def clean_rows_and_winners(
+    raw: DataFrame, hot: Sequence[int], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The clean rows with `is_winner`. `hot` is the result of `hot_listings`."""
+    valid = valid_rows(raw, rules).select("line_id", *REPEAT_KEY)
+    if not hot:
+        return _mark_winners(valid)
+    is_hot = F.col("listing_id").isin(*hot)
+    return _mark_winners(valid.where(~is_hot)).unionByName(_mark_hot_winners(valid.where(is_hot)))
+
+
 def _contenders(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The valid rows, partitioned by listing, each standing for some `clean_rows` unless it repeats.
 
@@ -76,7 +97,7 @@ def _contenders(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def load_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The winner of each listing in each load, with the number of its `clean_rows` there."""
-    clean = mark_winners(_contenders(raw, rules))
+    clean = _mark_winners(_contenders(raw, rules))
     counted = clean.withColumn("clean_rows", F.sum("clean_rows").over(Window.partitionBy(*LISTING_IN_LOAD)))
     return counted.where("is_winner").drop("is_winner", "line_id")
 
@@ -85,7 +106,7 @@ def final_winners(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     """The winner of each listing in the last load that has one."""
     recency = F.rank().over(Window.partitionBy("listing_id").orderBy(F.desc("load_no")))
     in_last_load = _contenders(raw, rules).withColumn("recency", recency).where("recency = 1")
-    return mark_winners(in_last_load).where("is_winner").select("load_no", *LISTING_COLUMNS)
+    return _mark_winners(in_last_load).where("is_winner").select("load_no", *LISTING_COLUMNS)
 
 
 def clean_rows_with_mean_fill(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -35,6 +35,11 @@ def _has_text_ids(raw: DataFrame) -> bool:
     return dict(raw.dtypes)["id"] == "string"
 
 
+def listing_id_of(raw: DataFrame) -> Column:
+    """The `listing_id` that `parse_rows` gives a row, without parsing the rest of it."""
+    return parse_id(F.col("id")) if _has_text_ids(raw) else F.col("id")
+
+
 @cache
 def _numbers(text_ids: bool) -> Column:
     """The parsed numbers as new columns.

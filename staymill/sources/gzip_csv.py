@@ -9,15 +9,19 @@ import csv
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
-from itertools import batched, islice
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
+from pyarrow.fs import FileSystem
 
 BLOCK_SIZE = 1 << 20
 RECORDS_PER_BATCH = 20_000
@@ -25,13 +29,39 @@ LONGEST_FIELD = 2**31 - 1
 # For a smaller file, starting Arrow's reader takes longer than it saves.
 LEAST_PACKED_BYTES_FOR_ARROW = 1 << 16
 
+# Hadoop prints a location as scheme, optional authority and a path in which nothing is escaped.
+HADOOP_LOCATION = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
+ARROW_SCHEMES = {"s3a": "s3"}
 
-def _open_text(packed: bytes) -> io.TextIOWrapper:
-    return gzip.open(io.BytesIO(packed), "rt", encoding="utf-8", newline="")
+# A packed file: its content, or its location if it is too large to be held in memory.
+Packed = bytes | str
+# Consecutive records of one file, as Python's reader or as Arrow's gives them.
+Records = Sequence[tuple] | pa.RecordBatch
+# Those with the id of the file and the number of records before them.
+Block = tuple[int, int, Records]
 
 
-def examine(packed: bytes) -> tuple[bool, bool]:
-    """Whether the bytes are complete gzip and unpack to UTF-8 throughout, and whether that has a NUL."""
+def _open_packed(packed: Packed) -> pa.NativeFile:
+    if isinstance(packed, bytes):
+        return pa.BufferReader(packed)
+    scheme, authority, path = HADOOP_LOCATION.fullmatch(packed).groups("")
+    file_system, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    return file_system.open_input_stream(path, compression=None, buffer_size=8 * BLOCK_SIZE)
+
+
+def _open_text(packed: Packed) -> io.TextIOWrapper:
+    return gzip.open(_open_packed(packed), "rt", encoding="utf-8", newline="")
+
+
+def _sha256(packed: Packed) -> str:
+    if isinstance(packed, bytes):
+        return hashlib.sha256(packed).hexdigest()
+    with _open_packed(packed) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
+def examine(packed: Packed) -> tuple[bool, bool]:
+    """Whether a file is complete gzip and unpacks to UTF-8 throughout, and whether that has a NUL."""
     has_nul = False
     try:
         with _open_text(packed) as text:
@@ -42,8 +72,8 @@ def examine(packed: bytes) -> tuple[bool, bool]:
     return len(packed) > 0, has_nul
 
 
-def _read_quickly(packed: bytes, fields: Sequence[str], exact: Iterator[tuple]) -> Iterator[tuple]:
-    """The records of `exact`, four times as fast for as long as Arrow's reader can be trusted with them.
+def _read_quickly(packed: Packed, fields: Sequence[str], exact: Iterator[tuple]) -> Iterator[Records]:
+    """The records of `exact`, several times as fast for as long as Arrow's reader can be trusted with them.
 
     It refuses ragged records, records longer than a block, and padding after the gzip stream. It loses
     the line feed of a quoted CRLF that straddles two blocks, so values with a carriage return are left to
@@ -52,21 +82,21 @@ def _read_quickly(packed: bytes, fields: Sequence[str], exact: Iterator[tuple])
     done = 0
     with suppress(pa.ArrowInvalid, OSError):
         for batch in arrow_csv.open_csv(
-            pa.input_stream(pa.py_buffer(packed), compression="gzip"),
+            pa.input_stream(_open_packed(packed), compression="gzip"),
             arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_SIZE),
             arrow_csv.ParseOptions(newlines_in_values=True),
             arrow_csv.ConvertOptions(include_columns=fields, column_types=dict.fromkeys(fields, pa.string())),
         ):
             if any(pc.match_substring(column, "\r").true_count for column in batch.columns):
                 break
-            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            yield batch
             done += len(batch)
         else:
             return
-    yield from islice(exact, done, None)
+    yield from batched(islice(exact, done, None), RECORDS_PER_BATCH)
 
 
-def open_records(packed: bytes, fields: Sequence[str], has_nul: bool) -> tuple[list[str], Iterator[tuple]]:
+def open_records(packed: Packed, fields: Sequence[str], has_nul: bool) -> tuple[list[str], Iterator[Records]]:
     """The `fields` that the header lacks and, if there are none, their text in every record."""
     csv.field_size_limit(LONGEST_FIELD)
     lines = filter(None, csv.reader(_open_text(packed)))
@@ -77,28 +107,62 @@ def open_records(packed: bytes, fields: Sequence[str], has_nul: bool) -> tuple[l
     pick = itemgetter(*map(header.index, fields))
     padding = [""] * len(header)
     records = (pick(line if len(line) >= len(header) else line + padding) for line in lines)
-    suits_arrow = len(packed) >= LEAST_PACKED_BYTES_FOR_ARROW and not has_nul
-    return [], _read_quickly(packed, fields, records) if suits_arrow else records
+    if has_nul or (isinstance(packed, bytes) and len(packed) < LEAST_PACKED_BYTES_FOR_ARROW):
+        return [], batched(records, RECORDS_PER_BATCH)
+    return [], _read_quickly(packed, fields, records)
 
 
-def _unpack_records(files: pa.RecordBatch, fields: Sequence[str], findings: list[dict]) -> Iterator[tuple]:
+def concatenate(parts: Iterable[Records]) -> list[pa.Array]:
+    """One array per field. The records of many small files are converted together, which is quicker."""
+    columns = []
+    for is_arrow, run in groupby(parts, lambda records: isinstance(records, pa.RecordBatch)):
+        if is_arrow:
+            columns.extend(records.columns for records in run)
+        else:
+            columns.append([pa.array(texts, pa.string()) for texts in zip(*chain.from_iterable(run))])
+    return [pa.concat_arrays(pieces) for pieces in zip(*columns)]
+
+
+def _unpack_blocks(files: pa.RecordBatch, fields: Sequence[str], findings: list[dict]) -> Iterator[Block]:
     """Yield the records of the readable files, and add one finding per file to `findings`."""
-    for file_id, content in zip(files["file_id"].to_pylist(), files["gz_bytes"]):
-        packed = content.as_py()
+    for file_id, name, content in zip(files["file_id"].to_pylist(), files["file_name"], files["gz_bytes"]):
+        packed = (content if content.is_valid else name).as_py()
         intact, has_nul = examine(packed)
-        lacking, records = open_records(packed, fields, has_nul) if intact else ([], ())
+        lacking, parts = open_records(packed, fields, has_nul) if intact else ([], ())
         findings.append(
-            {
-                "sha256": hashlib.sha256(packed).hexdigest(),
-                "is_intact": intact,
-                "missing_columns": ",".join(lacking) or None,
-            }
+            {"sha256": _sha256(packed), "is_intact": intact, "missing_columns": ",".join(lacking) or None}
         )
-        for record_no, record in enumerate(records, start=1):
-            yield file_id, record_no, *record
-
-
-def _batch(schema: pa.Schema, size: int, columns: dict) -> pa.RecordBatch:
+        done = 0
+        for records in parts:
+            yield file_id, done, records
+            done += len(records)
+
+
+def _gather(blocks: Iterable[Block]) -> Iterator[list[Block]]:
+    """Group the blocks into full batches, so that small files do not each make one."""
+    gathered, size = [], 0
+    for file_id, done, records in blocks:
+        gathered.append((file_id, done, records))
+        size += len(records)
+        if size >= RECORDS_PER_BATCH:
+            yield gathered
+            gathered, size = [], 0
+    if size:
+        yield gathered
+
+
+def _record_columns(blocks: Sequence[Block], fields: Sequence[str]) -> dict:
+    file_ids, starts, parts = zip(*blocks)
+    sizes = [len(records) for records in parts]
+    return {
+        "file_id": np.repeat(file_ids, sizes),
+        "record_no": np.concatenate([start + np.arange(1, size + 1) for start, size in zip(starts, sizes)]),
+        **dict(zip(fields, concatenate(parts))),
+    }
+
+
+def _batch(schema: pa.Schema, columns: dict) -> pa.RecordBatch:
+    size = len(columns["file_id"])
     arrays = [
         pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type)
         for field in schema
@@ -111,14 +175,15 @@ def unpack_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Turn files into one row per record, and one row without `record_no` per file.
 
-    A file is unpacked twice, first to test it and then to read it, so that neither a damaged file
-    yields records nor a large one is ever held unpacked.
+    A file without `gz_bytes` is read from the location in its `file_name`. Each is unpacked twice, first
+    to test it and then to read it, so that neither a damaged file yields records nor a large one is ever
+    held unpacked.
     """
     for files in batches:
         findings: list[dict] = []
-        for records in batched(_unpack_records(files, fields, findings), RECORDS_PER_BATCH):
-            yield _batch(schema, len(records), dict(zip(("file_id", "record_no", *fields), zip(*records))))
+        for blocks in _gather(_unpack_blocks(files, fields, findings)):
+            yield _batch(schema, _record_columns(blocks, fields))
         if findings:
             described = {name: files[name] for name in ("file_id", "file_name", "received_at")}
             found = {name: [finding[name] for finding in findings] for name in findings[0]}
-            yield _batch(schema, len(findings), described | found)
+            yield _batch(schema, described | found)

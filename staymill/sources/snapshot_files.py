@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(gzip_csv)
 
 FOLDER_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": True}
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark holds several copies of a row in memory, and cannot make one of more than 2 GB at all.
+MOST_BYTES_IN_ROW = 1 << 28
 
 UNPACKED = StructType(
     [
@@ -32,13 +34,18 @@ UNPACKED = StructType(
 
 
 def _as_downloads(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(
-        "path as file_name", "modificationTime as received_at", "content as gz_bytes"
-    )
+    # The bounds reach the scan, so neither side reads the content of a large file.
+    fits = f"length <= {MOST_BYTES_IN_ROW}"
+    identity = ("path as file_name", "modificationTime as received_at")
+    small = binary_files.where(fits).selectExpr(*identity, "content as gz_bytes")
+    return small.union(binary_files.where(f"not {fits}").selectExpr(*identity, "binary(null) as gz_bytes"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per `*.gz` file under a folder, not yet numbered. A file may be up to 2 GB packed."""
+    """One row per `*.gz` file under a folder, not yet numbered.
+
+    A large file has no `gz_bytes`. The task that unpacks it reads it piece by piece from where it lies.
+    """
     return _as_downloads(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staymill.session import build_session
+from staymill.sources import snapshot_files
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -42,6 +43,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def tiny_rows(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """A download of more than 200 bytes counts as large, and Spark fails if it is asked to load one."""
+    monkeypatch.setattr(snapshot_files, "MOST_BYTES_IN_ROW", 200)
+    configure("spark.sql.sources.binaryFile.maxLength", 200)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymill.catalog import JOBS
 from staymill.operators import skew
+from staymill.operators.cleaning import clean_rows_and_winners, hot_listings
 from staymill.operators.numbering import hash_bucket, number_rows, running_total
 from staymill.sources.scratch import materialise
 from tests.support.awkward import awkward_tables
@@ -32,6 +33,12 @@ def largest_partition(rows) -> int:
     return sizes.agg(F.max("count")).first()[0]
 
 
+def largest_file(rows) -> int:
+    """The most rows that one task writes, with no column pruned away."""
+    sizes = materialise(rows).groupBy("_metadata.file_name").count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
 def sum_per_kind(rows):
     return rows.groupBy("key", "kind").agg(F.sum("amount").alias("amount"))
 
@@ -75,6 +82,24 @@ def test_hot_keys_are_shrunk_before_their_rows_meet(lopsided, as_if_large):
     assert largest_partition(together) < ROWS / 8
 
 
+def test_a_listing_that_fills_a_file_is_cleaned_by_many_tasks(lopsided, as_if_large):
+    records = lopsided.selectExpr(
+        "id as line_id",
+        "1 as load_no",
+        "concat(key, if(id % 2 = 0, '', '.0')) as id",
+        "string(id % 150000) as host_id",
+        "'Harbour' as neighbourhood_cleansed",
+        "'Hotel room' as room_type",
+        "'2' as minimum_nights",
+        "'4.5' as review_scores_rating",
+    )
+    assert hot_listings(records) == [7]
+    spread, together = (clean_rows_and_winners(records, hot) for hot in ([7], []))
+    checksum = F.count("*"), F.count_if("is_winner"), F.sum(F.hash(*together.columns))
+    assert spread.agg(*checksum).first() == together.agg(*checksum).first()
+    assert largest_file(spread) < ROWS / 8 < largest_file(together)
+
+
 def test_rows_are_numbered_without_gaps(spark):
     numbered = number_rows(spark.range(5000), "number", hash_bucket("id"), ["id"])
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 5001))

@@ -2,15 +2,16 @@
 
 import csv
 import gzip
+import hashlib
 import io
 from random import Random
 
 import pytest
 
-from staymill.loading.files import EXTRACTED_CSV, REJECTED_FILES, UNREADABLE_FILES
+from staymill.loading.files import EXTRACTED_CSV, FILE_OUTCOMES, REJECTED_FILES, UNREADABLE_FILES
 from staymill.plans.intake import extract_snapshot_files, snapshot_file_outcomes
 from staymill.schema import CORE_FIELDS, SNAPSHOT_FILES
-from staymill.sources import gzip_csv
+from staymill.sources import gzip_csv, snapshot_files
 from staymill.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.files import deliver, file_rows, pack
@@ -62,8 +63,9 @@ def test_records_survive_wherever_a_block_ends(monkeypatch, characters, ragged_s
         csv.writer(text, lineterminator=random.choice(("\n", "\r\n"))).writerows(["abc", *lines])
         content = text.getvalue().encode()
         packed = gzip.compress(content[:500]) + gzip.compress(content[500:]) + bytes(random.choice((0, 8)))
-        _, records = gzip_csv.open_records(packed, ("c", "a"), has_nul=gzip_csv.examine(packed)[1])
-        assert list(records) == [("".join(fields[2:3]), fields[0]) for fields in lines if fields]
+        _, parts = gzip_csv.open_records(packed, ("c", "a"), has_nul=gzip_csv.examine(packed)[1])
+        records = list(zip(*(column.to_pylist() for column in gzip_csv.concatenate(parts))))
+        assert records == [("".join(fields[2:3]), fields[0]) for fields in lines if fields]
 
 
 def test_each_kind_of_damage_has_its_status(spark, tables):
@@ -131,6 +133,26 @@ def test_files_in_a_folder_are_numbered_by_arrival(spark, tables, tmp_path):
     assert_same_rows(from_folder, extract_snapshot_files(spark, tables(snapshot_files=files)))
 
 
+def test_files_too_large_for_a_row_are_read_where_they_lie(spark, tables, tmp_path, warehouse_dir, tiny_rows):
+    long = pack(raw_row(id=number) for number in range(300))
+    ragged = long + gzip.compress(b"300,1\n")
+    files = file_rows(long, pack([raw_row()]), long[:-9], ragged, long + gzip.compress(b"\xe9"), long)
+    files[0]["file_name"] = "week 1/100% #é?.csv.gz"
+    folder, table = deliver(tmp_path / "in", files), tables(snapshot_files=files)
+    assert snapshot_files.read_folder(spark, folder).where("gz_bytes is not null").count() == 1
+
+    assert_same_rows(extract_snapshot_files(spark, folder), extract_snapshot_files(spark, table))
+    outcomes = snapshot_file_outcomes(spark, folder, warehouse_dir=warehouse_dir)
+    assert_same_rows(outcomes, snapshot_file_outcomes(spark, table))
+    checksums = Warehouse(spark, warehouse_dir).current().read(FILE_OUTCOMES).select("sha256")
+    assert_same_rows(checksums, ((hashlib.sha256(file["gz_bytes"]).hexdigest(),) for file in files))
+
+
+def test_a_file_that_cannot_be_reached_is_not_taken_for_a_damaged_one(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        gzip_csv.examine(f"file:{tmp_path}/gone.csv.gz")
+
+
 def test_a_bad_file_is_set_aside_once_though_its_number_shifts(spark, tmp_path, warehouse_dir):
     earlier, later = file_rows(b"not gzip", b"nor is this")
     for file in (later, earlier):

@@ -28,7 +28,7 @@ from staymill.sources.warehouse import Draft, Warehouse
 from staymill.streaming import alerts, jobs, shares
 from staymill.streaming.runner import publish_batch
 from tests.support.compare import assert_same_rows, bag, run_sql, sql_of
-from tests.support.files import deliver
+from tests.support.files import deliver, file_rows, pack
 from tests.support.plain_load import PlainWarehouse, exact_values, is_malformed, winners
 from tests.support.tables import NOON, raw_row, read_rows, stored_row, to_arrow, week
 
@@ -175,6 +175,11 @@ def test_downloads_are_picked_up_from_a_folder(spark, awkward_dir, tmp_path, war
     assert_same_rows(result, streamed_facts(files))
 
 
+def test_a_download_too_large_for_a_row_is_picked_up(spark, tmp_path, tiny_rows):
+    files = file_rows(pack(raw_row(id=number) for number in range(300)), pack([raw_row(minimum_nights=40)]))
+    assert_same_rows(jobs.stream_snapshot_files(spark, deliver(tmp_path, files)), streamed_facts(files))
+
+
 def test_a_file_that_turns_up_with_an_old_date_is_not_skipped(spark, awkward_dir, tmp_path, warehouse_dir):
     landing = Landing(tmp_path / "landing", awkward_dir, RAW_LISTINGS, parts=2)
     landing.arrive(1)
