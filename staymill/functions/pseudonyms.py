@@ -11,14 +11,14 @@ def _digest(*parts: Column) -> Column:
     return F.substring(F.sha2(F.concat(*parts), 256), 1, PSEUDONYM_LENGTH)
 
 
-def random_pseudonym() -> Column:
-    """128 unpredictable bits, different on every evaluation: store them before any use.
+def random_pseudonym(secret: Column) -> Column:
+    """128 unpredictable bits, different for every row: store them before any use.
 
-    Spark's `uuid()` and `rand()` follow from a seed in the plan, whereas the JVM draws its UUIDs
-    from a secure generator. One UUID has only 122 random bits, so two are hashed together.
+    Spark's `uuid()` follows from a seed in the plan, so it only tells the rows apart. What makes the bits
+    unpredictable is `secret`, which must come from a secure generator and be forgotten afterwards. Asking
+    the JVM's secure generator for every row would make all cores of an executor queue for it.
     """
-    draws = (F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")) for _ in range(2))
-    return _digest(*draws)
+    return _digest(secret, F.uuid())
 
 
 def keyed_pseudonym(host_id: Column, secret: Column) -> Column:

@@ -127,7 +127,7 @@ def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RU
     with temporary_results(draft.spark):
         if draft.holds(FILE_LOG):
             files, _ = backlog(files, draft.read(FILE_LOG), "file_id")
-        unpacked = materialise(unpack_files(files))
+        unpacked = unpack_files(files)
         if not unpacked.isEmpty():
             claim_load_numbers(draft, SNAPSHOT_FILES.name)
             _load_unpacked(draft, files, unpacked, rules)

@@ -8,7 +8,7 @@ from staymill.functions.pseudonyms import keyed_pseudonym
 from staymill.operators.merging import add_counts
 from staymill.operators.skew import lookup
 from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, REAL_HOSTS, STAGED_LISTINGS, Table
-from staymill.sources.literals import literal_rows
+from staymill.sources.literals import hidden_text
 from staymill.sources.warehouse import Draft, Version
 
 REASSIGNING_TABLES = (LISTING_FACTS, STAGED_LISTINGS, HOST_MAPPINGS)
@@ -41,8 +41,7 @@ def replace_hosts_by_key(listings: DataFrame, secret: str) -> DataFrame:
     """Put a `pseudo_host_id` derived from `secret` in the place of `host_id`."""
     if not secret:
         raise ValueError("without a secret, anyone can reverse the pseudonyms by trying all host ids")
-    # A constant would be printed in query plans and event logs; the content of a table is not.
-    hidden = literal_rows(listings.sparkSession, [{"secret": secret}]).scalar()
+    hidden = hidden_text(listings.sparkSession, secret)
     replaced = listings.withColumn("host_id", keyed_pseudonym(F.col("host_id"), hidden))
     return replaced.withColumnRenamed("host_id", "pseudo_host_id")
 

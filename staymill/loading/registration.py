@@ -1,5 +1,7 @@
 """Extending the neighbourhood and host tables. Ids and pseudonyms, once issued, never change."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from staymill.functions.pseudonyms import random_pseudonym
 from staymill.operators.merging import absent_values, stack
 from staymill.operators.numbering import hash_bucket, number_rows
 from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS
+from staymill.sources.literals import hidden_text
 from staymill.sources.warehouse import Draft
 
 # The kinds of key that a load can bring, and the column that holds each.
@@ -34,7 +37,8 @@ def issue_pseudonyms(draft: Draft, unmapped: DataFrame) -> DataFrame:
     A pseudonym is written by the task that draws it and from then on only read back, so a task that
     is run again cannot give a host two.
     """
-    return draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", random_pseudonym()))
+    pseudonym = random_pseudonym(hidden_text(draft.spark, secrets.token_hex(32)))
+    return draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", pseudonym))
 
 
 def map_hosts(draft: Draft, rows: DataFrame) -> None:

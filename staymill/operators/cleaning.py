@@ -64,7 +64,8 @@ def _mark_winners(valid: DataFrame) -> DataFrame:
 
 def _mark_hot_winners(valid: DataFrame) -> DataFrame:
     """Like `_mark_winners`, by two aggregations and a join on the line, which all spread a listing's rows."""
-    clean = _drop_repeats(valid)
+    # The join would add this filter to one side only, and the two could then not share their shuffle.
+    clean = _drop_repeats(valid.where("listing_id is not null and load_no is not null"))
     last_lines = clean.groupBy(*LISTING_IN_LOAD).agg(F.max("line_id").alias("line_id"))
     marks = last_lines.withColumn("is_winner", F.lit(True))
     return clean.join(marks, last_lines.columns, "left").fillna({"is_winner": False})

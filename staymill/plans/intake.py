@@ -11,7 +11,7 @@ from staymill.operators.parsing import QUARANTINE, malformed_rows, valid_rows
 from staymill.operators.repairing import repair_rows
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LISTING_COLUMNS, RAW_LISTINGS
-from staymill.sources.scratch import materialise, temporary_results
+from staymill.sources.scratch import temporary_results
 from staymill.sources.snapshot_files import findings_of, records_of, unpack_files
 from staymill.sources.tables import read_table
 from staymill.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def extract_snapshot_files(
     listed in `unreadable_files`.
     """
     draft = Warehouse(spark, warehouse_dir).draft()
-    unpacked = materialise(unpack_files(files.find_files(draft, data_dir)))
+    unpacked = unpack_files(files.find_files(draft, data_dir))
     run_together(
         spark,
         lambda: draft.replace(files.EXTRACTED_CSV, records_of(unpacked)),
@@ -51,8 +51,7 @@ def snapshot_file_outcomes(
     draft = Warehouse(spark, warehouse_dir).draft()
     with temporary_results(spark):
         offered = files.find_files(draft, data_dir)
-        judged = files.judge_files(materialise(unpack_files(offered)), rules)
-        outcomes = draft.replace(files.FILE_OUTCOMES, judged)
+        outcomes = draft.replace(files.FILE_OUTCOMES, files.judge_files(unpack_files(offered), rules))
         files.set_aside(draft, offered, outcomes)
     draft.publish()
     return files.mark_copies(outcomes).drop("file_name", "received_at", "sha256")

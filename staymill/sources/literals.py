@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staymill.schema import Table
 
@@ -16,3 +16,8 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+def hidden_text(spark: SparkSession, text: str) -> Column:
+    """A constant that, unlike a literal, is printed in neither query plans nor event logs."""
+    return literal_rows(spark, [{"hidden": text}]).scalar()

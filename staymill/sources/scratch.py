@@ -38,15 +38,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_temporary_folder.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute `rows` once and continue from the stored result.
 
     This cuts the lineage, survives the loss of executors, and lets later steps prune columns and
-    choose their joins by the real size.
+    choose their joins by the real size. A row group is the least that a later task can read, so small
+    ones let many tasks share what a single one has written.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

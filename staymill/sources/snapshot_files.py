@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from staymill.schema import CORE_FIELDS
 from staymill.sources import gzip_csv
+from staymill.sources.scratch import materialise
 from staymill.sources.tables import stream_reader
 
 cloudpickle.register_pickle_by_value(gzip_csv)
@@ -18,6 +19,7 @@ FOLDER_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": True}
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark holds several copies of a row in memory, and cannot make one of more than 2 GB at all.
 MOST_BYTES_IN_ROW = 1 << 28
+UNPACKED_ROW_GROUP_BYTES = 1 << 21
 
 UNPACKED = StructType(
     [
@@ -56,9 +58,14 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def unpack_files(files: DataFrame) -> DataFrame:
-    """Unpack every file in one pass; split the result with `records_of` and `findings_of`."""
+    """Unpack every file in one pass and store the result; split it with `records_of` and `findings_of`.
+
+    Only one task can unpack a gzip file. Its records are stored in small row groups, so that all later
+    steps spread even a single file over the cluster without shuffling it.
+    """
     unpack = partial(gzip_csv.unpack_batches, fields=tuple(CORE_FIELDS), schema=to_arrow_schema(UNPACKED))
-    return files.select("file_id", "file_name", "received_at", "gz_bytes").mapInArrow(unpack, UNPACKED)
+    unpacked = files.select("file_id", "file_name", "received_at", "gz_bytes").mapInArrow(unpack, UNPACKED)
+    return materialise(unpacked, UNPACKED_ROW_GROUP_BYTES)
 
 
 def records_of(unpacked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import io
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymill.loading.files import EXTRACTED_CSV, FILE_OUTCOMES, REJECTED_FILES, UNREADABLE_FILES
 from staymill.plans.intake import extract_snapshot_files, snapshot_file_outcomes
@@ -46,6 +47,16 @@ def test_long_files_and_fields_are_read_whole(spark, tables):
     assert extracted.count() == extracted.where("id = cast(record_no as string)").count() == count
 
 
+def test_the_records_of_one_file_are_read_by_many_tasks(spark, tables, configure, monkeypatch):
+    monkeypatch.setattr(snapshot_files, "UNPACKED_ROW_GROUP_BYTES", 20_000)
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    count = 30_000
+    data_dir = tables(snapshot_files=file_rows(pack(raw_row(id=number) for number in range(count))))
+    per_task = extract_snapshot_files(spark, data_dir).groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == count and most < count / 4
+
+
 @pytest.mark.parametrize("ragged_share", [0, 0.02])
 @pytest.mark.parametrize("characters", ['",\n\\ #é\ufeff\u2028', '",\r\n', '",\n\0'])
 def test_records_survive_wherever_a_block_ends(monkeypatch, characters, ragged_share):
