@@ -55,25 +55,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
-    file_system, unfinished = _resolve(spark, f"{path}.{uuid4().hex}.unfinished")
-    with closing(file_system.create(unfinished, False)) as stream:
-        stream.write(bytearray(text.encode()))
-
-    # Unlike FileSystem.rename, FileContext.rename refuses an existing target on every file system.
+def rename(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Give a file its final name. Raises FileExistsError if that is taken, unless `replace` is set."""
+    file_system, location = _resolve(spark, source)
+    # Unlike FileSystem.rename, FileContext.rename treats an existing target alike on every file system.
     context = _hadoop_class(spark._jvm, "FileContext").getFileContext(
         file_system.getUri(), file_system.getConf()
     )
-    no_options = spark.sparkContext._gateway.new_array(_hadoop_class(spark._jvm, "Options$Rename"), 0)
+    option = _hadoop_class(spark._jvm, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE if replace else option.NONE
     try:
-        context.rename(unfinished, _resolve(spark, path)[1], no_options)
+        context.rename(location, _resolve(spark, target)[1], options)
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-            raise FileExistsError(path) from error
+            raise FileExistsError(target) from error
         raise
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
+    unfinished = f"{path}.{uuid4().hex}.unfinished"
+    file_system, location = _resolve(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, unfinished, path)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Make the content of the file `target` that of the file `source`."""
     configuration = spark._jsc.hadoopConfiguration()
