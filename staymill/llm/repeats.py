@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from staymill.llm.batches import (
     bounds_of,
     cut_bytes,
-    lists_by_row,
     records,
     sums_between,
     text_function,
@@ -29,7 +28,7 @@ from staymill.llm.batches import (
 )
 from staymill.llm.frames import crowded_keys, document_key, shuffle_partitions, stored, unused_name
 from staymill.llm.suffix_trees import anchored_suffixes, repeats_in_subtrees
-from staymill.llm.words import Words, covered
+from staymill.llm.words import SPANS_TYPE, Words, covered
 from staymill.operators.skew import lookup
 
 WINDOW = 35
@@ -149,34 +148,30 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     low, high = (first_word + field.to_numpy() for field in spans.flatten().flatten())
     removed = covered(low, high, len(words))
     starts, ends = words.runs(removed)
-    text_of = words.text_of[starts]
 
     # A run takes the white space after it along; at the end of a text, that before it.
     text_ends = words.text_starts[1:] - 1
     kept = np.ones(len(words.written), bool)
     kept[text_ends] = False
-    for start, end, text in zip(starts, ends, text_of):
+    for start, end, text in zip(starts, ends, words.text_of[starts]):
         if end < words.bounds[text + 1]:
             kept[words.starts[start] : words.starts[end]] = False
         else:
             after_last_kept = words.ends[start - 1] if start > words.bounds[text] else words.text_starts[text]
             kept[after_last_kept : text_ends[text]] = False
 
-    passages = records({"start": starts - words.bounds[text_of], "end": ends - words.bounds[text_of]})
     return records(
         {
             "n_words": words.counts,
             "n_removed": sums_between(removed, words.bounds),
-            "removed": lists_by_row(passages, text_of, len(texts)),
+            "removed": words.spans(removed),
             "kept_text": cut_bytes(words.written[kept], bounds_of(kept)[words.text_starts]).cast(pa.string()),
         }
     )
 
 
 def _with_outcome(docs: DataFrame, name: str, window: int, subtree_leaves: int) -> DataFrame:
-    cut = text_function(
-        _cut_spans, "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string"
-    )
+    cut = text_function(_cut_spans, f"n_words long, n_removed long, removed {SPANS_TYPE}, kept_text string")
     found = _repeated_spans(docs, window, subtree_leaves).select(F.struct("key", "spans").alias(name))
     joined = docs.join(found, document_key(docs) == found[name]["key"], "left")
     return joined.withColumn(name, cut("text", found[name]["spans"]))

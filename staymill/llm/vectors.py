@@ -1,5 +1,6 @@
 """Sparse vectors of hashed features, a row per document."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,14 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The product of each row with each row of `weights`, as a column per row of `weights`."""
+    @classmethod
+    def stack(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        firsts = np.cumsum([0, *(part.n_rows for part in parts)])
+        moved = [(part.rows + first, part.features, part.values) for part, first in zip(parts, firsts)]
+        return cls(int(firsts[-1]), *map(np.concatenate, zip(*moved)))
+
+    def dot(self, weights: Sequence[np.ndarray]) -> np.ndarray:
+        """The product of each row with each of the dense vectors `weights`, as a column per vector."""
         products = [np.bincount(self.rows, self.values * vector[self.features], self.n_rows) for vector in weights]
         return np.reshape(products, (len(weights), self.n_rows)).T
 

@@ -5,9 +5,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from staymill.llm.batches import cut_bytes, raw_bytes
+from staymill.llm.batches import cut_bytes, lists_by_row, raw_bytes, records
 
 SPACE = 0x20
+# Half-open ranges of words, which are numbered from 0 within their text.
+SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 # A way to spell is a byte translation that turns everything between words into spaces.
 AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -111,6 +113,13 @@ class Words:
         starts = np.flatnonzero(marked & ~np.append(False, joined))
         return starts, np.flatnonzero(marked & ~np.append(joined, False)) + 1
 
+    def spans(self, marked: np.ndarray) -> pa.ListArray:
+        """Per text, its `runs` as a value of `SPANS_TYPE`."""
+        starts, ends = self.runs(marked)
+        text_of = self.text_of[starts]
+        spans = records({"start": starts - self.bounds[text_of], "end": ends - self.bounds[text_of]})
+        return lists_by_row(spans, text_of, len(self.counts))
+
 
 class HashIndex:
     """Finds hashes among a fixed set of them, and is quickest for the many that are not there."""
