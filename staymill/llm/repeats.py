@@ -29,6 +29,7 @@ from staymill.llm.batches import (
 from staymill.llm.frames import crowded_keys, document_key, shuffle_partitions, stored, unused_name
 from staymill.llm.suffix_trees import anchored_suffixes, repeats_in_subtrees
 from staymill.llm.words import SPANS_TYPE, Words, covered
+from staymill.operators.merging import stack
 from staymill.operators.skew import lookup
 
 WINDOW = 35
@@ -73,39 +74,53 @@ def _with_stretches(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
     texts = docs.select(document_key(docs).alias("key"), "text").join(shared, "key")
     schema = f"key {dict(shared.dtypes)['key']}, start int, lead int, length int, stretch string"
-    return stored(texts.withColumn("text", whole_text("text")).mapInArrow(spell_out, schema))
+    return texts.withColumn("text", whole_text("text")).mapInArrow(spell_out, schema)
 
 
 def _words_from(first: str, count: int) -> Column:
     return F.expr(f"substring_index(substring_index(stretch, ' ', {first} + {count}), ' ', -{count})")
 
 
-def _partition_by_prefix(leaves: DataFrame, depths: list[int], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give each leaf as `prefix` the shortest, of those with `depths` words, that at most `limit` leaves have.
+def _partition_by_prefix(leaves: DataFrame, prefixes: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """Give each leaf as `prefix` the first of its ever longer `prefixes` that at most `limit` leaves have.
 
-    Returns these leaves, and those whose longest prefix is still too frequent, if there are any.
+    Returns these leaves, and those whose longest prefix is still too frequent. One pass counts the
+    prefixes of all lengths. The frequent ones are the top of the tree, and few: one per `limit` leaves
+    and length at most.
     """
-    leaves = leaves.withColumns({"prefix": F.lit(0).cast("bigint"), "crowded": F.lit(True)})
-    for depth in depths:
-        longer = F.when(F.col("crowded"), F.xxhash64(_words_from("lead", depth))).otherwise(F.col("prefix"))
-        leaves = leaves.withColumn("prefix", longer)
-        crowded = crowded_keys(leaves.where("crowded"), "prefix", limit)
-        if crowded.isEmpty():
-            return leaves.drop("crowded"), None
-        leaves = lookup(leaves.drop("crowded"), crowded, "prefix")
-    return leaves.where("crowded is null").drop("crowded"), leaves.where("crowded").drop("prefix", "crowded")
-
-
-def _leaf_per_window(leaves: DataFrame, window: int) -> DataFrame:
-    """Index every window by the suffix at its own first word, whose prefix can grow to the whole window."""
-    windows = leaves.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
-    return windows.select(
+    top = crowded_keys(leaves.select(F.explode(F.array(*prefixes)).alias("prefix")), "prefix", limit)
+    *shorter, longest = prefixes
+    leaves = leaves.withColumnRenamed(longest, "prefix")
+    placed = lookup(leaves, top, "prefix", "left_anti")
+    for name in reversed(shorter):
+        prefix = F.when(F.isnull("crowded"), F.col(name)).otherwise(F.col("prefix"))
+        placed = lookup(placed, top.toDF(name, "crowded"), name).withColumn("prefix", prefix).drop(name, "crowded")
+    return placed, stored(lookup(leaves, top, "prefix", "left_semi").drop("prefix", *shorter))
+
+
+def _split_crowded(leaves: DataFrame, window: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Lengthen prefixes beyond a frequent anchor. Returns leaves with a `prefix`, and leaves that are repeats.
+
+    Leaves with equal stretches end in one node, so they are repeats, and one of them stands for all.
+    Each of its windows is then indexed by the suffix at its own first word, with the whole window as
+    prefix. If even that is frequent, it is a deep node itself, and its leaves need never meet.
+    """
+    first = F.min(F.struct("key", "start", "length")).alias("first")
+    merged = stored(leaves.groupBy("stretch").agg(first, F.count("*").alias("copies")))
+    copies = lookup(leaves, merged.where("copies > 1").select("stretch"), "stretch", "left_semi")
+
+    offset = F.explode(F.sequence(F.lit(0), F.col("first.length") - window)).alias("offset")
+    windows = merged.select("first.key", "first.start", "stretch", offset).select(
         "key",
         (F.col("start") + F.col("offset")).alias("start"),
         F.lit(0).alias("lead"),
         F.lit(window).alias("length"),
         _words_from("offset", window).alias("stretch"),
     )
+    windows = windows.withColumn("prefix", F.xxhash64("stretch"))
+    frequent = crowded_keys(windows, "prefix", limit)
+    repeats = stack(copies, lookup(windows, frequent, "prefix", "left_semi"))
+    return lookup(windows, frequent, "prefix", "left_anti"), repeats
 
 
 def _search_subtrees(leaves: DataFrame, window: int) -> DataFrame:
@@ -125,20 +140,20 @@ def _repeated_spans(docs: DataFrame, window: int, subtree_leaves: int) -> DataFr
     if window < 1 or subtree_leaves < 1:
         raise ValueError("window and subtree_leaves must be positive")
     anchor_words = min(ANCHOR_WORDS, (window + 1) // 2)
-    leaves = _with_stretches(docs, _shared_leaves(docs, window, anchor_words))
+    # A prefix that outgrew the anchor would part leaves whose repeat lies mostly before it.
+    depths = sorted({min(depth, anchor_words) for depth in (1, 3, anchor_words)})
+    prefixes = {f"prefix_{depth}": F.xxhash64(_words_from("lead", depth)) for depth in depths}
+    leaves = stored(_with_stretches(docs, _shared_leaves(docs, window, anchor_words)).withColumns(prefixes))
     fair_share = max(leaves.count() // shuffle_partitions(leaves), _LEAST_LEAVES_WORTH_SPLITTING)
     limit = min(subtree_leaves, fair_share)
 
-    # A prefix that outgrew the anchor would part leaves whose repeat lies mostly before it.
-    depths = sorted({min(depth, anchor_words) for depth in (1, 3, anchor_words)})
-    groups, crowded = _partition_by_prefix(leaves, depths, limit)
-    if crowded is not None:
-        window_groups, crowded = _partition_by_prefix(stored(_leaf_per_window(crowded, window)), [window], limit)
-        groups = groups.unionByName(window_groups)
-    spans = _search_subtrees(groups, window)
-    if crowded is not None:
-        # A frequent prefix as long as a window is a deep node itself, so its leaves need never meet.
-        spans = spans.unionByName(crowded.selectExpr("key", "start", "start + length as end"))
+    groups, crowded = _partition_by_prefix(leaves, list(prefixes), limit)
+    if crowded.isEmpty():
+        spans = _search_subtrees(groups, window)
+    else:
+        window_groups, repeats = _split_crowded(crowded, window, limit)
+        searched = _search_subtrees(groups.unionByName(window_groups), window)
+        spans = searched.unionByName(repeats.selectExpr("key", "start", "start + length as end"))
     return stored(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
