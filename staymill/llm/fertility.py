@@ -15,9 +15,9 @@ import tiktoken
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from staymill.llm.batches import sums_between
-from staymill.llm.tokens import PieceEncoder, encode_texts, end_to_end
+from staymill.llm.tokens import PieceEncoder, encode_texts
 
+MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The Rényi entropy of this order reacts to a few dominant tokens, and hardly to the length of a text.
@@ -28,24 +28,20 @@ ENTROPY_ORDER = 2.5
 _LONGEST_RUN = 4096
 
 
-def _entropy(ids: np.ndarray) -> float:
-    shares = np.unique(ids, return_counts=True)[1] / len(ids)
-    return np.log2(np.sum(shares**ENTROPY_ORDER)) / (1 - ENTROPY_ORDER) if len(shares) > 1 else 0.0
+def _joint_encoder(pieces: SentencePieceProcessor, byte_pairs: tiktoken.Encoding) -> PieceEncoder:
+    """Gives a word its SentencePiece ids and then, as a negative number, its count of byte-pair tokens."""
+    # The model puts a space before whatever it encodes. A line feed takes that space, and joins no word.
+    n_leading = len(pieces.encode("\n"))
 
-
-def _byte_pair_encoder(encoding: tiktoken.Encoding) -> PieceEncoder:
-    def encode(word: str) -> list[int]:
+    def count_pairs(word: str) -> int:
         if len(word) <= _LONGEST_RUN:
-            return encoding.encode_ordinary(word)
-        parts = (word[start : start + _LONGEST_RUN] for start in range(0, len(word), _LONGEST_RUN))
-        return [token for part in parts for token in encoding.encode_ordinary(part)]
-
-    return lambda words: end_to_end(map(encode, words))
+            return len(byte_pairs.encode_ordinary(word))
+        return sum(count_pairs(word[start : start + _LONGEST_RUN]) for start in range(0, len(word), _LONGEST_RUN))
 
+    def encode(word: str) -> list[int]:
+        return [*pieces.encode(f"\n{word}")[n_leading:], -count_pairs(word)]
 
-def _sentence_piece_encoder(model: SentencePieceProcessor) -> PieceEncoder:
-    # The model puts a space before whatever it encodes.
-    return lambda words: end_to_end(model.encode([word.removeprefix(" ") for word in words], num_threads=1))
+    return encode
 
 
 class FertilityMeter:
@@ -60,7 +56,7 @@ class FertilityMeter:
         byte_pairs = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         pieces = SentencePieceProcessor(model_file=piece_model_path)
         self._is_byte = np.array(pieces.is_byte(list(range(len(pieces)))))
-        self._vocabularies = spark.sparkContext.broadcast((pieces, byte_pairs))
+        self._vocabularies = spark.sparkContext.broadcast((pieces, byte_pairs, {}))
 
     def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text, and 0 for an empty one:
@@ -68,12 +64,14 @@ class FertilityMeter:
         `chars_per_token`, the mean over both vocabularies, so that a gap in one weighs less; and of the
         SentencePiece tokens, the `byte_fallback_share` and the `token_entropy` in bits.
         """
-        pieces, byte_pairs = self._vocabularies.value
-        _, pair_bounds = encode_texts(texts, _byte_pair_encoder(byte_pairs))
-        ids, bounds = encode_texts(texts, _sentence_piece_encoder(pieces))
-        n_pieces, n_pairs = np.maximum(np.diff(bounds), 1), np.maximum(np.diff(pair_bounds), 1)
-        return {
-            "chars_per_token": pc.utf8_length(texts).to_numpy() * (1 / n_pieces + 1 / n_pairs) / 2,
-            "byte_fallback_share": sums_between(self._is_byte[ids], bounds) / n_pieces,
-            "token_entropy": np.array([_entropy(of_text) for of_text in np.split(ids, bounds[1:])[:-1]]),
-        }
+        pieces, byte_pairs, memory = self._vocabularies.value
+        encoded, bounds = encode_texts(texts, _joint_encoder(pieces, byte_pairs), memory)
+        measures = np.zeros((len(MEASURES), len(texts)))
+        for row, n_chars in enumerate(pc.utf8_length(texts).to_numpy()):
+            values = encoded[bounds[row] : bounds[row + 1]]
+            ids, counts = np.unique(values[values >= 0], return_counts=True)
+            if n_tokens := counts.sum():
+                shares, n_pairs = counts / n_tokens, -values[values < 0].sum()
+                entropy = abs(np.log2(np.sum(shares**ENTROPY_ORDER))) / (ENTROPY_ORDER - 1)
+                measures[:, row] = (n_chars / n_tokens + n_chars / n_pairs) / 2, shares @ self._is_byte[ids], entropy
+        return dict(zip(MEASURES, measures))

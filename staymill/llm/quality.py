@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, records, text_function
 from staymill.llm.characters import NO_SCRIPT, main_scripts
-from staymill.llm.fertility import FertilityMeter
+from staymill.llm.fertility import MEASURES, FertilityMeter
 from staymill.llm.frames import document_key, stored
 from staymill.llm.text_counts import count_texts
 from staymill.llm.tokens import TOKEN_CHUNK_BYTES
 from staymill.operators.skew import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
 
 
 class Limits(NamedTuple):

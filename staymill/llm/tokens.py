@@ -1,15 +1,17 @@
-"""Token ids from public vocabularies, with each distinct word of a chunk encoded only once.
+"""Token ids from public vocabularies, with each distinct word encoded only once.
 
-Common tokenizers never let a token reach across the lone space between two words. Cutting the texts
-there, encoding the distinct pieces and joining their ids again gives the same ids for a fraction of
-the work, and the tokenizer never has to hold a very long text.
+Common tokenizers never let a token reach across the lone space between two words, or from a letter to
+the punctuation after it. Cutting the texts there, encoding the pieces that a worker has not met yet
+and joining their ids again gives the same ids for a fraction of the work.
 """
 
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterable
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Callable
+from itertools import islice, pairwise
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,23 @@ from staymill.llm.batches import bounds_of, cut_bytes, raw_bytes
 from staymill.llm.words import SPACE
 
 END_ID = 2
-# The larger a chunk, the smaller the share of its words that are distinct.
-TOKEN_CHUNK_BYTES = 12 << 20
-
-_PIECES_PER_CALL = 1000
+TOKEN_CHUNK_BYTES = 6 << 20
+# A worker remembers the ids of so many pieces, in about 150 MB.
+REMEMBERED_PIECES = 1_000_000
+
+_PIECES_PER_CALL = 200
+_LONGEST_REMEMBERED_PIECE = 32
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 # The bytes that can begin a white-space or control character in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-# A token with a space after its start; vocabularies write a space as itself, as Ġ or as ▁.
-_SPANS_WORDS = re.compile("[^ Ġ▁Ċĉč][ Ġ▁]+[A-Za-z]")
-_PROBE = " It's a naïve test,  with 12 345 \n\n gaps\tand ΟΔΟΣ 's e ́ 語 語 ! "
+# A token that crosses a cut. Vocabularies write a space as itself, as Ġ or as ▁, and a line feed also as Ċ.
+_SPANS_WORDS = re.compile("[^ Ġ▁Ċĉč][ Ġ▁]+[A-Za-z]|[A-Za-z][.,;:!?\nĊ]|[\nĊ][A-Za-z]")
+_PROBE = " It's a naïve test,  with 12 345 \n\n gaps\tand ΟΔΟΣ 's e \u0301 語 語 ! Yes.\nNo\nend?! "
+_SMALL_LETTERS = ascii_lowercase + "àáâãäåæçèéêëìíîïñòóôõöøùúûüß"
+_PLAIN_WORD = re.compile(f" ?[{_SMALL_LETTERS.upper()}]?[{_SMALL_LETTERS}]+")
 
-# Takes pieces of text; returns all their ids end to end, and how many each piece has.
-PieceEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+PieceEncoder = Callable[[str], list[int]]
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -42,48 +49,79 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
-def end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """What a `PieceEncoder` returns, from a list of ids per piece."""
-    id_lists = list(id_lists)
-    return np.fromiter(chain.from_iterable(id_lists), np.int32), np.fromiter(map(len, id_lists), np.int64)
-
-
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == SPACE) & (data[:-2] > SPACE) & ~_MAY_BE_BLANK[data[2:]]
+    is_letter = _IS_LETTER[data]
+    is_cut[1:-1] |= is_letter[:-1] & _ENDS_WORD[data[1:]]
+    is_cut[2:-1] |= (data[:-2] > SPACE) & (data[:-2] < 0x7F) & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
-def encode_texts(texts: pa.Array, encode: PieceEncoder, by_words: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def _ids_of_pieces(pieces: list[str], encode: PieceEncoder, memory: dict[str, bytes]) -> pa.Array:
+    """A list of ids for each piece. `memory` has those of earlier pieces, and forgets its older half when full."""
+    found = list(map(memory.get, pieces))
+    for place in [place for place, ids in enumerate(found) if ids is None]:
+        piece = pieces[place]
+        found[place] = ids = array("i", encode(piece)).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            memory[piece] = ids
+    if len(memory) > REMEMBERED_PIECES:
+        for piece in list(islice(memory, len(memory) // 2)):
+            del memory[piece]
+    ids = np.frombuffer(b"".join(found), np.int32)
+    return pa.LargeListArray.from_arrays(bounds_of(np.fromiter(map(len, found), np.int64)) // ids.itemsize, ids)
+
+
+def encode_texts(
+    texts: pa.Array, encode: PieceEncoder, memory: dict[str, bytes], by_words: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and where those of each text start, the end included."""
     data, text_bounds = raw_bytes(texts)
     if not len(data):
         return np.empty(0, np.int32), text_bounds
     cuts = _word_cuts(data, text_bounds) if by_words else np.unique(text_bounds)
     pieces = cut_bytes(data, cuts).dictionary_encode()
-    distinct = pieces.dictionary.view(pa.large_string())
-    calls = range(0, len(distinct), _PIECES_PER_CALL)
-    ids, sizes = zip(*(encode(distinct[start : start + _PIECES_PER_CALL].to_pylist()) for start in calls))
-    ids_of_piece = pa.LargeListArray.from_arrays(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
-    in_order = ids_of_piece.take(pieces.indices)
+    distinct = pieces.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    in_order = _ids_of_pieces(distinct, encode, memory).take(pieces.indices)
     return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
 
-def _piece_encoder(tokenizer: Tokenizer) -> PieceEncoder:
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What normalising and splitting make of a plain word, if they just respell it character by character.
+
+    Those two steps take most of a tokenizer's time, and such a word can go straight to its model.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or not all(token.special for token in added):
+        return None
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    initials = f" {_SMALL_LETTERS}{_SMALL_LETTERS.upper()}"
+    spelling = {ord(initial): "".join(prepared(f"{initial}a"))[:-1] for initial in initials}
+    words = (f"{space}{initial}{_SMALL_LETTERS}" for space in ("", " ") for initial in initials[1:])
+    return spelling if all(prepared(word) == [word.translate(spelling)] for word in words) else None
+
+
+def _piece_encoder(tokenizer: Tokenizer, spelling: dict[int, str] | None) -> PieceEncoder:
     # A text that spells out a control token must not be able to inject it.
     tokenizer.encode_special_tokens = True
+    tokenize = tokenizer.model.tokenize
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        piece_of_id = np.array(encoding.word_ids, np.int64)
-        return np.array(encoding.ids, np.int32), np.bincount(piece_of_id, minlength=len(pieces))
+    def encode(piece: str) -> list[int]:
+        if spelling and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in tokenize(piece.translate(spelling))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
 
     return encode
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    by_words, _ = encode_texts(pa.array([_PROBE]), _piece_encoder(tokenizer))
+    by_words, _ = encode_texts(pa.array([_PROBE]), _piece_encoder(tokenizer, None), {})
     same_ids = by_words.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
     return same_ids and not any(map(_SPANS_WORDS.search, tokenizer.get_vocab()))
 
@@ -101,12 +139,14 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self.by_words = _keeps_words_apart(tokenizer)
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self.by_words, self.spelling = _keeps_words_apart(tokenizer), _plain_spelling(tokenizer)
+        # A worker keeps a broadcast value from task to task, and with it what it has remembered.
+        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As `encode_texts`, with the end id after every text."""
-        ids, bounds = encode_texts(texts, _piece_encoder(self._tokenizer.value), self.by_words)
+        tokenizer, memory = self._shared.value
+        ids, bounds = encode_texts(texts, _piece_encoder(tokenizer, self.spelling), memory, self.by_words)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
