@@ -45,8 +45,8 @@ def _is_among(key: str, values: Sequence) -> Column:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has each key once, by a left, inner, semi or anti join.
 
-    A small table is broadcast, and few rows first narrow the table to their keys. If both sides are
-    large, the rows of hot keys stay where they are and meet their few entries by broadcast, while
+    A small table is broadcast, and small rows first narrow the table to their distinct keys. With
+    a large table, the rows of hot keys stay where they are and meet their few entries by broadcast, while
     all others are shuffled. Pass stored or materialised frames: their size is known and they are
     cheap to read again.
     """
@@ -54,7 +54,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         return rows.join(F.broadcast(table), key, how)
     table = table.where(F.isnotnull(key))
     if fits_broadcast(rows):
-        return rows.join(table.join(F.broadcast(rows.select(key)), key, "left_semi"), key, how)
+        # Small files can hold any number of rows that repeat a few keys, so those may be hot all the same.
+        table = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
     hot = hot_keys(rows, F.col(key))
     if not hot:
