@@ -6,6 +6,8 @@ The options of a job are its keyword parameters, and its help is its docstring.
 import argparse
 import inspect
 import logging
+import os
+import tempfile
 from collections.abc import Sequence
 from dataclasses import fields
 from typing import Any, get_args, get_origin
@@ -17,14 +19,14 @@ from staymill.catalog import COMMANDS, Job
 from staymill.rules import CleaningRules
 from staymill.session import build_session
 from staymill.sources.csv_files import write_csv
-from staymill.sources.scratch import temporary_results
+from staymill.sources.scratch import LOCAL_SCRATCH_VARIABLE, temporary_results
 
 SHOWN_ROWS = 20
 
 # The options that many jobs share. A job's docstring explains the others.
 OPTION_HELP = {
     "warehouse_dir": "the warehouse to write; without it the job is a trial run that keeps nothing",
-    "output_dir": "the folder for CSV reports; without it they are not kept",
+    "output_dir": "the folder for CSV reports or an export; without it they are not kept",
     "night_limit": "a minimum stay below this many nights is short-term",
     "from_load": "skip the loads with a lower number",
     "files_per_batch": "take at most this many files at a time",
@@ -119,6 +121,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(staymill.__name__).setLevel(logging.INFO)
 
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, tempfile.mkdtemp(prefix="staymill-"))
     spark = build_session(arguments.master)
     # Intermediate results can hold host ids, so none outlives the command.
     with temporary_results(spark):

@@ -1,10 +1,9 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder."""
+"""Intermediate results. They can hold host ids, so they lie under `restricted` in the shared checkpoint folder."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from staymill.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "STAYMILL_LOCAL_SCRATCH"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
-_choosing_folder = Lock()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only on a single machine can a temporary one stand in for it."""
+    """The folder that the session names. Only on a single machine can another stand in for it."""
     context = spark.sparkContext
-    with _choosing_folder:
-        if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-            return named
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="staymill-"))
-        return context.getCheckpointDir()
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> str:
-    return f"{_checkpoint_folder(spark).rstrip('/')}/staymill-{spark.sparkContext.applicationId}"
+    return f"{_checkpoint_folder(spark).rstrip('/')}/restricted/staymill-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -52,12 +49,24 @@ def materialise(rows: DataFrame, row_group_bytes: int | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _results_under(folder: str) -> Iterator[None]:
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Discard, at the end of the block, all scratch folders that were made within it."""
-    with storage.temporary_folder(spark, _application_folder(spark)) as folder:
-        token = _temporary_folder.set(folder)
-        try:
-            yield
-        finally:
-            _temporary_folder.reset(token)
+    with storage.temporary_folder(spark, _application_folder(spark)) as folder, _results_under(folder):
+        yield
+
+
+@contextmanager
+def lasting_results_under(folder: str) -> Iterator[None]:
+    """Make the block's scratch folders under `folder`, unless an enclosing block is going to discard them."""
+    with _results_under(_temporary_folder.get() or folder):
+        yield
