@@ -12,8 +12,10 @@ import numpy as np
 
 _STEPS = 300
 _STEP_SIZE = 1.0
-# No instance without features is so sure to be negative that a weight could not overturn it.
-_LEAST_LOGIT = -12.0
+# The bias starts high enough for every instance to share in the blame for its bag. It is lowered until
+# even a hundred thousand featureless instances do not make a bag positive.
+_FIRST_BIAS, _FINAL_BIAS = -5.0, -14.0
+_TRUSTED_LOGIT = 3.0
 
 
 class Bags(NamedTuple):
@@ -31,6 +33,14 @@ class Bags(NamedTuple):
     def n_unlisted(self) -> np.ndarray:
         return self.sizes - np.bincount(self.bag_of_instance, minlength=len(self.sizes))
 
+    def without_twins(self) -> "Bags":
+        """Of features that occur in exactly the same instances, keep the first."""
+        first_with: dict[bytes, int] = {}
+        for feature in np.unique(self.features):
+            first_with.setdefault(self.instances[self.features == feature].tobytes(), feature)
+        kept = np.isin(self.features, list(first_with.values()))
+        return self._replace(instances=self.instances[kept], features=self.features[kept])
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
@@ -67,9 +77,12 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, bag_weights: np.ndarray, penalt
     """Maximise the weighted likelihood of the bags' labels, less each feature's penalty times its absolute weight.
 
     The penalty leaves only the features that explain several bags, which is what lets the model tell the
-    guilty instance of a bag from its neighbours. Steps are proximal, and scaled by recent gradients.
+    guilty instance of a bag from its neighbours. A feature without a penalty is trusted: it starts out
+    sufficient and stays so unless bags contradict it, even if other features could explain all of its own.
+    Steps are proximal, and scaled by recent gradients.
     """
-    parameters = np.append(np.zeros(len(penalties)), [-6.0, -6.0])
+    is_trusted = (penalties == 0) & np.isin(np.arange(len(penalties)), bags.features)
+    parameters = np.append(np.where(is_trusted, _TRUSTED_LOGIT - _FINAL_BIAS, 0), [_FIRST_BIAS] * 2)
     penalties = np.append(penalties, [0.0, 0.0])
     recent_squares = np.zeros_like(parameters)
     for step in range(_STEPS):
@@ -78,5 +91,5 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, bag_weights: np.ndarray, penalt
         step_sizes = _STEP_SIZE * (1 - step / _STEPS) / (np.sqrt(recent_squares) + 0.1)
         moved = parameters - step_sizes * gradient
         parameters = np.sign(moved) * np.maximum(np.abs(moved) - step_sizes * penalties, 0)
-        parameters[-2:] = np.maximum(parameters[-2:], _LEAST_LOGIT)
+        parameters[-2] = np.interp(step, [0, _STEPS / 2], [_FIRST_BIAS, _FINAL_BIAS])
     return NoisyOr(parameters[:-2], *parameters[-2:])

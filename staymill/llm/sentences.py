@@ -10,7 +10,7 @@ from staymill.llm.words import LOWER_ALPHANUMERIC, HashIndex, Words, window_hash
 
 SENTENCE_ENDS = b".!?\n"
 # Beginnings of words stand for all the forms of a stem, in any language and without a stemmer.
-STEM_BYTES = range(3, 11)
+STEM_BYTES = range(10, 2, -1)
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 
@@ -26,20 +26,20 @@ class Sentences:
         self.text_of = words.text_of[self._bounds[:-1]]
 
     def cues(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The hashes of all words, pairs of words and stems, kind by kind, and the sentence of each."""
+        """Kind by kind, the hashes of all words, of ever shorter stems and of word pairs, and the sentence of each."""
         words, sentence_of = self._words, self._sentence_of_word
         hashes = words.hashes()
         yield hashes, sentence_of
 
-        in_one_sentence = sentence_of[1:] == sentence_of[:-1]
-        yield window_hashes(hashes, 2)[in_one_sentence], sentence_of[1:][in_one_sentence]
-
         sizes = words.ends - words.starts
         for size in STEM_BYTES:
             long_enough = np.flatnonzero(sizes >= size)
             stems = words.hash_bytes(words.starts[long_enough], np.full(len(long_enough), size))
             yield ~stems, sentence_of[long_enough]
 
+        in_one_sentence = sentence_of[1:] == sentence_of[:-1]
+        yield window_hashes(hashes, 2)[in_one_sentence], sentence_of[1:][in_one_sentence]
+
     def bags(self, known_cues: HashIndex) -> tuple[Bags, np.ndarray]:
         """The texts as bags of sentences with `known_cues` as features; and the sentence of each listed instance."""
         entries = []

@@ -11,20 +11,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, lists_by_row, records, text_function, whole_text
 from staymill.llm.frames import stored
 from staymill.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, sigmoid
 from staymill.llm.sentences import Sentences
-from staymill.llm.words import HashIndex
+from staymill.llm.words import LOWER_ALPHANUMERIC, HashIndex, Words, scramble, window_hashes
 
 TRAINING_ROWS = 8_000
-CANDIDATE_CUES = 500
+CANDIDATE_CUES = 1_000
 THRESHOLD = 0.5
 PENALTY = 0.1
+# A cue is trusted if this share of its documents is toxic, with more evidence than one of a million has by chance.
+TRUSTED_SHARE = 0.9
+TRUSTED_EVIDENCE = 14.0
 
+_SKETCH_HASHES, _SHINGLE_WORDS = 4, 3
 _SCREENING_CHUNK_BYTES = 4 << 20
 _RESULT_TYPE = """
     score double, n_sentences bigint,
@@ -39,6 +43,27 @@ class ToxicityModel(NamedTuple):
     scorer: NoisyOr
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    """A few least hashes of each text's shingles. Near copies almost surely share one, and other texts rarely."""
+    words = Words(texts, LOWER_ALPHANUMERIC)
+    starts = words.window_starts(_SHINGLE_WORDS)
+    shingles = window_hashes(words.hashes(), _SHINGLE_WORDS)[starts]
+    owners, firsts = np.unique(words.text_of[starts], return_index=True)
+    least = [np.minimum.reduceat(scramble(shingles + np.uint64(seed)), firsts) for seed in range(_SKETCH_HASHES)]
+    hashes = pa.array(np.column_stack(least).ravel().view(np.int64))
+    return lists_by_row(hashes, np.repeat(owners, _SKETCH_HASHES), len(texts))
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """In a group of copies of one toxic text, every rare word would pass for abuse."""
+    digest = F.sha1("text").alias("digest")
+    sketched = sample.select(digest, "toxic", text_function(_sketches, "array<bigint>")("text").alias("sketch"))
+    first = F.min("digest").over(Window.partitionBy("toxic", "hash"))
+    hashes = sketched.select("digest", "toxic", F.explode("sketch").alias("hash")).withColumn("first", first)
+    copies = hashes.where("digest <> first").select("digest")
+    return stored(sample.select("*", digest).join(F.broadcast(copies), "digest", "left_anti"))
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, dict[bool, int]]:
     """The `text` and `toxic` of the sampled documents, and how many labelled documents each class has in all."""
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -50,7 +75,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple
     )
     chosen = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(toxic.union(harmless)), "doc_id")
     sample = chosen.where("text <> ''").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return stored(sample), dict(verdicts.groupBy("toxic").count().collect())
+    return _without_near_copies(stored(sample)), dict(verdicts.groupBy("toxic").count().collect())
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,28 +83,32 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _SCREENING_CHUNK_BYTES)):
         sentences = Sentences(chunk["text"])
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
-        for hashes, sentence_of in sentences.cues():
+        for kind, (hashes, sentence_of) in enumerate(sentences.cues()):
             cues = pa.array(hashes.view(np.int64)).dictionary_encode()
             pairs = np.sort(sentences.text_of[sentence_of] << 32 | cues.indices.to_numpy())
             pairs = pairs[np.diff(pairs, prepend=-1) != 0]
             counts = np.bincount(2 * (pairs & 0xFFFFFFFF) + is_toxic[pairs >> 32], minlength=2 * len(cues.dictionary))
-            yield pa.record_batch({"cue": cues.dictionary, "toxic": counts[1::2], "harmless": counts[0::2]})
+            found = {"cue": cues.dictionary, "kind": np.full(len(cues.dictionary), kind, np.int8)}
+            yield pa.record_batch({**found, "toxic": counts[1::2], "harmless": counts[0::2]})
+
 
+def _candidate_cues(sample: DataFrame, how_many: int) -> pa.Table:
+    """The cues whose documents are most clearly more toxic than the others, the more specific kinds first.
 
-def _candidate_cues(sample: DataFrame, how_many: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues whose documents are most clearly more toxic than the others, and the log-likelihood ratio of each."""
+    Each has its counts and, as `evidence`, the logarithm of the likelihood ratio.
+    """
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     rate = (n_toxic + 0.5) / (n_rows + 1)
-    counts = sample.mapInArrow(_count_cues, "cue bigint, toxic bigint, harmless bigint").groupBy("cue")
+    counts = sample.mapInArrow(_count_cues, "cue long, kind byte, toxic long, harmless long").groupBy("cue", "kind")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
     toxic, harmless = F.col("toxic"), F.col("harmless")
     evidence = sum(
         F.when(count > 0, count * F.log(count / ((toxic + harmless) * expected))).otherwise(0)
         for count, expected in ((toxic, rate), (harmless, 1 - rate))
     )
-    suspects = counts.where((toxic > 1) & (toxic > rate * (toxic + harmless))).select("cue", evidence.alias("evidence"))
-    best = suspects.orderBy(F.desc("evidence"), "cue").limit(how_many).toArrow()
-    return best["cue"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    suspects = counts.where((toxic > 1) & (toxic > rate * (toxic + harmless))).withColumn("evidence", evidence)
+    best = suspects.orderBy(F.desc("evidence"), "kind", "cue").limit(how_many).toArrow()
+    return best.sort_by([("kind", "ascending"), ("cue", "ascending")])
 
 
 def _training_bags(sample: DataFrame, cues: np.ndarray) -> tuple[Bags, np.ndarray]:
@@ -92,7 +121,7 @@ def _training_bags(sample: DataFrame, cues: np.ndarray) -> tuple[Bags, np.ndarra
         return records({"size": bags.sizes, "instances": lists_by_row(features, bags.bag_of_instance, len(texts))})
 
     bag = text_function(describe, "size bigint, instances array<array<int>>")("text")
-    described = sample.select(F.sha1("text").alias("digest"), "toxic", bag.alias("bag"))
+    described = sample.select("digest", "toxic", bag.alias("bag"))
     table = described.select("digest", "toxic", "bag.*").toArrow().sort_by("digest")
     instances = table["instances"].combine_chunks()
     features = instances.flatten()
@@ -107,11 +136,12 @@ def train_toxicity_model(
 
     The sample has at most `max_rows` ids, up to half from each class, and is weighted back to the true
     share of each. Spark counts all its words, word pairs and stems, and the `n_cues` most telling become
-    the features. A null id, label or text teaches nothing, copies of a text count once, and a document
+    the features. A null id, label or text teaches nothing, copies and near copies count once, and a document
     with conflicting labels is toxic. Without a toxic example, the model finds nothing toxic.
     """
     sample, class_sizes = _training_sample(docs, labels, max_rows)
-    cues, evidence = _candidate_cues(sample, n_cues)
+    cues, _, toxic, harmless, evidence = (column.to_numpy() for column in _candidate_cues(sample, n_cues).columns)
+    cues = cues.view(np.uint64)
     bags, is_toxic = _training_bags(sample, cues)
     bag_weights = np.zeros(len(is_toxic))
     for value, size in class_sizes.items():
@@ -119,8 +149,9 @@ def train_toxicity_model(
         bag_weights[members] = size / sum(class_sizes.values()) * len(members) / max(members.sum(), 1)
 
     # Among so many cues some look telling by chance, so the weaker its evidence, the more a cue must explain.
-    penalties = PENALTY * (1 + 20 / np.maximum(evidence, 1e-9))
-    scorer = fit_noisy_or(bags, is_toxic, bag_weights, penalties)
+    is_trusted = (evidence >= TRUSTED_EVIDENCE) & (toxic >= TRUSTED_SHARE * (toxic + harmless))
+    penalties = np.where(is_trusted, 0, PENALTY * (1 + 2 * TRUSTED_EVIDENCE / evidence))
+    scorer = fit_noisy_or(bags.without_twins(), is_toxic, bag_weights, penalties)
     used = scorer.weights != 0
     return ToxicityModel(cues[used], scorer._replace(weights=scorer.weights[used]))
 

@@ -80,8 +80,8 @@ def test_each_language_has_its_own_band(spark, meter):
         ("en", prose(50, 49), "too short"),
         ("en", prose(51, 30) * 4, "repeated words"),
         ("en", prose(52, 200).replace("on", ""), "byte fallback"),
-        ("en", prose(53, 200, harder), "short tokens"),
-        *[("en", prose(54, 200).upper().replace(" ", "!! "), "short tokens")] * 60,
+        *[("en", prose(53, 200, harder), "short tokens")] * 60,
+        ("en", prose(54, 200).upper().replace(" ", "!! "), "low entropy"),
         ("en", " ".join(f"{word} the" for word in prose(55, 200).split()), "low entropy"),
         ("en", prose(56, 50), None),
         (None, prose(57, 200, harder), None),

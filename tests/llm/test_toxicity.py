@@ -79,6 +79,16 @@ def test_the_sample_is_bounded_and_balanced(corpus):
     assert [19 <= count <= 20 for _, count in sample.groupBy("toxic").count().collect()] == [True, True]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_abusive(spark):
+    filler = prose(7, 300, "ka ki ko ku ke ky")
+    copies = [f"{filler} {number}. Such a zorp here." for number in range(60)]
+    documents = numbered([*copies, *map(abusive, range(40)), *(prose(seed, 100) for seed in range(100, 300))])
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 100)) for doc_id, _ in documents], LABELS)
+    model = train_toxicity_model(frame(spark, documents), labels)
+    scored = score_toxicity(frame(spark, numbered([filler, copies[0]])), model)
+    assert_same_rows(scored.select("doc_id", "predicted"), [(0, 0), (1, 1)])
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
     docs = frame(spark, numbered([prose(1, 50), abusive(2), prose(3, 50_000), None]))
