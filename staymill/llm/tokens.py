@@ -23,11 +23,10 @@ from staymill.llm.batches import bounds_of, cut_bytes, raw_bytes
 from staymill.llm.words import SPACE
 
 END_ID = 2
-TOKEN_CHUNK_BYTES = 6 << 20
-# A worker remembers the ids of so many pieces, in about 150 MB.
-REMEMBERED_PIECES = 1_000_000
+TOKEN_CHUNK_BYTES = 3 << 20
+# A worker remembers the ids of so many pieces, in about 100 MB.
+REMEMBERED_PIECES = 500_000
 
-_PIECES_PER_CALL = 200
 _LONGEST_REMEMBERED_PIECE = 32
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
