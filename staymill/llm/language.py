@@ -163,5 +163,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     each get their row, and no rows give none. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    predict = text_function(lambda texts: LanguageModel(**shared.value).predict(texts), "lang_pred string, score double")
+    result_type = "lang_pred string, score double"
+    predict = text_function(lambda texts: LanguageModel(**shared.value).predict(texts), result_type)
     return docs.select("doc_id", predict("text").alias("prediction")).select("doc_id", "prediction.*")

@@ -45,6 +45,7 @@ def _version(number: str) -> str:
 
 LICENSE = "licen[sc]e"
 GPL = f"(?:gnu )?(?<!lesser )(?<!library )(?<!affero )general public {LICENSE}"
+ANY_GPL = f"(?:{GPL}|(?:gnu )?gpl)"
 LGPL = f"(?:gnu )?(?:lesser|library) general public {LICENSE}"
 AGPL = f"(?:gnu )?affero general public {LICENSE}"
 GFDL = f"(?:gnu )?free documentation {LICENSE}"
@@ -144,7 +145,7 @@ _WORDINGS = _rules(
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
-    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
+    ("artistic-1.0-perl", "perl", "same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
     ("ruby", "ruby", "under the same (?:terms|license) as ruby(?: itself)?"),
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
@@ -214,8 +215,8 @@ _VERSIONS = _rules(
     ("gpl-3.0", "general", f"version 3 of the {GPL}"),
     ("gpl-2.0", "gpl gplv2 gpl2", f"(?:gnu )?(?:gplv?2|gpl {_version('2')})(?: 0)?"),
     ("gpl-3.0", "gpl gplv3 gpl3", f"(?:gnu )?(?:gplv?3|gpl {_version('3')})(?: 0)?"),
-    ("gpl-2.0-or-later", "general gpl gplv2", f"(?:(?:gnu )?gplv2|(?:{GPL}|(?:gnu )?gpl) {_version('2(?: 0)?')}){OR_LATER}"),
-    ("gpl-3.0-or-later", "general gpl gplv3", f"(?:(?:gnu )?gplv3|(?:{GPL}|(?:gnu )?gpl) {_version('3(?: 0)?')}){OR_LATER}"),
+    ("gpl-2.0-or-later", "general gpl gplv2", f"(?:(?:gnu )?gplv2|{ANY_GPL} {_version('2(?: 0)?')}){OR_LATER}"),
+    ("gpl-3.0-or-later", "general gpl gplv3", f"(?:(?:gnu )?gplv3|{ANY_GPL} {_version('3(?: 0)?')}){OR_LATER}"),
     ("lgpl-2.0", "general lgpl", f"(?:{LGPL}|lgpl) {_version('2(?: 0)?')}"),
     ("lgpl-2.1", "general lgpl lgplv2", f"(?:lgplv2 1|(?:{LGPL}|lgpl) {_version('2 1')})"),
     ("lgpl-3.0", "general lgpl lgplv3", f"(?:lgplv3|(?:{LGPL}|lgpl) {_version('3(?: 0)?')})"),

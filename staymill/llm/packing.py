@@ -25,7 +25,7 @@ SEQUENCE_LENGTH = 4096
 DIMENSIONS = 6
 FEATURE_BITS = 16
 KEY_BITS = 63
-TOKENS_PER_TASK = 1 << 26
+TOKENS_PER_TASK = 1 << 28
 
 _DOCUMENTS_PROJECTED_AT_ONCE = 256
 

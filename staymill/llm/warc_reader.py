@@ -88,9 +88,10 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         F.max("total_length").alias("total_length"),
     )
     block, n_segments = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"), F.size("parts")
+    is_gapless = F.col("parts.segment_number").eqNullSafe(F.sequence(F.lit(1), n_segments))
     problem = (
         F.when(F.exists("parts.block", lambda part: part.isNull()), "damaged record")
-        .when(~F.col("parts.segment_number").eqNullSafe(F.sequence(F.lit(1), n_segments)), "segments missing or in conflict")
+        .when(~is_gapless, "segments missing or in conflict")
         .when(F.isnull("total_length"), "last segment missing")
         .when(F.length("block") != F.col("total_length"), "wrong total length")
     )

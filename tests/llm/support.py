@@ -45,7 +45,7 @@ def odd_documents() -> list[Document]:
         (2, ""),
         (3, " \t\r\n\v\f "),
         (4, "One"),
-        (5, "Ünïcode ΟΔΟΣ 語 語 x y \x00 \x1c 😀  two  spaces <|endoftext|> it's\n\n end "),
+        (5, "Ünïcode ΟΔΟΣ 語 語\u00a0x\u2003y \x00 \x1c 😀  two  spaces <|endoftext|> it's\n\n end "),
         (6, repeated),
         (6, repeated),
         (7, prose(2, 90)),

@@ -41,7 +41,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert packed == dict(zip(expected, plain_ids(PACKING_VOCABULARY, expected.values())))
 
 
-@pytest.mark.parametrize("name, n_rows", [("quality_rules", 7), ("simhash_dedup", 10), ("substring_dedup", 12), ("decontamination", 14)])
+@pytest.mark.parametrize(
+    "name, n_rows", [("quality_rules", 7), ("simhash_dedup", 10), ("substring_dedup", 12), ("decontamination", 14)]
+)
 def test_a_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, name, n_rows):
     docs = with_clashes(as_documents(spark, odd_documents()[:-1]))
     result = dict(STAGES)[name](spark, docs, folder)

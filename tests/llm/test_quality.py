@@ -1,7 +1,6 @@
 import base64
 import math
 from collections import Counter
-from random import Random
 
 import pyarrow as pa
 import pytest
@@ -28,6 +27,8 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_same_rows
 
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a ", "é# ", "\n", "\r", "\x1c", "a\n"]), max_size=30).map("".join)
+
 
 @pytest.fixture(scope="module")
 def meter(spark):
@@ -44,7 +45,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é# ", "\n", "\r", "\x1c", "a\n"]), max_size=30).map("".join), min_size=1))
+@given(st.lists(REPETITIVE_TEXTS, min_size=1))
 def test_counts_agree_with_brute_force(texts):
     assert list(zip(*count_texts(pa.array(texts)).values())) == list(map(plain_counts, texts))
 
@@ -79,7 +80,7 @@ def test_each_language_has_its_own_band(spark, meter):
     unusual = [
         ("en", prose(50, 49), "too short"),
         ("en", prose(51, 30) * 4, "repeated words"),
-        ("en", prose(52, 200).replace("on", ""), "byte fallback"),
+        ("en", prose(52, 200).replace("on", "\ue000"), "byte fallback"),
         *[("en", prose(53, 200, harder), "short tokens")] * 60,
         ("en", prose(54, 200).upper().replace(" ", "!! "), "low entropy"),
         ("en", " ".join(f"{word} the" for word in prose(55, 200).split()), "low entropy"),

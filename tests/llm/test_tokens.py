@@ -17,7 +17,7 @@ from staymill.llm.tokens import DocumentEncoder, vocabulary_path
 from tests.llm.support import frame, numbered, odd_documents, plain_ids, prose, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, plan_of
 
-TRICKY_PARTS = [*"   \n\t\r\x00\x1c\x85    　́aZ1.,!ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
+TRICKY_PARTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301aZ1.,!ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
 
 
 @pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, STORE_VOCABULARY])
@@ -49,8 +49,9 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     documents = odd_documents()
     write_token_store(with_clashes(frame(spark, documents)), str(tmp_path), vocabulary_path(STORE_VOCABULARY))
     rows = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
-    expected = plain_ids(STORE_VOCABULARY, [text for _, text in documents])
-    assert_same_rows(((row.doc_id, *row.ids) for row in rows), ((doc[0], *ids) for doc, ids in zip(documents, expected)))
+    encoded = plain_ids(STORE_VOCABULARY, [text for _, text in documents])
+    expected = [(doc_id, *ids) for (doc_id, _), ids in zip(documents, encoded)]
+    assert_same_rows(((row.doc_id, *row.ids) for row in rows), expected)
     assert [row.start + row.n_tokens for row in rows] == list(accumulate(len(row.ids) for row in rows))
     assert [row.doc_id for row in rows] == [None] * 3 + sorted(doc[0] for doc in documents if doc[0])
 
@@ -88,7 +89,8 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, configure, encoding,
 
 def test_an_empty_store(spark, tmp_path):
     write_token_store(frame(spark, []), str(tmp_path), vocabulary_path(STORE_VOCABULARY))
-    assert read_token_store(spark, str(tmp_path)).collect() == read_token_range(spark, str(tmp_path), 0, 9).collect() == []
+    assert read_token_store(spark, str(tmp_path)).collect() == []
+    assert read_token_range(spark, str(tmp_path), 0, 9).collect() == []
 
 
 def test_query_agrees_with_the_tokenizer(spark, small_dir):

@@ -10,7 +10,7 @@ from staymill.llm.batches import chunks, text_function, whole_groups
 from staymill.llm.words import AS_WRITTEN, LOWER_ALPHANUMERIC, HashIndex, Words
 from tests.llm.support import plain_words, spaced_words
 
-TEXTS = st.lists(st.text("aAz0_-. \t\n\x00\x1cé 語", max_size=60) | st.text("ab", min_size=28), max_size=6)
+TEXTS = st.lists(st.text("aAz0_-. \t\n\x00\x1cé\u00a0語", max_size=60) | st.text("ab", min_size=28), max_size=6)
 
 
 @settings(deadline=None)
@@ -55,4 +55,4 @@ def test_operators_never_see_null_or_broken_text(spark):
     # The first value is deliberately not UTF-8.
     docs = spark.createDataFrame([(b"a\xffb",), (None,)], "text binary").select(F.col("text").cast("string"))
     seen = docs.select(text_function(lambda texts: texts, "string")("text"))
-    assert [text for (text,) in seen.collect()] == ["a�b", ""]
+    assert [text for (text,) in seen.collect()] == ["a\ufffdb", ""]
