@@ -30,7 +30,7 @@ ACTIVITY_SKETCHES = Table(
     # A small sketch shows whether a given host is in it.
     restricted=True,
 )
-SKETCHED_LOADS = Table("sketched_loads", {"load_no": "int"}, key="load_no")
+SKETCHED_LOADS = Table("sketched_loads", {"load_no": "int", "rows_read": "bigint"}, key="load_no")
 
 
 def _distinct_sketch(column: Column | str) -> Column:
@@ -61,7 +61,7 @@ def update_sketches(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT
 
     Summaries merge, so the rows of earlier loads are not read again and need not be kept.
     """
-    waiting, first_load = backlog(raw, draft.read(SKETCHED_LOADS), "load_no")
+    waiting, first_load = backlog(raw, draft.read(SKETCHED_LOADS), "load_no", "rows_read")
     if first_load is None:
         return
     cell = ("snapshot_date", "neighbourhood_name")
@@ -84,7 +84,7 @@ def update_sketches(draft: Draft, raw: DataFrame, rules: CleaningRules = DEFAULT
     run_together(
         draft.spark,
         lambda: draft.replace(ACTIVITY_SKETCHES, sketches),
-        lambda: draft.append(SKETCHED_LOADS, waiting.select("load_no").distinct()),
+        lambda: draft.append(SKETCHED_LOADS, waiting.groupBy("load_no").agg(F.count("*").alias("rows_read"))),
     )
 
 

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from staymill.operators.components import connected_components
 from staymill.operators.skew import lookup
+from staymill.schema import Table
 from staymill.sources.scratch import materialise
 
+HOST_NETWORKS = Table(
+    "host_networks",
+    dict.fromkeys(("host_id", "network_id", "network_hosts", "network_listings"), "bigint"),
+    key="host_id",
+    restricted=True,
+)
+
 
 def transfer_networks(sightings: DataFrame) -> DataFrame:
     """One row per host that has shared a listing with another, with its network of such hosts.

@@ -3,7 +3,7 @@
 from functools import partial
 
 from staymill.concurrency import run_together
-from staymill.schema import Table
+from staymill.schema import RAW_LISTINGS, Table
 from staymill.sources.warehouse import Draft
 
 
@@ -14,7 +14,11 @@ def _rewrite(draft: Draft, table: Table) -> None:
 
 
 def compact(draft: Draft, least_folders: int) -> list[Table]:
-    """Rewrite as one folder each table that has `least_folders` or more, and return those tables."""
-    scattered = [table for table in draft.definitions().values() if len(draft.paths(table)) >= least_folders]
+    """Rewrite each table that has a part in `least_folders` folders or more, and return those tables.
+
+    Landed rows stay where they are, as a stream would take their new files for new rows.
+    """
+    tables = (table for table in draft.definitions().values() if table.name != RAW_LISTINGS.name)
+    scattered = [table for table in tables if draft.most_folders(table) >= least_folders]
     run_together(draft.spark, *(partial(_rewrite, draft, table) for table in scattered))
     return scattered

@@ -10,14 +10,14 @@ from staymill.concurrency import run_together
 from staymill.loading.merge import claim_load_numbers, create_tables, merge_listings, write_tables
 from staymill.operators.backlog import backlog
 from staymill.operators.cleaning import clean_rows_and_winners, hot_listings
-from staymill.operators.numbering import number_rows
+from staymill.operators.numbering import running_total
 from staymill.operators.parsing import parse_rows
 from staymill.operators.skew import lookup
 from staymill.quality.constraints import verify
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import CORE_TEXT_COLUMNS, LISTING_COLUMNS, SNAPSHOT_FILES, Table
 from staymill.sources.scratch import materialise, temporary_results
-from staymill.sources.snapshot_files import findings_of, read_folder, records_of, unpack_files
+from staymill.sources.snapshot_files import Unpacked, copy_files, read_folder, unpack_files
 from staymill.sources.tables import has_table, read_table
 from staymill.sources.warehouse import Draft, Version
 
@@ -34,9 +34,10 @@ FILE_LOG = Table(
 )
 FILE_OUTCOMES = replace(FILE_LOG, name="file_outcomes")
 UNREADABLE_FILES = Table("unreadable_files", {**FILE_COLUMNS, **REASON_COLUMNS}, key="file_id")
+# A file is the `gz_bytes` of its rows, in the order of `part_no`.
 REJECTED_FILES = Table(
     "rejected_files",
-    {**FILE_COLUMNS, **REASON_COLUMNS, "sha256": "string", "gz_bytes": "binary"},
+    {**FILE_COLUMNS, **REASON_COLUMNS, "sha256": "string", "part_no": "bigint", "gz_bytes": "binary"},
     restricted=True,
 )
 
@@ -50,39 +51,34 @@ AS_LOADS = {"file_id": "load_no", "record_no": "line_id"}
 AS_FILES = {load_name: file_name for file_name, load_name in AS_LOADS.items()}
 
 
-def number_downloads(version: Version, downloads: DataFrame) -> DataFrame:
-    """The files of a folder that are not in the file log, each with a new `file_id`.
+def number_downloads(log: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The files of a folder, each with the `file_id` that it has in `log` or else with a new one.
 
-    Ids continue the log in order of arrival, then name. A file written again under an old name has a
-    new time of arrival and so counts as a new delivery.
+    New ids continue the log in order of arrival, then name. A file written again under an old name has
+    a new time of arrival and so counts as a new delivery.
     """
-    log = version.read(FILE_LOG)
     identity = ["received_at", "file_name"]
-    unseen = downloads.select(*identity).join(log, identity, "left_anti")
-    numbered = number_rows(unseen, "number", F.date_trunc("minute", "received_at"), identity)
-    highest_id = log.agg(F.zeroifnull(F.max("file_id"))).scalar()
-    ids = materialise(numbered.select(*identity, (F.col("number") + highest_id).alias("file_id")))
+    matched = downloads.join(log.select(*identity, "file_id"), identity, "left")
+    is_new = F.isnull("file_id").cast("int")
+    counted = running_total(matched, "number", is_new, F.date_trunc("minute", "received_at"), identity)
+    next_id = F.col("number") + log.agg(F.zeroifnull(F.max("file_id"))).scalar()
+    return materialise(counted.withColumn("file_id", F.coalesce("file_id", next_id)).drop("number"))
 
-    # The bound reaches the scan, which then does not open the files of earlier runs.
-    earliest = ids.agg(F.unix_micros(F.min("received_at"))).first()[0]
-    recent = downloads.where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-    return lookup(recent, ids.select("file_name", "file_id"), "file_name", "inner")
 
-
-def find_files(version: Version, data_dir: str) -> DataFrame:
-    """The table `snapshot_files` of `data_dir` or, if there is none, the new `*.gz` files under it."""
+def find_files(version: Version, data_dir: str, log: Table = FILE_LOG) -> DataFrame:
+    """The table `snapshot_files` of `data_dir` or, if there is none, all `*.gz` files under it."""
     if has_table(version.spark, data_dir, SNAPSHOT_FILES):
         return read_table(version.spark, data_dir, SNAPSHOT_FILES)
-    return number_downloads(version, read_folder(version.spark, data_dir))
+    return number_downloads(version.read(log), read_folder(version.spark, data_dir))
 
 
-def judge_files(unpacked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def judge_files(unpacked: Unpacked, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row per file, with its `status`: 'corrupt', 'missing_column', 'malformed' or 'ok'.
 
     The record counts are null for a file that cannot be read.
     """
     counts = (
-        parse_rows(records_of(unpacked), rules)
+        parse_rows(unpacked.records, rules)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -95,26 +91,24 @@ def judge_files(unpacked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         "status": F.coalesce("status", F.when(F.col("malformed_records") > 0, "malformed").otherwise("ok")),
         **{name: F.when(is_readable, F.zeroifnull(name)) for name in RECORD_COUNTS},
     }
-    return FILE_LOG.conform(findings_of(unpacked).join(counts, "file_id", "left").withColumns(verdicts))
+    return FILE_LOG.conform(unpacked.findings.join(counts, "file_id", "left").withColumns(verdicts))
 
 
-def mark_copies(outcomes: DataFrame) -> DataFrame:
-    """Add `copy_of`, the first file with the same bytes, to every later one."""
-    originals = outcomes.groupBy("sha256").agg(F.min("file_id").alias("original"))
+def mark_copies(outcomes: DataFrame, log: DataFrame) -> DataFrame:
+    """Add `copy_of`, the first file here or in the `log` with the same bytes, to every later one."""
+    originals = outcomes.unionByName(log).groupBy("sha256").agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id")
     return lookup(outcomes, originals, "sha256").select(*outcomes.columns, copy_of.alias("copy_of"))
 
 
 def set_aside(draft: Draft, files: DataFrame, outcomes: DataFrame) -> None:
-    """Keep a copy of every file that is not 'ok', with the reason, unless there is one.
-
-    Of a file that is too large for a row, only the location and the checksum are kept.
-    """
+    """Keep a copy of every file that is not 'ok', with the reason, unless there is one."""
     # Not by `file_id`: that of a file in a folder can change until a load has logged it.
     identity = ["file_name", "received_at", "sha256"]
     failed = outcomes.where("status <> 'ok'").join(draft.read(REJECTED_FILES), identity, "left_anti")
     reasons = failed.select("file_id", "sha256", *REASON_COLUMNS)
-    if count := draft.append(REJECTED_FILES, lookup(files, reasons, "file_id", "inner")).count():
+    copies = draft.append(REJECTED_FILES, copy_files(lookup(files, reasons, "file_id", "inner")))
+    if count := copies.where("part_no = 1").count():
         logger.warning("%d file(s) cannot be loaded; %s has the reasons", count, REJECTED_FILES.name)
 
 
@@ -128,20 +122,20 @@ def load_files(draft: Draft, files: DataFrame, rules: CleaningRules = DEFAULT_RU
         if draft.holds(FILE_LOG):
             files, _ = backlog(files, draft.read(FILE_LOG), "file_id")
         unpacked = unpack_files(files)
-        if not unpacked.isEmpty():
+        if not unpacked.findings.isEmpty():
             claim_load_numbers(draft, SNAPSHOT_FILES.name)
             _load_unpacked(draft, files, unpacked, rules)
     create_tables(draft)
 
 
-def _load_unpacked(draft: Draft, files: DataFrame, unpacked: DataFrame, rules: CleaningRules) -> None:
+def _load_unpacked(draft: Draft, files: DataFrame, unpacked: Unpacked, rules: CleaningRules) -> None:
     outcomes, hot = run_together(
         draft.spark,
         lambda: draft.append(FILE_LOG, judge_files(unpacked, rules)),
-        lambda: hot_listings(records_of(unpacked)),
+        lambda: hot_listings(unpacked.records),
     )
     failed = outcomes.where("status <> 'ok'").select("file_id")
-    records = lookup(records_of(unpacked), failed, "file_id", "left_anti")
+    records = lookup(unpacked.records, failed, "file_id", "left_anti")
     loads = records.withColumnsRenamed(AS_LOADS)
     run_together(
         draft.spark,

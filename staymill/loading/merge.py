@@ -9,15 +9,20 @@ The rules are those of applying one load after another:
 
 Nothing is deleted. Any number of loads is merged in one pass with the same outcome: of all the
 winners of a listing, only the earliest host and the latest values reach its fact.
+
+After a load the tables agree with each other, so for a listing without a winner the next one would
+change nothing. It therefore reads and rewrites only the buckets that have a winner. All buckets are
+merged only when tables were taken over, or another job has written to them since.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
-from staymill.loading.registration import list_mapped_hosts, map_hosts, register_names
+from staymill.loading.registration import add_new_hosts, list_mapped_hosts, map_hosts, register_names
 from staymill.operators.merging import stack
 from staymill.operators.skew import lookup
 from staymill.schema import (
@@ -29,9 +34,8 @@ from staymill.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from staymill.sources.literals import empty_table
 from staymill.sources.scratch import materialise
-from staymill.sources.warehouse import Draft, Version
+from staymill.sources.warehouse import Draft, Parts, Version
 
 # Which loads have had a winner for each listing, so that a load offered after one with a higher
 # number still falls into its place. `first_load_no` is null for listings older than this table.
@@ -39,14 +43,23 @@ LISTING_LOADS = Table(
     "listing_loads",
     {"listing_id": "bigint", "first_load_no": "bigint", "last_load_no": "bigint", "load_count": "bigint"},
     key="listing_id",
+    split_by="listing_id",
 )
+# The fingerprint of the six tables as the last load left them.
+RECONCILED_MARK = "reconciled"
+
+
+class Merged(NamedTuple):
+    """What becomes of all `listings` in some `buckets`."""
+
+    listings: DataFrame
+    buckets: Parts
 
 
 def create_tables(draft: Draft, tables: tuple[Table, ...] = WAREHOUSE_TABLES) -> None:
     """Write those of `tables` that the warehouse lacks, empty and with their declared types."""
-    spark = draft.spark
     absent = [table for table in tables if not draft.holds(table)]
-    run_together(spark, *(partial(draft.replace, table, empty_table(spark, table)) for table in absent))
+    run_together(draft.spark, *(partial(draft.create, table) for table in absent))
 
 
 def claim_load_numbers(draft: Draft, source: str) -> None:
@@ -56,14 +69,14 @@ def claim_load_numbers(draft: Draft, source: str) -> None:
         raise ValueError(f"{draft.root} is loaded from {claimed}, so it cannot be loaded from {source}")
 
 
-def _gather(version: Version, winners: DataFrame) -> DataFrame:
+def _gather(version: Version, winners: DataFrame, buckets: Parts) -> DataFrame:
     """What the new loads and the stored tables have on each listing, from one shuffle of each."""
     values = F.struct(*LISTING_VALUES)
-    facts = version.read(LISTING_FACTS)
+    facts = version.read(LISTING_FACTS, buckets)
     return (
         stack(
             winners.select("listing_id", "load_no", "loads", values.alias("winner")),
-            version.read(STAGED_LISTINGS).select("listing_id", values.alias("stored")),
+            version.read(STAGED_LISTINGS, buckets).select("listing_id", values.alias("stored")),
         )
         .groupBy("listing_id")
         .agg(
@@ -74,7 +87,7 @@ def _gather(version: Version, winners: DataFrame) -> DataFrame:
             F.max_by("winner", "load_no").alias("latest"),
             F.sum("loads").alias("new_loads"),
         )
-        .join(version.read(LISTING_LOADS), "listing_id", "left")
+        .join(version.read(LISTING_LOADS, buckets), "listing_id", "left")
         .join(facts.select("listing_id", F.struct(*facts.columns[1:]).alias("fact")), "listing_id", "full")
     )
 
@@ -83,8 +96,8 @@ def _can_be_fact(row: str) -> str:
     return f"({row}.host_id is not null and {row}.neighbourhood_name is not null)"
 
 
-def merge_listings(version: Version, winners: DataFrame, first_load: int) -> DataFrame:
-    """Work out, and store for `write_tables`, what becomes of every listing.
+def merge_listings(version: Version, winners: DataFrame, first_load: int) -> Merged:
+    """Work out, and store for `write_tables`, what becomes of every listing in the buckets that can change.
 
     `first_load` is the lowest new load, with or without winners. Each winner stands for a number of
     `loads`, so those between the earliest and the latest of a listing may be left out.
@@ -97,8 +110,10 @@ def merge_listings(version: Version, winners: DataFrame, first_load: int) -> Dat
     - `untouched_fact` is its fact if there is no staged row that could update it.
     - `differs` tells whether the winner of `earliest_load` differs from the stored row, if any.
     """
-    return materialise(
-        _gather(version, winners)
+    is_reconciled = version.marks.get(RECONCILED_MARK) == version.fingerprint(*WAREHOUSE_TABLES)
+    buckets = version.parts_of(LISTING_FACTS, winners) if is_reconciled else None
+    listings = materialise(
+        _gather(version, winners, buckets)
         .selectExpr(
             "*",
             "coalesce(latest_load > last_load_no, latest_load is not null) as overwrites",
@@ -120,6 +135,7 @@ def merge_listings(version: Version, winners: DataFrame, first_load: int) -> Dat
             "coalesce(load_count, 0) + coalesce(new_loads, 0) as load_count",
         )
     )
+    return Merged(listings, buckets)
 
 
 def _facts(draft: Draft, listings: DataFrame) -> DataFrame:
@@ -139,26 +155,30 @@ def _facts(draft: Draft, listings: DataFrame) -> DataFrame:
     )
 
 
-def write_tables(draft: Draft, listings: DataFrame, winners: DataFrame) -> None:
+def write_tables(draft: Draft, merged: Merged, winners: DataFrame) -> None:
     """Write all tables from the result of `merge_listings`.
 
     The hosts and names of all `winners` are registered, also of those that a later load overwrites.
     """
-    spark = draft.spark
-    seen = stack(winners.select("host_id", "neighbourhood_name"), listings.select("carried.*"))
+    spark, (listings, buckets) = draft.spark, merged
 
-    def write_star() -> None:
+    def write_facts() -> None:
+        draft.replace(LISTING_FACTS, _facts(draft, listings), buckets)
+
+    def reconcile_star() -> None:
+        seen = stack(winners.select("host_id", "neighbourhood_name"), listings.select("carried.*"))
         run_together(spark, lambda: register_names(draft, seen), lambda: map_hosts(draft, seen))
-        run_together(
-            spark,
-            lambda: draft.replace(LISTING_FACTS, _facts(draft, listings)),
-            lambda: list_mapped_hosts(draft),
-        )
+        run_together(spark, write_facts, lambda: list_mapped_hosts(draft))
+
+    def extend_star() -> None:
+        run_together(spark, lambda: register_names(draft, winners), lambda: add_new_hosts(draft, winners))
+        write_facts()
 
     staged = listings.where("staged is not null").select("listing_id", "staged.*")
     run_together(
         spark,
-        write_star,
-        lambda: draft.replace(STAGED_LISTINGS, staged),
-        lambda: draft.replace(LISTING_LOADS, listings.where("load_count > 0")),
+        reconcile_star if buckets is None else extend_star,
+        lambda: draft.replace(STAGED_LISTINGS, staged, buckets),
+        lambda: draft.replace(LISTING_LOADS, listings.where("load_count > 0"), buckets),
     )
+    draft.marks[RECONCILED_MARK] = draft.fingerprint(*WAREHOUSE_TABLES)

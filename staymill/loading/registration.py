@@ -2,15 +2,17 @@
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
 from staymill.functions.pseudonyms import random_pseudonym
 from staymill.operators.merging import absent_values, stack
 from staymill.operators.numbering import hash_bucket, number_rows
+from staymill.operators.skew import lookup
 from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS
 from staymill.sources.literals import hidden_text
+from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
 
 # The kinds of key that a load can bring, and the column that holds each.
@@ -31,14 +33,18 @@ def register_names(draft: Draft, rows: DataFrame) -> None:
     draft.append(NEIGHBOURHOODS, new_names.withColumn(key, F.col("number") + highest_id))
 
 
+def fresh_pseudonym(spark: SparkSession) -> Column:
+    """A random pseudonym for each row, under a secret that is drawn now and kept nowhere."""
+    return random_pseudonym(hidden_text(spark, secrets.token_hex(32)))
+
+
 def issue_pseudonyms(draft: Draft, unmapped: DataFrame) -> DataFrame:
     """Map each of the distinct `unmapped` hosts to a random pseudonym and return the stored pairs.
 
     A pseudonym is written by the task that draws it and from then on only read back, so a task that
     is run again cannot give a host two.
     """
-    pseudonym = random_pseudonym(hidden_text(draft.spark, secrets.token_hex(32)))
-    return draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", pseudonym))
+    return draft.append(HOST_MAPPINGS, unmapped.withColumn("pseudo_host_id", fresh_pseudonym(draft.spark)))
 
 
 def map_hosts(draft: Draft, rows: DataFrame) -> None:
@@ -47,6 +53,13 @@ def map_hosts(draft: Draft, rows: DataFrame) -> None:
     issue_pseudonyms(draft, absent_values(hosts, draft.read(HOST_MAPPINGS), "host_id"))
 
 
+def add_new_hosts(draft: Draft, rows: DataFrame) -> None:
+    """Add the unmapped hosts of `rows` to the three host tables, which must agree with each other."""
+    hosts = materialise(rows.select("host_id").dropna().distinct())
+    issued = issue_pseudonyms(draft, lookup(hosts, draft.read(REAL_HOSTS), "host_id", "left_anti"))
+    run_together(draft.spark, lambda: draft.append(REAL_HOSTS, issued), lambda: draft.append(PSEUDO_HOSTS, issued))
+
+
 def list_mapped_hosts(draft: Draft) -> None:
     """Add the ids and the pseudonyms of the mapping to their own tables, where those lack them."""
     mapped = draft.read(HOST_MAPPINGS)

@@ -27,12 +27,19 @@ LOAD_TOTALS = {
 LOAD_LOG = Table(
     "load_log", {"load_no": "int", **dict.fromkeys((*LOAD_COUNTS, *LOAD_TOTALS), "bigint")}, key="load_no"
 )
+# The numbers of the loads that have been taken back. They stay in the log.
+RETRACTED_MARK = "retracted_loads"
 
 
 class MalformedRowError(ValueError):
     """A strict load has met a value that does not fit its column."""
 
 
+def not_retracted(version: Version, rows: DataFrame) -> DataFrame:
+    retracted = version.marks.get(RETRACTED_MARK)
+    return rows.where(~F.col("load_no").isin(retracted)) if retracted else rows
+
+
 def _refuse_malformed(raw: DataFrame, rules: CleaningRules) -> None:
     if row := malformed_rows(raw, rules).first():
         raise MalformedRowError(f"nothing was loaded: line {row.line_id} of load {row.load_no} is malformed")
@@ -88,11 +95,11 @@ def _describe_loads(before: Version, raw: DataFrame, winners: DataFrame, listing
 
 def _merge_and_log(draft: Draft, waiting: DataFrame, first_load: int, rules: CleaningRules) -> None:
     winners = materialise(_compare_loads(load_winners(waiting, rules)))
-    listings = merge_listings(draft, winners.where("loads > 0"), first_load)
+    merged = merge_listings(draft, winners.where("loads > 0"), first_load)
     run_together(
         draft.spark,
-        lambda: write_tables(draft, listings, winners.where("differs is not false")),
-        lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners, listings)),
+        lambda: write_tables(draft, merged, winners.where("differs is not false")),
+        lambda: draft.append(LOAD_LOG, _describe_loads(draft.base, waiting, winners, merged.listings)),
     )
 
 
@@ -101,11 +108,11 @@ def write_loads(
 ) -> None:
     """Write the next version from the loads of `raw` that are not in the log.
 
-    A load must have landed completely before it is offered. Malformed rows go to quarantine or, if
+    A logged load that has gained or lost rows since is refused. Malformed rows go to quarantine or, if
     `strict`, raise.
     """
     with temporary_results(draft.spark):
-        waiting, first_load = backlog(raw, draft.read(LOAD_LOG), "load_no")
+        waiting, first_load = backlog(not_retracted(draft, raw), draft.read(LOAD_LOG), "load_no", "rows_read")
         if strict:
             _refuse_malformed(waiting, rules)
         if first_load is not None:

@@ -13,6 +13,12 @@ from staymill.schema import LISTING_COLUMNS, LOAD_ORDER, Table
 DATED_LISTINGS = Table(
     "dated_listings", {**LISTING_COLUMNS, "snapshot_date": "date"}, key="listing_id", restricted=True
 )
+STAGING_OUTCOMES = Table(
+    "staging_outcomes",
+    {**LISTING_COLUMNS, "outcome": "string", "load_no": "int"},
+    key="listing_id",
+    restricted=True,
+)
 
 
 def merge_by_arrival(staged: DataFrame, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

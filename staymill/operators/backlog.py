@@ -7,14 +7,31 @@ from staymill.operators.skew import lookup
 from staymill.sources.scratch import materialise
 
 
-def backlog(rows: DataFrame, log: DataFrame, key: str) -> tuple[DataFrame, int | None]:
+class ChangedDeliveryError(ValueError):
+    """A delivery no longer has the rows that it had when it was dealt with."""
+
+
+def backlog(
+    rows: DataFrame, log: DataFrame, key: str, row_count: str | None = None
+) -> tuple[DataFrame, int | None]:
     """The rows whose delivery number `key` is not in `log`, and the lowest such number if there is one.
 
     Numbers rise with arrival. The lowest one becomes a bound that reaches the scan, so of all earlier
     deliveries only this one column is read, and of the log only the few entries above it are joined.
+
+    If the log has a column `row_count`, a logged delivery that is offered with another number of rows
+    is an error, since skipping it would lose those that landed late. It may be absent altogether.
     """
     number, logged = F.col(key), log.select(key)
-    lowest = rows.select(key).distinct().join(logged, key, "left_anti").agg(F.min(key)).first()[0]
+    sizes = rows.groupBy(key).count().join(log.withColumn("is_logged", F.lit(True)), key, "left")
+    is_changed = F.col("count") != F.col(row_count or "count")
+    lowest, changed = sizes.agg(
+        F.min(F.when(F.isnull("is_logged"), number)), F.min(F.when(is_changed, number))
+    ).first()
+    if changed is not None:
+        raise ChangedDeliveryError(
+            f"{key} {changed} had another number of rows when it was taken in; give late rows a new {key}"
+        )
     if lowest is None:
         return rows.where("false"), None
     recent = rows.where(number >= lowest)

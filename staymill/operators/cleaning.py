@@ -16,7 +16,7 @@ from staymill.operators.merging import last_per_key
 from staymill.operators.parsing import listing_id_of, parse_rows, valid_rows
 from staymill.operators.skew import hot_keys, lookup, partition_by_key
 from staymill.rules import DEFAULT_RULES, CleaningRules
-from staymill.schema import LISTING_COLUMNS, LISTING_VALUES, RATING_TYPE, Table
+from staymill.schema import CORE_FIELDS, LISTING_COLUMNS, LISTING_VALUES, RATING_TYPE, Table
 from staymill.sources.scratch import materialise
 
 CLEANED_CSV = Table(
@@ -25,6 +25,12 @@ CLEANED_CSV = Table(
     restricted=True,
     format="csv",
 )
+SORTED_OUT_ROWS = Table(
+    "sorted_out_rows",
+    {**CLEANED_CSV.columns, "raw": f"struct<{', '.join(f'{name}: string' for name in CORE_FIELDS)}>"},
+    key="line_id",
+    restricted=True,
+)
 
 # Rows repeat each other if they agree in these columns of `parse_rows`.
 LISTING_IN_LOAD = ("listing_id", "load_no")
@@ -46,6 +52,13 @@ def clean_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFram
     return _drop_repeats(valid_rows(raw, rules))
 
 
+def clean_and_malformed_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Both from one pass. The malformed rows, none of which counts as a repeat, have their `raw` fields."""
+    malformed = F.when(F.col("is_malformed"), F.struct("line_id", "raw")).alias("malformed")
+    groups = parse_rows(raw, rules).where("is_valid or is_malformed").groupBy(*REPEAT_KEY, malformed)
+    return groups.agg(F.min("line_id").alias("line_id")).withColumn("raw", F.col("malformed.raw"))
+
+
 def _mark_winners(valid: DataFrame) -> DataFrame:
     """The clean rows among the `valid` ones, with `is_winner`, from one sort.
 

@@ -27,16 +27,12 @@ class Snapshots:
     def __init__(self, rows: DataFrame):
         days = sorted(day for (day,) in rows.select(F.unix_date("snapshot_date")).distinct().collect())
         self.days_since_epoch = days
-        self._constants = [f"date_from_unix_date({day})" for day in days]
-        self.dates = F.expr(f"cast(array({', '.join(self._constants)}) as array<date>)")
+        constants = [f"date_from_unix_date({day})" for day in days]
+        self.dates = F.expr(f"cast(array({', '.join(constants)}) as array<date>)")
 
     def __len__(self) -> int:
         return len(self.days_since_epoch)
 
-    def contains(self, date: Column) -> Column:
-        """Whether a date is one of the snapshots, in a form that is pushed down to a scan."""
-        return date.isin([F.expr(constant) for constant in self._constants])
-
     def number(self, date: Column) -> Column:
         """The position of a snapshot, from 1."""
         return F.array_position(self.dates, date).cast("int")

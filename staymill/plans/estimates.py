@@ -29,7 +29,7 @@ def approx_active_hosts(
     """Estimate each neighbourhood's distinct hosts and listings over four weeks and to date.
 
     The answers come from `activity_sketches`, one small summary per snapshot and neighbourhood. A run
-    adds only the loads that they do not hold yet; a load must have landed completely by then.
+    adds only the loads that they do not hold yet; a load that has gained rows since is refused.
     """
     draft = Warehouse(spark, warehouse_dir).draft()
     estimates.update_sketches(draft, read_table(spark, data_dir, RAW_LISTINGS), rules)

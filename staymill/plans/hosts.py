@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import hosts
-from staymill.analysis.networks import transfer_networks
+from staymill.analysis.networks import HOST_NETWORKS, transfer_networks
 from staymill.analysis.overlap import host_overlap
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.operators.merging import stack
 from staymill.operators.parsing import valid_rows
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
+from staymill.sources.scratch import temporary_results
 from staymill.sources.tables import read_table, read_tables
+from staymill.sources.warehouse import Warehouse
 
 HOME_CAPS = (1, 2, 3, 5, 10)
 
@@ -59,11 +61,17 @@ def neighbourhood_host_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_transfer_networks(
-    spark: SparkSession, data_dir: str, *, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Group the accounts that have passed listings to one another, directly or through others.
 
-    One operator may stand behind such a network. The result holds real host ids.
+    One operator may stand behind such a network. The result is the restricted table `host_networks`.
     """
     raw, staged = read_tables(spark, data_dir, RAW_LISTINGS, STAGED_LISTINGS)
-    return transfer_networks(stack(valid_rows(raw, rules), staged))
+    warehouse = Warehouse(spark, warehouse_dir)
+    with temporary_results(spark):
+        return warehouse.save(HOST_NETWORKS, transfer_networks(stack(valid_rows(raw, rules), staged)))

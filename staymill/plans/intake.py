@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
 from staymill.functions.numbers import decimals_as_doubles
-from staymill.loading import files
-from staymill.operators.cleaning import CLEANED_CSV, clean_rows, clean_rows_with_mean_fill
-from staymill.operators.parsing import QUARANTINE, malformed_rows, valid_rows
+from staymill.loading import files, landing
+from staymill.operators.cleaning import (
+    CLEANED_CSV,
+    SORTED_OUT_ROWS,
+    clean_and_malformed_rows,
+    clean_rows_with_mean_fill,
+)
+from staymill.operators.parsing import QUARANTINE, valid_rows
 from staymill.operators.repairing import repair_rows
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LISTING_COLUMNS, RAW_LISTINGS
 from staymill.sources.scratch import temporary_results
-from staymill.sources.snapshot_files import findings_of, records_of, unpack_files
+from staymill.sources.snapshot_files import unpack_files
 from staymill.sources.tables import read_table
 from staymill.sources.warehouse import Warehouse
 
@@ -26,15 +31,35 @@ def extract_snapshot_files(
     written as CSV to `extracted_listings`. A file that is damaged or lacks a field gives none and is
     listed in `unreadable_files`.
     """
-    draft = Warehouse(spark, warehouse_dir).draft()
-    unpacked = unpack_files(files.find_files(draft, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    draft = warehouse.draft()
+    with warehouse.restricted_scratch():
+        unpacked = unpack_files(files.find_files(draft, data_dir))
     run_together(
         spark,
-        lambda: draft.replace(files.EXTRACTED_CSV, records_of(unpacked)),
-        lambda: draft.replace(files.UNREADABLE_FILES, findings_of(unpacked).where(F.isnotnull("status"))),
+        lambda: draft.replace(files.EXTRACTED_CSV, unpacked.records),
+        lambda: draft.replace(files.UNREADABLE_FILES, unpacked.findings.where(F.isnotnull("status"))),
     )
     draft.publish()
-    return records_of(unpacked)
+    return unpacked.records
+
+
+def land_snapshot_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Turn new gzip CSV snapshots into loads of `raw_listings`, which the checks, histories and trends read.
+
+    Give those jobs the warehouse as their data folder. Every record of a readable file lands, however
+    dirty. An id that is no whole number becomes null, and its text goes to `malformed_ids`. `landed_files`
+    has the load of each file, or why it is unreadable. Returns all landed rows with their origin.
+    """
+    draft = Warehouse(spark, warehouse_dir).draft()
+    landing.land_files(draft, files.find_files(draft, data_dir, landing.LANDED_FILES), rules)
+    return landing.with_origins(draft.publish())
 
 
 def snapshot_file_outcomes(
@@ -54,7 +79,7 @@ def snapshot_file_outcomes(
         outcomes = draft.replace(files.FILE_OUTCOMES, files.judge_files(unpack_files(offered), rules))
         files.set_aside(draft, offered, outcomes)
     draft.publish()
-    return files.mark_copies(outcomes).drop("file_name", "received_at", "sha256")
+    return files.mark_copies(outcomes, draft.read(files.FILE_LOG)).drop("file_name", "received_at", "sha256")
 
 
 def clean_listings(
@@ -66,15 +91,16 @@ def clean_listings(
 ) -> DataFrame:
     """Turn raw rows into typed listings, without incomplete, impossible and repeated ones.
 
-    The result is the CSV backup `cleaned_listings`, read back. Rows with a value that cannot be
+    They are also written as the CSV backup `cleaned_listings`. Rows with a value that cannot be
     stored go to `quarantined_rows` as they arrived.
     """
     raw = read_table(spark, data_dir, RAW_LISTINGS)
     draft = Warehouse(spark, warehouse_dir).draft()
-    cleaned, _ = run_together(
-        spark,
-        lambda: draft.replace(CLEANED_CSV, clean_rows(raw, rules)),
-        lambda: draft.append_absent(QUARANTINE, malformed_rows(raw, rules)),
+    rows = draft.replace(SORTED_OUT_ROWS, clean_and_malformed_rows(raw, rules))
+    cleaned = rows.where("raw is null").drop("raw")
+    malformed = rows.where("raw is not null").select("line_id", "load_no", "raw.*")
+    run_together(
+        spark, lambda: draft.replace(CLEANED_CSV, cleaned), lambda: draft.append_absent(QUARANTINE, malformed)
     )
     draft.publish()
     return decimals_as_doubles(cleaned)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.loading.registration import register_names, unknown_keys
-from staymill.loading.staging import DATED_LISTINGS, merge_by_arrival, merge_by_date, mirror_newest
+from staymill.loading.staging import (
+    DATED_LISTINGS,
+    STAGING_OUTCOMES,
+    merge_by_arrival,
+    merge_by_date,
+    mirror_newest,
+)
 from staymill.operators.parsing import valid_rows
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.schema import LISTING_FACTS, NEIGHBOURHOODS, RAW_LISTINGS, REAL_HOSTS, STAGED_LISTINGS
@@ -24,10 +30,11 @@ def upsert_staging(
 
     Returns every listing with its `outcome`: 'inserted', 'updated', 'unchanged' or 'absent'.
     """
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, STAGED_LISTINGS)
-    staged, raw = warehouse.current().read(STAGED_LISTINGS), read_table(spark, data_dir, RAW_LISTINGS)
-    merged = materialise(merge_by_arrival(staged, raw, rules))
-    warehouse.save(STAGED_LISTINGS, merged)
+    draft = open_warehouse(spark, warehouse_dir, data_dir, STAGED_LISTINGS).draft()
+    staged, raw = draft.read(STAGED_LISTINGS), read_table(spark, data_dir, RAW_LISTINGS)
+    merged = draft.replace(STAGING_OUTCOMES, merge_by_arrival(staged, raw, rules))
+    draft.share(STAGED_LISTINGS, STAGING_OUTCOMES)
+    draft.publish()
     return decimals_as_doubles(merged)
 
 
@@ -63,7 +70,8 @@ def merge_delete_missing(
     """
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, STAGED_LISTINGS)
     staged, raw = warehouse.current().read(STAGED_LISTINGS), read_table(spark, data_dir, RAW_LISTINGS)
-    merged = materialise(mirror_newest(staged, raw, rules))
+    with warehouse.restricted_scratch():
+        merged = materialise(mirror_newest(staged, raw, rules))
     warehouse.save(STAGED_LISTINGS, merged.where(F.col("outcome") != "deleted"))
     return decimals_as_doubles(merged)
 
@@ -80,7 +88,7 @@ def register_neighbourhoods(
     Returns every name with its id, its `previous_id` and the first load that has it.
     """
     name = "neighbourhood_name"
-    draft = open_warehouse(spark, warehouse_dir, data_dir, NEIGHBOURHOODS).draft()
+    draft = open_warehouse(spark, warehouse_dir, data_dir, NEIGHBOURHOODS, LISTING_FACTS).draft()
     valid = valid_rows(read_table(spark, data_dir, RAW_LISTINGS), rules)
     seen = materialise(valid.groupBy(name).agg(F.min("load_no").alias("first_load_no")))
     register_names(draft, seen)

@@ -1,6 +1,6 @@
 """Keeping hosts' identities out of the data that analysts see."""
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,9 @@ from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
 from staymill.schema import HOST_MAPPINGS, HOST_TABLES, LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
 from staymill.sources.tables import open_warehouse, read_table, read_tables
 
-logger = logging.getLogger(__name__)
-
 # Spark hides the value of any setting with "secret" in its name from its logs.
 SECRET_SETTING = "spark.staymill.pseudonym.secret"
-EXAMPLE_SECRET = "example-secret"
+SECRET_VARIABLE = "STAYMILL_PSEUDONYM_SECRET"
 
 
 def pseudonymise_new_hosts(
@@ -48,12 +46,10 @@ def pseudonymise_new_hosts(
 def pseudonymise_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the staged host ids by pseudonyms derived from a secret, with no mapping to share.
 
-    The secret is the Spark setting `spark.staymill.pseudonym.secret`. Without it a public example is
-    used, which is good for trying the job out and protects nobody.
+    The secret is the Spark setting `spark.staymill.pseudonym.secret`, or else the environment variable
+    STAYMILL_PSEUDONYM_SECRET. Without one the job refuses to run.
     """
-    secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
-    if secret == EXAMPLE_SECRET:
-        logger.warning("%s is not set, so anyone can reverse these pseudonyms", SECRET_SETTING)
+    secret = spark.conf.get(SECRET_SETTING, os.environ.get(SECRET_VARIABLE, ""))
     staged = read_table(spark, data_dir, STAGED_LISTINGS)
     return decimals_as_doubles(hosts.replace_hosts_by_key(staged, secret))
 

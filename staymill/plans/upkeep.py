@@ -30,7 +30,7 @@ def compact_tables(spark: SparkSession, data_dir: str, *, least_folders: int = 3
     Returns those tables with the number of folders that they had.
     """
     draft = Warehouse(spark, data_dir).draft()
-    folders = [(table.name, len(draft.base.paths(table))) for table in compact(draft, least_folders)]
+    folders = [(table.name, draft.base.most_folders(table)) for table in compact(draft, least_folders)]
     draft.publish()
     return spark.createDataFrame(folders, "table_name string, merged_folders int")
 

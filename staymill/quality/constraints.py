@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staymill.functions.numbers import sum_if
 from staymill.operators.merging import add_counts, stack
-from staymill.operators.skew import lookup
+from staymill.operators.skew import fits_broadcast, lookup
 from staymill.schema import (
     HOST_MAPPINGS,
     LISTING_FACTS,
@@ -97,13 +97,20 @@ def _fault_conditions(column: str, tables: Sequence[Table]) -> Iterator[tuple[st
             yield f"in {child.name}.{column} but not in {parent.name}", dangles
 
 
+def _as_value(column: str) -> str:
+    return f"coalesce(cast({column} as string), '') as value"
+
+
+def _constraining(column: str) -> list[Table]:
+    return [table for table in WAREHOUSE_TABLES if column in table.constrained_columns]
+
+
 def _column_faults(version: Version, column: str, among: DataFrame | None = None) -> DataFrame:
     """The faults of a column, or only those whose `value` is `among` some.
 
     All checks of a column share one shuffle, which counts each value's rows in each table.
     """
-    tables = [table for table in WAREHOUSE_TABLES if column in table.constrained_columns]
-    value = f"coalesce(cast({column} as string), '') as value"
+    tables, value = _constraining(column), _as_value(column)
 
     def tally(source: Table) -> DataFrame:
         ones = (f"{int(table is source)} as {table.name}" for table in tables)
@@ -126,16 +133,28 @@ def find_faults(version: Version) -> DataFrame:
     return stack(*(_column_faults(version, column) for column in CONSTRAINED_COLUMNS))
 
 
+def _faults_of_touched_values(draft: Draft, column: str) -> DataFrame:
+    """The faults of a column that may be new. Only a value that was written or replaced can have one.
+
+    A few such values are picked out of the tables as these are scanned. If they are many, picking them
+    would cost the very shuffle that it is meant to save.
+    """
+    touched = stack(*(draft.read_touched(table).select(column) for table in _constraining(column)))
+    among = touched.selectExpr(_as_value(column)).distinct()
+    return _column_faults(draft, column, among if fits_broadcast(among) else None)
+
+
 def verify(draft: Draft) -> None:
     """Raise if the draft has a fault that the published version does not.
 
     Old faults do not block a load. The published tables are read only if the draft has faults, and
     searched only for those. The message leaves out the values, which may be host ids.
     """
-    if not any(map(draft.has_changed, WAREHOUSE_TABLES)):
+    changed = [column for column in CONSTRAINED_COLUMNS if any(map(draft.has_changed, _constraining(column)))]
+    if not changed:
         return
     with temporary_results(draft.spark):
-        faults = materialise(find_faults(draft))
+        faults = materialise(stack(*(_faults_of_touched_values(draft, column) for column in changed)))
         columns = faults.agg(F.collect_set("column_name")).first()[0]
         if not columns:
             return

@@ -11,6 +11,8 @@ class Table:
 
     `parents` maps each foreign key to the table that holds a column of the same name. A
     `restricted` table holds personal data and is stored apart from those that analysts read.
+    With `split_by`, it is stored in parts that can be read and replaced on their own: one per day if
+    that column is a date, and otherwise one per hash bucket.
     """
 
     name: str
@@ -20,6 +22,7 @@ class Table:
     parents: dict[str, str] = field(default_factory=dict)
     restricted: bool = False
     format: str = "parquet"
+    split_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -107,7 +110,9 @@ SNAPSHOT_FILES = Table(
     restricted=True,
 )
 
-STAGED_LISTINGS = Table("staged_listings", LISTING_COLUMNS, key="listing_id", restricted=True)
+STAGED_LISTINGS = Table(
+    "staged_listings", LISTING_COLUMNS, key="listing_id", restricted=True, split_by="listing_id"
+)
 
 NEIGHBOURHOODS = Table(
     "neighbourhoods",
@@ -140,6 +145,7 @@ LISTING_FACTS = Table(
     },
     key="listing_id",
     parents={"pseudo_host_id": PSEUDO_HOSTS.name, "neighbourhood_id": NEIGHBOURHOODS.name},
+    split_by="listing_id",
 )
 
 HOST_TABLES = (REAL_HOSTS, HOST_MAPPINGS, PSEUDO_HOSTS)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,14 +44,17 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str
 def write_single_files(tables: Mapping[str, DataFrame], folder: str | None) -> dict[str, DataFrame]:
     """Write each small table as the one file `<folder>/<name>.csv` and return its rows as written.
 
-    Files of an earlier run get their new content only after all tables have been computed. Without a
-    `folder`, the files go to a new one in the shared checkpoint folder.
+    All are written in full under hidden names before the first is renamed over that of an earlier run.
+    Without a `folder`, the files go to a new one in the shared checkpoint folder.
     """
     spark = next(iter(tables.values())).sparkSession
     folder = folder or scratch_folder(spark)
     drafts = {name: scratch_folder(spark) for name in tables}
     run_together(spark, *(partial(write_csv, tables[name].coalesce(1), drafts[name]) for name in tables))
+    hidden = {name: f"{folder}/.{name}.{uuid4().hex}.unfinished" for name in tables}
     for name, draft in drafts.items():
-        storage.copy_file(spark, storage.last_match(spark, f"{draft}/part-*"), f"{folder}/{name}.csv")
+        storage.copy_file(spark, storage.last_match(spark, f"{draft}/part-*"), hidden[name])
+    for name in tables:
+        storage.rename(spark, hidden[name], f"{folder}/{name}.csv", replace=True)
         logger.info("wrote %s/%s.csv", folder, name)
     return {name: read_csv(spark, [drafts[name]], rows.schema) for name, rows in tables.items()}

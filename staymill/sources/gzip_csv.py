@@ -1,189 +1,152 @@
 """Unpacking gzip CSV files inside Spark tasks.
 
 Spark's CSV reader takes the column order of all files from one of them and returns the intact
-beginning of a cut-off file, so it cannot read a mixed delivery. This module is sent to the executors
-by value and therefore imports nothing from the rest of the package.
+beginning of a cut-off file, so it cannot read a mixed delivery. Here each file arrives as consecutive
+rows of `file_id`, `size` and a `piece` of its bytes, with a line feed left out between any two pieces.
+It is inflated once, while they stream past.
+
+This module is sent to the executors by value and therefore imports nothing from the rest of the package.
 """
 
 import csv
 import gzip
 import hashlib
 import io
-import re
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
-from itertools import batched, chain, groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
-from pyarrow.fs import FileSystem
 
-BLOCK_SIZE = 1 << 20
 RECORDS_PER_BATCH = 20_000
+CHARACTERS_PER_BATCH = 1 << 24
 LONGEST_FIELD = 2**31 - 1
-# For a smaller file, starting Arrow's reader takes longer than it saves.
-LEAST_PACKED_BYTES_FOR_ARROW = 1 << 16
-
-# Hadoop prints a location as scheme, optional authority and a path in which nothing is escaped.
-HADOOP_LOCATION = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
-ARROW_SCHEMES = {"s3a": "s3"}
-
-# A packed file: its content, or its location if it is too large to be held in memory.
-Packed = bytes | str
-# Consecutive records of one file, as Python's reader or as Arrow's gives them.
-Records = Sequence[tuple] | pa.RecordBatch
-# Those with the id of the file and the number of records before them.
-Block = tuple[int, int, Records]
-
-
-def _open_packed(packed: Packed) -> pa.NativeFile:
-    if isinstance(packed, bytes):
-        return pa.BufferReader(packed)
-    scheme, authority, path = HADOOP_LOCATION.fullmatch(packed).groups("")
-    file_system, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
-    return file_system.open_input_stream(path, compression=None, buffer_size=8 * BLOCK_SIZE)
 
+_READ_SIZE = 1 << 20
 
-def _open_text(packed: Packed) -> io.TextIOWrapper:
-    return gzip.open(_open_packed(packed), "rt", encoding="utf-8", newline="")
 
+class Download(io.RawIOBase):
+    """The bytes of one file as a stream.
 
-def _sha256(packed: Packed) -> str:
-    if isinstance(packed, bytes):
-        return hashlib.sha256(packed).hexdigest()
-    with _open_packed(packed) as stream:
-        return hashlib.file_digest(stream, "sha256").hexdigest()
-
-
-def examine(packed: Packed) -> tuple[bool, bool]:
-    """Whether a file is complete gzip and unpacks to UTF-8 throughout, and whether that has a NUL."""
-    has_nul = False
-    try:
-        with _open_text(packed) as text:
-            while block := text.read(BLOCK_SIZE):
-                has_nul |= "\0" in block
-    except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
-        return False, has_nul
-    return len(packed) > 0, has_nul
-
-
-def _read_quickly(packed: Packed, fields: Sequence[str], exact: Iterator[tuple]) -> Iterator[Records]:
-    """The records of `exact`, several times as fast for as long as Arrow's reader can be trusted with them.
+    Pieces that come from Spark's text reader also lack the file's final line feed and its byte-order
+    mark, if it has them. The known size of the file reveals both.
+    """
 
-    It refuses ragged records, records longer than a block, and padding after the gzip stream. It loses
-    the line feed of a quoted CRLF that straddles two blocks, so values with a carriage return are left to
-    `exact` as well. It can miss a quote that follows a NUL, so it must not be given a file with one.
+    def __init__(self, size: int, pieces: Iterable[bytes]):
+        self.size, self._has_mark = size, False
+        self._digests = hashlib.sha256(), hashlib.sha256(BOM_UTF8)
+        self._unread = memoryview(b"")
+        self.parts = map(self._digest, filter(None, self._with_line_feeds(pieces)))
+
+    def _with_line_feeds(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        unseen, separator = self.size, b""
+        for piece in pieces:
+            yield separator + piece
+            unseen, separator = unseen - len(separator) - len(piece), b"\n"
+        self._has_mark = unseen >= len(BOM_UTF8)
+        yield b"\n" * (unseen % len(BOM_UTF8))
+
+    def _digest(self, part: bytes) -> bytes:
+        for digest in self._digests:
+            digest.update(part)
+        return part
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._unread = self._unread or memoryview(next(self.parts, b""))
+        count = min(len(buffer), len(self._unread))
+        buffer[:count], self._unread = self._unread[:count], self._unread[count:]
+        return count
+
+    def finish(self) -> tuple[str, bool]:
+        """Skip to the end. Returns the SHA-256 of the file, and whether it began with a byte-order mark."""
+        for _ in self.parts:
+            pass
+        return self._digests[self._has_mark].hexdigest(), self._has_mark
+
+
+def _downloads(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Download]]:
+    def joined_pieces() -> Iterator[tuple[int, int, bytes]]:
+        for batch in filter(len, batches):
+            ids, sizes = batch["file_id"].to_numpy(), batch["size"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(ids)) + 1, len(ids)]):
+                yield int(ids[start]), int(sizes[start]), b"\n".join(batch["piece"][start:end].to_pylist())
+
+    for (file_id, size), runs in groupby(joined_pieces(), itemgetter(0, 1)):
+        yield file_id, Download(size, map(itemgetter(2), runs))
+
+
+def read_records(
+    download: Download, fields: Sequence[str], required: Sequence[str], finding: dict
+) -> Iterator[tuple[str, ...]]:
+    """Yield the text of `fields` in every record, and then put the verdict on the file into `finding`.
+
+    Damage shows only when it is reached, so the caller has to drop the records of a file that is not intact.
     """
-    done = 0
-    with suppress(pa.ArrowInvalid, OSError):
-        for batch in arrow_csv.open_csv(
-            pa.input_stream(_open_packed(packed), compression="gzip"),
-            arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_SIZE),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(include_columns=fields, column_types=dict.fromkeys(fields, pa.string())),
-        ):
-            if any(pc.match_substring(column, "\r").true_count for column in batch.columns):
-                break
-            yield batch
-            done += len(batch)
+    csv.field_size_limit(LONGEST_FIELD)
+    text = gzip.open(io.BufferedReader(download), "rt", encoding="utf-8", newline="")
+    try:
+        lines = filter(None, csv.reader(text))
+        header = next(lines, [])
+        if lacking := sorted(set(required).difference(header)):
+            while text.read(_READ_SIZE):
+                pass
         else:
-            return
-    yield from batched(islice(exact, done, None), RECORDS_PER_BATCH)
+            pick = itemgetter(*(header.index(name) if name in header else -1 for name in fields))
+            for line in lines:
+                line += [""] * max(len(header) - len(line), 1)
+                yield pick(line)
+        is_intact = download.size > 0
+    except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
+        is_intact, lacking = False, []
+    sha256, has_mark = download.finish()
+    status = "corrupt" if has_mark or not is_intact else "missing_column" if lacking else None
+    missing_columns = ",".join(lacking) if status == "missing_column" else None
+    finding.update(sha256=sha256, status=status, missing_columns=missing_columns)
 
 
-def open_records(packed: Packed, fields: Sequence[str], has_nul: bool) -> tuple[list[str], Iterator[Records]]:
-    """The `fields` that the header lacks and, if there are none, their text in every record."""
-    csv.field_size_limit(LONGEST_FIELD)
-    lines = filter(None, csv.reader(_open_text(packed)))
-    header = next(lines, [])
-    lacking = sorted(set(fields).difference(header))
-    if lacking:
-        return lacking, iter(())
-    pick = itemgetter(*map(header.index, fields))
-    padding = [""] * len(header)
-    records = (pick(line if len(line) >= len(header) else line + padding) for line in lines)
-    if has_nul or (isinstance(packed, bytes) and len(packed) < LEAST_PACKED_BYTES_FOR_ARROW):
-        return [], batched(records, RECORDS_PER_BATCH)
-    return [], _read_quickly(packed, fields, records)
-
-
-def concatenate(parts: Iterable[Records]) -> list[pa.Array]:
-    """One array per field. The records of many small files are converted together, which is quicker."""
-    columns = []
-    for is_arrow, run in groupby(parts, lambda records: isinstance(records, pa.RecordBatch)):
-        if is_arrow:
-            columns.extend(records.columns for records in run)
-        else:
-            columns.append([pa.array(texts, pa.string()) for texts in zip(*chain.from_iterable(run))])
-    return [pa.concat_arrays(pieces) for pieces in zip(*columns)]
-
-
-def _unpack_blocks(files: pa.RecordBatch, fields: Sequence[str], findings: list[dict]) -> Iterator[Block]:
-    """Yield the records of the readable files, and add one finding per file to `findings`."""
-    for file_id, name, content in zip(files["file_id"].to_pylist(), files["file_name"], files["gz_bytes"]):
-        packed = (content if content.is_valid else name).as_py()
-        intact, has_nul = examine(packed)
-        lacking, parts = open_records(packed, fields, has_nul) if intact else ([], ())
-        findings.append(
-            {"sha256": _sha256(packed), "is_intact": intact, "missing_columns": ",".join(lacking) or None}
-        )
-        done = 0
-        for records in parts:
-            yield file_id, done, records
-            done += len(records)
-
-
-def _gather(blocks: Iterable[Block]) -> Iterator[list[Block]]:
-    """Group the blocks into full batches, so that small files do not each make one."""
-    gathered, size = [], 0
-    for file_id, done, records in blocks:
-        gathered.append((file_id, done, records))
-        size += len(records)
-        if size >= RECORDS_PER_BATCH:
-            yield gathered
-            gathered, size = [], 0
-    if size:
-        yield gathered
-
-
-def _record_columns(blocks: Sequence[Block], fields: Sequence[str]) -> dict:
-    file_ids, starts, parts = zip(*blocks)
-    sizes = [len(records) for records in parts]
-    return {
-        "file_id": np.repeat(file_ids, sizes),
-        "record_no": np.concatenate([start + np.arange(1, size + 1) for start, size in zip(starts, sizes)]),
-        **dict(zip(fields, concatenate(parts))),
-    }
-
-
-def _batch(schema: pa.Schema, columns: dict) -> pa.RecordBatch:
-    size = len(columns["file_id"])
+def _record_batch(records: list[tuple], fields: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
+    columns = dict(zip(("file_id", "record_no", *fields), zip(*records)))
     arrays = [
-        pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type)
-        for field in schema
+        pa.array(columns[name], kind) if name in columns else pa.nulls(len(records), kind)
+        for name, kind in zip(schema.names, schema.types)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], fields: Sequence[str], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], fields: Sequence[str], required: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn files into one row per record, and one row without `record_no` per file.
-
-    A file without `gz_bytes` is read from the location in its `file_name`. Each is unpacked twice, first
-    to test it and then to read it, so that neither a damaged file yields records nor a large one is ever
-    held unpacked.
-    """
-    for files in batches:
-        findings: list[dict] = []
-        for blocks in _gather(_unpack_blocks(files, fields, findings)):
-            yield _batch(schema, _record_columns(blocks, fields))
-        if findings:
-            described = {name: files[name] for name in ("file_id", "file_name", "received_at")}
-            found = {name: [finding[name] for finding in findings] for name in findings[0]}
-            yield _batch(schema, described | found)
+    """Turn pieces of files into one row per record, and one row without `record_no` per file."""
+    records, characters, findings = [], 0, []
+    for file_id, download in _downloads(batches):
+        finding = {"file_id": file_id}
+        for record_no, values in enumerate(read_records(download, fields, required, finding), start=1):
+            records.append((file_id, record_no, *values))
+            characters += sum(map(len, values))
+            if len(records) == RECORDS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
+                yield _record_batch(records, fields, schema)
+                records, characters = [], 0
+        findings.append(finding)
+        if len(findings) == RECORDS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(findings, schema)
+            findings = []
+    yield _record_batch(records, fields, schema)
+    yield pa.RecordBatch.from_pylist(findings, schema)
+
+
+def copy_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn pieces of files into parts whose `gz_bytes`, in the order of `part_no`, are exactly the file."""
+
+    def part(file_id: int, part_no: int, content: bytes) -> pa.RecordBatch:
+        return pa.record_batch({"file_id": [file_id], "part_no": [part_no], "gz_bytes": [content]})
+
+    for file_id, download in _downloads(batches):
+        yield from (part(file_id, *numbered) for numbered in enumerate(download.parts, start=1))
+        if download.finish()[1]:
+            yield part(file_id, 0, BOM_UTF8)

@@ -1,15 +1,21 @@
-"""Downloaded snapshots: gzip CSV files, as the rows of a table or lying in a folder."""
+"""Downloaded snapshots: gzip CSV files, as the rows of a table or lying in a folder.
 
+Either way a frame of *files* has a row for each, with its `gz_bytes` or with its `location`.
+"""
+
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from staymill.operators.skew import lookup
 from staymill.schema import CORE_FIELDS
-from staymill.sources import gzip_csv
+from staymill.sources import gzip_csv, storage
 from staymill.sources.scratch import materialise
 from staymill.sources.tables import stream_reader
 
@@ -17,36 +23,36 @@ cloudpickle.register_pickle_by_value(gzip_csv)
 
 FOLDER_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": True}
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark holds several copies of a row in memory, and cannot make one of more than 2 GB at all.
-MOST_BYTES_IN_ROW = 1 << 28
 UNPACKED_ROW_GROUP_BYTES = 1 << 21
 
-UNPACKED = StructType(
-    [
-        StructField("file_id", LongType()),
-        StructField("record_no", LongType()),
-        *(StructField(name, StringType()) for name in CORE_FIELDS),
-        StructField("file_name", StringType()),
-        StructField("received_at", TimestampType()),
-        StructField("sha256", StringType()),
-        StructField("is_intact", BooleanType()),
-        StructField("missing_columns", StringType()),
-    ]
-)
+_VERDICT = ("sha256", "status", "missing_columns")
+
+
+class Unpacked(NamedTuple):
+    """The `records` of the readable files, as text with null for an empty field, and `findings` per file.
+
+    There, `status` tells why a file cannot be read and is null if it can.
+    """
+
+    records: DataFrame
+    findings: DataFrame
 
 
-def _as_downloads(binary_files: DataFrame) -> DataFrame:
-    # The bounds reach the scan, so neither side reads the content of a large file.
-    fits = f"length <= {MOST_BYTES_IN_ROW}"
-    identity = ("path as file_name", "modificationTime as received_at")
-    small = binary_files.where(fits).selectExpr(*identity, "content as gz_bytes")
-    return small.union(binary_files.where(f"not {fits}").selectExpr(*identity, "binary(null) as gz_bytes"))
+def _as_downloads(listing: DataFrame) -> DataFrame:
+    named_day = F.regexp_extract("path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    arrival_day = F.expr("date_from_unix_date(int(unix_seconds(modificationTime) div 86400))")
+    return listing.select(
+        F.col("path").alias("file_name"),
+        F.coalesce(named_day, arrival_day).alias("snapshot_date"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("_metadata.file_path").alias("location"),
+    )
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per `*.gz` file under a folder, not yet numbered.
+    """One row per `*.gz` file under a folder, not yet numbered. No file is opened.
 
-    A large file has no `gz_bytes`. The task that unpacks it reads it piece by piece from where it lies.
+    `snapshot_date` is the last date like 2025-03-01 in the file's path, or else its day of arrival in UTC.
     """
     return _as_downloads(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
 
@@ -57,26 +63,49 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
     return _as_downloads(reader.options(**FOLDER_OPTIONS).load(folder))
 
 
-def unpack_files(files: DataFrame) -> DataFrame:
-    """Unpack every file in one pass and store the result; split it with `records_of` and `findings_of`.
-
-    Only one task can unpack a gzip file. Its records are stored in small row groups, so that all later
-    steps spread even a single file over the cluster without shuffling it.
-    """
-    unpack = partial(gzip_csv.unpack_batches, fields=tuple(CORE_FIELDS), schema=to_arrow_schema(UNPACKED))
-    unpacked = files.select("file_id", "file_name", "received_at", "gz_bytes").mapInArrow(unpack, UNPACKED)
-    return materialise(unpacked, UNPACKED_ROW_GROUP_BYTES)
+def _pieces(files: DataFrame) -> DataFrame:
+    """The bytes of each file in consecutive rows. A file in a folder, of whatever size, comes in small ones."""
+    if "gz_bytes" in files.columns:
+        return files.selectExpr("file_id", "length(gz_bytes) as size", "gz_bytes as piece")
 
+    # Spark plans any scan from a list of its files in the driver, so this one is no larger than that.
+    spark, listed = files.sparkSession, files.select("file_name", "location", "file_id").toArrow()
+    paths = [storage.as_glob(name) for name in listed["file_name"].to_pylist()]
+    lines = spark.read.options(**storage.without_codec(spark, ".gz")).text(paths, lineSep="\n")
+    pieces = lines.selectExpr(
+        "_metadata.file_path as location", "_metadata.file_size as size", "binary(value) as piece"
+    )
+    ids = F.broadcast(spark.createDataFrame(listed.select(["location", "file_id"])))
+    return pieces.join(ids, "location").drop("location")
 
-def records_of(unpacked: DataFrame) -> DataFrame:
-    """The core fields of every record of the readable files, as text; an empty field is null."""
-    fields = (f"nullif({name}, '') as {name}" for name in CORE_FIELDS)
-    return unpacked.where(F.col("record_no").isNotNull()).selectExpr("file_id", "record_no", *fields)
 
+def unpack_files(files: DataFrame, more_fields: Sequence[str] = ()) -> Unpacked:
+    """Read the core fields, and `more_fields` where a file has them, in one pass over every file.
 
-def findings_of(unpacked: DataFrame) -> DataFrame:
-    """One row per file. `status` tells why it cannot be read and is null if it can."""
-    status = F.when(~F.col("is_intact"), "corrupt").when(F.isnotnull("missing_columns"), "missing_column")
-    return unpacked.where(F.col("record_no").isNull()).select(
-        "file_id", "file_name", "received_at", "sha256", status.alias("status"), "missing_columns"
+    Only one task can unpack a gzip file. Its records are stored in small row groups, so that all later
+    steps spread even a single file over the cluster without shuffling it.
+    """
+    fields = (*CORE_FIELDS, *more_fields)
+    schema = StructType(
+        [StructField(name, LongType()) for name in ("file_id", "record_no")]
+        + [StructField(name, StringType()) for name in (*fields, *_VERDICT)]
+    )
+    unpack = partial(
+        gzip_csv.unpack_batches, fields=fields, required=tuple(CORE_FIELDS), schema=to_arrow_schema(schema)
     )
+    rows = materialise(_pieces(files).mapInArrow(unpack, schema), UNPACKED_ROW_GROUP_BYTES)
+    verdicts = rows.where("record_no is null").select("file_id", *_VERDICT)
+    findings = materialise(files.drop("gz_bytes", "location").join(verdicts, "file_id"))
+
+    texts = (f"nullif({name}, '') as {name}" for name in fields)
+    records = rows.where("record_no is not null").selectExpr("file_id", "record_no", *texts)
+    corrupt = findings.where("status = 'corrupt'").select("file_id")
+    return Unpacked(lookup(records, corrupt, "file_id", "left_anti"), findings)
+
+
+def copy_files(files: DataFrame) -> DataFrame:
+    """`files` with their content, in rows whose `gz_bytes`, in the order of `part_no`, are exactly the file."""
+    if "gz_bytes" in files.columns:
+        return files.withColumn("part_no", F.lit(1))
+    parts = _pieces(files).mapInArrow(gzip_csv.copy_batches, "file_id long, part_no long, gz_bytes binary")
+    return parts.join(F.broadcast(files), "file_id")

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
@@ -34,6 +35,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def as_glob(path: str) -> str:
+    """The glob that matches only this path, whatever characters it has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
     return file_system.globStatus(location) or []
@@ -49,6 +55,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def without_codec(spark: SparkSession, extension: str) -> dict[str, str]:
+    """Reader options under which a file with this extension is neither inflated nor split, but read as it is."""
+    codec = "org.apache.hadoop.io.compress.PassthroughCodec"
+    # The name of this option differs between builds of Hadoop.
+    return {"io.compression.codecs": codec, getattr(spark._jvm, codec).OPT_EXTENSION: extension}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -73,13 +86,13 @@ def rename(spark: SparkSession, source: str, target: str, replace: bool = False)
         raise
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
+def create_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a file that appears whole or not at all. See `rename` for a name that is taken."""
     unfinished = f"{path}.{uuid4().hex}.unfinished"
     file_system, location = _resolve(spark, unfinished)
     with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    rename(spark, unfinished, path)
+    rename(spark, unfinished, path, replace)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

@@ -61,11 +61,19 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None, polling: bool = False
 ) -> DataFrame:
-    """Read the Parquet files of a landing table as a stream, as they appear."""
-    path = f"{data_dir}/{table.name}.parquet"
-    if storage.is_file(spark, path):
+    """Read the Parquet files of a landing table as a stream, as they appear.
+
+    Of a table in a warehouse, a stream sees the files that are published when it starts.
+    """
+    path, published = f"{data_dir}/{table.name}.parquet", Warehouse(spark, data_dir).current()
+    if published.holds(table):
+        if polling:
+            raise ValueError(f"a running stream would miss new {table.name}; start it after each landing instead")
+        parents, _, names = zip(*(folder.rpartition("/") for folder in published.paths(table)))
+        path = f"{parents[0]}/{{{','.join(names)}}}"
+    elif storage.is_file(spark, path):
         # A file stream takes a folder or a glob, but not the plain name of a file.
         path = f"{data_dir}/{{{table.name}}}.parquet"
     return stream_reader(spark, files_per_batch).schema(table.ddl).parquet(path)
@@ -77,13 +85,17 @@ def open_warehouse(
     """Open a warehouse, taking those of `tables` that it lacks from `data_dir` if they are there.
 
     The first run of a job thus starts from the tables in `data_dir`, which stay as they are, and
-    later runs continue from what it published.
+    later runs continue from what it published. A table that was created but never filled counts as lacking.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     draft = warehouse.draft()
     source = Warehouse(spark, data_dir).current()
     for table in tables:
-        if not draft.holds(table) and _exists(source, table):
-            draft.attach(table, source.paths(table) if source.holds(table) else [_plain_path(source, table)])
+        if draft.has_content(table):
+            continue
+        if source.has_content(table):
+            draft.attach(table, source.paths(table))
+        elif storage.exists(spark, _plain_path(source, table)):
+            draft.attach(table, [_plain_path(source, table)])
     draft.publish()
     return warehouse

@@ -7,25 +7,39 @@
 A job writes new folders into a `Draft` and then publishes one small version file. Nothing is changed
 in place, so a reader keeps a consistent view for as long as it likes, a job that dies leaves only
 folders that no version names, and of two jobs that race only the first can publish.
+
+A table that is split has a folder `part=<number>` for each of its parts within that of the run. A
+version names those, so it can take some parts from one run and the rest from earlier ones.
 """
 
+import hashlib
 import json
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from copy import deepcopy
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymill.schema import Table
 from staymill.sources import storage
 from staymill.sources.csv_files import read_csv, write_csv
 from staymill.sources.literals import empty_table
-from staymill.sources.scratch import scratch_folder
+from staymill.sources.scratch import lasting_results_under, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# The number of hash buckets is fixed when a warehouse first needs it. Aim at a gigabyte or so in each.
+BUCKETS_SETTING = "spark.staymill.buckets"
+DEFAULT_BUCKETS = 8
+
+# The numbers of some parts of a split table; None stands for the whole table.
+Parts = Collection[int] | None
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job has published since the draft was opened. Running the job again is safe."""
@@ -35,6 +49,12 @@ def _version_file(root: str, number: int) -> str:
     return f"{root}/versions/{number:010d}.json"
 
 
+def _part_number(path: str) -> int | None:
+    """The part that a stored path holds, or None if it may hold any, as files that were taken over do."""
+    _, is_part, number = path.rpartition("/part=")
+    return int(number) if is_part and ":/" not in path else None
+
+
 class Version:
     """One state of the warehouse. `marks` holds small values that are published with the tables."""
 
@@ -49,6 +69,10 @@ class Version:
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def has_content(self, table: Table) -> bool:
+        """Whether a table has been written or taken over, rather than merely created."""
+        return self.holds(table) and not self._tables[table.name].get("blank")
+
     def require(self, *tables: Table) -> None:
         """Raise unless all `tables` exist, for jobs that must not take an absent table for an empty one."""
         if absent := [table.name for table in tables if not self.holds(table)]:
@@ -59,16 +83,47 @@ class Version:
         recorded = (entry["definition"] for entry in self._tables.values())
         return {fields["name"]: Table(**fields | {"unique": tuple(fields["unique"])}) for fields in recorded}
 
-    def paths(self, table: Table) -> list[str]:
-        stored = self._tables[table.name]["paths"] if self.holds(table) else []
+    def _stored_paths(self, table: Table) -> list[str]:
+        return self._tables[table.name]["paths"] if self.holds(table) else []
+
+    def _absolute(self, stored: Sequence[str]) -> list[str]:
         return [path if ":/" in path else f"{self.root}/{path}" for path in stored]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table; none if it has not been written yet. Its files are listed only once."""
-        source = (table, tuple(self.paths(table)))
+    def paths(self, table: Table, parts: Parts = None) -> list[str]:
+        wanted = {None, *(parts or ())}
+        stored = self._stored_paths(table)
+        return self._absolute([path for path in stored if parts is None or _part_number(path) in wanted])
+
+    def most_folders(self, table: Table) -> int:
+        """Over how many folders any one part of a table is spread at most."""
+        folders = Counter(map(_part_number, self._stored_paths(table)))
+        return folders.pop(None, 0) + max(folders.values(), default=0)
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A text that stays the same for as long as nothing is written to `tables`."""
+        return hashlib.sha256(json.dumps([self._stored_paths(table) for table in tables]).encode()).hexdigest()
+
+    def _part(self, table: Table) -> Column:
+        if table.columns[table.split_by] == "date":
+            return F.zeroifnull(F.unix_date(table.split_by))
+        buckets = self.marks.setdefault("buckets", int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        return F.pmod(F.xxhash64(table.split_by), F.lit(buckets))
+
+    def parts_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The parts of a split table that `rows` belong to. There is at most one per bucket or day."""
+        return rows.agg(F.collect_set(self._part(table))).first()[0]
+
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """The rows of a table or of some of its parts; none if it has not been written yet.
+
+        Files are listed only once, and those of other parts not at all.
+        """
+        source = (table, tuple(self.paths(table, parts)))
         if source not in self._opened:
             self._opened[source] = self._read_paths(*source)
-        return self._opened[source]
+        if parts is None or not self.paths(table, ()):
+            return self._opened[source]
+        return self._opened[source].where(self._part(table).isin(list(parts)))
 
     def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -92,17 +147,31 @@ class Draft(Version):
         """Take existing files as the content of a table. They are neither copied nor changed."""
         self._record(table, [storage.absolute(self.spark, path) for path in paths])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of a table and return them as stored."""
-        self._record(table, [self._write(table, rows)])
-        return self.read(table)
+    def create(self, table: Table) -> None:
+        """Write a table without rows, with its declared types."""
+        self._record(table, self._write(replace(table, split_by=None), empty_table(self.spark, table)))
+        self._tables[table.name]["blank"] = True
+
+    def share(self, table: Table, wider: Table) -> None:
+        """Make the files of a table that has all its columns, and more, the content of `table` too."""
+        self._record(table, self._stored_paths(wider))
+
+    def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> DataFrame:
+        """Make `rows` the content of a table, or of the `parts` that they lie in, and return them as stored."""
+        kept = []
+        if parts is not None:
+            replaced = {None, *parts}
+            kept = [path for path in self._stored_paths(table) if _part_number(path) not in replaced]
+            unsplit = self._read_paths(table, self.paths(table, ()))
+            rows = table.conform(rows).union(unsplit.where(~self._part(table).isin(list(parts))))
+        self._record(table, kept + self._write(table, rows))
+        return self.read(table, parts)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without rewriting it, and return the added rows as stored."""
-        folder = self._write(table, rows)
-        earlier = self._tables[table.name]["paths"] if self.holds(table) else []
-        self._record(table, [*earlier, folder])
-        return self._read_paths(table, [f"{self.root}/{folder}"])
+        folders = self._write(table, rows)
+        self._record(table, self._stored_paths(table) + folders)
+        return self._read_paths(table, self._absolute(folders))
 
     def append_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like `append`, for those of `rows` whose key the table does not have yet."""
@@ -113,6 +182,10 @@ class Draft(Version):
         earlier = set(self.base.paths(table))
         return self._read_paths(table, [path for path in self.paths(table) if path not in earlier])
 
+    def read_touched(self, table: Table) -> DataFrame:
+        """The rows that this draft has written to a table, and those that it has replaced."""
+        return self._read_paths(table, sorted(set(self.paths(table)) ^ set(self.base.paths(table))))
+
     def has_changed(self, table: Table) -> bool:
         return self.paths(table) != self.base.paths(table)
 
@@ -128,14 +201,21 @@ class Draft(Version):
         logger.info("published version %d of %s", self.number, self.root)
         return Version(self.spark, self.root, self.number, **json.loads(content))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         area = "restricted" if table.restricted else "shared"
         folder = f"{area}/{table.name}/v{self.number}-{uuid4().hex[:16]}"
+        target, rows = f"{self.root}/{folder}", table.conform(rows)
+        if table.split_by:
+            # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+            by_part = rows.withColumn("part", self._part(table)).hint("rebalance", "part")
+            by_part.write.parquet(target, partitionBy="part")
+            parts = storage.matches(self.spark, f"{target}/part=*")
+            return [f"{folder}/{path.rpartition('/')[2]}" for path in parts]
         if table.format == "csv":
-            write_csv(table.conform(rows), f"{self.root}/{folder}")
+            write_csv(rows, target)
         else:
-            table.conform(rows).write.parquet(f"{self.root}/{folder}")
-        return folder
+            rows.write.parquet(target)
+        return [folder]
 
     def _record(self, table: Table, paths: list[str]) -> None:
         self._tables[table.name] = {"definition": asdict(table), "paths": paths}
@@ -168,9 +248,15 @@ class Warehouse:
         draft.replace(table, rows)
         return draft.publish().read(table)
 
+    def restricted_scratch(self) -> AbstractContextManager:
+        """Keep in the restricted area those intermediate results of a block that a job's result depends on."""
+        return lasting_results_under(f"{self.root}/restricted/intermediate")
+
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use: older states and abandoned drafts."""
         current = self.current()
         in_use = {path for table in current.definitions().values() for path in current.paths(table)}
-        folders = storage.matches(self.spark, f"{self.root}/{{restricted,shared}}/*/*")
-        return [folder for folder in folders if folder not in in_use]
+        partly_used = {path.rpartition("/part=")[0] for path in in_use}
+        runs = storage.matches(self.spark, f"{self.root}/{{restricted,shared}}/*/*")
+        units = (storage.matches(self.spark, f"{run}/part=*") if run in partly_used else [run] for run in runs)
+        return [folder for folders in units for folder in folders if folder not in in_use]

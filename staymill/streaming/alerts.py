@@ -3,6 +3,9 @@
 The *observations* of a listing are its staged row, which has no date, and then its states by date. A
 row that comes in order only has to be compared with the newest observation so far. A late one may add,
 move or withdraw earlier alerts, so only then is the listing's whole history read again.
+
+A batch compares and appends the rows of its own listings and no others. Stored alerts are rewritten
+only in the buckets in which one is withdrawn.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -25,7 +28,13 @@ STATE_KEY = {"listing_id": "bigint", "snapshot_date": "date"}
 STARTING_NIGHTS = Table(
     "starting_nights", {"listing_id": "bigint", "minimum_nights": "int"}, key="listing_id"
 )
-NEWEST_NIGHTS = Table("newest_nights", {**STATE_KEY, "minimum_nights": "int"}, key="listing_id")
+NEWEST_NIGHTS = LatestRows(
+    Table("newest_nights", {**STATE_KEY, "minimum_nights": "int", "version": "bigint"}, split_by="listing_id"),
+    keys=("listing_id",),
+    order=("version",),
+    # Each snapshot supersedes nearly all rows.
+    batches_per_rewrite=16,
+)
 SNAPSHOT_STATES = LatestRows(
     Table(
         "snapshot_states",
@@ -52,6 +61,7 @@ CONVERSION_ALERTS = Table(
         "previous_nights": "int",
         "previous_date": "date",
     },
+    split_by="listing_id",
 )
 
 
@@ -64,20 +74,13 @@ def _late_listings(offered: DataFrame, newest: DataFrame) -> DataFrame:
     return earliest.join(newest, "listing_id").where("earliest <= snapshot_date").select("listing_id")
 
 
-def _observations_and_kept_alerts(draft: Draft, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The observations to compare, given the `offered` states, and the alerts that these cannot affect."""
-    starting, alerts = draft.read(STARTING_NIGHTS), draft.read(CONVERSION_ALERTS)
-    if not draft.holds(NEWEST_NIGHTS):
-        return stack(offered, starting), alerts
-
-    newest = draft.read(NEWEST_NIGHTS)
-    late = materialise(_late_listings(offered, newest))
-    observations = stack(
-        lookup(stack(offered, newest), late, "listing_id", "left_anti"),
-        lookup(starting, late, "listing_id", "left_semi"),
-        SNAPSHOT_STATES.of_listings(draft, late),
-    )
-    return observations, lookup(alerts, late, "listing_id", "left_anti")
+def _observations(draft: Draft, offered: DataFrame, newest: DataFrame, late: DataFrame) -> DataFrame:
+    """For each listing of the `offered` states, the observations from which its new alerts follow."""
+    starting = lookup(draft.read(STARTING_NIGHTS), offered.select("listing_id"), "listing_id", "left_semi")
+    in_order = lookup(stack(offered, newest), late, "listing_id", "left_anti")
+    if late.isEmpty():
+        return stack(starting, in_order)
+    return stack(starting, in_order, SNAPSHOT_STATES.of_listings(draft, late))
 
 
 def _compare(observations: DataFrame, night_limit: int) -> DataFrame:
@@ -93,11 +96,26 @@ def _compare(observations: DataFrame, night_limit: int) -> DataFrame:
     )
 
 
+def _correct_alerts(draft: Draft, due: DataFrame, late: DataFrame) -> None:
+    """Add those alerts that are `due` and not stored, and withdraw the other ones of the `late` listings."""
+    table = CONVERSION_ALERTS
+    if late_buckets := draft.parts_of(table, late):
+        stored = materialise(lookup(draft.read(table, late_buckets), late, "listing_id", "left_semi"))
+        withdrawn, due = materialise(stored.subtract(due)), due.subtract(stored)
+        if buckets := draft.parts_of(table, withdrawn):
+            draft.replace(table, draft.read(table, buckets).join(withdrawn, list(STATE_KEY), "left_anti"), buckets)
+    draft.append(table, due)
+
+
 def update_alerts(draft: Draft, batch: DataFrame, night_limit: int) -> None:
-    observations, kept = _observations_and_kept_alerts(draft, SNAPSHOT_STATES.add(draft, batch))
-    notable = materialise(_compare(observations, night_limit).where("is_alert or is_newest"))
+    offered = SNAPSHOT_STATES.add(draft, batch)
+    buckets = draft.parts_of(NEWEST_NIGHTS.table, offered)
+    newest = materialise(NEWEST_NIGHTS.of_listings(draft, offered, buckets).drop("version"))
+    late = materialise(_late_listings(offered, newest))
+    compared = _compare(_observations(draft, offered, newest, late), night_limit)
+    notable = materialise(compared.where("is_alert or is_newest"))
     run_together(
         draft.spark,
-        lambda: draft.replace(CONVERSION_ALERTS, stack(kept, notable.where("is_alert"))),
-        lambda: draft.replace(NEWEST_NIGHTS, notable.where("is_newest")),
+        lambda: _correct_alerts(draft, CONVERSION_ALERTS.conform(notable.where("is_alert")), late),
+        lambda: NEWEST_NIGHTS.add(draft, notable.where("is_newest").withColumn("version", F.lit(draft.number))),
     )

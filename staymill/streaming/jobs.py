@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.functions.numbers import decimals_as_doubles
-from staymill.loading.files import load_files, number_downloads
+from staymill.loading.files import FILE_LOG, load_files, number_downloads
 from staymill.loading.merge import LISTING_LOADS
 from staymill.operators.resolving import RESOLVING_TABLES, resolve_facts
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
-from staymill.schema import HOST_MAPPINGS, NEIGHBOURHOODS, RAW_LISTINGS, SNAPSHOT_FILES, STAGED_LISTINGS
+from staymill.schema import HOST_TABLES, NEIGHBOURHOODS, RAW_LISTINGS, SNAPSHOT_FILES, STAGED_LISTINGS
 from staymill.sources.snapshot_files import stream_folder
 from staymill.sources.tables import has_table, open_warehouse, stream_table
 from staymill.sources.warehouse import Draft, Warehouse
@@ -23,8 +23,14 @@ from staymill.streaming import alerts, monitoring, observations, pseudonyms, sha
 from staymill.streaming.runner import run_stream
 
 
+def _raw_rows(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None, poll_seconds: int | None
+) -> DataFrame:
+    return stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch, polling=poll_seconds is not None)
+
+
 def _load_downloads(draft: Draft, downloads: DataFrame, rules: CleaningRules) -> None:
-    load_files(draft, number_downloads(draft, downloads), rules)
+    load_files(draft, number_downloads(draft.read(FILE_LOG), downloads), rules)
 
 
 def stream_snapshot_files(
@@ -68,7 +74,7 @@ def stream_clean_listings(
     Malformed rows go to `quarantined_rows`.
     """
     table, warehouse = observations.OBSERVATIONS, Warehouse(spark, warehouse_dir)
-    rows = observations.judged_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
+    rows = observations.judged_rows(_raw_rows(spark, data_dir, files_per_batch, poll_seconds), rules)
     published = run_stream(warehouse, table.name, rows, observations.append_observations, poll_seconds)
     return decimals_as_doubles(published.read(table))
 
@@ -88,7 +94,7 @@ def stream_stay_share(
     Each listing counts once, in its state from the newest snapshot that has one, and never expires.
     """
     table, warehouse = shares.STAY_SHARES, Warehouse(spark, warehouse_dir)
-    raw = stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch)
+    raw = _raw_rows(spark, data_dir, files_per_batch, poll_seconds)
     rows = shares.group_updates(raw, night_limit, rules)
     published = run_stream(warehouse, table.name, rows, shares.update_shares, poll_seconds)
     return decimals_as_doubles(published.read(table))
@@ -108,7 +114,7 @@ def stream_load_quality(
     Weeks start on Monday in UTC. A row is late if it arrives more than seven days after its snapshot.
     """
     table, warehouse = monitoring.WEEKLY_QUALITY, Warehouse(spark, warehouse_dir)
-    weeks = monitoring.weekly_quality(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
+    weeks = monitoring.weekly_quality(_raw_rows(spark, data_dir, files_per_batch, poll_seconds), rules)
     options = {"output_mode": "complete", "settings": monitoring.STREAM_SETTINGS}
     published = run_stream(warehouse, table.name, weeks, monitoring.replace_quality, poll_seconds, **options)
     return published.read(table)
@@ -128,8 +134,8 @@ def stream_pseudonymise(
     `known_host` tells whether the host already had a pseudonym when the stream first met it.
     """
     table = pseudonyms.PSEUDONYMISED_ROWS
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, HOST_MAPPINGS, NEIGHBOURHOODS)
-    rows = pseudonyms.identified_rows(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, *HOST_TABLES, NEIGHBOURHOODS)
+    rows = pseudonyms.identified_rows(_raw_rows(spark, data_dir, files_per_batch, poll_seconds), rules)
     published = run_stream(warehouse, table.name, rows, pseudonyms.append_pseudonymised, poll_seconds)
     return decimals_as_doubles(published.read(table))
 
@@ -153,6 +159,6 @@ def stream_conversion_alerts(
     current = warehouse.current()
     if not current.holds(alerts.STARTING_NIGHTS):
         warehouse.save(alerts.STARTING_NIGHTS, current.read(STAGED_LISTINGS))
-    rows = alerts.state_updates(stream_table(spark, data_dir, RAW_LISTINGS, files_per_batch), rules)
+    rows = alerts.state_updates(_raw_rows(spark, data_dir, files_per_batch, poll_seconds), rules)
     update = partial(alerts.update_alerts, night_limit=night_limit)
     return run_stream(warehouse, table.name, rows, update, poll_seconds).read(table)

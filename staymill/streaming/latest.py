@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from staymill.operators.merging import last_in_place, last_per_key
 from staymill.operators.skew import lookup
 from staymill.schema import Table
-from staymill.sources.warehouse import Draft, Version
+from staymill.sources.warehouse import Draft, Parts, Version
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,10 @@ class LatestRows:
             draft.replace(self.table, self._resolve(draft.read(self.table)))
         return draft.append(self.table, last_per_key(self.table.conform(rows), self.keys, self.order))
 
-    def of_listings(self, version: Version, listings: DataFrame) -> DataFrame:
-        """The rows that count for some listings, partitioned by listing."""
+    def of_listings(self, version: Version, listings: DataFrame, buckets: Parts = None) -> DataFrame:
+        """The rows that count for some listings, which lie in `buckets`, partitioned by listing."""
         wanted = listings.select("listing_id")
-        return self._resolve(lookup(version.read(self.table), wanted, "listing_id", "left_semi"))
+        return self._resolve(lookup(version.read(self.table, buckets), wanted, "listing_id", "left_semi"))
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         # No key is hot here: it has at most one row for each batch since the last rewrite.

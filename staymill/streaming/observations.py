@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from staymill.concurrency import run_together
 from staymill.operators.parsing import QUARANTINE, parse_rows
-from staymill.operators.snapshots import Snapshots
 from staymill.rules import CleaningRules
 from staymill.schema import LISTING_COLUMNS, LOAD_ORDER, Table
+from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
 
-OBSERVATIONS = Table("observations", {"snapshot_date": "date", **LISTING_COLUMNS}, restricted=True)
+OBSERVATIONS = Table(
+    "observations", {"snapshot_date": "date", **LISTING_COLUMNS}, restricted=True, split_by="snapshot_date"
+)
 
 
 def judged_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -24,16 +26,17 @@ def _unseen(draft: Draft, valid: DataFrame) -> DataFrame:
     """The observations that are not in the table yet.
 
     The table itself is the memory of what has been passed on, so a snapshot may be sent again after
-    any time. Only the files of the snapshots in the batch are read, which for a new one is none.
+    any time. Only the folders of the snapshots in the batch are listed and read: for a new one, none.
     """
     observations = OBSERVATIONS.conform(valid).distinct()
     if not draft.holds(OBSERVATIONS):
         return observations
-    earlier = draft.read(OBSERVATIONS).where(Snapshots(valid).contains(F.col("snapshot_date")))
+    earlier = draft.read(OBSERVATIONS, draft.parts_of(OBSERVATIONS, valid))
     return observations.join(earlier, observations.columns, "left_anti")
 
 
 def append_observations(draft: Draft, batch: DataFrame) -> None:
+    batch = materialise(batch)
     malformed = batch.where(F.isnotnull("raw")).select(*LOAD_ORDER, "raw.*")
     run_together(
         draft.spark,

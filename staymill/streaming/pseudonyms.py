@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymill.concurrency import run_together
 from staymill.loading.registration import issue_pseudonyms
 from staymill.operators.parsing import valid_rows
 from staymill.operators.skew import lookup
 from staymill.rules import CleaningRules
-from staymill.schema import HOST_MAPPINGS, LISTING_COLUMNS, NEIGHBOURHOODS, Table
+from staymill.schema import HOST_MAPPINGS, LISTING_COLUMNS, NEIGHBOURHOODS, PSEUDO_HOSTS, REAL_HOSTS, Table
 from staymill.sources.scratch import materialise
 from staymill.sources.warehouse import Draft
 
@@ -35,10 +36,16 @@ def identified_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def _map_hosts(draft: Draft, rows: DataFrame) -> DataFrame:
-    """Every host of `rows` with its stored pseudonym and `known_host`. New hosts are mapped first."""
+    """Every host of `rows` with its stored pseudonym and `known_host`. New hosts are registered first."""
     hosts = materialise(rows.select("host_id").distinct().join(draft.read(HOST_MAPPINGS), "host_id", "left"))
     issued = issue_pseudonyms(draft, hosts.where("pseudo_host_id is null"))
-    draft.append(STREAM_PSEUDONYMS, issued)
+    unlisted = lookup(issued, draft.read(REAL_HOSTS), "host_id", "left_anti")
+    run_together(
+        draft.spark,
+        lambda: draft.append(STREAM_PSEUDONYMS, issued),
+        lambda: draft.holds(PSEUDO_HOSTS) and draft.append(PSEUDO_HOSTS, issued),
+        lambda: draft.holds(REAL_HOSTS) and draft.append(REAL_HOSTS, unlisted),
+    )
 
     pairs = issued.unionByName(hosts.where("pseudo_host_id is not null"))
     unknown = draft.read(STREAM_PSEUDONYMS).withColumn("known_host", F.lit(False))

@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from staymill.plans.privacy import SECRET_SETTING
 from staymill.session import build_session
-from staymill.sources import snapshot_files
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -16,12 +16,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, so that any result which depends on the session's time zone shows.
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    # Made up for the tests.
+    SECRET_SETTING: "example-secret",
 }
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = build_session("local[*]", SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,25 +47,32 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def tiny_rows(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """A download of more than 200 bytes counts as large, and Spark fails if it is asked to load one."""
-    monkeypatch.setattr(snapshot_files, "MOST_BYTES_IN_ROW", 200)
+def tiny_rows(configure: Callable[[str, object], None]) -> None:
+    """Spark fails if it is asked for more than 200 bytes of a file as one row, and splits what it may."""
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     configure("spark.sql.sources.binaryFile.maxLength", 200)
 
 
+def _sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

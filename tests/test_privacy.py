@@ -50,7 +50,7 @@ def test_new_hosts_get_lasting_unpredictable_pseudonyms(spark, awkward_dir, ware
     assert not issued & {row.pseudo_host_id for row in elsewhere.collect()}
 
 
-def test_the_secret_comes_from_the_session_and_stays_out_of_the_plan(spark, tables, configure):
+def test_the_secret_comes_from_the_session_and_stays_out_of_the_plan(spark, tables, configure, monkeypatch):
     # The secret is made up for this test.
     secret = "grünes Geheimnis"
     data_dir = tables(staged_listings=[stored_row(host_id=-42)])
@@ -59,6 +59,10 @@ def test_the_secret_comes_from_the_session_and_stays_out_of_the_plan(spark, tabl
     assert result.collect()[0].pseudo_host_id == sha256(f"{secret}-42".encode()).hexdigest()[:32]
     assert secret not in result._jdf.queryExecution().toString()
 
+    monkeypatch.delenv(privacy.SECRET_VARIABLE, raising=False)
+    spark.conf.unset(privacy.SECRET_SETTING)
+    with pytest.raises(ValueError, match="without a secret"):
+        privacy.pseudonymise_keyed(spark, data_dir)
     configure(privacy.SECRET_SETTING, "")
     with pytest.raises(ValueError, match="without a secret"):
         privacy.pseudonymise_keyed(spark, data_dir)

@@ -1,5 +1,7 @@
 """A key with a third of the rows changes neither the result nor the balance between tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,17 @@ def test_lookup_broadcasts_only_what_is_small(spark, lopsided, configure):
     assert_same_rows(skew.lookup(few, lopsided, "id"), few.join(lopsided, "id", "left"))
 
 
+def test_small_files_with_many_rows_broadcast_their_keys_and_stay_balanced(spark, lopsided, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = materialise(lopsided.selectExpr("if(id % 3 = 0, 7, id % 60) as key"))
+    assert skew.fits_broadcast(rows)
+    joined = skew.lookup(rows, materialise(spark.range(ROWS).selectExpr("id as key", "-id as value")), "key")
+    assert re.search(r"BroadcastExchange.*\n.*HashAggregate\(keys=\[key", plan_of(joined))
+    assert joined.where("value = -key").count() == ROWS
+    assert largest_partition(joined.where("key = 7")) < ROWS / 8
+
+
 @pytest.mark.parametrize(("hot", "shuffles"), [([], 1), ([7, None], 2)])
 def test_a_chain_of_aggregations_shuffles_ordinary_keys_once(lopsided, hot, shuffles):
     def chain(rows):

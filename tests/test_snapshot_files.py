@@ -4,13 +4,16 @@ import csv
 import gzip
 import hashlib
 import io
+from codecs import BOM_UTF8
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staymill.loading.files import EXTRACTED_CSV, FILE_OUTCOMES, REJECTED_FILES, UNREADABLE_FILES
 from staymill.plans.intake import extract_snapshot_files, snapshot_file_outcomes
+from staymill.plans.loads import weekly_etl_run
 from staymill.schema import CORE_FIELDS, SNAPSHOT_FILES
 from staymill.sources import gzip_csv, snapshot_files
 from staymill.sources.warehouse import Warehouse
@@ -59,9 +62,7 @@ def test_the_records_of_one_file_are_read_by_many_tasks(spark, tables, configure
 
 @pytest.mark.parametrize("ragged_share", [0, 0.02])
 @pytest.mark.parametrize("characters", ['",\n\\ #é\ufeff\u2028', '",\r\n', '",\n\0'])
-def test_records_survive_wherever_a_block_ends(monkeypatch, characters, ragged_share):
-    monkeypatch.setattr(gzip_csv, "BLOCK_SIZE", 300)
-    monkeypatch.setattr(gzip_csv, "LEAST_PACKED_BYTES_FOR_ARROW", 0)
+def test_records_survive_wherever_a_block_ends(characters, ragged_share):
     random = Random(0)
 
     def line() -> list[str]:
@@ -74,8 +75,8 @@ def test_records_survive_wherever_a_block_ends(monkeypatch, characters, ragged_s
         csv.writer(text, lineterminator=random.choice(("\n", "\r\n"))).writerows(["abc", *lines])
         content = text.getvalue().encode()
         packed = gzip.compress(content[:500]) + gzip.compress(content[500:]) + bytes(random.choice((0, 8)))
-        _, parts = gzip_csv.open_records(packed, ("c", "a"), has_nul=gzip_csv.examine(packed)[1])
-        records = list(zip(*(column.to_pylist() for column in gzip_csv.concatenate(parts))))
+        download = gzip_csv.Download(len(packed), packed.split(b"\n"))
+        records = list(gzip_csv.read_records(download, ("c", "a"), ("a",), {}))
         assert records == [("".join(fields[2:3]), fields[0]) for fields in lines if fields]
 
 
@@ -148,10 +149,8 @@ def test_files_too_large_for_a_row_are_read_where_they_lie(spark, tables, tmp_pa
     long = pack(raw_row(id=number) for number in range(300))
     ragged = long + gzip.compress(b"300,1\n")
     files = file_rows(long, pack([raw_row()]), long[:-9], ragged, long + gzip.compress(b"\xe9"), long)
-    files[0]["file_name"] = "week 1/100% #é?.csv.gz"
+    files[0]["file_name"] = "week 1/100% #é?[a]{b,c}*.csv.gz"
     folder, table = deliver(tmp_path / "in", files), tables(snapshot_files=files)
-    assert snapshot_files.read_folder(spark, folder).where("gz_bytes is not null").count() == 1
-
     assert_same_rows(extract_snapshot_files(spark, folder), extract_snapshot_files(spark, table))
     outcomes = snapshot_file_outcomes(spark, folder, warehouse_dir=warehouse_dir)
     assert_same_rows(outcomes, snapshot_file_outcomes(spark, table))
@@ -159,9 +158,32 @@ def test_files_too_large_for_a_row_are_read_where_they_lie(spark, tables, tmp_pa
     assert_same_rows(checksums, ((hashlib.sha256(file["gz_bytes"]).hexdigest(),) for file in files))
 
 
-def test_a_file_that_cannot_be_reached_is_not_taken_for_a_damaged_one(tmp_path):
-    with pytest.raises(FileNotFoundError):
-        gzip_csv.examine(f"file:{tmp_path}/gone.csv.gz")
+def test_rejected_files_of_any_size_are_kept_byte_for_byte(spark, tmp_path, warehouse_dir, tiny_rows):
+    noise, sound = Random(0).randbytes(20_000), pack([raw_row()])
+    contents = [b"x", b"\n", noise, noise + b"\n\n", BOM_UTF8 + b"id\r\n1\r\n", BOM_UTF8 + sound, sound[:-1]]
+    snapshot_file_outcomes(spark, deliver(tmp_path / "in", file_rows(*contents)), warehouse_dir=warehouse_dir)
+    kept = {}
+    for part in Warehouse(spark, warehouse_dir).current().read(REJECTED_FILES).orderBy("part_no").collect():
+        kept[part.sha256] = kept.get(part.sha256, b"") + part.gz_bytes
+    assert kept == {hashlib.sha256(content).hexdigest(): content for content in contents}
+
+
+def test_a_file_that_cannot_be_reached_is_not_taken_for_a_damaged_one(spark, tmp_path):
+    gone = {"file_id": 1, "file_name": f"file:{tmp_path}/gone.csv.gz", "location": "nowhere"}
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        snapshot_files.unpack_files(spark.createDataFrame([gone]))
+
+
+def test_loaded_files_are_still_judged_and_extracted(spark, tmp_path, warehouse_dir):
+    files = file_rows(*[pack([raw_row()])] * 3)
+    files[2]["file_name"] = files[0]["file_name"]
+    weekly_etl_run(spark, deliver(tmp_path / "in", files[:1]), warehouse_dir=warehouse_dir)
+    for count, copies in ((2, [(1, None), (2, 1)]), (3, [(2, 1), (3, 1)])):
+        folder = deliver(tmp_path / "in", files[:count])
+        outcomes = snapshot_file_outcomes(spark, folder, warehouse_dir=warehouse_dir)
+        assert_same_rows(outcomes.select("file_id", "copy_of"), copies)
+        records = extract_snapshot_files(spark, folder, warehouse_dir=warehouse_dir)
+        assert_same_rows(records.select("file_id"), (copy[:1] for copy in copies))
 
 
 def test_a_bad_file_is_set_aside_once_though_its_number_shifts(spark, tmp_path, warehouse_dir):

@@ -25,7 +25,7 @@ from staymill.schema import (
     Table,
 )
 from staymill.sources.warehouse import Draft, Warehouse
-from staymill.streaming import alerts, jobs, shares
+from staymill.streaming import alerts, jobs, observations, shares
 from staymill.streaming.runner import publish_batch
 from tests.support.compare import assert_same_rows, bag, run_sql, sql_of
 from tests.support.files import deliver, file_rows, pack
@@ -122,6 +122,27 @@ def test_rows_in_order_add_alerts_and_late_rows_move_or_withdraw_them(spark, tmp
         assert_same_rows(found, ((key, week(weeks), before) for key, weeks, before in expected))
 
 
+def test_a_small_batch_writes_a_handful_of_rows(spark, tmp_path, warehouse_dir):
+    landing = tmp_path / "raw_listings.parquet"
+    landing.mkdir()
+    history = [(key, number, nights) for key in range(300) for number, nights in enumerate(("40", "2", "40"))]
+    for name, states in (("first", history), ("second", [(5, 3, "2")])):
+        earlier = set(Path(warehouse_dir).rglob("*.parquet"))
+        rows = [raw_row(id=key, snapshot_date=week(number), minimum_nights=nights) for key, number, nights in states]
+        pq.write_table(to_arrow(RAW_LISTINGS, rows), landing / f"{name}.parquet")
+        result = jobs.stream_conversion_alerts(spark, str(tmp_path), warehouse_dir=warehouse_dir)
+    written = set(Path(warehouse_dir).rglob("*.parquet")) - earlier
+    assert (result.count(), sum(pq.read_metadata(path).num_rows for path in written)) == (301, 3)
+
+
+def test_a_batch_reads_only_the_observations_of_its_own_snapshots(spark, tables, warehouse_dir):
+    data_dir = tables(raw_listings=[raw_row(snapshot_date=week(number)) for number in range(3)])
+    stored = jobs.stream_clean_listings(spark, data_dir, warehouse_dir=warehouse_dir).collect()
+    unseen = observations._unseen(Warehouse(spark, warehouse_dir).draft(), spark.createDataFrame(stored[:1]))
+    assert unseen.isEmpty()
+    assert spark.read.parquet(*unseen.inputFiles()).collect() == stored[:1]
+
+
 def test_observations_are_appended_once(spark, bumpy_run, awkward_dir, warehouse_dir):
     first, last = bumpy_run(jobs.stream_clean_listings)
     assert_same_rows(last, run_sql(sql_of(jobs.stream_clean_listings), awkward_dir)[1])

@@ -6,7 +6,7 @@ import pytest
 from staymill.plans.loads import create_warehouse_tables
 from staymill.schema import HOST_MAPPINGS, LISTING_FACTS, PSEUDO_HOSTS, REAL_HOSTS, STAR_TABLES
 from staymill.sources.scratch import materialise, scratch_folder, temporary_results
-from staymill.sources.tables import read_table
+from staymill.sources.tables import open_warehouse, read_table
 from staymill.sources.warehouse import ConcurrentUpdateError, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.tables import to_frame
@@ -81,3 +81,11 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     folder = local(scratch_folder(spark))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.is_relative_to(local(shared))
+
+
+def test_replacing_some_parts_keeps_the_rest_of_files_that_were_taken_over(spark, awkward_dir, warehouse_dir):
+    draft = open_warehouse(spark, warehouse_dir, awkward_dir, LISTING_FACTS).draft()
+    others = draft.read(LISTING_FACTS, range(2, 8)).collect()
+    assert 0 < len(others) < draft.read(LISTING_FACTS).count()
+    draft.replace(LISTING_FACTS, to_frame(spark, LISTING_FACTS, []), [0, 1])
+    assert_same_rows(draft.publish().read(LISTING_FACTS), others)
