@@ -2,13 +2,15 @@
 
 Most hosts look exactly like many others, so the clustering runs on the distinct feature points, each
 weighted by its number of hosts. MLlib's k-means ignores weights when it picks its starting centres
-and starts only once, which on such points often ends in a poor local optimum.
+and starts only once, which on such points often ends in a poor local optimum. Here several
+trials run side by side: every step of k-means++ and of Lloyd's iteration is one aggregation over all
+points for all trials, and only centres reach the driver.
 """
 
-from collections.abc import Sequence
+import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.functions.stays import is_entire_home, is_short_term
@@ -17,9 +19,9 @@ from staymill.sources.scratch import materialise
 
 FEATURES = ("log_listings", "entire_share", "short_share")
 
-SEEDING_POINTS = 1000
-SEEDING_TRIALS = 20
-SEEDING_ITERATIONS = 15
+TRIALS = 20
+# After so many iterations, only the trial with the least cost goes on.
+TRIAL_ITERATIONS = 6
 MOST_ITERATIONS = 200
 # The clustering has settled when no centre is further than this from the mean of its hosts.
 TOLERANCE = 0.005
@@ -34,72 +36,65 @@ def host_features(facts: DataFrame, night_limit: int = SHORT_TERM_NIGHTS) -> Dat
     )
 
 
-def _draw_points(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sample of fixed size that favours heavy points, as coordinates and weights."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *FEATURES), F.lit(2**52)) + 1) / 2**52
-    drawn = points.orderBy(uniform / F.col("count")).select(*FEATURES, "count").take(SEEDING_POINTS)
-    sample = np.array(drawn, dtype=float).reshape(-1, len(FEATURES) + 1)
-    return sample[:, :-1], sample[:, -1]
-
-
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres, odds = np.empty((0, sample.shape[1])), weights
-        while len(centres) < count:
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(SEEDING_ITERATIONS):
-            nearest = squared_distances(centres).argmin(axis=1)
-            for segment in np.unique(nearest):
-                centres[segment] = np.average(sample, axis=0, weights=weights * (nearest == segment))
-        return centres
-
-    trials = (trial() for _ in range(SEEDING_TRIALS))
-    return min(trials, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
-
-
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The `segment` of the nearest centre, with the squared `distance` to it."""
-    distances = (
-        sum((F.col(name) - float(value)) ** 2 for name, value in zip(FEATURES, centre)) for centre in centres
-    )
-    candidates = (
-        F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
-        for segment, distance in enumerate(distances)
-    )
-    return F.array_min(F.array(*candidates))
+def _with_nearest(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each row once per `trial`, with the `segment` of that trial's nearest centre and the squared `distance`."""
+    trials = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    distance = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(FEATURES))
+    choices = f"transform(centres, (centre, number) -> struct({distance} as distance, number as segment))"
+    per_trial = rows.select("*", F.posexplode(trials).alias("trial", "centres"))
+    return per_trial.selectExpr("*", f"array_min({choices}) as nearest").select(*rows.columns, "trial", "nearest.*")
+
+
+def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Up to `count` centres per trial. A point's odds are its hosts times its squared distance to the others."""
+    centres = np.empty((TRIALS, 0, len(FEATURES)))
+    for step in range(count):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "trial", *FEATURES), F.lit(2**52)) + 1) / 2**52
+        # The least of exponential waiting times falls on each point in proportion to its rate.
+        wait = -F.ln(uniform) / (F.col("count") * F.coalesce("distance", F.lit(1.0)))
+        unchosen = _with_nearest(points, centres).where("distance is null or distance > 0")
+        drawn = sorted(unchosen.groupBy("trial").agg(F.min_by(F.array(*FEATURES), wait)).collect())
+        if not drawn:
+            break
+        centres = np.concatenate([centres, [[point] for _, point in drawn]], axis=1)
+    return centres
+
+
+def _lloyd_step(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per trial: its next centres, its cost, and whether it has settled.
+
+    A centre without points moves to the worst served one.
+    """
+    segments = _with_nearest(points, centres).groupBy("trial", "segment")
+    summaries = segments.agg(
+        F.array(*(F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in FEATURES)).alias("mean"),
+        F.sum(F.col("distance") * F.col("count")).alias("cost"),
+        F.max(F.struct("distance", F.array(*FEATURES).alias("point"))).alias("outlier"),
+    ).collect()
+    moved, costs, is_used = centres.copy(), np.zeros(len(centres)), np.zeros(centres.shape[:2], bool)
+    for row in sorted(summaries, key=lambda row: row.outlier):
+        moved[row.trial, ~is_used[row.trial]] = row.outlier.point
+        moved[row.trial, row.segment], is_used[row.trial, row.segment] = row.mean, True
+        costs[row.trial] += row.cost
+    return moved, costs, (is_used & (np.linalg.norm(moved - centres, axis=2) <= TOLERANCE)).all(axis=1)
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration over all points. A centre without points moves to the worst served one."""
-    means = F.array(*(F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in FEATURES))
-    outlier = F.max(F.struct("nearest.distance", F.array(*FEATURES).alias("point")))
-    for _ in range(MOST_ITERATIONS):
-        assigned = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
-        segments = assigned.agg(means.alias("mean"), outlier.alias("outlier")).collect()
-        moved = np.tile(max(row.outlier for row in segments).point, (len(centres), 1))
-        for row in segments:
-            moved[row.segment] = row.mean
-        if len(segments) == len(centres) and np.linalg.norm(moved - centres, axis=1).max() <= TOLERANCE:
-            return centres
-        centres = moved
+    """The centres of the best trial, as the only one."""
+    for iteration in range(MOST_ITERATIONS):
+        moved, costs, has_settled = _lloyd_step(points, centres)
+        best = [costs.argmin()]
+        if has_settled.all():
+            return centres[best]
+        centres = moved if iteration < TRIAL_ITERATIONS else moved[best]
     raise RuntimeError(f"the segments have not settled after {MOST_ITERATIONS} iterations")
 
 
 def assign_segments(hosts: DataFrame, count: int, seed: int) -> DataFrame:
     """Add a `segment` from 0 to each row of `host_features`. All are used if enough hosts differ."""
-    if not 1 <= count <= SEEDING_POINTS:
-        raise ValueError(f"the number of segments must be from 1 to {SEEDING_POINTS}")
+    if count < 1:
+        raise ValueError("there must be at least one segment")
     hosts = materialise(hosts)
     points = materialise(hosts.groupBy(*FEATURES).count())
-    sample, weights = _draw_points(points, seed)
-    if not len(sample):
-        return hosts.withColumn("segment", F.lit(0))
-    centres = _settle(points, _starting_centres(sample, weights, min(count, len(sample)), seed))
-    return hosts.withColumn("segment", _nearest(centres)["segment"])
+    centres = _settle(points, _starting_centres(points, count, seed))
+    return _with_nearest(hosts, centres).drop("trial", "distance")

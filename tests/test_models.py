@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staymill.models.segments import FEATURES, assign_segments
 from staymill.plans import models
 from staymill.rules import ENTIRE_HOME
 from staymill.schema import LISTING_FACTS, RAW_LISTINGS, STAGED_LISTINGS
@@ -146,6 +147,14 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert (own**2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_every_point_has_a_say_in_the_segments(spark):
+    """A few hosts far from 8,000 others that all differ."""
+    crowd = np.random.default_rng(0).random((8000, 3)) / 10
+    points = np.vstack([crowd, [[9, 0, 0], [9, 9, 0], [0, 9, 9], [9, 0, 9]]]).tolist()
+    result = assign_segments(spark.createDataFrame(points, list(FEATURES)), count=5, seed=0)
+    assert sorted(count for _, count in result.groupBy("segment").count().collect()) == [1, 1, 1, 1, 8000]
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_few_kinds_of_host_each_get_their_own_segment(spark, tables, kinds):
     facts = [
