@@ -8,9 +8,14 @@ ratings are no traits: hosts change the first freely, and a new id starts withou
 Candidates are never paired up. Equal traits put events into the same block, and within a block they
 match like brackets: each arrival takes the latest departure that is still free. So a host's thousand
 identical flats make a thousand links, and no listing is in more than one link on either side.
+
+Among millions of listings, unrelated ones agree too. So agreement counts for as much as the values are
+rare, as in Fellegi and Sunter, "A theory for record linkage" (1969). The *chance* of a block is the
+product, over its traits, of the share of other listings that have the same value.
 """
 
 from collections.abc import Sequence
+from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +25,7 @@ from staymill.functions.records import emit, record
 from staymill.functions.text import is_missing
 from staymill.operators.cleaning import hot_listings
 from staymill.operators.numbering import hash_bucket, running_total
-from staymill.operators.skew import partition_by_key
+from staymill.operators.skew import lookup, partition_by_key
 from staymill.operators.snapshots import Snapshots
 from staymill.rules import DEFAULT_RULES, CleaningRules
 from staymill.sources.scratch import materialise
@@ -31,7 +36,10 @@ COMMON_TRAITS = ("neighbourhood_cleansed", "room_type", "price")
 TRAITS = DISTINCTIVE_TRAITS + COMMON_TRAITS
 LEAST_DISTINCTIVE_TRAITS = 2
 
-MOST_DAYS_AWAY = 56
+# Within one host: the number of unrelated departures that an arrival may be expected to match.
+MOST_CHANCE_PARTNERS = 0.01
+# Across hosts: the number of such matches that all arrivals together may be expected to have.
+MOST_CHANCE_LINKS = 0.5
 
 
 def _fingerprint(trait: str, rules: CleaningRules) -> Column:
@@ -67,17 +75,35 @@ def _events(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return emit(lives, [arrival, departure], keep=["listing_id"])
 
 
-def _block(ignored: str | None) -> Column:
-    """The block of the events that agree in all traits but `ignored`; null if too little is known."""
+def _with_shares(events: DataFrame) -> DataFrame:
+    """Add, for each trait, the `<trait>_share` of listings that have its value besides a matching pair."""
+    n_listings = events.agg(F.count_distinct("listing_id")).first()[0]
+    keys = F.array(*(F.xxhash64(F.lit(trait), trait) for trait in TRAITS))
+    values = events.select("listing_id", "departs", F.posexplode(keys).alias("trait_no", "value"))
+    holders = values.select("listing_id", "value").distinct().groupBy("value").count().where("count > 2")
+    shares = materialise(holders.select("value", ((F.col("count") - 2) / n_listings).alias("share")))
+    by_trait = {f"{trait}_share": F.when(F.col("trait_no") == at, F.col("share")) for at, trait in enumerate(TRAITS)}
+    found = lookup(values, shares, "value").groupBy("listing_id", "departs")
+    wide = found.agg(*(F.zeroifnull(F.max(share)).alias(name) for name, share in by_trait.items()))
+    return materialise(events.join(wide, ["listing_id", "departs"]))
+
+
+def _block(ignored: str | None, departures: int, arrivals: int) -> Column:
+    """The block of the events that agree in all traits but `ignored`; null if that would prove too little."""
+    traits = [trait for trait in TRAITS if trait != ignored]
     known = sum(F.isnotnull(trait).cast("int") for trait in DISTINCTIVE_TRAITS if trait != ignored)
-    compared = F.xxhash64(*(F.zeroifnull(trait) for trait in TRAITS if trait != ignored))
-    return F.when(known >= LEAST_DISTINCTIVE_TRAITS, record(ignored=ignored or "", compared=compared))
+    partners = prod(F.col(f"{trait}_share") for trait in traits) * departures
+    same_host = F.isnotnull("host_id") & F.lit(ignored != "host_id")
+    within_host = same_host & (F.lit(ignored is None) | (partners <= MOST_CHANCE_PARTNERS))
+    is_telling = (known >= LEAST_DISTINCTIVE_TRAITS) & (within_host | (partners * arrivals <= MOST_CHANCE_LINKS))
+    compared = F.xxhash64(*map(F.zeroifnull, traits))
+    return F.when(is_telling, record(ignored=ignored or "", compared=compared))
 
 
-def _match(events: DataFrame, ignored_traits: Sequence[str | None], most_days_away: int) -> DataFrame:
-    """Link arrivals to departures within the blocks that leave out each of `ignored_traits`."""
+def _match(events: DataFrame, blocks: Sequence[Column], most_days_away: int | None) -> DataFrame:
+    """Link arrivals to departures within each of their `blocks`."""
     block, departs = ["ignored", "compared"], F.col("departs")
-    blocked = emit(events, map(_block, ignored_traits), keep=["listing_id", "date", "departs"])
+    blocked = emit(events, blocks, keep=["listing_id", "date", "departs"])
     # On one date arrivals come first, as a listing that is still on offer cannot be relisted yet.
     moment = record(date=F.col("date"), departs=departs, part=hash_bucket("listing_id"))
     nested = running_total(blocked, "depth", F.when(departs, 1).otherwise(-1), moment, ["listing_id"], block)
@@ -91,7 +117,8 @@ def _match(events: DataFrame, ignored_traits: Sequence[str | None], most_days_aw
         F.col("date").alias("first_seen"),
         F.nullif("ignored", F.lit("")).alias("changed_trait"),
     ).withColumn("days_away", F.datediff("first_seen", "last_seen"))
-    return links.where(F.isnotnull("new_listing_id") & (F.col("days_away") <= most_days_away))
+    links = links.dropna(subset=["vanished_listing_id", "new_listing_id"])
+    return links if most_days_away is None else links.where(F.col("days_away") <= most_days_away)
 
 
 def _one_link_each(links: DataFrame) -> DataFrame:
@@ -103,16 +130,20 @@ def _one_link_each(links: DataFrame) -> DataFrame:
     return links
 
 
-def match_relistings(raw: DataFrame, most_days_away: int, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def match_relistings(
+    raw: DataFrame, most_days_away: int | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per vanished listing and the new one that continues it.
 
     `changed_trait` names the one trait in which they differ, and is null if there is none.
     """
-    events = materialise(_events(raw, rules))
-    exact = materialise(_match(events, [None], most_days_away))
+    events = _with_shares(materialise(_events(raw, rules)))
+    counts = events.agg(F.count_if("departs"), F.count_if(~F.col("departs"))).first()
+    exact_block, *near_blocks = (_block(ignored, *counts) for ignored in (None, *TRAITS))
+    exact = materialise(_match(events, [exact_block], most_days_away))
     linked = (
         record(listing_id=F.col("vanished_listing_id"), departs=True),
         record(listing_id=F.col("new_listing_id"), departs=False),
     )
     unlinked = events.join(emit(exact, linked), ["listing_id", "departs"], "left_anti")
-    return exact.unionByName(_one_link_each(_match(unlinked, TRAITS, most_days_away)))
+    return exact.unionByName(_one_link_each(_match(unlinked, near_blocks, most_days_away)))

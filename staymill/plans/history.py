@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import bias, history, trends
-from staymill.analysis.relistings import MOST_DAYS_AWAY, match_relistings
+from staymill.analysis.relistings import match_relistings
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.operators.snapshots import listing_states, recent_rows, states_and_snapshots
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
@@ -132,12 +132,13 @@ def unrated_listing_bias(
 
 
 def match_relisted_listings(
-    spark: SparkSession, data_dir: str, *, most_days_away: int = MOST_DAYS_AWAY
+    spark: SparkSession, data_dir: str, *, most_days_away: int | None = None
 ) -> DataFrame:
     """Link listings that vanished to the new ids under which the same dwellings came back.
 
     The warehouse never deletes, so it holds both ids. Leaving out every `vanished_listing_id` counts
-    each dwelling once. See `staymill.analysis.relistings` for the method.
+    each dwelling once. A dwelling may have been away for any time, unless `most_days_away` is given. See
+    `staymill.analysis.relistings` for the method.
     """
     return match_relistings(read_table(spark, data_dir, RAW_LISTINGS), most_days_away)
 
@@ -146,7 +147,7 @@ def relisting_bias(
     spark: SparkSession,
     data_dir: str,
     *,
-    most_days_away: int = MOST_DAYS_AWAY,
+    most_days_away: int | None = None,
     night_limit: int = SHORT_TERM_NIGHTS,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:

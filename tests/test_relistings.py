@@ -3,6 +3,8 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from staymill.plans.history import match_relisted_listings, relisting_bias
 from staymill.schema import RAW_LISTINGS
 from tests.support.compare import assert_same_rows
@@ -29,13 +31,13 @@ def test_which_listings_are_the_same_dwelling(spark, tables):
         "two changes": offered(11, [0], 5) + offered(12, [2, 20], 5, price="$1", title="Loft"),
         "on offer together": offered(13, [0, 2], 6) + offered(14, [2, 20], 6),
         "only a pause": offered(15, [0, 4, 20], 7) + offered(16, [2, 20], 7),
-        "away too long": offered(17, [0], 8) + offered(18, [20], 8),
+        "long away": offered(17, [0], 8) + offered(18, [20], 8),
         "too little known": offered(19, [0], 9, title=None, description=None)
         + offered(20, [2, 20], 9, title=None, description=None),
         "texts differ at the very end": offered(21, [0], 10, description=long_text + "A")
         + offered(22, [2, 20], 10, description=long_text + "B"),
     }
-    links = match_relisted_listings(spark, tables(raw_listings=sum(stories.values(), [])))
+    data_dir = tables(raw_listings=sum(stories.values(), []))
     expected = [
         (1, 2, week(1), week(3), None, 14),
         (2, 3, week(3), week(4), None, 7),
@@ -44,7 +46,30 @@ def test_which_listings_are_the_same_dwelling(spark, tables):
         (8, 10, week(0), week(3), None, 21),
         (21, 22, week(0), week(2), "description", 14),
     ]
-    assert_same_rows(links, expected)
+    assert_same_rows(match_relisted_listings(spark, data_dir, most_days_away=56), expected)
+    assert_same_rows(match_relisted_listings(spark, data_dir), [*expected, (17, 18, week(0), week(20), None, 140)])
+
+
+@pytest.mark.parametrize("size", [2_000, 60_000])
+def test_unrelated_look_alikes_are_not_linked_at_any_size(spark, tables, size):
+    random = Random(0)
+
+    def ordinary_traits() -> dict:
+        texts = {"title": 300, "description": 40, "price": 30, "neighbourhood_cleansed": 10}
+        return {trait: f"{trait} {random.randrange(choices)}" for trait, choices in texts.items()}
+
+    rows = [row for key in range(1, size) for row in offered(key, [key % 2 * 2], key, **ordinary_traits())]
+    edits = [{"price": "$1"}, {"title": "Renamed"}, {"description": "Redone"}, {"room_type": "Hotel room"}]
+    planted = range(size, size + 50)
+    for key in planted:
+        traits, edit = ordinary_traits(), edits[key % 4]
+        if key % 5 == 0:
+            traits["description"], edit = f"In its owner's words, no. {key}", {"host_id": -key}
+        rows += offered(key, [0], key, **traits) + offered(-key, [2], key, **traits | edit)
+
+    links = {link[:2] for link in match_relisted_listings(spark, tables(raw_listings=rows)).collect()}
+    assert links >= {(key, -key) for key in planted}
+    assert len(links) <= len(planted) + 2
 
 
 def test_identical_flats_are_paired_off_one_to_one(spark, tables):
