@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from staymill.plans import (
+    corrections,
     delivery_checks,
     estimates,
     history,
@@ -41,6 +42,7 @@ JOBS = _public_functions(
     intake,
     merges,
     privacy,
+    corrections,
     delivery_checks,
     warehouse_checks,
     history,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymill.analysis.reports import build_reports, write_reports
 from staymill.functions.numbers import decimals_as_doubles
+from staymill.loading.export import read_export, write_export
 from staymill.loading.files import find_files, load_files
 from staymill.loading.merge import create_tables
 from staymill.loading.rows import LOAD_LOG, load_rows, write_loads
@@ -21,7 +22,7 @@ from staymill.schema import (
     STAR_TABLES,
     WAREHOUSE_TABLES,
 )
-from staymill.sources.tables import open_warehouse, read_table
+from staymill.sources.tables import open_warehouse, read_table, read_tables
 from staymill.sources.warehouse import Warehouse
 
 
@@ -31,8 +32,9 @@ def create_warehouse_tables(
     """Create the five tables of the star schema where they are absent, and describe them.
 
     Issued ids and pseudonyms cannot be worked out again, so `neighbourhoods` and `host_mappings` are
-    taken over from `data_dir` if it has them. The other tables start empty. Existing ones stay as
-    they are, so it is safe to run this twice.
+    taken over from `data_dir` if it has them. The other tables start empty, until the first job
+    that needs them fills them or takes them over. Existing ones stay as they are, so it is safe to run
+    this twice.
     """
     draft = open_warehouse(spark, warehouse_dir, data_dir, NEIGHBOURHOODS, HOST_MAPPINGS).draft()
     create_tables(draft, STAR_TABLES)
@@ -117,7 +119,20 @@ def raw_to_stay_share(
     """
     published = load_rows(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, RAW_LISTINGS), rules)
     facts, names = published.read(LISTING_FACTS), published.read(NEIGHBOURHOODS)
-    written = write_reports(build_reports(facts, names, tie_break="neighbourhood_name"), output_dir)
-    places = written["top_neighbourhoods"].select("neighbourhood_id", "place")
+    reports = build_reports(facts, names, tie_break="neighbourhood_name")
+    written = write_reports(reports, output_dir, with_places=False)
+    places = reports["top_neighbourhoods"].select("neighbourhood_id", "place")
     shares = places.join(written["stay_share"], "neighbourhood_id")
     return decimals_as_doubles(shares.drop("neighbourhood_id"))
+
+
+def export_for_database(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write one state of the six tables as CSV files, with a script that defines and loads them in a database.
+
+    Rows that the constraints would refuse are set aside with the reason. Returns every row as read back
+    from the files. No database is contacted; see `staymill.loading.export` for the layout.
+    """
+    tables = dict(zip(WAREHOUSE_TABLES, read_tables(spark, data_dir, *WAREHOUSE_TABLES)))
+    rows = read_export(write_export(tables, Warehouse(spark, output_dir)))
+    keys = ("listing_id", "host_id", "pseudo_host_id", "neighbourhood_id")
+    return decimals_as_doubles(rows.select("table_name", "row_key", "outcome", *keys, *LISTING_DETAILS))

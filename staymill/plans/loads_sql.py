@@ -1,6 +1,7 @@
 """The results of `staymill.plans.loads` in DuckDB SQL."""
 
 from staymill.plans.shared_sql import (
+    DETAILS,
     LISTING,
     RANKING,
     RAW_TERMS,
@@ -63,3 +64,24 @@ leaders AS (
     FROM measures QUALIFY place <= 10)
 {stay_shares("listings JOIN leaders USING (neighbourhood_name)", "place, neighbourhood_name")}
 """
+
+EXPORT_FOR_DATABASE = f"""
+WITH given AS (
+    SELECT 'staged_listings' AS table_name, CAST(listing_id AS VARCHAR) AS row_key, *,
+        CASE WHEN length(neighbourhood_name) > 100 OR length(room_type) > 100 THEN 'too_long' END AS refusal
+    FROM staged_listings
+    UNION ALL BY NAME
+    SELECT 'listing_facts' AS table_name, CAST(listing_id AS VARCHAR) AS row_key, *,
+        CASE WHEN pseudo_host_id NOT IN (FROM pseudo_hosts) THEN 'unknown_host'
+             WHEN neighbourhood_id NOT IN (SELECT neighbourhood_id FROM neighbourhoods)
+             THEN 'unknown_neighbourhood' END AS refusal
+    FROM listing_facts
+    UNION ALL BY NAME
+    SELECT 'neighbourhoods' AS table_name, CAST(neighbourhood_id AS VARCHAR) AS row_key, * FROM neighbourhoods
+    UNION ALL BY NAME SELECT 'real_hosts' AS table_name, CAST(host_id AS VARCHAR) AS row_key, * FROM real_hosts
+    UNION ALL BY NAME SELECT 'host_mappings' AS table_name, pseudo_host_id AS row_key, * FROM host_mappings
+    UNION ALL BY NAME SELECT 'pseudo_hosts' AS table_name, pseudo_host_id AS row_key, * FROM pseudo_hosts)
+SELECT table_name, row_key, coalesce(refusal, 'exported') AS outcome, listing_id, host_id, pseudo_host_id,
+    neighbourhood_id, neighbourhood_name, {DETAILS}
+FROM given
+"""
