@@ -15,7 +15,8 @@ import tiktoken
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from staymill.llm.tokens import PieceEncoder, encode_texts
+from staymill.llm.piece_cache import PieceCache, PieceEncoder
+from staymill.llm.tokens import encode_texts
 
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
 # How byte-level BPE vocabularies split a text before they merge bytes.
@@ -56,7 +57,7 @@ class FertilityMeter:
         byte_pairs = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         pieces = SentencePieceProcessor(model_file=piece_model_path)
         self._is_byte = np.array(pieces.is_byte(list(range(len(pieces)))))
-        self._vocabularies = spark.sparkContext.broadcast((pieces, byte_pairs, {}))
+        self._vocabularies = spark.sparkContext.broadcast((pieces, byte_pairs, []))
 
     def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text, and 0 for an empty one:
@@ -64,8 +65,10 @@ class FertilityMeter:
         `chars_per_token`, the mean over both vocabularies, so that a gap in one weighs less; and of the
         SentencePiece tokens, the `byte_fallback_share` and the `token_entropy` in bits.
         """
-        pieces, byte_pairs, memory = self._vocabularies.value
-        encoded, bounds = encode_texts(texts, _joint_encoder(pieces, byte_pairs), memory)
+        pieces, byte_pairs, caches = self._vocabularies.value
+        if not caches:
+            caches.append(PieceCache(_joint_encoder(pieces, byte_pairs), np.min_scalar_type(-len(pieces))))
+        encoded, bounds = encode_texts(texts, caches[0])
         measures = np.zeros((len(MEASURES), len(texts)))
         for row, n_chars in enumerate(pc.utf8_length(texts).to_numpy()):
             values = encoded[bounds[row] : bounds[row + 1]]

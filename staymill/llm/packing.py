@@ -17,7 +17,7 @@ from staymill.llm.batches import cut_bytes, raw_bytes, records, text_function
 from staymill.llm.frames import stored
 from staymill.llm.hilbert import hilbert_keys
 from staymill.llm.ordering import with_position
-from staymill.llm.tokens import END_ID, TOKEN_CHUNK_BYTES, DocumentEncoder
+from staymill.llm.tokens import END_ID, DocumentEncoder
 from staymill.llm.vectors import unit_vectors
 from staymill.llm.words import scramble
 
@@ -27,25 +27,18 @@ FEATURE_BITS = 16
 KEY_BITS = 63
 TOKENS_PER_TASK = 1 << 28
 
-_DOCUMENTS_PROJECTED_AT_ONCE = 256
-
 
 def _projection(dimensions: int) -> np.ndarray:
     """A sign for each dimension and feature, the same on every machine."""
-    bits = scramble(np.arange(1, (dimensions << FEATURE_BITS) + 1, dtype=np.uint64)) & np.uint64(1)
-    return np.where(bits, 1.0, -1.0).reshape(dimensions, -1)
+    hashes = scramble(np.arange(1, (dimensions << FEATURE_BITS) // 64 + 1, dtype=np.uint64))
+    return (2 * np.unpackbits(hashes.view(np.uint8)).view(np.int8) - 1).reshape(dimensions, -1)
 
 
 def curve_keys(ids: np.ndarray, bounds: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """The Hilbert key of each document, whose ids lie between consecutive `bounds`."""
     feature_of_id = scramble(np.arange(ids.max(initial=0) + 1, dtype=np.uint64)) >> np.uint64(64 - FEATURE_BITS)
-    projection = _projection(dimensions)
-    points = np.empty((len(bounds) - 1, dimensions))
-    for first in range(0, len(points), _DOCUMENTS_PROJECTED_AT_ONCE):
-        part = bounds[first : first + _DOCUMENTS_PROJECTED_AT_ONCE + 1]
-        count = len(part) - 1
-        rows, features = np.repeat(np.arange(count), np.diff(part)), feature_of_id[ids[part[0] : part[-1]]]
-        points[first : first + count] = unit_vectors(rows, features, count, FEATURE_BITS).dot(projection)
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    points = unit_vectors(rows, feature_of_id[ids], len(bounds) - 1, FEATURE_BITS).dot(_projection(dimensions))
 
     # A coordinate is about standard normal; this logistic curve spreads such values evenly from 0 to 1.
     bits = min(KEY_BITS // dimensions, 31)
@@ -53,8 +46,8 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray, dimensions: int = DIMENSIONS
     return hilbert_keys(cells.astype(np.int64), bits)
 
 
-def _encode(texts: pa.Array, encoder: DocumentEncoder, id_type: np.dtype, dimensions: int) -> pa.Array:
-    ids, bounds = encoder.encode(texts)
+def _encode(texts: pa.Array, encoder: DocumentEncoder, dimensions: int) -> pa.Array:
+    (ids, bounds), id_type = encoder.encode(texts), encoder.id_type
     return records(
         {
             "curve_key": curve_keys(ids, bounds, dimensions),
@@ -93,12 +86,8 @@ def pack_documents(
     if sequence_length < 1 or not 1 <= dimensions <= KEY_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions from 1 to {KEY_BITS}")
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
-    id_type = np.dtype("<u2" if encoder.n_ids <= 1 << 16 else "<u4")
-    encode = text_function(
-        partial(_encode, encoder=encoder, id_type=id_type, dimensions=dimensions),
-        "curve_key bigint, doc_tokens bigint, id_bytes binary",
-        TOKEN_CHUNK_BYTES,
-    )
+    id_type, result_type = encoder.id_type, "curve_key bigint, doc_tokens bigint, id_bytes binary"
+    encode = text_function(partial(_encode, encoder=encoder, dimensions=dimensions), result_type)
     encoded = docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
     encoded = stored(encoded.withColumn("tie_break", F.xxhash64("id_bytes")))
     placed = with_position(encoded, ["curve_key", "doc_id", "tie_break"], "doc_tokens", TOKENS_PER_TASK)

@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymill.llm.batches import chunks, records, text_function
+from staymill.llm.batches import records, text_function
 from staymill.llm.characters import NO_SCRIPT, main_scripts
 from staymill.llm.fertility import MEASURES, FertilityMeter
 from staymill.llm.frames import document_key, stored
 from staymill.llm.text_counts import count_texts
-from staymill.llm.tokens import TOKEN_CHUNK_BYTES
 from staymill.operators.skew import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -61,12 +60,10 @@ class QualityRules:
 
 def _measure(docs: DataFrame, meter: FertilityMeter) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
-        parts = [texts[rows] for rows in chunks(texts)]
-        plain = pa.concat_arrays([records({**count_texts(part), "script": main_scripts(part)}) for part in parts])
-        return records({**dict(zip(plain.type.names, plain.flatten())), **meter.measure(texts)})
+        return records({**count_texts(texts), "script": main_scripts(texts), **meter.measure(texts)})
 
     types = [*(f"{name} bigint" for name in COUNTS), "script string", *(f"{name} double" for name in MEASURES)]
-    measures = text_function(measure, ", ".join(types), TOKEN_CHUNK_BYTES)("text")
+    measures = text_function(measure, ", ".join(types))("text")
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     measured = docs.select(
         document_key(docs).alias("key"), language.cast("string").alias("lang"), measures.alias("measures")

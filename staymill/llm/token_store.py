@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, whole_text
-from staymill.llm.tokens import END_ID, TOKEN_CHUNK_BYTES, DocumentEncoder
+from staymill.llm.tokens import END_ID, DocumentEncoder
 from staymill.operators.skew import lookup
 
 _ENCODINGS = {
@@ -71,7 +71,7 @@ def write_token_store(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], TOKEN_CHUNK_BYTES)):
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             ids, bounds = encoder.encode(chunk["text"])
             yield pa.record_batch(
                 {

@@ -1,16 +1,14 @@
-"""Token ids from public vocabularies, with each distinct word encoded only once.
+"""Token ids from public vocabularies, without encoding frequent words again and again.
 
 Common tokenizers never let a token reach across the lone space between two words, or from a letter to
-the punctuation after it. Cutting the texts there, encoding the pieces that a worker has not met yet
+the punctuation after it. Cutting the texts there, encoding the pieces that a worker has not met lately
 and joining their ids again gives the same ids for a fraction of the work.
 """
 
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Callable
-from itertools import islice, pairwise
+from itertools import pairwise
 from string import ascii_letters, ascii_lowercase
 
 import numpy as np
@@ -19,27 +17,28 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staymill.llm.batches import bounds_of, cut_bytes, raw_bytes
+from staymill.llm.batches import bounds_of, raw_bytes
+from staymill.llm.piece_cache import PieceCache, PieceEncoder
 from staymill.llm.words import SPACE
 
 END_ID = 2
-TOKEN_CHUNK_BYTES = 3 << 20
-# A worker remembers the ids of so many pieces, in about 100 MB.
-REMEMBERED_PIECES = 500_000
-
-_LONGEST_REMEMBERED_PIECE = 32
-_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
-_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
-# The bytes that can begin a white-space or control character in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+
+_WORD_ENDS = '.,;:!?#$%&*()"\n'
+# Flags for bytes. `_MAY_BE_BLANK` can begin a white-space or control character in UTF-8.
+_LETTER, _LETTER_AFTER_C3, _ENDS_WORD, _MAY_BE_BLANK = 1, 2, 4, 8
+_KIND_OF_BYTE = bytes(
+    _LETTER * (byte in ascii_letters.encode())
+    + _LETTER_AFTER_C3 * (0x80 <= byte < 0xC0 and bytes([0xC3, byte]).decode().isalpha())
+    + _ENDS_WORD * (byte in _WORD_ENDS.encode())
+    + _MAY_BE_BLANK * (byte <= SPACE or byte in b"\xc2\xe1\xe2\xe3")
+    for byte in range(256)
+)
 # A token that crosses a cut. Vocabularies write a space as itself, as Ġ or as ▁, and a line feed also as Ċ.
-_SPANS_WORDS = re.compile("[^ Ġ▁Ċĉč][ Ġ▁]+[A-Za-z]|[A-Za-z][.,;:!?\nĊ]|[\nĊ][A-Za-z]")
-_PROBE = " It's a naïve test,  with 12 345 \n\n gaps\tand ΟΔΟΣ 's e \u0301 語 語 ! Yes.\nNo\nend?! "
+_SPANS_WORDS = re.compile(f"[^ Ġ▁Ċĉč][ Ġ▁]+[A-Za-z]|[A-Za-z][{_WORD_ENDS}Ċ]|[\nĊ][A-Za-z]")
+_PROBE = " It's a naïve test,  with 12 345 \n\n gaps\tand ΟΔΟΣ 's e \u0301 語 語 ! Yes.\nNo\nend?! (café), "
 _SMALL_LETTERS = ascii_lowercase + "àáâãäåæçèéêëìíîïñòóôõöøùúûüß"
 _PLAIN_WORD = re.compile(f" ?[{_SMALL_LETTERS.upper()}]?[{_SMALL_LETTERS}]+")
 
-PieceEncoder = Callable[[str], list[int]]
-
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -49,42 +48,24 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == SPACE) & (data[:-2] > SPACE) & ~_MAY_BE_BLANK[data[2:]]
-    is_letter = _IS_LETTER[data]
-    is_cut[1:-1] |= is_letter[:-1] & _ENDS_WORD[data[1:]]
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    is_letter, is_cut = kinds == _LETTER, np.zeros(len(data) + 1, bool)
+    is_letter[1:] |= (data[:-1] == 0xC3) & (kinds[1:] == _LETTER_AFTER_C3)
+    is_cut[1:-2] = (data[1:-1] == SPACE) & (data[:-2] > SPACE) & (kinds[2:] & _MAY_BE_BLANK == 0)
+    is_cut[1:-1] |= is_letter[:-1] & (kinds[1:] & _ENDS_WORD != 0)
     is_cut[2:-1] |= (data[:-2] > SPACE) & (data[:-2] < 0x7F) & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
-def _ids_of_pieces(pieces: list[str], encode: PieceEncoder, memory: dict[str, bytes]) -> pa.Array:
-    """A list of ids for each piece. `memory` has those of earlier pieces, and forgets its older half when full."""
-    found = list(map(memory.get, pieces))
-    for place in [place for place, ids in enumerate(found) if ids is None]:
-        piece = pieces[place]
-        found[place] = ids = array("i", encode(piece)).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            memory[piece] = ids
-    if len(memory) > REMEMBERED_PIECES:
-        for piece in list(islice(memory, len(memory) // 2)):
-            del memory[piece]
-    ids = np.frombuffer(b"".join(found), np.int32)
-    return pa.LargeListArray.from_arrays(bounds_of(np.fromiter(map(len, found), np.int64)) // ids.itemsize, ids)
-
-
-def encode_texts(
-    texts: pa.Array, encode: PieceEncoder, memory: dict[str, bytes], by_words: bool = True
-) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, cache: PieceCache, by_words: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and where those of each text start, the end included."""
     data, text_bounds = raw_bytes(texts)
     if not len(data):
         return np.empty(0, np.int32), text_bounds
     cuts = _word_cuts(data, text_bounds) if by_words else np.unique(text_bounds)
-    pieces = cut_bytes(data, cuts).dictionary_encode()
-    distinct = pieces.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    in_order = _ids_of_pieces(distinct, encode, memory).take(pieces.indices)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+    ids, counts = cache.encode(data, cuts)
+    return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
@@ -120,7 +101,7 @@ def _piece_encoder(tokenizer: Tokenizer, spelling: dict[int, str] | None) -> Pie
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    by_words, _ = encode_texts(pa.array([_PROBE]), _piece_encoder(tokenizer, None), {})
+    by_words, _ = encode_texts(pa.array([_PROBE]), PieceCache(_piece_encoder(tokenizer, None), np.int32))
     same_ids = by_words.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
     return same_ids and not any(map(_SPANS_WORDS.search, tokenizer.get_vocab()))
 
@@ -137,15 +118,17 @@ class DocumentEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id = end_id
-        self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
+        self.id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.by_words, self.spelling = _keeps_words_apart(tokenizer), _plain_spelling(tokenizer)
-        # A worker keeps a broadcast value from task to task, and with it what it has remembered.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        # A worker keeps a broadcast value from task to task, and with it the cache that it puts there.
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As `encode_texts`, with the end id after every text."""
-        tokenizer, memory = self._shared.value
-        ids, bounds = encode_texts(texts, _piece_encoder(tokenizer, self.spelling), memory, self.by_words)
+        tokenizer, caches = self._shared.value
+        if not caches:
+            caches.append(PieceCache(_piece_encoder(tokenizer, self.spelling), self.id_type))
+        ids, bounds = encode_texts(texts, caches[0], self.by_words)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 

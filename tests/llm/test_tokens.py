@@ -1,4 +1,5 @@
 import zlib
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -11,18 +12,19 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from staymill.llm import queries, tokens
+from staymill.llm.piece_cache import PieceCache
 from staymill.llm.queries import PACKING_VOCABULARY, STORE_VOCABULARY
 from staymill.llm.token_store import Layout, read_token_range, read_token_store, write_token_store
 from staymill.llm.tokens import DocumentEncoder, vocabulary_path
 from tests.llm.support import frame, numbered, odd_documents, plain_ids, prose, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, plan_of
 
-TRICKY_PARTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301aZ1.,!ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
+TRICKY_PARTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301aZ1.,!#(×ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
 
 
 @pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, STORE_VOCABULARY])
 def test_encoding_distinct_words_equals_encoding_whole_texts(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(tokens, "PieceCache", partial(PieceCache, slot_bits=6))
     encoder = DocumentEncoder(spark, vocabulary_path(vocabulary))
     tokenizer = Tokenizer.from_file(vocabulary_path(vocabulary))
     tokenizer.encode_special_tokens = True
@@ -38,6 +40,21 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(spark, vocabulary,
     compare()
 
 
+def test_the_cache_answers_for_short_pieces_and_never_for_a_similar_one():
+    asked = []
+
+    def encode(piece: str) -> list[int]:
+        asked.append(piece)
+        return [len(piece)] * piece.count("a")
+
+    cache, short, unfit = PieceCache(encode, np.uint16), ["a", "a\0", "\0", "b" * 22 + "a"], ["b" * 23 + "a", "a" * 13]
+    pieces = [*short, *unfit, f"{unfit[0]}a"]
+    for _ in range(2):
+        ids, _ = tokens.encode_texts(pa.array(pieces * 2), cache, by_words=False)
+        assert ids.tolist() == [1, 2, 23, 24, *[13] * 13, 25, 25] * 2
+    assert asked == pieces + pieces[len(short) :]
+
+
 def test_a_tokenizer_that_spans_words_gets_whole_texts(spark, tmp_path):
     vocabulary = {"a": 0, "b": 1, " ": 3, "a ": 4, "a b": 5}
     Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "b")])).save(str(tmp_path / "phrases.json"))
