@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their
-columns unchanged, extra ones included. Null, empty and short texts leave in the first stage, and of
-repeated rows the second keeps one; each stage also accepts such rows on its own, as its operator
-describes. An empty table stays empty throughout.
+columns unchanged, extra ones of any name included. In every stage texts of any length are read whole,
+a null in any column is allowed, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +19,26 @@ from staymill.llm.tokens import ids_crc32, vocabulary_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outside the fertility band of their language."""
+    """Drop documents that are too short, too repetitive, or outside the fertility band of their language.
+
+    Null and empty texts are too short. A null language has a band of its own, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs, fertility_meter(spark))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash near duplicates, keep the document with the least id."""
+    """Of each group of SimHash near duplicates, keep the document with the least id.
+
+    Null and empty texts are one group. A null id ranks last, and of tied or repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 35 words or more that occur twice, drop what this empties, and update `n_chars`."""
+    """Cut out passages of 35 words or more that occur twice, drop what this empties, and update `n_chars`.
+
+    Null and empty texts pass unchanged. Repeated rows repeat each other, so all of them lose their passages.
+    """
     shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -38,12 +46,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item; the rest may reveal its answer."""
+    """Drop documents that share ten consecutive words with a benchmark item; the rest may reveal its answer.
+
+    Null and empty texts stay, and repeated rows share a verdict.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids and a checksum of them, that fill sequences of 4,096 tokens."""
+    """The pieces, with their token ids and a checksum of them, that fill sequences of 4,096 tokens.
+
+    A null or empty text is the end id alone. Repeated rows are each packed, and ties go by `doc_id`.
+    """
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY)).withColumn("ids_crc32", ids_crc32("ids"))
 
 
