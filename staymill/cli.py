@@ -121,7 +121,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(staymill.__name__).setLevel(logging.INFO)
 
-    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, tempfile.mkdtemp(prefix="staymill-"))
+    if LOCAL_SCRATCH_VARIABLE not in os.environ:
+        os.environ[LOCAL_SCRATCH_VARIABLE] = tempfile.mkdtemp(prefix="staymill-")
     spark = build_session(arguments.master)
     # Intermediate results can hold host ids, so none outlives the command.
     with temporary_results(spark):

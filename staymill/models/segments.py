@@ -4,7 +4,7 @@ Most hosts look exactly like many others, so the clustering runs on the distinct
 weighted by its number of hosts. MLlib's k-means ignores weights when it picks its starting centres
 and starts only once, which on such points often ends in a poor local optimum. Here several
 trials run side by side: every step of k-means++ and of Lloyd's iteration is one aggregation over all
-points for all trials, and only centres reach the driver.
+points for all trials, and only centres are collected.
 """
 
 import json

@@ -136,10 +136,13 @@ def find_faults(version: Version) -> DataFrame:
 def _faults_of_touched_values(draft: Draft, column: str) -> DataFrame:
     """The faults of a column that may be new. Only a value that was written or replaced can have one.
 
-    A few such values are picked out of the tables as these are scanned. If they are many, picking them
-    would cost the very shuffle that it is meant to save.
+    A few such values are picked out of the tables as these are scanned. If they are many, or a whole
+    table is new, picking them would cost as much as the shuffle that it is meant to save.
     """
-    touched = stack(*(draft.read_touched(table).select(column) for table in _constraining(column)))
+    tables = _constraining(column)
+    if any(map(draft.has_rewritten, tables)):
+        return _column_faults(draft, column)
+    touched = stack(*(draft.read_touched(table).select(column) for table in tables))
     among = touched.selectExpr(_as_value(column)).distinct()
     return _column_faults(draft, column, among if fits_broadcast(among) else None)
 

@@ -68,7 +68,7 @@ def _pieces(files: DataFrame) -> DataFrame:
     if "gz_bytes" in files.columns:
         return files.selectExpr("file_id", "length(gz_bytes) as size", "gz_bytes as piece")
 
-    # Spark plans any scan from a list of its files in the driver, so this one is no larger than that.
+    # To plan a scan Spark holds the list of its files anyway, and this one is no larger.
     spark, listed = files.sparkSession, files.select("file_name", "location", "file_id").toArrow()
     paths = [storage.as_glob(name) for name in listed["file_name"].to_pylist()]
     lines = spark.read.options(**storage.without_codec(spark, ".gz")).text(paths, lineSep="\n")

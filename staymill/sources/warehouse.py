@@ -189,6 +189,9 @@ class Draft(Version):
     def has_changed(self, table: Table) -> bool:
         return self.paths(table) != self.base.paths(table)
 
+    def has_rewritten(self, table: Table) -> bool:
+        return self.has_changed(table) and set(self.paths(table)).isdisjoint(self.base.paths(table))
+
     def publish(self) -> Version:
         """Make all changes visible at once. A draft without changes publishes nothing."""
         if (self._tables, self.marks) == (self.base._tables, self.base.marks):

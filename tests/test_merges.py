@@ -1,7 +1,7 @@
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.operators.merging import upsert
 from staymill.plans import merges, merges_sql
-from staymill.schema import LISTING_COLUMNS, NEIGHBOURHOODS, RAW_LISTINGS, STAGED_LISTINGS
+from staymill.schema import LISTING_FACTS, LISTING_COLUMNS, NEIGHBOURHOODS, RAW_LISTINGS, STAGED_LISTINGS
 from staymill.sources.literals import literal_rows
 from staymill.sources.tables import read_table
 from tests.support.compare import assert_same_rows, bag, run_sql
@@ -68,7 +68,7 @@ def test_new_names_get_ids_above_all_others_once(spark, awkward_dir, warehouse_d
     assert_same_rows(result.drop("neighbourhood_id"), expected)
     assert result.where("neighbourhood_id <> previous_id").isEmpty()
     issued = sorted(row.neighbourhood_id for row in result.where("previous_id is null").collect())
-    highest = max(row["neighbourhood_id"] for row in given)
+    highest = max(row["neighbourhood_id"] for row in given + read_rows(awkward_dir, LISTING_FACTS))
     assert issued == list(range(highest + 1, highest + 1 + len(set(first_loads) - set(ids))))
 
     written = bag(read_table(spark, warehouse_dir, NEIGHBOURHOODS))
