@@ -83,8 +83,9 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     # A segment that names no origin stays alone, instead of meeting all others of its kind.
     origin = F.coalesce(F.when(~is_first, F.col("origin_id")), "record_id", F.sha1("block"))
     groups = segments.groupBy(origin.alias("origin")).agg(
-        F.collect_list(F.when(is_first, F.struct(*_HEADER_COLUMNS[1:], "content_type"))).alias("headers"),
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("segment_number", "block")))).alias("parts"),
+        F.min(F.when(is_first, F.struct(*_HEADER_COLUMNS[1:], "content_type"))).alias("header"),
+        F.count_if(is_first).cast("int").alias("copies"),
+        F.array_distinct(F.sort_array(F.collect_set(F.struct("segment_number", "block")))).alias("parts"),
         F.max("total_length").alias("total_length"),
     )
     block, n_segments = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"), F.size("parts")
@@ -96,9 +97,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         .when(F.length("block") != F.col("total_length"), "wrong total length")
     )
     checked = groups.withColumn("block", block).withColumns({"n_segments": n_segments, "problem": problem})
-    return checked.select(
-        F.col("origin").alias("record_id"), F.inline_outer("headers"), "block", "n_segments", "problem"
-    )
+    headers = F.inline_outer(F.array_repeat("header", F.col("copies")))
+    return checked.select(F.col("origin").alias("record_id"), headers, "block", "n_segments", "problem")
 
 
 def _decode(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
