@@ -130,7 +130,7 @@ def merge_listings(version: Version, winners: DataFrame, first_load: int) -> Mer
             f"if({_can_be_fact('staged')}, null, fact) as untouched_fact",
             "earliest_load",
             "earliest <> stored as differs",
-            "if(stored is null or is_reopened, earliest_load, first_load_no) as first_load_no",
+            "if((stored is null and fact is null) or is_reopened, earliest_load, first_load_no) as first_load_no",
             "greatest(last_load_no, latest_load) as last_load_no",
             "coalesce(load_count, 0) + coalesce(new_loads, 0) as load_count",
         )

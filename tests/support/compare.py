@@ -4,12 +4,12 @@ from collections import Counter
 from collections.abc import Iterable
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from staymill.catalog import Job
-from staymill.schema import INPUT_TABLES
 
 
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
@@ -34,8 +34,8 @@ def sql_of(job: Job) -> str | None:
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.sql(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     result = connection.sql(statement)
     return list(result.columns), result.fetchall()
 

@@ -73,8 +73,9 @@ def test_retracted_loads_leave_no_trace_and_stay_out(spark, tables, warehouse_di
     assert_same_rows(warehouse.current().read(HOST_MAPPINGS), mappings)
 
 
-def test_a_listing_that_was_taken_over_cannot_be_rolled_back(spark, tables, warehouse_dir):
-    data_dir = tables(raw_listings=[raw_row()], staged_listings=[stored_row()])
+@pytest.mark.parametrize("table", ["staged_listings", "listing_facts"])
+def test_a_listing_that_was_taken_over_cannot_be_rolled_back(spark, tables, warehouse_dir, table):
+    data_dir = tables(raw_listings=[raw_row()], **{table: [stored_row()]})
     load_warehouse(spark, data_dir, warehouse_dir=warehouse_dir)
     with pytest.raises(ValueError, match="taken over"):
         retract_loads(spark, data_dir, warehouse_dir=warehouse_dir, loads=[1])
