@@ -1,6 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymill.session import changed_settings
@@ -10,14 +12,21 @@ _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing can need the shuffles behind a written table again, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Texts compress well, and a row group is the least that a later task can read.
 _ROW_GROUP_BYTES = 8 << 20
 
 
+def frugal_writing(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which a write needs little memory and leaves little on disk."""
+    return changed_settings(spark, _WHILE_WRITING)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, free their shuffle files, and continue from the table."""
-    with changed_settings(rows.sparkSession, _WHILE_WRITING):
+    with frugal_writing(rows.sparkSession):
         return materialise(rows, _ROW_GROUP_BYTES)
 
 

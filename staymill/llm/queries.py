@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staymill.llm.contamination import find_contamination
 from staymill.llm.fertility import FertilityMeter
+from staymill.llm.frames import stored
 from staymill.llm.language import identify_languages, train_language_model
 from staymill.llm.license_rules import CORE_RULES, RULES
 from staymill.llm.licenses import distinct_labels, scan_licenses
@@ -141,4 +142,4 @@ def parquet_tokens(
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_store(docs, store_dir, vocabulary_path(STORE_VOCABULARY, tokenizer_dir))
     written = read_token_store(spark, store_dir)
-    return written.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return stored(written.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32")))

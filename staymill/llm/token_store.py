@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, whole_text
+from staymill.llm.frames import frugal_writing
 from staymill.llm.tokens import END_ID, DocumentEncoder
 from staymill.operators.skew import lookup
 
@@ -84,16 +85,16 @@ def write_token_store(
             )
             written += len(ids)
 
-    (
+    tokens = (
         docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie_break"))
         .repartitionByRange("doc_id", "tie_break")
         .sortWithinPartitions("doc_id", "tie_break")
         .select("doc_id", whole_text("text").alias("text"))
         .mapInArrow(encode_shard, "doc_id long, shard_start long, shard_end long, n_tokens long, ids array<int>")
         .withColumn("shard", F.spark_partition_id())
-        .write.options(**options)
-        .parquet(f"{folder}/tokens")
     )
+    with frugal_writing(spark):
+        tokens.write.options(**options).parquet(f"{folder}/tokens")
     _shard_index(spark.read.parquet(f"{folder}/tokens")).write.parquet(f"{folder}/shards")
 
 
