@@ -19,7 +19,8 @@ from staymill.llm.tokens import DocumentEncoder, vocabulary_path
 from tests.llm.support import frame, numbered, odd_documents, plain_ids, prose, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, plan_of
 
-TRICKY_PARTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301aZ1.,!#(×ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
+BLANKS = "   \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u2028\u3000"
+TRICKY_PARTS = [*BLANKS, *"\u0301aZ1.,!#(×ÉßéΣ語😀", "'s", "<|endoftext|>", "the"]
 
 
 @pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, STORE_VOCABULARY])
