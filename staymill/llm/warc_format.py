@@ -1,15 +1,21 @@
 """The bytes of WARC 1.1 records (ISO 28500), and of the HTTP responses within them."""
 
+import gzip
 import re
+from base64 import b32decode
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
+MEMBER_END = b"\0"
 
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START_BYTES = len(b"WARC/1.1\r\n")
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 _WHOLE_NUMBER = re.compile("[0-9]{1,18}")
+_BASE32_DIGEST = re.compile("sha1:[a-z2-7]{32}|sha256:[a-z2-7]{52}")
+# A gzip member ends in its size, lowest of four bytes first. Up to this size, the last of them is zero.
+_MOST_MEMBER_BYTES = (1 << 24) - 1
 
 
 class Record(NamedTuple):
@@ -22,6 +28,16 @@ class Record(NamedTuple):
         value = self.fields.get(name, "")
         return int(value) if _WHOLE_NUMBER.fullmatch(value) else None
 
+    def digest(self, name: str) -> str | None:
+        """A digest field in lower case. A SHA-1 or SHA-256 in base 32, as most crawlers write it, is made hex."""
+        if name not in self.fields:
+            return None
+        digest = self.fields[name].lower().replace("sha-", "sha", 1)
+        if not _BASE32_DIGEST.fullmatch(unpadded := digest.rstrip("=")):
+            return digest
+        algorithm, value = unpadded.split(":")
+        return f"{algorithm}:{b32decode(value + '=' * (-len(value) % 8), casefold=True).hex()}"
+
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
@@ -63,10 +79,7 @@ def http_body(message: bytes) -> bytes:
 
 
 def segmented_records(fields: Mapping[str, object], block: bytes, segment_bytes: int) -> Iterator[bytes]:
-    """One record, or if the block is too long, a first segment and its continuation records.
-
-    Each lacks the blank line that has to follow it in a file.
-    """
+    """One record, or if the block is too long, a first segment and its continuation records."""
     origin = fields["WARC-Record-ID"]
     starts = range(0, max(len(block), 1), segment_bytes)
     for number, start in enumerate(starts, 1):
@@ -81,7 +94,13 @@ def segmented_records(fields: Mapping[str, object], block: bytes, segment_bytes:
             }
         segment = block[start : start + segment_bytes]
         framing = {"WARC-Segment-Number": number if len(starts) > 1 else None, "Content-Length": len(segment)}
-        yield _head("WARC/1.1", {**fields, **framing}) + segment
+        yield _head("WARC/1.1", {**fields, **framing}) + segment + BLANK_LINE
+
+
+def gzip_members(record: bytes) -> bytes:
+    """A record compressed on its own, so that a reader can start at it. The last byte is always `MEMBER_END`."""
+    starts = range(0, len(record), _MOST_MEMBER_BYTES)
+    return b"".join(gzip.compress(record[start : start + _MOST_MEMBER_BYTES], 6, mtime=0) for start in starts)
 
 
 def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:

@@ -12,7 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import CHUNK_BYTES, raw_bytes
@@ -20,6 +20,7 @@ from staymill.llm.frames import stored
 from staymill.llm.warc_format import Record, http_body, parse_records
 from staymill.llm.warc_writer import PAGE_ID_FIELD
 from staymill.operators.skew import lookup
+from staymill.sources import storage
 
 _TEXT_FIELDS = {
     "record_id": "warc-record-id",
@@ -28,24 +29,29 @@ _TEXT_FIELDS = {
     "date": "warc-date",
     "page_id": PAGE_ID_FIELD.lower(),
     "refers_to": "warc-refers-to",
-    "stated_digest": "warc-payload-digest",
     "content_type": "content-type",
     "origin_id": "warc-segment-origin-id",
 }
 _NUMBER_FIELDS = {"segment_number": "warc-segment-number", "total_length": "warc-segment-total-length"}
-_PARSED_TYPES = {**dict.fromkeys(_TEXT_FIELDS, "string"), **dict.fromkeys(_NUMBER_FIELDS, "long"), "block": "binary"}
+_PARSED_TYPES = {
+    **dict.fromkeys([*_TEXT_FIELDS, "stated_digest"], "string"),
+    **dict.fromkeys(_NUMBER_FIELDS, "long"),
+    "block": "binary",
+}
 _ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
 _HEADER_COLUMNS = ("record_id", "record_type", "url", "date", "page_id", "refers_to", "stated_digest")
 _BYTES_PER_HEADER = 500
 
 
 def _file_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each `file` in order, all in one task. A gzip file streams, so it may have any size."""
+    """The bytes of each `file` in order, all in one task. They stream, so a file may have any size."""
     compressed = spark.read.text(path, lineSep="\n", pathGlobFilter="*.warc.gz")
-    # Spark would split a plain file at arbitrary lines, where nothing tells a header from a payload.
-    plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
-    file, content = F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
-    return compressed.select(file, F.concat(content, F.lit(b"\n")).alias("piece")).union(plain.select(file, content))
+    # Spark would otherwise split a plain file at arbitrary lines, where nothing tells a header from a payload.
+    unsplit = spark.read.options(**storage.without_codec(spark, ".warc"))
+    plain = unsplit.text(path, lineSep="\n", pathGlobFilter="*.warc")
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    piece = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("piece")
+    return compressed.select(file, piece).union(plain.select(file, piece))
 
 
 def _physical_records(pieces: DataFrame, is_wanted: Callable[[Record], bool]) -> DataFrame:
@@ -63,7 +69,8 @@ def _physical_records(pieces: DataFrame, is_wanted: Callable[[Record], bool]) ->
             for record in filter(is_wanted, parse_records(map(itemgetter(1), runs))):
                 texts = {column: record.fields.get(name) for column, name in _TEXT_FIELDS.items()}
                 numbers = {column: record.number(name) for column, name in _NUMBER_FIELDS.items()}
-                rows.append({**texts, **numbers, "block": record.block})
+                digest = record.digest("warc-payload-digest")
+                rows.append({**texts, **numbers, "stated_digest": digest, "block": record.block})
                 size += len(record.block or b"") + _BYTES_PER_HEADER
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -114,7 +121,7 @@ def _decode(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read the `.warc.gz` and `.warc` files at `path`. A plain file has to fit the memory of a task.
+    """Read the `.warc.gz` and `.warc` files at `path`. A task holds a few records, never a whole file.
 
     A row per logical record: `record_id`, `record_type`, `url`, `date`, `page_id`, `refers_to`, the
     `stated_digest`, `n_segments`, `payload` and `problem`. The payload is the decoded body of an HTTP
@@ -149,21 +156,25 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     """The size and SHA-256 of the payload that each of the records of `read_archives` has or revisits.
 
     A row per record: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` (the page
-    of a revisit's response), `n_segments` and `problem`. A payload that contradicts a stated hexadecimal
+    of a revisit's response), `n_segments` and `problem`. A payload that contradicts a stated SHA-1 or
     SHA-256 is a problem, and so is a revisit without an intact response.
     """
     content = F.struct(
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
         "page_id",
+        F.when(F.col("stated_digest").startswith("sha1:"), F.sha1("payload")).alias("sha1"),
     )
     measured = stored(records.withColumn("own", content).drop("payload", "url", "date"))
     responses = measured.where("own.payload_bytes is not null").groupBy(F.col("record_id").alias("refers_to"))
     joined = lookup(measured, stored(responses.agg(F.min("own").alias("revisited"))), "refers_to")
 
-    digest = F.coalesce("own.payload_digest", "revisited.payload_digest")
-    stated = F.nullif(F.regexp_extract(F.lower("stated_digest"), "^sha-?256:([0-9a-f]{64})$", 1), F.lit(""))
-    mismatch = F.when(F.isnull(digest), "response missing").when(digest != stated, "wrong digest")
+    def stated(algorithm: str) -> Column:
+        return F.nullif(F.regexp_extract("stated_digest", f"^{algorithm}:([0-9a-f]+)$", 1), F.lit(""))
+
+    digest, sha1 = (F.coalesce(f"own.{name}", f"revisited.{name}") for name in ("payload_digest", "sha1"))
+    is_contradicted = (digest != stated("sha256")) | (sha1 != stated("sha1"))
+    mismatch = F.when(F.isnull(digest), "response missing").when(is_contradicted, "wrong digest")
     return joined.select(
         "page_id",
         F.coalesce("own.payload_bytes", "revisited.payload_bytes").alias("payload_bytes"),

@@ -1,4 +1,4 @@
-"""Writing web pages as gzip-compressed WARC archives.
+"""Writing web pages as WARC archives with a gzip member per record, as indexing and replay tools expect.
 
 Records pass through Spark's own text writer, so archives can go to any file system that Spark knows,
 and a task that fails or runs twice leaves no partial file.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks
 from staymill.llm.frames import stored
-from staymill.llm.warc_format import BLANK_LINE, http_response, segmented_records
+from staymill.llm.warc_format import MEMBER_END, gzip_members, http_response, segmented_records
 from staymill.operators.skew import lookup
 from staymill.sources import storage
 
@@ -88,7 +88,9 @@ def write_archives(
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["payload"])):
             per_page = (_page_records(row, date, segment_bytes, chunk_bytes) for row in chunk.to_pylist())
-            yield pa.record_batch({"record": pa.array([one for found in per_page for one in found], pa.binary())})
+            # The text writer insists on a separator after each row, so it is left to supply the last byte.
+            members = [gzip_members(record).removesuffix(MEMBER_END) for records in per_page for record in records]
+            yield pa.record_batch({"record": pa.array(members, pa.binary())})
 
     page = F.struct(
         F.isnull("page_id").alias("lacks_id"),
@@ -101,7 +103,7 @@ def write_archives(
         captures.join(_revisits(captures, least_revisit_bytes), "page", "left")
         .mapInArrow(serialise, "record binary")
         .select(F.col("record").cast("string"))
-        .write.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
+        .write.text(folder, compression="none", lineSep=MEMBER_END.decode())
     )
-    for path in storage.matches(pages.sparkSession, f"{folder}/part-*.txt.gz"):
-        storage.rename(pages.sparkSession, path, f"{path.removesuffix('.txt.gz')}.warc.gz")
+    for path in storage.matches(pages.sparkSession, f"{folder}/part-*.txt"):
+        storage.rename(pages.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")

@@ -1,15 +1,24 @@
 """All pages and archives here are made up, and the damaged ones are damaged on purpose."""
 
 import gzip
-from hashlib import sha256
+import zlib
+from base64 import b32encode
+from hashlib import sha1, sha256
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staymill.llm.warc_format import BLANK_LINE, http_body, http_response, parse_records, segmented_records
-from staymill.llm.warc_reader import describe_payloads, read_archives
+from staymill.llm.warc_format import (
+    MEMBER_END,
+    gzip_members,
+    http_body,
+    http_response,
+    parse_records,
+    segmented_records,
+)
+from staymill.llm.warc_reader import _file_pieces, describe_payloads, read_archives
 from staymill.llm.warc_writer import write_archives
 from tests.llm.support import prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -27,7 +36,7 @@ def records_of(name: str, block: bytes, segment_bytes: int, **more_fields) -> li
         "Content-Type": "application/http",
         **more_fields,
     }
-    return [record + BLANK_LINE for record in segmented_records(fields, block, segment_bytes)]
+    return list(segmented_records(fields, block, segment_bytes))
 
 
 @settings(deadline=None)
@@ -115,3 +124,51 @@ def test_wrong_digests_and_lost_responses_are_reported(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGE_COLUMNS), str(tmp_path / "archive"))
     assert describe_payloads(read_archives(spark, str(tmp_path / "archive"))).collect() == []
+
+
+def test_every_record_can_be_inflated_on_its_own(spark, tmp_path):
+    pages = spark.createDataFrame([(seed, None, prose(seed, 300)) for seed in range(5)], PAGE_COLUMNS)
+    write_archives(pages, str(tmp_path / "archive"), segment_bytes=999)
+    kinds = []
+    for path in (tmp_path / "archive").glob("*.warc.gz"):
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            (record,) = parse_records([member.decompress(rest)])
+            assert member.eof and record.block
+            kinds.append(record.fields["warc-type"])
+            rest = member.unused_data
+    assert kinds.count("response") == 5 < kinds.count("continuation")
+
+
+@pytest.mark.parametrize("size", [1, (1 << 24) - 1, 1 << 24])
+def test_a_compressed_record_of_any_size_ends_in_the_separator(size):
+    members = gzip_members(b"x" * size)
+    assert members.endswith(MEMBER_END) and gzip.decompress(members) == b"x" * size
+
+
+def test_digests_are_checked_in_the_notations_of_other_crawlers(spark, tmp_path):
+    notations = [
+        lambda body: f"sha1:{b32encode(sha1(body).digest()).decode()}",
+        lambda body: f"SHA-1:{sha1(body).hexdigest().upper()}",
+        lambda body: f"sha256:{b32encode(sha256(body).digest()).decode()}",
+    ]
+    verdicts = {b"page": None, b"another page": "wrong digest"}
+    cases = [(spell(body), problem) for spell in notations for body, problem in verdicts.items()]
+    cases += [("unknown:ABC", None), ("", None)]
+    block = http_response(b"page", "text/html", 3)
+    records = (
+        records_of(str(number), block, 999, **{"WARC-Payload-Digest": digest, "Page-ID": number})[0]
+        for number, (digest, _) in enumerate(cases)
+    )
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    described = describe_payloads(read_archives(spark, str(tmp_path))).select("page_id", "problem")
+    assert_same_rows(described, enumerate(problem for _, problem in cases))
+
+
+def test_a_plain_file_streams_through_one_task(spark, tmp_path, tiny_rows):
+    body = LOOKS_LIKE_FRAMING.encode() * 20
+    block = http_response(body, "text/html", 64)
+    (tmp_path / "a.warc").write_bytes(b"".join(records_of(name, block, 10**6)[0] for name in "abc"))
+    assert max(len(row.piece) for row in _file_pieces(spark, str(tmp_path)).collect()) < 200
+    assert_same_rows(read_archives(spark, str(tmp_path)).select("payload"), [(body,)] * 3)
