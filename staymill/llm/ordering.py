@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import bounds_of, records
-from staymill.llm.frames import repeatable_draw, shuffle_partitions
+from staymill.llm.frames import repeatable_draw, shuffle_partitions, stored
 
 DRAWS_PER_RANGE = 40
 
@@ -21,13 +21,31 @@ def _sort_keys(columns: Sequence[pa.Array]) -> np.ndarray:
     return unsigned.astype(">i8").view(f"S{8 * len(columns)}").ravel()
 
 
-def _range_limits(rows: DataFrame, order: Sequence[str], share: Column, n_ranges: int) -> np.ndarray:
-    """Keys that cut the order into ranges of similar total `share`. They steer rows, and change no result."""
-    drawn = rows.where(repeatable_draw(*order) < share * (DRAWS_PER_RANGE * n_ranges)).select(*order).distinct()
+def _range_limits(rows: DataFrame, order: Sequence[str], size: str, range_size: int) -> np.ndarray:
+    """Keys that cut the order into ranges of similar total `size`. They steer rows, and change no result."""
+    total = rows.agg(F.sum(size)).first()[0] or 1
+    n_ranges = max(shuffle_partitions(rows), ceil(total / range_size))
+    chance = F.col(size) * (DRAWS_PER_RANGE * n_ranges / total)
+    drawn = rows.where(repeatable_draw(*order) < chance).select(*order).distinct()
     keys = np.sort(_sort_keys(drawn.toArrow().columns))
     return keys[np.arange(1, n_ranges) * len(keys) // n_ranges] if len(keys) else keys
 
 
+def sort_in_ranges(rows: DataFrame, order: Sequence[str], size: Column, range_size: int) -> DataFrame:
+    """Sort stored `rows` by columns of whole numbers, into partitions of about `range_size` at most.
+
+    Spark's own range partitioning takes the number of partitions from a setting and balances their
+    rows. Here both follow the `size` of the rows, so long ones that lie together are spread as well.
+    """
+    limits = _range_limits(stored(rows.select(*order, size.alias("size"))), order, "size", range_size)
+
+    def find(*columns: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(limits, _sort_keys(columns)), pa.int32())
+
+    routed = rows.withColumn("range_number", F.arrow_udf(find, "int")(*order))
+    return routed.repartitionById(len(limits) + 1, "range_number").drop("range_number").sortWithinPartitions(*order)
+
+
 def with_position(rows: DataFrame, order: Sequence[str], size: str, range_size: int) -> DataFrame:
     """Range-sort stored `rows` and add `position`, the total `size` of all rows before each.
 
@@ -35,9 +53,8 @@ def with_position(rows: DataFrame, order: Sequence[str], size: str, range_size:
     first is spread over several. They hold about `range_size` at most. Only the limits and the total
     of each range, found without reading any other column, leave the executors.
     """
-    total = rows.agg(F.sum(size)).first()[0] or 1
-    n_ranges = max(shuffle_partitions(rows), ceil(total / range_size))
-    limits = _range_limits(rows, order, F.col(size) / total, n_ranges)
+    limits = _range_limits(rows, order, size, range_size)
+    n_ranges = len(limits) + 1
 
     def range_of_row(range_starts: np.ndarray) -> Column:
         def find(*columns: pa.Array) -> pa.Array:

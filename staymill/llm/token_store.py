@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, whole_text
 from staymill.llm.frames import frugal_writing
+from staymill.llm.ordering import sort_in_ranges
 from staymill.llm.tokens import END_ID, DocumentEncoder
 from staymill.operators.skew import lookup
 
@@ -32,12 +33,13 @@ _ENCODINGS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are encoded, 'dictionary' or 'delta', and how finely a reader can skip through them."""
+    """How ids are encoded ('dictionary' or 'delta'), how finely a reader can skip, and how much text makes a shard."""
 
     encoding: str = "dictionary"
     row_group_bytes: int = 8 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
+    shard_text_bytes: int = 512 << 20
 
     def writer_options(self) -> dict[str, str | int]:
         if self.encoding not in _ENCODINGS:
@@ -60,7 +62,8 @@ def write_token_store(
     """Encode the `text` of every row, append `end_id`, and write a new store in `doc_id` order.
 
     Texts are range-sorted first and encoded on their way into the files, so ids are never shuffled.
-    There is a shard per shuffle partition. `shards` is written last: a store without it is unfinished.
+    Shards hold similar amounts of text. There is one per shuffle partition, or as many as the layout's
+    shard size calls for. `shards` is written last: a store without it is unfinished.
 
     A null or empty text has only the end id, and a text of any length is one row. Null ids come first;
     rows that share an id are all kept, in a repeatable order. No rows make an empty store. Other
@@ -85,10 +88,10 @@ def write_token_store(
             )
             written += len(ids)
 
+    keyed = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie_break"))
+    text_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
     tokens = (
-        docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie_break"))
-        .repartitionByRange("doc_id", "tie_break")
-        .sortWithinPartitions("doc_id", "tie_break")
+        sort_in_ranges(keyed, ["doc_id", "tie_break"], text_bytes, layout.shard_text_bytes)
         .select("doc_id", whole_text("text").alias("text"))
         .mapInArrow(encode_shard, "doc_id long, shard_start long, shard_end long, n_tokens long, ids array<int>")
         .withColumn("shard", F.spark_partition_id())

@@ -105,6 +105,17 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, configure, encoding,
     assert rows_scanned(read_token_range(spark, folder, 50_001, 50_300)) <= 32
 
 
+def test_shards_follow_the_amount_of_text_and_not_the_number_of_rows(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    texts = [prose(seed, 500 if seed < 60 else 3) for seed in range(1000)]
+    layout = Layout(shard_text_bytes=sum(map(len, texts)) // 10)
+    write_token_store(frame(spark, numbered(texts)), str(tmp_path), vocabulary_path(STORE_VOCABULARY), layout=layout)
+    sizes = pq.read_table(tmp_path / "shards")["shard_tokens"].to_pylist()
+    assert len(sizes) >= 10 and max(sizes) < sum(sizes) / 5
+    starts = accumulate(map(len, plain_ids(STORE_VOCABULARY, texts[:-1])), initial=0)
+    assert_same_rows(read_token_store(spark, str(tmp_path)).select("doc_id", "start"), enumerate(starts))
+
+
 def test_an_empty_store(spark, tmp_path):
     write_token_store(frame(spark, []), str(tmp_path), vocabulary_path(STORE_VOCABULARY))
     assert read_token_store(spark, str(tmp_path)).collect() == []
