@@ -58,17 +58,18 @@ class QualityRules:
     script_limits: Mapping[str, Limits] = field(default_factory=SCRIPT_LIMITS.copy)
 
 
+def _language(docs: DataFrame) -> Column:
+    return (docs["lang"] if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
 def _measure(docs: DataFrame, meter: FertilityMeter) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         return records({**count_texts(texts), "script": main_scripts(texts), **meter.measure(texts)})
 
     types = [*(f"{name} bigint" for name in COUNTS), "script string", *(f"{name} double" for name in MEASURES)]
     measures = text_function(measure, ", ".join(types))("text")
-    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    measured = docs.select(
-        document_key(docs).alias("key"), language.cast("string").alias("lang"), measures.alias("measures")
-    )
-    return stored(measured.select("key", F.xxhash64("measures.script", "lang").alias("band"), "measures.*"))
+    measured = docs.select(document_key(docs).alias("key"), _language(docs).alias("lang"), measures.alias("measures"))
+    return stored(measured.select("key", "lang", F.xxhash64("measures.script", "lang").alias("band"), "measures.*"))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -125,5 +126,6 @@ def judge_quality(docs: DataFrame, meter: FertilityMeter, rules: QualityRules =
 
 def drop_low_quality(docs: DataFrame, meter: FertilityMeter, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    rejected = stored(_judge(docs, meter, rules).where("not kept").select("key"))
-    return docs.join(rejected, document_key(docs) == rejected["key"], "left_anti")
+    rejected = stored(_judge(docs, meter, rules).where("not kept").select("key", "lang"))
+    is_rejected = (document_key(docs) == rejected["key"]) & _language(docs).eqNullSafe(rejected["lang"])
+    return docs.join(rejected, is_rejected, "left_anti")

@@ -102,6 +102,13 @@ def test_odd_rows_are_judged_and_filtered(spark, meter):
     assert_same_rows(drop_low_quality(docs, meter), kept)
 
 
+def test_rows_that_differ_only_in_language_are_filtered_by_their_own_bands(spark, meter):
+    foreign = prose(50, 200, "kä ök yy hj tt uu ssä lle ko vi")
+    kept = [*((seed, "en", prose(seed, 200)) for seed in range(20)), (None, "fi", foreign), (None, None, foreign)]
+    docs = spark.createDataFrame([*kept, (None, "en", foreign)], "doc_id long, lang string, text string")
+    assert_same_rows(drop_low_quality(docs, meter), kept)
+
+
 def test_an_empty_table_has_no_verdicts(spark, meter):
     assert judge_quality(frame(spark, []), meter).collect() == []
 
