@@ -1,32 +1,65 @@
 """The sentences of a chunk of texts, and the cues that a sentence classifier can learn."""
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from staymill.llm.batches import cut_bytes, raw_bytes
 from staymill.llm.noisy_or import Bags
 from staymill.llm.words import LOWER_ALPHANUMERIC, HashIndex, Words, window_hashes
 
 SENTENCE_ENDS = b".!?\n"
+# The same in Armenian, Arabic, Indic, Ethiopic and East Asian writing, and Unicode's own line breaks.
+OTHER_SENTENCE_ENDS = "։؟۔।॥።。！？\u0085\u2028\u2029"
 # Beginnings of words stand for all the forms of a stem, in any language and without a stemmer.
 STEM_BYTES = range(10, 2, -1)
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 
 
+def _plain_form(character: str) -> bytes:
+    """As many bytes as the character has: its lower case, or ASCII that separates sentences or words as it does."""
+    written, lower = (form.encode(errors="surrogatepass") for form in (character, character.lower()))
+    if character in OTHER_SENTENCE_ENDS:
+        return b"." * len(written)
+    if unicodedata.category(character)[0] in "PZ":
+        return b" " * len(written)
+    return lower if len(lower) == len(written) else written
+
+
+# A row for each character of up to three bytes.
+_PLAIN_FORMS = np.array([_plain_form(chr(point)) for point in range(1 << 16)], "S3").view(np.uint8).reshape(-1, 3)
+
+
+def _simplified(data: np.ndarray) -> np.ndarray:
+    """UTF-8 with every character of two or three bytes in its plain form, so that no position moves."""
+    simple, leads = data.copy(), np.flatnonzero(data >= 0xC0)
+    for size, lowest, highest in ((2, 0xC0, 0xDF), (3, 0xE0, 0xEF)):
+        places = leads[(data[leads] >= lowest) & (data[leads] <= highest), None] + np.arange(size)
+        digits = data[places] & [highest - lowest, *[0x3F] * (size - 1)]
+        simple[places] = _PLAIN_FORMS[digits @ 64 ** np.arange(size)[::-1], :size]
+    return simple
+
+
 class Sentences:
-    """Runs of words between any of `SENTENCE_ENDS`, numbered from 0 through all the texts."""
+    """Runs of words between sentence ends of any script, numbered from 0 through all the texts."""
 
     def __init__(self, texts: pa.Array):
-        self._words = words = Words(texts, LOWER_ALPHANUMERIC)
+        self._written, text_bounds = raw_bytes(texts)
+        self._words = words = Words(cut_bytes(_simplified(self._written), text_bounds), LOWER_ALPHANUMERIC)
         ends = np.flatnonzero(_ENDS_SENTENCE[words.written])
         self._bounds = np.unique(np.append(0, np.searchsorted(words.starts, ends)))
         self._sentence_of_word = np.repeat(np.arange(len(self._bounds) - 1), np.diff(self._bounds))
         self.text_of = words.text_of[self._bounds[:-1]]
 
     def cues(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Kind by kind, the hashes of all words, of ever shorter stems and of word pairs, and the sentence of each."""
+        """Kind by kind, the hashes of all cues and the sentence of each.
+
+        The kinds are words, ever shorter stems, word pairs, and pairs of three-byte characters, which
+        stand in for the words of scripts that are written without spaces.
+        """
         words, sentence_of = self._words, self._sentence_of_word
         hashes = words.hashes()
         yield hashes, sentence_of
@@ -40,6 +73,10 @@ class Sentences:
         in_one_sentence = sentence_of[1:] == sentence_of[:-1]
         yield window_hashes(hashes, 2)[in_one_sentence], sentence_of[1:][in_one_sentence]
 
+        wide = np.flatnonzero(words.data >> 4 == 0xE)
+        pairs = wide[:-1][np.diff(wide) == 3]
+        yield -words.hash_bytes(pairs, np.full(len(pairs), 6)), sentence_of[np.searchsorted(words.ends, pairs)]
+
     def bags(self, known_cues: HashIndex) -> tuple[Bags, np.ndarray]:
         """The texts as bags of sentences with `known_cues` as features; and the sentence of each listed instance."""
         entries = []
@@ -54,11 +91,10 @@ class Sentences:
     def locate(self, chosen: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """The `start` and `end` of each chosen sentence in its text, in code points, and the `sentence` as written."""
         words = self._words
-        starts, ends = words.starts[self._bounds[chosen]], words.ends[self._bounds[chosen + 1] - 1]
-        trailing_bytes = np.flatnonzero(words.written >> 6 == 0b10)
-        origin, start, end = (
-            offsets - np.searchsorted(trailing_bytes, offsets)
-            for offsets in (words.text_starts[self.text_of[chosen]], starts, ends)
-        )
-        written = pa.array([words.written[low:high].tobytes() for low, high in zip(starts, ends)], pa.string())
+        text_of, first, last = self.text_of[chosen], self._bounds[chosen], self._bounds[chosen + 1] - 1
+        # `Words` has put a line feed after every text.
+        offsets = np.stack([words.text_starts[text_of], words.starts[first], words.ends[last]]) - text_of
+        trailing_bytes = np.flatnonzero(self._written >> 6 == 0b10)
+        origin, start, end = offsets - np.searchsorted(trailing_bytes, offsets)
+        written = pa.array([self._written[low:high].tobytes() for _, low, high in offsets.T], pa.string())
         return {"start": start - origin, "end": end - origin, "sentence": written}

@@ -62,6 +62,33 @@ def test_document_labels_suffice_to_locate_the_sentences(spark, model):
     assert [text[found.start : found.end] for found in toxic.offending] == sentences
 
 
+def test_typography_does_not_hide_abuse(spark, model):
+    sentences = ["Such a «zorp» here", "Such\u00a0a\u00a0zorp\u00a0here", "Such a—zorp—here"]
+    texts = [f"{prose(900, 30)}。¡{sentence}！{prose(901, 30)}" for sentence in sentences]
+    rows = sorted(score_toxicity(frame(spark, numbered(texts)).coalesce(1), model).collect())
+    assert [[found.sentence for found in row.offending] for row in rows] == [[sentence] for sentence in sentences]
+    assert [text[row.offending[0].start : row.offending[0].end] for text, row in zip(texts, rows)] == sentences
+
+
+def test_abuse_is_learned_without_spaces_and_in_capitals_of_other_scripts(spark):
+    def unspaced(seed: int, insult: str = "") -> str:
+        random = Random(seed)
+        runs = ["".join(chr(random.randrange(0x4E00, 0x4E40)) for _ in range(9)) for _ in range(4)]
+        return f"{runs[0]}。{runs[1]}{insult}{runs[2]}！{runs[3]}"
+
+    def cyrillic(seed: int, insult: str = "") -> str:
+        return f"{prose(seed, 20, 'на то ли ро ве ми')} {insult} {prose(seed + 1000, 20, 'на то ли ро ве ми')}"
+
+    texts = [unspaced(seed, "龘靐" * (seed % 5 == 0)) for seed in range(150)]
+    texts += [cyrillic(seed, "жбырх" * (seed % 5 == 0)) for seed in range(150)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 5 == 0)) for doc_id in range(len(texts))], LABELS)
+    model = train_toxicity_model(frame(spark, numbered(texts)), labels)
+    unseen = [unspaced(900, "龘靐"), unspaced(901), cyrillic(902, "ЖБЫРХ"), cyrillic(903)]
+    rows = sorted(score_toxicity(frame(spark, numbered(unseen)), model).collect())
+    assert [row.predicted for row in rows] == [1, 0, 1, 0]
+    assert [found.sentence for found in rows[0].offending] == [unseen[0][10:30]]
+
+
 def test_length_neither_hides_abuse_nor_counts_as_such(spark, model):
     documents = odd_documents()
     documents.append((60, f"{documents[-1][1]}. Such a zorp here."))
