@@ -118,9 +118,10 @@ def _split_crowded(leaves: DataFrame, window: int, limit: int) -> tuple[DataFram
         _words_from("offset", window).alias("stretch"),
     )
     windows = windows.withColumn("prefix", F.xxhash64("stretch"))
-    frequent = crowded_keys(windows, "prefix", limit)
-    repeats = stack(copies, lookup(windows, frequent, "prefix", "left_semi"))
-    return lookup(windows, frequent, "prefix", "left_anti"), repeats
+    suspects = lookup(windows, crowded_keys(windows, "prefix", limit), "prefix", "left_semi")
+    frequent = crowded_keys(suspects, "stretch", 1)
+    repeats = stack(copies, lookup(windows, frequent, "stretch", "left_semi"))
+    return lookup(windows, frequent, "stretch", "left_anti"), repeats
 
 
 def _search_subtrees(leaves: DataFrame, window: int) -> DataFrame:

@@ -90,6 +90,17 @@ def test_frequent_prefixes_are_split_until_their_subtrees_fit(spark, monkeypatch
     assert 2 <= largest[0] <= 8
 
 
+def test_colliding_prefix_hashes_remove_no_word_that_is_not_repeated(spark, monkeypatch):
+    full_hash = repeats.F.xxhash64
+
+    def weak_hash(*columns):
+        return full_hash(*columns) % 2 if str(columns[0]) == "stretch" else full_hash(*columns)
+
+    monkeypatch.setattr(repeats.F, "xxhash64", weak_hash)
+    documents = numbered(f"{prose(seed, 20)} {prose(0, 45)} {prose(seed + 500, 20)}" for seed in range(1, 30))
+    assert_exact(find_repeats(frame(spark, documents), subtree_leaves=8), documents)
+
+
 def test_cutting_leaves_the_rest_as_it_was(spark):
     cases = [
         ("  Keep\tthis.\none two three\nAnd  this. ", "  Keep\tthis.\nAnd  this. "),
