@@ -5,17 +5,20 @@ columns unchanged, extra ones of any name included. In every stage texts of any
 a null in any column is allowed, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymill.llm.contamination import drop_contaminated
-from staymill.llm.frames import stored
 from staymill.llm.packing import pack_documents
 from staymill.llm.quality import drop_low_quality
 from staymill.llm.queries import PACKING_VOCABULARY, fertility_meter, read_corpus_table
 from staymill.llm.repeats import remove_repeats
+from staymill.llm.resuming import compute_once, file_state
 from staymill.llm.simhash import drop_near_duplicates
 from staymill.llm.tokens import ids_crc32, vocabulary_path
+from staymill.sources.scratch import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +73,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, storing each result in the checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder, writing each result as Parquet for the next to read.
+
+    The results go under `run_dir`, or else to a new folder in the checkpoint folder. Given the same
+    `run_dir` again, a run skips the stages that are finished, unless a file of `documents` or
+    `benchmark` has changed since. Take a new folder after changing a stage or a vocabulary.
+    """
+    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    folder = f"{run_dir}/input-{file_state(docs, benchmark)}" if run_dir else scratch_folder(spark)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = compute_once(spark, f"{folder}/{number}-{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -16,7 +16,7 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Texts compress well, and a row group is the least that a later task can read.
-_ROW_GROUP_BYTES = 8 << 20
+ROW_GROUP_BYTES = 8 << 20
 
 
 def frugal_writing(spark: SparkSession) -> AbstractContextManager:
@@ -27,7 +27,7 @@ def frugal_writing(spark: SparkSession) -> AbstractContextManager:
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, free their shuffle files, and continue from the table."""
     with frugal_writing(rows.sparkSession):
-        return materialise(rows, _ROW_GROUP_BYTES)
+        return materialise(rows, ROW_GROUP_BYTES)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

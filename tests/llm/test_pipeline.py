@@ -1,7 +1,11 @@
+from pathlib import Path
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from staymill.llm.frames import stored
 from staymill.llm.queries import PACKING_VOCABULARY
 from tests.llm.support import frame, odd_documents, plain_ids, prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -60,3 +64,30 @@ def test_packing_takes_odd_rows(spark, folder):
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     as_documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).collect() == []
+
+
+def test_a_broken_run_resumes_after_its_last_finished_stage_unless_the_input_changed(spark, folder, monkeypatch):
+    calls, intermediate_files = [], []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        intermediate = stored(docs)
+        intermediate_files.extend(intermediate.inputFiles())
+        return intermediate
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.isnull("doc_id") | F.lit(len(calls) > 2), "broke off").isNull())
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", first), ("second", fails_once)])
+    documents, run_dir = f"{folder}/documents.parquet", f"{folder}/run [1]"
+    frame(spark, [(1, "one")]).write.parquet(documents)
+    with pytest.raises(PySparkException, match="broke off"):
+        run(spark, folder, run_dir)
+    for _ in range(2):
+        assert_same_rows(run(spark, folder, run_dir), [(1, "one")])
+    assert calls == ["first", "second", "second"]
+    assert intermediate_files and not any(Path(file.removeprefix("file:")).exists() for file in intermediate_files)
+
+    frame(spark, [(2, "two")]).write.parquet(documents, mode="append")
+    assert_same_rows(run(spark, folder, run_dir), [(1, "one"), (2, "two")])
