@@ -12,6 +12,9 @@ identical flats make a thousand links, and no listing is in more than one link o
 Among millions of listings, unrelated ones agree too. So agreement counts for as much as the values are
 rare, as in Fellegi and Sunter, "A theory for record linkage" (1969). The *chance* of a block is the
 product, over its traits, of the share of other listings that have the same value.
+
+Matches of like chance, with the same trait left out and the same time away, form a *band*. The chances
+say how many matches unrelated listings would put into it. Where far more are found, they are links.
 """
 
 from collections.abc import Sequence
@@ -38,8 +41,14 @@ LEAST_DISTINCTIVE_TRAITS = 2
 
 # Within one host: the number of unrelated departures that an arrival may be expected to match.
 MOST_CHANCE_PARTNERS = 0.01
-# Across hosts: the number of such matches that all arrivals together may be expected to have.
-MOST_CHANCE_LINKS = 0.5
+# Otherwise: the share of a band's matches that may be coincidences. A false link miscounts a dwelling
+# just as a missed one does, so a match is a link if it is more likely true than not.
+MOST_FALSE_SHARE = 0.5
+
+_BAND = ["ignored", "rarity", "days_away"]
+# The chances within one band differ by this factor at most.
+_BAND_WIDTH = 4.0
+_LINK_COLUMNS = ("vanished_listing_id", "new_listing_id", "last_seen", "first_seen", "changed_trait", "days_away")
 
 
 def _fingerprint(trait: str, rules: CleaningRules) -> Column:
@@ -88,62 +97,116 @@ def _with_shares(events: DataFrame) -> DataFrame:
     return materialise(events.join(wide, ["listing_id", "departs"]))
 
 
-def _block(ignored: str | None, departures: int, arrivals: int) -> Column:
-    """The block of the events that agree in all traits but `ignored`; null if that would prove too little."""
+def _block(ignored: str | None, departures: int) -> Column:
+    """The block of the events that agree in all traits but `ignored`; null if too few of those are known.
+
+    The matches of a `sure` block are links whatever else is in their band.
+    """
     traits = [trait for trait in TRAITS if trait != ignored]
     known = sum(F.isnotnull(trait).cast("int") for trait in DISTINCTIVE_TRAITS if trait != ignored)
-    partners = prod(F.col(f"{trait}_share") for trait in traits) * departures
+    # A change of host is always judged by its band, so it can be told even if one of the two texts is missing.
+    needed = 1 if ignored == "host_id" else LEAST_DISTINCTIVE_TRAITS
+    chance = prod(F.col(f"{trait}_share") for trait in traits)
     same_host = F.isnotnull("host_id") & F.lit(ignored != "host_id")
-    within_host = same_host & (F.lit(ignored is None) | (partners <= MOST_CHANCE_PARTNERS))
-    is_telling = (known >= LEAST_DISTINCTIVE_TRAITS) & (within_host | (partners * arrivals <= MOST_CHANCE_LINKS))
-    compared = F.xxhash64(*map(F.zeroifnull, traits))
-    return F.when(is_telling, record(ignored=ignored or "", compared=compared))
+    block = record(
+        ignored=ignored or "",
+        ignored_value=F.col(ignored) if ignored else 0,
+        compared=F.xxhash64(*map(F.zeroifnull, traits)),
+        chance=chance,
+        # A value that no third listing has leaves no chance at all, which is a band of its own.
+        rarity=F.when(chance > 0, F.floor(-F.log(_BAND_WIDTH, chance))).otherwise(-1),
+        sure=same_host & (F.lit(ignored is None) | (chance * departures <= MOST_CHANCE_PARTNERS)),
+    )
+    return F.when(known >= needed, block)
 
 
-def _match(events: DataFrame, blocks: Sequence[Column], most_days_away: int | None) -> DataFrame:
-    """Link arrivals to departures within each of their `blocks`."""
+def _pair_off(blocked: DataFrame, most_days_away: int | None) -> DataFrame:
+    """Match arrivals to departures within each block."""
     block, departs = ["ignored", "compared"], F.col("departs")
-    blocked = emit(events, blocks, keep=["listing_id", "date", "departs"])
     # On one date arrivals come first, as a listing that is still on offer cannot be relisted yet.
     moment = record(date=F.col("date"), departs=departs, part=hash_bucket("listing_id"))
     nested = running_total(blocked, "depth", F.when(departs, 1).otherwise(-1), moment, ["listing_id"], block)
 
     # On one level of nesting departures and arrivals alternate, at most two per snapshot.
     level = Window.partitionBy(*block, F.col("depth") + (~departs).cast("int")).orderBy("date", departs)
+    has_changed = ~F.lag("ignored_value").over(level).eqNullSafe(F.col("ignored_value"))
     links = nested.select(
         F.lag("listing_id").over(level).alias("vanished_listing_id"),
         F.when(~departs, F.col("listing_id")).alias("new_listing_id"),
         F.lag("date").over(level).alias("last_seen"),
         F.col("date").alias("first_seen"),
-        F.nullif("ignored", F.lit("")).alias("changed_trait"),
+        F.when(has_changed, F.col("ignored")).alias("changed_trait"),
+        "ignored",
+        "rarity",
+        "sure",
     ).withColumn("days_away", F.datediff("first_seen", "last_seen"))
     links = links.dropna(subset=["vanished_listing_id", "new_listing_id"])
     return links if most_days_away is None else links.where(F.col("days_away") <= most_days_away)
 
 
+def _band_sizes(matches: DataFrame, blocked: DataFrame, events: DataFrame) -> DataFrame:
+    """For each band, how many matches were `found`, and how many are `expected` among unrelated listings."""
+    arrivals = blocked.where("not departs").groupBy("ignored", "rarity", "date").agg(F.sum("chance").alias("chance"))
+    departures = events.where("departs").groupBy("date").agg(F.count("*").alias("departures"))
+    return (
+        matches.groupBy(*_BAND)
+        .agg(F.count("*").alias("found"))
+        .join(arrivals, ["ignored", "rarity"])
+        .withColumn("date", F.date_sub("date", "days_away"))
+        .join(departures, "date")
+        .groupBy(*_BAND, "found")
+        .agg(F.sum(F.col("chance") * F.col("departures")).alias("expected"))
+    )
+
+
+def _match(events: DataFrame, blocks: Sequence[Column], most_days_away: int | None) -> DataFrame:
+    """All matches within the events' `blocks`, each with its band's `false_share` and whether it is `linked`."""
+    blocked = emit(events, blocks, keep=["listing_id", "date", "departs"])
+    matches = materialise(_pair_off(blocked, most_days_away))
+    band, found, expected = F.xxhash64(*_BAND).alias("band"), F.col("found"), F.col("expected")
+    sizes = materialise(_band_sizes(matches, blocked, events).select(band, found, expected))
+    # Without one standard deviation to spare, a few coincidences in a small band would vouch for each other.
+    beats_chance = expected + F.sqrt(expected) <= MOST_FALSE_SHARE * found
+    return lookup(matches.select("*", band), sizes, "band").select(
+        *_LINK_COLUMNS,
+        F.least(expected / found, F.lit(1.0)).alias("false_share"),
+        (F.col("sure") | beats_chance).alias("linked"),
+    )
+
+
 def _one_link_each(links: DataFrame) -> DataFrame:
-    """Where different blocks offer a listing different partners, keep the closest in time."""
+    """Where different blocks offer a listing different partners, keep a linked one, and the closest in time."""
     ends = ("new_listing_id", "vanished_listing_id")
+    order = (F.desc("linked"), "days_away", "changed_trait", *ends, "false_share")
     for end in ends:
-        preference = Window.partitionBy(end).orderBy("days_away", "changed_trait", *ends)
+        preference = Window.partitionBy(end).orderBy(*order)
         links = links.withColumn("choice", F.row_number().over(preference)).where("choice = 1").drop("choice")
     return links
 
 
-def match_relistings(
+def score_relistings(
     raw: DataFrame, most_days_away: int | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per vanished listing and the new one that continues it.
+    """One row per vanished listing and the new one that matches it, however ordinary their traits are.
 
-    `changed_trait` names the one trait in which they differ, and is null if there is none.
+    `changed_trait` names the one trait in which they differ, and is null if there is none. `false_share` is
+    the expected share of coincidences among such matches, and `linked` says whether it counts as a relisting.
     """
     events = _with_shares(materialise(_events(raw, rules)))
-    counts = events.agg(F.count_if("departs"), F.count_if(~F.col("departs"))).first()
-    exact_block, *near_blocks = (_block(ignored, *counts) for ignored in (None, *TRAITS))
-    exact = materialise(_match(events, [exact_block], most_days_away))
+    departures = events.where("departs").count()
+    exact_block, *near_blocks = (_block(ignored, departures) for ignored in (None, *TRAITS))
+    exact = _match(events, [exact_block], most_days_away)
     linked = (
         record(listing_id=F.col("vanished_listing_id"), departs=True),
         record(listing_id=F.col("new_listing_id"), departs=False),
     )
-    unlinked = events.join(emit(exact, linked), ["listing_id", "departs"], "left_anti")
-    return exact.unionByName(_one_link_each(_match(unlinked, near_blocks, most_days_away)))
+    unlinked = materialise(events.join(emit(exact.where("linked"), linked), ["listing_id", "departs"], "left_anti"))
+    others = exact.where("not linked").unionByName(_match(unlinked, near_blocks, most_days_away))
+    return exact.where("linked").unionByName(_one_link_each(others))
+
+
+def match_relistings(
+    raw: DataFrame, most_days_away: int | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """One row per vanished listing and the new one that continues it: the links among `score_relistings`."""
+    return score_relistings(raw, most_days_away, rules).where("linked").select(*_LINK_COLUMNS)

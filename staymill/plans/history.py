@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymill.analysis import bias, history, trends
-from staymill.analysis.relistings import match_relistings
+from staymill.analysis.relistings import match_relistings, score_relistings
 from staymill.functions.numbers import decimals_as_doubles
 from staymill.operators.snapshots import listing_states, recent_rows, states_and_snapshots
 from staymill.rules import DEFAULT_RULES, SHORT_TERM_NIGHTS, CleaningRules
@@ -132,15 +132,19 @@ def unrated_listing_bias(
 
 
 def match_relisted_listings(
-    spark: SparkSession, data_dir: str, *, most_days_away: int | None = None
+    spark: SparkSession, data_dir: str, *, most_days_away: int | None = None, with_doubtful: bool = False
 ) -> DataFrame:
     """Link listings that vanished to the new ids under which the same dwellings came back.
 
     The warehouse never deletes, so it holds both ids. Leaving out every `vanished_listing_id` counts
     each dwelling once. A dwelling may have been away for any time, unless `most_days_away` is given. See
     `staymill.analysis.relistings` for the method.
+
+    `with_doubtful` adds the matches that may as well be coincidences. Every row then has `false_share`, the
+    expected share of coincidences among such matches, and `linked`, which is false for the added ones.
     """
-    return match_relistings(read_table(spark, data_dir, RAW_LISTINGS), most_days_away)
+    match = score_relistings if with_doubtful else match_relistings
+    return match(read_table(spark, data_dir, RAW_LISTINGS), most_days_away)
 
 
 def relisting_bias(

@@ -72,6 +72,38 @@ def test_unrelated_look_alikes_are_not_linked_at_any_size(spark, tables, size):
     assert len(links) <= len(planted) + 2
 
 
+@pytest.mark.parametrize("size", [4_000, 40_000])
+def test_host_changes_with_ordinary_descriptions_are_found_at_any_size(spark, tables, size):
+    random = Random(0)
+    choices = {"title": 300, "description": 100, "price": 30, "neighbourhood_cleansed": 10}
+    rows, planted = [], set()
+    for key in range(1, size):
+        traits = {trait: f"{trait} {random.randrange(count)}" for trait, count in choices.items()}
+        seen = random.randrange(8)
+        rows += offered(key, [seen], key, **traits)
+        if key % 50 == 0 and seen < 6:
+            rows += offered(-key, [seen + 2], key, **traits, host_id=-key)
+            planted.add((key, -key))
+
+    links = {link[:2] for link in match_relisted_listings(spark, tables(raw_listings=rows)).collect()}
+    assert len(links & planted) >= 0.99 * len(planted)
+    assert len(links - planted) <= 0.05 * len(links)
+
+
+def test_doubtful_matches_are_scored_and_take_no_partner_from_a_link(spark, tables):
+    alike = [row for key in range(1, 41) for row in offered(key, [key % 2 * 2], 0, host_id=key)]
+    rebuilt = offered(41, [3], 0, host_id=2, room_type="Hotel room")
+    undescribed = offered(50, [0], 50, description=None) + offered(51, [2], 50, description=None, host_id=99)
+    hostless = offered(60, [0], 60, host_id=None) + offered(61, [2], 60, host_id=None)
+    data_dir = tables(raw_listings=alike + rebuilt + undescribed + hostless)
+    matches = match_relisted_listings(spark, data_dir, with_doubtful=True).collect()
+    links = [(*match[:2], match.changed_trait, match.false_share) for match in matches if match.linked]
+    assert sorted(links) == [(2, 41, "room_type", 0), (50, 51, "host_id", 0), (60, 61, None, 0)]
+    doubtful = [match for match in matches if not match.linked]
+    assert sorted(match.vanished_listing_id for match in doubtful) == list(range(4, 41, 2))
+    assert {match.false_share for match in doubtful} == {1}
+
+
 def test_identical_flats_are_paired_off_one_to_one(spark, tables):
     leaving = [row for listing in range(3000) for row in offered(listing, {0, listing % 2}, 1)]
     coming = [row for listing in range(5000, 7500) for row in offered(listing, [2], 1)]
