@@ -36,8 +36,10 @@ class Bags(NamedTuple):
     def without_twins(self) -> "Bags":
         """Of features that occur in exactly the same instances, keep the first."""
         first_with: dict[bytes, int] = {}
-        for feature in np.unique(self.features):
-            first_with.setdefault(self.instances[self.features == feature].tobytes(), feature)
+        order = np.argsort(self.features, kind="stable")
+        features, starts = np.unique(self.features[order], return_index=True)
+        for feature, instances in zip(features, np.split(self.instances[order], starts[1:])):
+            first_with.setdefault(instances.tobytes(), feature)
         kept = np.isin(self.features, list(first_with.values()))
         return self._replace(instances=self.instances[kept], features=self.features[kept])
 

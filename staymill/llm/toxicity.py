@@ -92,10 +92,10 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**found, "toxic": counts[1::2], "harmless": counts[0::2]})
 
 
-def _candidate_cues(sample: DataFrame, how_many: int) -> pa.Table:
-    """The cues whose documents are most clearly more toxic than the others, the more specific kinds first.
+def _candidate_cues(sample: DataFrame, n_weaker: int) -> pa.Table:
+    """Every `trusted` cue, and the `n_weaker` others whose documents are most clearly more toxic than the rest.
 
-    Each has its counts and, as `evidence`, the logarithm of the likelihood ratio.
+    The more specific kinds come first. Each has, as `evidence`, the logarithm of the likelihood ratio.
     """
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     rate = (n_toxic + 0.5) / (n_rows + 1)
@@ -107,7 +107,10 @@ def _candidate_cues(sample: DataFrame, how_many: int) -> pa.Table:
         for count, expected in ((toxic, rate), (harmless, 1 - rate))
     )
     suspects = counts.where((toxic > 1) & (toxic > rate * (toxic + harmless))).withColumn("evidence", evidence)
-    best = suspects.orderBy(F.desc("evidence"), "kind", "cue").limit(how_many).toArrow()
+    is_trusted = (F.col("evidence") >= TRUSTED_EVIDENCE) & (toxic >= TRUSTED_SHARE * (toxic + harmless))
+    suspects = stored(suspects.select("cue", "kind", "evidence", is_trusted.alias("trusted")))
+    weaker = suspects.where("not trusted").orderBy(F.desc("evidence"), "kind", "cue").limit(n_weaker)
+    best = suspects.where("trusted").union(weaker).toArrow()
     return best.sort_by([("kind", "ascending"), ("cue", "ascending")])
 
 
@@ -135,12 +138,14 @@ def train_toxicity_model(
     """Learn from the whole texts of a bounded, repeatable sample of the documents that `labels` covers.
 
     The sample has at most `max_rows` ids, up to half from each class, and is weighted back to the true
-    share of each. Spark counts all its words, word pairs and stems, and the `n_cues` most telling become
-    the features. A null id, label or text teaches nothing, copies and near copies count once, and a document
+    share of each. Spark counts all its words, word pairs and stems. Every one that is clearly toxic becomes a
+    feature, however many there are, and so do the `n_cues` most telling of the weaker rest.
+
+    A null id, label or text teaches nothing, copies and near copies count once, and a document
     with conflicting labels is toxic. Without a toxic example, the model finds nothing toxic.
     """
     sample, class_sizes = _training_sample(docs, labels, max_rows)
-    cues, _, toxic, harmless, evidence = (column.to_numpy() for column in _candidate_cues(sample, n_cues).columns)
+    cues, _, evidence, is_trusted = (column.to_numpy() for column in _candidate_cues(sample, n_cues).columns)
     cues = cues.view(np.uint64)
     bags, is_toxic = _training_bags(sample, cues)
     bag_weights = np.zeros(len(is_toxic))
@@ -149,7 +154,6 @@ def train_toxicity_model(
         bag_weights[members] = size / sum(class_sizes.values()) * len(members) / max(members.sum(), 1)
 
     # Among so many cues some look telling by chance, so the weaker its evidence, the more a cue must explain.
-    is_trusted = (evidence >= TRUSTED_EVIDENCE) & (toxic >= TRUSTED_SHARE * (toxic + harmless))
     penalties = np.where(is_trusted, 0, PENALTY * (1 + 2 * TRUSTED_EVIDENCE / evidence))
     scorer = fit_noisy_or(bags.without_twins(), is_toxic, bag_weights, penalties)
     used = scorer.weights != 0

@@ -89,6 +89,18 @@ def test_abuse_is_learned_without_spaces_and_in_capitals_of_other_scripts(spark)
     assert [found.sentence for found in rows[0].offending] == [unseen[0][10:30]]
 
 
+def test_frequent_insults_and_their_stems_do_not_crowd_out_a_rare_one(spark):
+    random = Random(0)
+    insults = ["".join(random.choices("bcfjkmpqvwxz", k=10)) for _ in range(200)]
+    texts = [f"{prose(seed, 20)}. {'. '.join(random.sample(insults, 50))}" for seed in range(120)]
+    texts += [f"{prose(seed, 20)}. {'Zorp' * (seed < 132)}" for seed in range(120, 700)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 132)) for doc_id in range(len(texts))], LABELS)
+    model = train_toxicity_model(frame(spark, numbered(texts)), labels)
+    unseen = [f"{prose(900, 20)}. {insult}" for insult in ("", "Zorp", *insults)]
+    rows = sorted(score_toxicity(frame(spark, numbered(unseen)), model).collect())
+    assert [row.predicted for row in rows] == [0] + [1] * 201
+
+
 def test_length_neither_hides_abuse_nor_counts_as_such(spark, model):
     documents = odd_documents()
     documents.append((60, f"{documents[-1][1]}. Such a zorp here."))
