@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymill.llm.batches import chunks, lists_by_row, records, text_function, whole_text
@@ -28,7 +28,7 @@ PENALTY = 0.1
 TRUSTED_SHARE = 0.9
 TRUSTED_EVIDENCE = 14.0
 
-_SKETCH_HASHES, _SHINGLE_WORDS = 4, 3
+_SKETCH_HASHES, _SHINGLE_WORDS = 128, 3
 _SCREENING_CHUNK_BYTES = 4 << 20
 _RESULT_TYPE = """
     score double, n_sentences bigint,
@@ -44,23 +44,40 @@ class ToxicityModel(NamedTuple):
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
-    """A few least hashes of each text's shingles. Near copies almost surely share one, and other texts rarely."""
+    """Least hashes of each text's shingles. Two texts agree in about the share of them that they do of shingles."""
     words = Words(texts, LOWER_ALPHANUMERIC)
     starts = words.window_starts(_SHINGLE_WORDS)
     shingles = window_hashes(words.hashes(), _SHINGLE_WORDS)[starts]
     owners, firsts = np.unique(words.text_of[starts], return_index=True)
-    least = [np.minimum.reduceat(scramble(shingles + np.uint64(seed)), firsts) for seed in range(_SKETCH_HASHES)]
+    odd_factors = scramble(np.arange(_SKETCH_HASHES, dtype=np.uint64)) | np.uint64(1)
+    least = [np.minimum.reduceat(shingles * factor, firsts) for factor in odd_factors]
     hashes = pa.array(np.column_stack(least).ravel().view(np.int64))
     return lists_by_row(hashes, np.repeat(owners, _SKETCH_HASHES), len(texts))
 
 
+def _near_copies(sketches: np.ndarray) -> np.ndarray:
+    """Which sketches agree in most places with an earlier one that is no near copy itself."""
+    _, hash_at, holders = np.unique(sketches, return_inverse=True, return_counts=True)
+    mostly_shared = (holders[hash_at] > 1).sum(axis=1) > _SKETCH_HASHES / 2
+    is_copy, originals = np.zeros(len(sketches), bool), []
+    for row in np.flatnonzero(mostly_shared):
+        is_copy[row] = ((sketches[originals] == sketches[row]).sum(axis=1) > _SKETCH_HASHES / 2).any()
+        if not is_copy[row]:
+            originals.append(row)
+    return is_copy
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """In a group of copies of one toxic text, every rare word would pass for abuse."""
     digest = F.sha1("text").alias("digest")
     sketched = sample.select(digest, "toxic", text_function(_sketches, "array<bigint>")("text").alias("sketch"))
-    first = F.min("digest").over(Window.partitionBy("toxic", "hash"))
-    hashes = sketched.select("digest", "toxic", F.explode("sketch").alias("hash")).withColumn("first", first)
-    copies = hashes.where("digest <> first").select("digest")
+    table = sketched.where("size(sketch) > 0").toArrow().sort_by("digest")
+    sketches = pc.list_flatten(table["sketch"]).to_numpy().reshape(-1, _SKETCH_HASHES)
+    is_toxic, is_copy = table["toxic"].to_numpy().astype(bool), np.zeros(len(table), bool)
+    for members in (is_toxic, ~is_toxic):
+        is_copy[members] = _near_copies(sketches[members])
+    digests = table["digest"].combine_chunks().filter(is_copy)
+    copies = sample.sparkSession.createDataFrame(pa.table({"digest": digests}))
     return stored(sample.select("*", digest).join(F.broadcast(copies), "digest", "left_anti"))
 
 

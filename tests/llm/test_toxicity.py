@@ -128,6 +128,16 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_abusive(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), [(0, 0), (1, 1)])
 
 
+def test_a_shared_passage_does_not_make_texts_near_copies(spark):
+    distinct = [f"{prose(seed, 70)}. {prose(500, 30)}" for seed in range(60)]
+    copies = [f"{prose(600, 100)} {number}" for number in range(20)]
+    documents = numbered([*distinct, "Too short", *copies])
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id, _ in documents], LABELS)
+    rows = _training_sample(frame(spark, documents), labels, max_rows=200)[0].collect()
+    assert {row.text for row in rows} - set(copies) == {*distinct, "Too short"}
+    assert sorted(row.toxic for row in rows if row.text in copies) == [False, True]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
     docs = frame(spark, numbered([prose(1, 50), abusive(2), prose(3, 50_000), None]))
